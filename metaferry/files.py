@@ -1,5 +1,7 @@
 """Folder listings and marker files on any file system that Spark can reach."""
 
+import re
+
 from pyspark.sql import SparkSession
 
 
@@ -7,6 +9,13 @@ def join(folder: str, *parts: str) -> str:
     return "/".join([folder.rstrip("/"), *parts])
 
 
+def checked_name(name: str) -> str:
+    """A caller's name for a run or change, provided that it can be part of a folder name."""
+    if not re.fullmatch(r"[A-Za-z0-9_-]+", name):
+        raise ValueError(f"a name may hold only letters, digits, '-' and '_', not {name!r}")
+    return name
+
+
 def _resolve(spark: SparkSession, path: str):
     hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path

@@ -7,13 +7,13 @@ as an entry inside a group, is ignored.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from metaferry.functions.basics import ColumnOrName, as_column, first_match
+from metaferry.functions.basics import ColumnOrName, as_column, first_match, is_true
 from metaferry.model import ENTRY_GROUP, GLOBAL_LOCATION, SOURCE, TAG_TEMPLATE, TARGET
 
 SEGMENTS = ["project_id", "location", "resource_id"]
 
 _COLLECTIONS = {ENTRY_GROUP.name: "entryGroups", TAG_TEMPLATE.name: "tagTemplates|aspectTypes"}
-_ROOT = "^projects/[^/]+/locations/[^/]+/(?:{})/[^/]+"
+_ROOT = "^projects/[^/]++/locations/[^/]++/(?:{})/[^/]"
 _ANY_ROOT = _ROOT.format("|".join(_COLLECTIONS.values()))
 
 
@@ -26,13 +26,21 @@ def kind_of(name: ColumnOrName) -> Column:
 
 
 def parses_as(name: ColumnOrName, kind: ColumnOrName = "kind") -> Column:
-    """Whether the name parses and its collection fits the kind; never null for a known kind."""
-    return kind_of(name).eqNullSafe(as_column(kind))
+    """Whether the name parses and its collection fits the kind."""
+    name = as_column(name)
+    as_group, as_template = (name.rlike(_ROOT.format(names)) for names in _COLLECTIONS.values())
+    return is_true(F.when(as_column(kind) == ENTRY_GROUP.name, as_group).otherwise(as_template))
 
 
 def root(name: ColumnOrName) -> Column:
     """The name of the resource that a name is, or lies inside; null if it doesn't parse."""
-    return F.regexp_substr(name, F.lit(_ANY_ROOT))
+    name = as_column(name)
+    return F.when(name.rlike(_ANY_ROOT), leading_segments(name))
+
+
+def leading_segments(name: ColumnOrName) -> Column:
+    """As many of a name's segments as a root has, whether or not they make one."""
+    return F.substring_index(name, "/", 6)
 
 
 def segments(name: ColumnOrName) -> dict[str, Column]:

@@ -15,6 +15,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from metaferry import files
 from metaferry.functions import names
 from metaferry.jobs.gather import quarantine
 from metaferry.model import KINDS, RESOURCE_KEY, Kind, Scope
@@ -86,7 +87,8 @@ def _change_catalog(
 ) -> DataFrame:
     workspace, within = inputs.workspace, Scope.parse(scope)
     state = workspace.versioned(SOURCE_CATALOG)
-    run = run_id or f"{inputs.run_date}-{within.slug}-{len(state.versions()) + 1}"
+    default_id = f"{inputs.run_date}-{within.slug}-{len(state.versions()) + 1}"
+    run = files.checked_name(run_id or default_id)
     label, outcomes_name = f"{task_type}-{run}", f"outcomes/{task_type}/run={run}"
     if state.has(label):
         return workspace.read_output(outcomes_name, OUTCOME_SCHEMAS[task_type])

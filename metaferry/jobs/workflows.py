@@ -97,14 +97,13 @@ def _run_stages(workspace: Workspace, run: str, stages: Mapping[str, Callable[[]
 
 def _gathered(inputs: Inputs, scope: Scope, collected: DataFrame) -> DataFrame:
     """Trace the collected policies back to the resources that they were fetched for."""
-    key = [*RESOURCE_KEY, "managing_system", "target_resource_name"]
-    fetches = accepted(work_items.to_collect(inputs, scope)).withColumn("fetched", policy_name())
+    key = [*RESOURCE_KEY, "policy_system", "target_resource_name"]
+    items = accepted(work_items.to_collect(inputs, scope))
+    fetches = items.select(*key, policy_name().alias("fetched")).distinct()
     texts = collected.select(
         F.col("resource_name").alias("fetched"), "policy_system", policy_text().alias("grants")
     )
-    grants = lookup(fetches, texts, ["fetched", "policy_system"]).withColumnRenamed(
-        "policy_system", "managing_system"
-    )
-    resources = inputs.latest_rows.select(*RESOURCE_KEY, "managing_system").distinct()
-    named = with_target_names(resources, inputs.mappings.distinct())
-    return named.join(grants.select(*key, "grants"), key, "left")
+    grants = lookup(fetches, texts, ["fetched", "policy_system"]).drop("fetched")
+    resources = inputs.latest_rows.selectExpr(*RESOURCE_KEY, "managing_system AS policy_system")
+    named = with_target_names(resources.distinct(), inputs.mappings.distinct())
+    return named.join(grants, key, "left").withColumnRenamed("policy_system", "managing_system")

@@ -2,10 +2,8 @@
 
 from datetime import date, timedelta
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -43,7 +41,7 @@ def predict_resource_activity(workspace: Workspace, cutoff: date) -> DataFrame:
 
 def score_resource_activity(workspace: Workspace, cutoff: date) -> DataFrame:
     """Score the week from ``cutoff`` with the model that an earlier run saved."""
-    model = PipelineModel.load(workspace.path(MODEL_FOLDER))
+    model = LogisticRegressionModel.load(workspace.path(MODEL_FOLDER))
     return score(model, materialize(daily_calls(Inputs(workspace).log)), cutoff)
 
 
@@ -61,7 +59,7 @@ def daily_calls(log: DataFrame) -> DataFrame:
     )
 
 
-def train(daily: DataFrame, cutoff: date) -> PipelineModel:
+def train(daily: DataFrame, cutoff: date) -> LogisticRegressionModel:
     """Learn how the last week before ``cutoff`` followed from the time before that week."""
     examples = _histories(daily, cutoff - timedelta(days=HORIZON_DAYS)).selectExpr(
         *_FEATURES, "double(was_active) AS label", "1D AS weight"
@@ -73,18 +71,18 @@ def train(daily: DataFrame, cutoff: date) -> PipelineModel:
     # Quiet resources share few histories; merging them shrinks every pass of the optimizer.
     merged = examples.unionByName(prior).groupBy(*_FEATURES, "label")
     weighted = merged.agg(F.sum("weight").alias("weight")).sortWithinPartitions(*_FEATURES, "label")
-    assembler = VectorAssembler(inputCols=list(_FEATURES), outputCol="features")
+    points = materialize(weighted).withColumn("features", array_to_vector(F.array(*_FEATURES)))
     classifier = LogisticRegression(weightCol="weight", regParam=0.01, maxIter=30, tol=1e-4)
-    return Pipeline(stages=[assembler, classifier]).fit(materialize(weighted))
+    return classifier.fit(points)
 
 
-def score(model: PipelineModel, daily: DataFrame, cutoff: date) -> DataFrame:
+def score(model: LogisticRegressionModel, daily: DataFrame, cutoff: date) -> DataFrame:
     """The probability that each resource called before ``cutoff`` is called in the week from it."""
-    return model.transform(_histories(daily, cutoff)).select(
-        "resource_name",
-        "past_calls",
-        "was_active",
-        vector_to_array(F.col("probability"))[1].alias("probability"),
+    # The model as a plain expression stays in generated code; its own transform would not.
+    terms = (F.col(name) * float(weight) for name, weight in zip(_FEATURES, model.coefficients))
+    probability = 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
+    return _histories(daily, cutoff).select(
+        "resource_name", "past_calls", "was_active", probability.alias("probability")
     )
 
 

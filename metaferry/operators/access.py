@@ -20,6 +20,16 @@ INTERACTION_COLUMNS = [
     "permission_type",
 ]
 
+SUMMARY_COUNTS = {
+    "total_calls": "count(principal)",
+    "admin_read_calls": "count_if(permission_type = 'ADMIN_READ')",
+    "data_read_calls": "count_if(permission_type = 'DATA_READ')",
+    "data_write_calls": "count_if(permission_type = 'DATA_WRITE')",
+    "tag_template_calls": "count_if(resource_type = 'TAG_TEMPLATE')",
+    "entry_group_calls": "count_if(resource_type = 'ENTRY_GROUP')",
+    "entry_calls": "count_if(resource_type = 'ENTRY')",
+}
+
 _SUBJECT = "payload.authentication_info.principal_subject"
 _EMAIL = "payload.authentication_info.principal_email"
 _PERMISSION_TYPES = "payload.authorization_info.permission_type"
@@ -100,12 +110,5 @@ def access_summary(interaction_rows: DataFrame) -> DataFrame:
 
     ``total_calls`` counts identified callers only, so it is 0 in the null principal's row.
     """
-    return interaction_rows.groupBy("principal").agg(
-        F.expr("count(principal) AS total_calls"),
-        F.expr("count_if(permission_type = 'ADMIN_READ') AS admin_read_calls"),
-        F.expr("count_if(permission_type = 'DATA_READ') AS data_read_calls"),
-        F.expr("count_if(permission_type = 'DATA_WRITE') AS data_write_calls"),
-        F.expr("count_if(resource_type = 'TAG_TEMPLATE') AS tag_template_calls"),
-        F.expr("count_if(resource_type = 'ENTRY_GROUP') AS entry_group_calls"),
-        F.expr("count_if(resource_type = 'ENTRY') AS entry_calls"),
-    )
+    counts = [F.expr(f"{count} AS {name}") for name, count in SUMMARY_COUNTS.items()]
+    return interaction_rows.groupBy("principal").agg(*counts)

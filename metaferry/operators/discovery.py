@@ -31,10 +31,8 @@ def read_service_records(service_records: DataFrame) -> DataFrame:
     )
     return quality.check(
         parsed,
-        {
-            "bad_project_id": F.isnull("project_id"),
-            "bad_project_number": F.isnull("project_number"),
-        },
+        F.when(F.isnull("project_id"), "bad_project_id"),
+        F.when(F.isnull("project_number"), "bad_project_number"),
     )
 
 

@@ -4,7 +4,7 @@ Bodies are read strictly. Every field is parsed as a VARIANT, which keeps its JS
 number never passes for a string nor a string for a boolean.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -17,18 +17,13 @@ PUBLISH, TRANSFER, CLEAN_UP = "publish", "transfer", "clean_up"
 
 VALID = "valid"
 
-# How each type of field becomes a typed value, given its JSON type and its text.
-# The value is null if the field is absent or malformed.
-TEXT = "if({type} = 'STRING', {text}, NULL)"
-FLAG = "if({type} = 'BOOLEAN', {text} = 'true', NULL)"
-NUMBER = (
-    r"if({type} IN ('BIGINT', 'STRING') AND {text} RLIKE r'^[0-9]{{1,18}}\z',"
-    " try_cast({text} AS BIGINT), NULL)"
-)
-DAY = (
-    r"if({type} = 'STRING' AND {text} RLIKE r'^(?!0000)[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}\z',"
-    " try_cast({text} AS DATE), NULL)"
-)
+# SQL that turns the VARIANT ``raw`` into each type of field, or into null if it is malformed.
+TEXT = "if(schema_of_variant(raw) = 'STRING', string(raw), NULL)"
+FLAG = "if(schema_of_variant(raw) = 'BOOLEAN', boolean(raw), NULL)"
+NUMBER = r"""CASE WHEN schema_of_variant(raw) IN ('BIGINT', 'STRING')
+    THEN bigint(regexp_substr(string(raw), r'^[0-9]{1,18}\z')) END"""
+DAY = r"""CASE WHEN schema_of_variant(raw) = 'STRING'
+    THEN try_cast(regexp_substr(string(raw), r'^(?!0000)[0-9]{4}(-[0-9]{2}){2}\z') AS DATE) END"""
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -37,7 +32,7 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 class Field:
     """A field of a body, at the top or inside its ``resource`` object.
 
-    ``required`` is a SQL condition on the typed columns. ``rename`` gives the field's column if
+    ``required`` is a SQL condition on the other fields. ``rename`` gives the field's column if
     that differs from its name, and ``default`` the SQL value of an absent field.
     """
 
@@ -45,7 +40,7 @@ class Field:
     type: str = TEXT
     choices: tuple[str, ...] = ()
     required: str = "true"
-    default: str | None = None
+    default: str = "NULL"
     in_resource: bool = False
     rename: str | None = None
 
@@ -81,7 +76,7 @@ BODIES: dict[str, tuple[Field, ...]] = {
         Field("resource_type", choices=tuple(kind.slug for kind in KINDS)),
         Field("next_page_token", required="false"),
         Field("is_transferred", FLAG, required="false", default="false"),
-        Field("is_public", FLAG, required=f"resource_type = '{TAG_TEMPLATE.slug}'"),
+        Field("is_public", FLAG, required=f"resource_type.value = '{TAG_TEMPLATE.slug}'"),
         _CREATED_AT,
     ),
     NAMES: _ONE_RESOURCE,
@@ -112,32 +107,30 @@ def check_messages(messages: DataFrame, task_types: Sequence[str] = tuple(BODIES
     The verdict is the first of ``unknown_type``, ``bad_json``, ``missing_field``, ``bad_value``
     and ``valid`` that applies. No body can fail the job. Works on batches and streams alike.
     """
-    bodies = {task_type: BODIES[task_type] for task_type in task_types}
-    fields = {field.column: field for body in bodies.values() for field in body}
-    raw = _parse(messages, bodies).selectExpr(
+    applies = {
+        field: _is_one_of("task_type", [other for other in task_types if field in BODIES[other]])
+        for task_type in task_types
+        for field in BODIES[task_type]
+    }
+    by_column = {field.column: field for field in applies}
+    typed = _parse(messages, applies).selectExpr(
         *messages.columns,
         "doc IS NOT NULL AS is_object",
-        "nullif(schema_of_variant(doc.resource), 'VOID') AS type_of_resource",
-        *(f"{_raw_value(column, bodies)} AS {column}" for column in fields),
-    )
-    inspected = raw.selectExpr(
-        "*",
-        *(f"nullif(schema_of_variant({column}), 'VOID') AS type_of_{column}" for column in fields),
-        *(f"try_cast({column} AS STRING) AS text_of_{column}" for column in fields),
-    )
-    typed = inspected.withColumns(
-        {
-            column: F.expr(field.type.format(type=f"type_of_{column}", text=f"text_of_{column}"))
-            for column, field in fields.items()
-        }
+        "startswith(nullif(schema_of_variant(doc.resource), 'VOID'), 'OBJECT') AS has_resource",
+        *(f"{_read_field(field, applies)} AS {column}" for column, field in by_column.items()),
     )
+    missing = " OR ".join(f"{rule} AND ({_is_missing(field)})" for field, rule in applies.items())
+    bad = " OR ".join(f"{rule} AND ({_is_bad(field)})" for field, rule in applies.items())
     return typed.selectExpr(
         *messages.columns,
-        f"{_verdict(bodies)} AS verdict",
-        *(
-            f"coalesce({column}, {field.default}) AS {column}" if field.default else column
-            for column, field in fields.items()
-        ),
+        f"""CASE
+            WHEN NOT {_is_one_of("task_type", task_types)} THEN 'unknown_type'
+            WHEN NOT is_object THEN 'bad_json'
+            WHEN {missing} THEN 'missing_field'
+            WHEN {bad} THEN 'bad_value'
+            ELSE '{VALID}'
+        END AS verdict""",
+        *(f"coalesce({name}.value, {field.default}) AS {name}" for name, field in by_column.items()),
     )
 
 
@@ -163,13 +156,13 @@ def with_kind(tasks: DataFrame) -> DataFrame:
     return tasks.withColumn("kind", F.expr(kind))
 
 
-def _parse(messages: DataFrame, bodies: dict[str, tuple[Field, ...]]) -> DataFrame:
+def _parse(messages: DataFrame, fields: Iterable[Field]) -> DataFrame:
     """Add ``doc``, the body's top-level fields; null unless the body is one whole JSON object.
 
     Spark's parser ignores whatever follows the first JSON value. The body is therefore parsed
     as the first element of an array, and counts only if the second is the seal put after it.
     """
-    top = {field.name for body in bodies.values() for field in body if not field.in_resource}
+    top = {field.name for field in fields if not field.in_resource}
     declared = ", ".join(f"{name} VARIANT" for name in sorted({*top, "resource", "_seal"}))
     sealed = F.expr("""concat('[', body, ',{"_seal":', xxhash64(body), '}]')""")
     parsed = F.from_json(sealed, f"ARRAY<STRUCT<{declared}>>", _STRICT_JSON)
@@ -180,44 +173,39 @@ def _parse(messages: DataFrame, bodies: dict[str, tuple[Field, ...]]) -> DataFra
     )
 
 
-def _raw_value(column: str, bodies: dict[str, tuple[Field, ...]]) -> str:
-    """SQL for the VARIANT behind a column, wherever the row's task type keeps it."""
-    branches = []
-    for task_type, body in bodies.items():
-        for field in body:
-            if field.column == column:
-                nested = f"try_variant_get(doc.resource, '$.{field.name}')"
-                value = nested if field.in_resource else f"doc.{field.name}"
-                branches.append(f"WHEN '{task_type}' THEN {value}")
-    return f"CASE task_type {' '.join(branches)} END"
-
-
-def _verdict(bodies: dict[str, tuple[Field, ...]]) -> str:
-    branches = []
-    for task_type, body in bodies.items():
-        missing = [_is_missing(field) for field in body]
-        bad = [_is_bad(field) for field in body]
-        if any(field.in_resource for field in body):
-            missing.append("type_of_resource IS NULL")
-            bad.append("NOT startswith(type_of_resource, 'OBJECT')")
-        branches.append(
-            f"""WHEN '{task_type}' THEN CASE
-                WHEN NOT is_object THEN 'bad_json'
-                WHEN {" OR ".join(missing)} THEN 'missing_field'
-                WHEN {" OR ".join(bad)} THEN 'bad_value'
-                ELSE '{VALID}'
-            END"""
-        )
-    return f"CASE task_type {' '.join(branches)} ELSE 'unknown_type' END"
+def _read_field(wanted: Field, applies: Mapping[Field, str]) -> str:
+    """SQL for a column, from wherever the row's task type keeps it.
+
+    The result is null if the field is absent, else a struct whose ``value`` is null if the field
+    is malformed. The lambda gives the raw value a name, so that it is extracted only once.
+    """
+    places = " ".join(
+        f"WHEN {rule} THEN try_variant_get(doc.resource, '$.{field.name}')"
+        if field.in_resource
+        else f"WHEN {rule} THEN doc.{field.name}"
+        for field, rule in applies.items()
+        if field.column == wanted.column
+    )
+    return f"""transform(
+        array(CASE {places} END),
+        raw -> if(raw IS NULL OR is_variant_null(raw), NULL, struct({wanted.type} AS value))
+    )[0]"""
 
 
 def _is_missing(field: Field) -> str:
-    has_parent = "startswith(type_of_resource, 'OBJECT')" if field.in_resource else "true"
-    return f"({field.required} AND {has_parent} AND type_of_{field.column} IS NULL)"
+    # ``has_resource`` is null if the object is absent, and false if something else stands there.
+    absent = f"{field.required} AND {field.column} IS NULL"
+    return f"{absent} AND has_resource IS NOT FALSE" if field.in_resource else absent
 
 
 def _is_bad(field: Field) -> str:
-    is_good = f"{field.column} IS NOT NULL"
+    value = f"{field.column}.value"
+    is_good = f"{value} IS NOT NULL"
     if field.choices:
-        is_good += f" AND {field.column} IN ({', '.join(map(repr, field.choices))})"
-    return f"(type_of_{field.column} IS NOT NULL AND NOT ({is_good}))"
+        is_good += f" AND {_is_one_of(value, field.choices)}"
+    malformed = f"{field.column} IS NOT NULL AND NOT ({is_good})"
+    return f"{malformed} OR NOT has_resource" if field.in_resource else malformed
+
+
+def _is_one_of(column: str, values: Sequence[str]) -> str:
+    return f"{column} IN ({', '.join(map(repr, values))})"

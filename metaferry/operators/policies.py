@@ -9,7 +9,7 @@ from metaferry.functions import names, policies
 from metaferry.model import GLOBAL_LOCATION, RESOURCE_KEY, SOURCE, TARGET
 from metaferry.operators.mapping import with_target_names
 from metaferry.operators.resources import live_resources
-from metaferry.operators.skew import lookup
+from metaferry.operators.skew import KEY_HASH, hash_first, lookup
 
 POLICY_KEY = ["resource_name", "policy_system"]
 
@@ -56,7 +56,8 @@ def fetch_policies(
     wanted = requests.select(
         lookup_name.alias("resource_name"), "policy_system", stored_name.alias("stored_name")
     ).distinct()
-    live = live_policies(source_catalog.select("resource_name", "bindings").distinct(), target_catalog)
+    without_repeats = source_catalog.select("resource_name", "bindings").distinct()
+    live = live_policies(without_repeats, target_catalog)
     return wanted.join(live, POLICY_KEY, "left").select(
         F.col("stored_name").alias("resource_name"),
         "policy_system",
@@ -117,6 +118,12 @@ def paired_policies(
     return lookup(pairs, source, RESOURCE_KEY, "inner")
 
 
+def bindings_only_in(side: str, other: str) -> Column:
+    """One side's bindings of ``paired_policies``, without the members that the other has too."""
+    members = f"array_except(binding.members, {other}_members) AS members"
+    return F.expr(f"transform({side}_bindings, binding -> struct(binding.role, {members}))")
+
+
 def repair_keys(stored_policies: DataFrame) -> DataFrame:
     """Move transferred templates' policies to their aspect type names and merge repeats.
 
@@ -128,10 +135,11 @@ def repair_keys(stored_policies: DataFrame) -> DataFrame:
     return (
         stored_policies.withColumn("is_misfiled", is_misfiled)
         .withColumns({"resource_name": new_name.otherwise(name), "grants": policies.policy_text()})
-        .groupBy(*POLICY_KEY, "grants")
+        .groupBy(*hash_first(*POLICY_KEY), "grants")
         .agg(
             F.min("bindings").alias("bindings"),
             F.count("*").alias("rows_merged"),
             F.count_if("is_misfiled").alias("rows_repaired"),
         )
+        .drop(KEY_HASH)
     )

@@ -4,14 +4,13 @@ An operator that can refuse rows returns all of them with a ``reject_reason`` co
 null for the good ones. ``accepted`` and ``rejected`` then split the result.
 """
 
-from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from metaferry.functions import names
-from metaferry.functions.basics import ColumnOrName
+from metaferry.functions.basics import ColumnOrName, first_match
 from metaferry.model import SYSTEMS
 
 REASON = "reject_reason"
@@ -25,10 +24,9 @@ def rejected(checked: DataFrame) -> DataFrame:
     return checked.where(f"{REASON} IS NOT NULL")
 
 
-def check(rows: DataFrame, faults: Mapping[str, Column]) -> DataFrame:
-    """Give each row the names of all the faults it has, joined by commas, as its reason."""
-    found = F.concat_ws(",", *(F.when(condition, name) for name, condition in faults.items()))
-    return rows.withColumn(REASON, F.nullif(found, F.lit("")))
+def check(rows: DataFrame, *rules: Column) -> DataFrame:
+    """Reject rows by rules that each give a fault's name or null. All faults are listed."""
+    return rows.withColumn(REASON, F.nullif(F.concat_ws(",", *rules), F.lit("")))
 
 
 def parse_names(rows: DataFrame, name: ColumnOrName = "resource_name") -> DataFrame:
@@ -45,13 +43,13 @@ def parse_names(rows: DataFrame, name: ColumnOrName = "resource_name") -> DataFr
 
 def check_resource_rows(resource_rows: DataFrame, run_date: date) -> DataFrame:
     """Hold stored snapshot rows against the rules that discovery writes them by."""
-    parses = names.parses_as("resource_name")
+    name_faults = {
+        "bad_name": ~names.parses_as("resource_name"),
+        "name_mismatch": F.col("resource_name") != names.source_name(),
+    }
     return check(
         resource_rows,
-        {
-            "bad_name": ~parses,
-            "name_mismatch": parses & (F.col("resource_name") != names.source_name()),
-            "bad_system": ~F.col("managing_system").isin(*SYSTEMS),
-            "future_date": F.col("created_at") > run_date,
-        },
+        first_match(name_faults),
+        F.when(~F.col("managing_system").isin(*SYSTEMS), "bad_system"),
+        F.when(F.col("created_at") > run_date, "future_date"),
     )

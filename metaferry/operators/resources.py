@@ -2,11 +2,12 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from metaferry.functions.basics import is_true, recode
 from metaferry.model import KINDS, RESOURCE_KEY, SOURCE, TAG_TEMPLATE, TARGET
+from metaferry.operators.skew import KEY_HASH, hash_first
 
 
 def resource_states(resource_rows: DataFrame, per_date: bool = False) -> DataFrame:
@@ -15,7 +16,7 @@ def resource_states(resource_rows: DataFrame, per_date: bool = False) -> DataFra
     Transfer and publishing only move forward, so where rows disagree the resource counts as
     transferred, or public, if any row says so. ``visibility`` is null if no row tells it.
     """
-    key = [*RESOURCE_KEY, "created_at"] if per_date else RESOURCE_KEY
+    key = hash_first(*RESOURCE_KEY, "created_at") if per_date else RESOURCE_KEY
     return (
         resource_rows.groupBy(*key)
         .agg(
@@ -27,6 +28,7 @@ def resource_states(resource_rows: DataFrame, per_date: bool = False) -> DataFra
         .selectExpr(
             "*", f"if(kind = '{TAG_TEMPLATE.name}', visibility IS TRUE, NULL) AS is_public"
         )
+        .drop(KEY_HASH)
     )
 
 
@@ -35,25 +37,6 @@ def up_to(snapshot_rows: DataFrame, run_date: date) -> DataFrame:
     return snapshot_rows.where(F.col("created_at") <= run_date)
 
 
-def snapshot_calendar(resource_rows: DataFrame) -> DataFrame:
-    """Each kind's snapshot dates with their ``ordinal``, ``previous_date`` and ``next_date``.
-
-    There is at most one row per kind and calendar day, so the result is safe to broadcast.
-    """
-    in_order = Window.partitionBy("kind").orderBy("created_at")
-    return (
-        resource_rows.select("kind", "created_at")
-        .distinct()
-        .withColumns(
-            {
-                "ordinal": F.row_number().over(in_order),
-                "previous_date": F.lag("created_at").over(in_order),
-                "next_date": F.lead("created_at").over(in_order),
-            }
-        )
-    )
-
-
 def catalog_rows(source_catalog: DataFrame) -> DataFrame:
     """The old catalog's entry groups and tag templates, with null flags read as false.
 
@@ -86,7 +69,7 @@ def compact(resource_rows: DataFrame) -> DataFrame:
         managing_system, project_id, location, resource_id, is_publicly_readable
     )) AS survivor"""
     return (
-        resource_rows.groupBy(*RESOURCE_KEY, "created_at")
+        resource_rows.groupBy(*hash_first(*RESOURCE_KEY, "created_at"))
         .agg(F.expr(survivor), F.count("*").alias("rows_merged"))
         .selectExpr(
             *RESOURCE_KEY,

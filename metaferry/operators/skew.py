@@ -1,10 +1,22 @@
-"""A join that stays parallel when one key holds a large share of the rows."""
+"""Joins and groupings that stay fast when keys are hot, long, and all begin alike."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+KEY_HASH = "_key_hash"
+
+
+def hash_first(*keys: str) -> list[Column | str]:
+    """Grouping keys led by their hash, as the column ``KEY_HASH``; the groups stay the same.
+
+    Aggregates such as the least string are computed by sorting. Spark sorts by the first eight
+    bytes of the first key before it looks at whole rows, and those are equal in all resource
+    names. Led by a hash, almost every comparison is settled by that prefix.
+    """
+    return [F.expr(f"xxhash64({', '.join(keys)}) AS {KEY_HASH}"), *keys]
+
 
 def lookup(
     rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left"
@@ -14,13 +26,14 @@ def lookup(
     Spark broadcasts ``table`` if it measures it to be small. Otherwise adaptive execution splits
     a hot key over many tasks, but only if both sides come straight from the join's own shuffles
     and no later step counts on their layout. A plain join next to an aggregation on the same key
-    meets neither condition, and the hot key lands in one task. Null-safe equality hashes
-    differently from a grouping key, so this join always gets shuffles of its own.
+    meets neither condition, and the hot key lands in one task. This join's keys are led by their
+    hash, so it shares no aggregation's layout, and its sorts are as cheap as with ``hash_first``.
 
-    A null key therefore matches a null key. The key columns of ``rows`` are kept.
+    A null key matches a null key. The key columns of ``rows`` are kept.
     """
     keys = [on] if isinstance(on, str) else on
     renamed = {key: f"_lookup_{key}" for key in keys}
-    same_key = " AND ".join(f"{key} <=> {other}" for key, other in renamed.items())
-    joined = rows.join(table.withColumnsRenamed(renamed), F.expr(same_key), how)
-    return joined.drop(*renamed.values())
+    same_hash = f"xxhash64({', '.join(keys)}) = xxhash64({', '.join(renamed.values())})"
+    same_keys = [f"{key} <=> {other}" for key, other in renamed.items()]
+    condition = F.expr(" AND ".join([same_hash, *same_keys]))
+    return rows.join(table.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())

@@ -3,10 +3,10 @@
 A request is a row with a ``task_type``, a ``kind`` and a ``resource_name``.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from metaferry.functions.names import source_name
+from metaferry.functions.names import leading_segments, source_name
 from metaferry.model import RESOURCE_KEY, TAG_TEMPLATE
 from metaferry.operators.messages import CLEAN_UP, PUBLISH, TRANSFER, with_kind
 from metaferry.operators.resources import live_resources
@@ -104,22 +104,18 @@ def set_flag(catalog: DataFrame, changed: DataFrame, flag: str) -> DataFrame:
 def count_contents(catalog: DataFrame) -> DataFrame:
     """The ``name_count`` of distinct catalog names at or inside each resource."""
     distinct_names = catalog.select("resource_name").distinct()
-    by_resource = distinct_names.groupBy(_container().alias("resource_name"))
+    by_resource = distinct_names.groupBy(leading_segments("resource_name").alias("resource_name"))
     return by_resource.agg(F.count("*").alias("name_count"))
 
 
 def remove_with_contents(catalog: DataFrame, resources: DataFrame) -> DataFrame:
     """The catalog without the resources and without anything inside them."""
-    contained = catalog.withColumn("_container", _container())
+    # Cutting names to the length of a resource's turns "lies inside" into an equality.
+    contained = catalog.withColumn("_container", leading_segments("resource_name"))
     removed = resources.selectExpr("resource_name AS _container")
     return lookup(contained, removed, "_container", "left_anti").drop("_container")
 
 
-def _container() -> Column:
-    # A resource's name has six segments, which turns "lies inside" into an equality.
-    return F.substring_index("resource_name", "/", 6)
-
-
 def final_state(source_catalog: DataFrame, outcomes: DataFrame) -> DataFrame:
     """Every resource that was live at the start, as the outcomes of a replay leave it."""
     done = outcomes.where(F.col("outcome") == PROCESSED)

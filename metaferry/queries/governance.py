@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from metaferry.queries.presets import ORGANIZATION, RUN_DATE, open_inputs
-from metaferry.reports import impact, policies
+from metaferry.reports import impact, policies, roles
 
 
 def member_access_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,3 +59,13 @@ def project_transfer_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return impact.project_transfer_impact(
         data.latest_rows, data.mappings, data.source_catalog, data.target_catalog, data.log
     )
+
+
+def role_translation(spark: SparkSession, data_dir: str) -> DataFrame:
+    data = open_inputs(spark, data_dir)
+    return roles.role_translation(data.mappings, data.source_catalog, data.target_catalog)
+
+
+def grants_to_restore(spark: SparkSession, data_dir: str) -> DataFrame:
+    data = open_inputs(spark, data_dir)
+    return roles.grants_to_restore(data.mappings, data.source_catalog, data.target_catalog)

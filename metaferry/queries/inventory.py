@@ -85,3 +85,7 @@ def completion_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def task_error_tally(spark: SparkSession, data_dir: str) -> DataFrame:
     return queues.task_error_tally(open_inputs(spark, data_dir).messages)
+
+
+def premature_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return queues.premature_transfers(open_inputs(spark, data_dir).messages)

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from metaferry.functions.ancestry import ancestry_text, organization_of
 from metaferry.functions.basics import recode
 from metaferry.model import RESOURCE_KEY, TAG_TEMPLATE
-from metaferry.operators.resources import live_resources, resource_states, snapshot_calendar, up_to
+from metaferry.operators.changes import state_changes
+from metaferry.operators.resources import live_resources, resource_states, up_to
 from metaferry.sources.snapshots import FIRST_PLAUSIBLE_DATE
 from metaferry.sources.tables import PROJECT_SNAPSHOTS, SNAPSHOTS
 
@@ -67,31 +68,16 @@ def snapshot_health(project_rows: DataFrame, resource_rows: DataFrame, run_date:
 
 def snapshot_changes(resource_rows: DataFrame, run_date: date) -> DataFrame:
     """Turn the daily snapshots into a feed of what appeared, vanished or changed its state."""
-    history = Window.partitionBy(*RESOURCE_KEY).orderBy("ordinal")
-    states = _daily_states(resource_rows, run_date).withColumns(
-        {
-            "before": F.lag(F.struct("ordinal", "is_transferred", "is_public")).over(history),
-            "next_ordinal": F.lead("ordinal").over(history),
-        }
-    )
-    changes = """array_compact(array(
-        CASE WHEN ordinal > 1 AND NOT stayed THEN 'added' END,
-        CASE WHEN next_date IS NOT NULL AND NOT next_ordinal <=> ordinal + 1 THEN 'removed' END,
-        CASE WHEN stayed AND is_transferred != before.is_transferred
-            THEN if(is_transferred, 'transferred', 'reverted') END,
-        CASE WHEN stayed AND is_public != before.is_public
-            THEN if(is_public, 'published', 'hidden') END
+    change_types = """array_compact(array(
+        CASE WHEN before IS NULL THEN 'added' WHEN after IS NULL THEN 'removed' END,
+        CASE WHEN after.is_transferred != before.is_transferred
+            THEN if(after.is_transferred, 'transferred', 'reverted') END,
+        CASE WHEN after.is_public != before.is_public
+            THEN if(after.is_public, 'published', 'hidden') END
     ))"""
-    # A removal is noticed on the resource's last row, but belongs to the snapshot after it.
-    return (
-        states.selectExpr("*", "before.ordinal <=> ordinal - 1 AS stayed")
-        .selectExpr("*", f"explode({changes}) AS change_type")
-        .selectExpr(
-            *RESOURCE_KEY,
-            "if(change_type = 'removed', next_date, created_at) AS created_at",
-            "change_type",
-            "if(change_type = 'removed', created_at, previous_date) AS previous_date",
-        )
+    changes = state_changes(up_to(resource_rows, run_date)).where("ordinal > 0")
+    return changes.selectExpr(
+        *RESOURCE_KEY, "created_at", f"explode({change_types}) AS change_type", "previous_date"
     )
 
 
@@ -101,18 +87,19 @@ def state_periods(resource_rows: DataFrame, run_date: date) -> DataFrame:
     A run is valid up to, but not on, ``valid_to``; null means that it still holds. A day that
     the whole table missed doesn't end a run, but a snapshot that lacks the resource does.
     """
-    state = [*RESOURCE_KEY, "is_transferred", "is_public"]
-    run = F.col("ordinal") - F.row_number().over(Window.partitionBy(*state).orderBy("ordinal"))
+    history = Window.partitionBy(*RESOURCE_KEY).orderBy("ordinal")
+    end = F.coalesce(F.lead("ordinal").over(history), "date_count")
     return (
-        _daily_states(resource_rows, run_date)
-        .withColumn("run", run)
-        .groupBy(*state, "run")
-        .agg(
-            F.expr("min(created_at) AS valid_from"),
-            F.expr("max_by(next_date, created_at) AS valid_to"),
-            F.expr("count(*) AS snapshot_count"),
+        state_changes(up_to(resource_rows, run_date))
+        .withColumns({"valid_to": F.lead("created_at").over(history), "end_ordinal": end})
+        .where("after IS NOT NULL")
+        .selectExpr(
+            *RESOURCE_KEY,
+            "created_at AS valid_from",
+            "valid_to",
+            "after.*",
+            "end_ordinal - ordinal AS snapshot_count",
         )
-        .select(*RESOURCE_KEY, "valid_from", "valid_to", *state[2:], "snapshot_count")
     )
 
 
@@ -152,10 +139,3 @@ def project_moves(project_rows: DataFrame, run_date: date) -> DataFrame:
             "NOT old.organization <=> new.organization AS changed_organization",
         )
     )
-
-
-def _daily_states(resource_rows: DataFrame, run_date: date) -> DataFrame:
-    """Each resource's state per snapshot, with that snapshot's place in its kind's calendar."""
-    rows = up_to(resource_rows, run_date)
-    calendar = F.broadcast(snapshot_calendar(rows))
-    return resource_states(rows, per_date=True).join(calendar, ["kind", "created_at"])

@@ -56,18 +56,16 @@ def unused_grants(source_catalog: DataFrame, log: DataFrame) -> DataFrame:
         .withColumn("caller", ascii_lower("member"))
     )
     # Only presence and the latest time matter here, so redeliveries needn't be removed.
-    rows = access.flatten(access.tracked(log), "root", "principal", "event_time")
-    caller = ascii_lower("principal").alias("caller")
-    used = rows.select("root", "principal").distinct()
-    used = used.select(F.col("root").alias("resource_name"), caller)
-    last_calls = (
-        rows.groupBy("principal")
-        .agg(F.max("event_time").alias("last_call"))
-        .groupBy(caller)
-        .agg(F.max("last_call").alias("last_call_elsewhere"))
+    use = (
+        access.flatten(access.tracked(log), "root", "principal", "event_time")
+        .groupBy(F.col("root").alias("resource_name"), "principal")
+        .agg(ascii_lower("principal").alias("caller"), F.max("event_time").alias("last_call"))
+    )
+    last_calls = use.groupBy("caller").agg(F.max("last_call").alias("last_call_elsewhere"))
+    unused = lookup(grants, use, ["resource_name", "caller"]).where("last_call IS NULL")
+    return lookup(unused, last_calls, "caller").select(
+        "resource_name", "role_name", "member", "last_call_elsewhere"
     )
-    unused = grants.join(used, ["resource_name", "caller"], "left_anti")
-    return lookup(unused, last_calls, "caller").drop("caller")
 
 
 def clean_up_risk(

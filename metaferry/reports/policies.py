@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from metaferry.functions import policies as policy
 from metaferry.functions.basics import ascii_lower, first_match
-from metaferry.model import RESOURCE_KEY, SOURCE, TARGET
+from metaferry.model import SOURCE, TARGET
 from metaferry.operators.policies import (
     POLICY_KEY,
+    bindings_only_in,
     explode_grants,
     live_policies,
     paired_policies,
@@ -42,33 +43,20 @@ def policy_member_diff(
 
     Members are compared, not roles, because the two systems name their roles differently.
     """
-    change = [*RESOURCE_KEY, "target_resource_name", "member"]
-    sides = (
+    pair = ["kind", "source_resource_name", "target_resource_name"]
+    lost, gained = bindings_only_in("source", "target"), bindings_only_in("target", "source")
+    changes = F.explode(F.create_map(F.lit("lost"), lost, F.lit("gained"), gained))
+    differences = (
         paired_policies(mappings, source_catalog, target_catalog)
+        .withColumnRenamed("resource_name", "source_resource_name")
         .where("source_members != target_members")
-        .selectExpr(
-            *change[:-1],
-            "stack(2, true, source_bindings, false, target_bindings) AS (in_source, bindings)",
-        )
+        .select(*pair, changes.alias("change_type", "bindings"))
     )
     return (
-        explode_grants(sides, [*change[:-1], "in_source"])
-        .groupBy(*change)
-        .agg(
-            F.expr("bool_and(in_source) AS only_in_source"),
-            F.expr("bool_and(NOT in_source) AS only_in_target"),
-            # A group is one member's roles in two policies, each of which was a single row.
-            F.expr("array_join(sort_array(collect_set(role_name)), ',') AS role_names"),
-        )
-        .where("only_in_source OR only_in_target")
-        .selectExpr(
-            "kind",
-            "resource_name AS source_resource_name",
-            "target_resource_name",
-            "member",
-            "if(only_in_source, 'lost', 'gained') AS change_type",
-            "role_names",
-        )
+        explode_grants(differences, [*pair, "change_type"])
+        .groupBy(*pair, "member", "change_type")
+        # A group is one member's roles in one policy, which was a single row before.
+        .agg(F.expr("array_join(sort_array(collect_set(role_name)), ',') AS role_names"))
     )
 
 

@@ -9,7 +9,7 @@ from metaferry.functions import names
 from metaferry.functions.basics import first_match
 from metaferry.model import RESOURCE_KEY
 from metaferry.operators.mapping import with_is_mapped
-from metaferry.operators.resources import resource_states, snapshot_calendar, up_to
+from metaferry.operators.resources import resource_states, up_to
 from metaferry.operators.scope import project_ancestors
 from metaferry.operators.skew import lookup
 
@@ -111,7 +111,8 @@ def completion_forecast(
     day = F.datediff("created_at", F.lit(run_date)).cast("bigint")
     # One row per kind.
     calendar = F.broadcast(
-        snapshot_calendar(rows)
+        rows.select("kind", "created_at")
+        .distinct()
         .withColumn("x", day)
         .groupBy("kind")
         .agg(

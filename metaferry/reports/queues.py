@@ -3,8 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from metaferry.functions.basics import utc_day
-from metaferry.operators.messages import VALID, check_messages
+from metaferry.functions.basics import HOUR, utc_day
+from metaferry.model import TAG_TEMPLATE
+from metaferry.operators.messages import PUBLISH, TRANSFER, VALID, check_messages, valid_tasks
+from metaferry.operators.skew import lookup
+from metaferry.operators.transitions import to_requests
+from metaferry.runtime import materialize
 
 
 def task_error_tally(messages: DataFrame) -> DataFrame:
@@ -29,3 +33,27 @@ def task_error_tally(messages: DataFrame) -> DataFrame:
             F.expr("count_if(is_invalid) / count(*) AS error_share"),
         )
     )
+
+
+def premature_transfers(messages: DataFrame, wait_hours: int = 24) -> DataFrame:
+    """List template transfers queued too soon after, or even before, the template's publishing.
+
+    The new catalog takes up to ``wait_hours`` to copy a template that was made public. A transfer
+    within that time may hand over a template whose copy isn't complete.
+    """
+    steps = [PUBLISH, TRANSFER]
+    queued = messages.where(F.col("task_type").isin(steps))
+    requests = to_requests(valid_tasks(check_messages(queued, steps)))
+    tasks = materialize(requests.where(F.col("kind") == TAG_TEMPLATE.name).distinct())
+    published = (
+        tasks.where(F.col("task_type") == PUBLISH)
+        .groupBy("resource_name")
+        .agg(F.min("enqueued_at").alias("published_at"))
+    )
+    safe_from = F.timestamp_micros(F.unix_micros("published_at") + wait_hours * HOUR * 1_000_000)
+    return (
+        lookup(tasks.where(F.col("task_type") == TRANSFER), published, "resource_name", "inner")
+        .withColumn("safe_from", safe_from)
+        .where("enqueued_at < safe_from")
+        .select("task_id", "resource_name", "enqueued_at", "published_at", "safe_from")
+    )

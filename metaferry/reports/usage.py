@@ -92,26 +92,27 @@ def top_callers_per_project(log: DataFrame, top: int = 5) -> DataFrame:
 
 def client_integrations(log: DataFrame) -> DataFrame:
     """List the client programs that still call the old API, and the methods each needs ported."""
-    calls = access.calls(log, "project_id", "principal", "user_agent", "method_name", "is_write")
-    product = "substring_index(coalesce(user_agent, ''), ' ', 1)"
+    methods = sorted(DEFAULT_FILTER.methods)
+    # One bit per tracked method lets a hash aggregation gather them; a set would need a sort.
+    position = F.find_in_set(
+        F.substring_index("payload.method_name", ".", -1), F.lit(",".join(methods))
+    )
+    product = F.expr("substring_index(coalesce(payload.user_agent, ''), ' ', 1) AS product")
+    calls = access.calls(log, "project_id", "principal", "is_write", product, position.alias("bit"))
+    used = F.filter(F.lit(methods), lambda _, index: F.bit_get("methods", index + 1) == 1)
     return (
-        calls.selectExpr("*", f"{product} AS product")
-        .selectExpr("*", "substring_index(product, '/', 1) AS client_name")
-        .selectExpr(
-            "*",
-            "substring(product, length(client_name) + 2) AS client_version",
-            f"substring(method_name, {len(DEFAULT_FILTER.method_prefix) + 1}) AS method",
-        )
+        calls.selectExpr("*", "substring_index(product, '/', 1) AS client_name")
+        .selectExpr("*", "substring(product, length(client_name) + 2) AS client_version")
         .groupBy("client_name", "client_version")
         .agg(
             F.expr("count(*) AS call_count"),
             F.expr("count_if(is_write) AS write_count"),
             F.expr("count(DISTINCT principal) AS principal_count"),
             F.expr("count(DISTINCT project_id) AS project_count"),
-            # The set can't outgrow the list of tracked methods.
-            F.expr("array_join(sort_array(collect_set(method)), ',') AS methods"),
+            F.expr("bit_or(shiftleft(1L, bit)) AS methods"),
             F.expr("max(event_time) AS last_call"),
         )
+        .withColumn("methods", F.array_join(used, ","))
     )
 
 

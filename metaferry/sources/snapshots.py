@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from metaferry import files
@@ -44,10 +44,9 @@ def write_snapshot(
     if append:
         workspace.append(name, rows, [SNAPSHOT_DATE])
     else:
-        written = Observation()
-        counted = rows.observe(written, F.count("*").alias("rows"))
-        workspace.write_partitions(name, counted, [SNAPSHOT_DATE])
-        if not written.get.get("rows"):
+        old_files = files.children(workspace.spark, workspace.path(partition))
+        workspace.write_partitions(name, rows, [SNAPSHOT_DATE])
+        if old_files and old_files == files.children(workspace.spark, workspace.path(partition)):
             # Without rows no partition is replaced, which would leave an earlier run's in place.
             workspace.write(partition, rows.drop(SNAPSHOT_DATE).limit(0))
     return _read_partition(workspace, table, workspace.path(partition))

@@ -151,3 +151,16 @@ TASK_MESSAGES = Table(
     struct(task_id=BIGINT, task_type=STRING, enqueued_at=TIMESTAMP, body=STRING),
     required=("task_id", "task_type", "enqueued_at"),
 )
+
+ALL = (
+    SERVICE_RECORDS,
+    HIERARCHY_NODES,
+    SOURCE_CATALOG,
+    TARGET_CATALOG,
+    PROJECT_SNAPSHOTS,
+    *SNAPSHOTS.values(),
+    *MAPPINGS.values(),
+    IAM_POLICIES,
+    AUDIT_LOG,
+    TASK_MESSAGES,
+)

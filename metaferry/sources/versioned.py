@@ -103,7 +103,7 @@ class VersionedTable:
         if any(version.label == label for version in before):
             return self.change(label)
         number = len(before) + 1
-        version = Version(number, mode, label or f"v{number}")
+        version = Version(number, mode, files.checked_name(label or f"v{number}"))
         rows.write.mode("overwrite").parquet(self._folder(version))
         if self.versions() != before:
             raise ConcurrentWriteError(f"table {self.table.name} was changed by another job")

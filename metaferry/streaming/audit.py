@@ -35,6 +35,12 @@ INTERACTIONS = Table(
     struct(log_date=DATE, **dict.fromkeys(access.INTERACTION_COLUMNS, STRING)),
 )
 
+PRINCIPAL_SUMMARY = Table(
+    "principal_summary",
+    struct(principal=STRING, **dict.fromkeys(access.SUMMARY_COUNTS, BIGINT)),
+    key=("principal",),
+)
+
 _HOURLY_COUNTS = ("call_count", "write_count", "failed_count")
 HOURLY_CALLS = Table(
     "hourly_calls",
@@ -70,8 +76,7 @@ def stream_access_summary(workspace: Workspace, schedule: Schedule = CATCH_UP) -
     """Keep a table of each principal's interaction counts current as the log grows."""
     kept = access.tracked(schedule.open(workspace, AUDIT_LOG))
     summary = access.access_summary(access.interactions(kept))
-    table = Table("access_summary", summary.schema, key=("principal",))
-    return keep_aggregate(workspace, table, summary, schedule)
+    return keep_aggregate(workspace, PRINCIPAL_SUMMARY, summary, schedule)
 
 
 def stream_hourly_calls(workspace: Workspace, schedule: Schedule = CATCH_UP) -> DataFrame:

@@ -5,11 +5,12 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from metaferry.functions.names import SEGMENTS
+from metaferry.functions.names import SEGMENTS, fallback_name, target_name
 from metaferry.model import KINDS, RESOURCE_KEY, Kind
 from metaferry.operators import discovery, hierarchy, mapping, messages, transitions
 from metaferry.operators.policies import POLICY_KEY, fetch_policies, policy_name
 from metaferry.operators.quality import REASON, accepted, rejected
+from metaferry.operators.skew import lookup
 from metaferry.runtime import in_parallel, materialize, union_all
 from metaferry.sources import snapshots, tables
 from metaferry.sources.inputs import Inputs
@@ -80,9 +81,11 @@ def consume_name_tasks(workspace: Workspace, schedule: Schedule = CATCH_UP) -> D
     """
 
     def store_names(batch: TaskBatch) -> None:
-        by_resource = messages.with_kind(batch.tasks).groupBy("kind", *_NAME_REQUEST)
-        requests = by_resource.agg(F.count("*").alias("task_count"))
-        answers = batch.record(mapping.resolve_names(requests, Inputs(workspace).target_catalog))
+        tasks = messages.with_kind(batch.tasks)
+        requests = tasks.groupBy("kind", *_NAME_REQUEST).agg(F.count("*").alias("task_count"))
+        candidates = F.array(target_name(), fallback_name(target_name()))
+        copies = _rows_named(Inputs(workspace).target_catalog, tasks, F.explode(candidates))
+        answers = batch.record(mapping.resolve_names(requests, copies))
         found = (
             answers.where("target_resource_name IS NOT NULL")
             .groupBy(*RESOURCE_KEY)
@@ -123,8 +126,10 @@ def consume_policy_tasks(workspace: Workspace, schedule: Schedule = CATCH_UP) ->
 
     def store_policies(batch: TaskBatch) -> None:
         inputs, requests = Inputs(workspace), messages.with_kind(batch.tasks)
-        fetched = fetch_policies(requests, inputs.source_catalog, inputs.target_catalog)
-        store.upsert(fetched, batch.label)
+        name = policy_name()
+        source = _rows_named(inputs.source_catalog, requests, name)
+        target = _rows_named(inputs.target_catalog, requests, name)
+        store.upsert(fetch_policies(requests, source, target), batch.label)
 
     queue = TaskQueue(workspace, messages.POLICIES, schedule)
     queue.consume(store_policies)
@@ -163,10 +168,11 @@ def _consume_state_tasks(workspace: Workspace, task_type: str, schedule: Schedul
     catalog = workspace.adopt(tables.SOURCE_CATALOG)
 
     def apply(batch: TaskBatch) -> None:
-        state = catalog.read()
+        requests = transitions.to_requests(batch.tasks)
+        state = materialize(_rows_named(catalog.read(), requests, F.col("resource_name")))
         # Once a batch has changed the catalog, deciding again would find its own work done.
         if not catalog.has(batch.label):
-            batch.record(transitions.replay(transitions.to_requests(batch.tasks), state))
+            batch.record(transitions.replay(requests, state))
         outcomes = batch.recorded(_STATE_OUTCOME)
         changed = transitions.processed_names(outcomes)
         if task_type == messages.CLEAN_UP:
@@ -184,5 +190,15 @@ def _consume_state_tasks(workspace: Workspace, task_type: str, schedule: Schedul
     return queue.outcomes(_STATE_OUTCOME)
 
 
+def _rows_named(catalog: DataFrame, tasks: DataFrame, name: Column) -> DataFrame:
+    """The catalog rows that a batch's tasks name.
+
+    The outer joins that answer tasks would shuffle the whole catalog for every batch. This join
+    is broadcast whenever Spark measures the batch to be small, which leaves a plain scan.
+    """
+    named = tasks.select(name.alias("resource_name")).distinct()
+    return lookup(catalog, named, "resource_name", "left_semi")
+
+
 def _count_outcomes(*outcomes: str) -> list[Column]:
     return [F.count_if(F.col("outcome") == outcome).alias(outcome) for outcome in outcomes]

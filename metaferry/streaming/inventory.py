@@ -9,10 +9,24 @@ from metaferry.model import KINDS, RESOURCE_KEY, TAG_TEMPLATE, TARGET
 from metaferry.operators.resources import up_to
 from metaferry.runtime import union_all
 from metaferry.sources.snapshots import to_resource_rows
-from metaferry.sources.tables import SNAPSHOTS, Table
+from metaferry.sources.tables import BOOLEAN, DATE, SNAPSHOTS, STRING, Table, struct
 from metaferry.sources.workspace import Workspace
 from metaferry.streaming.runner import CATCH_UP, Schedule, keep_aggregate
 
+RESOURCE_INVENTORY = Table(
+    "resource_inventory",
+    struct(
+        kind=STRING,
+        resource_name=STRING,
+        first_seen=DATE,
+        last_seen=DATE,
+        first_transferred=DATE,
+        is_transferred=BOOLEAN,
+        is_public=BOOLEAN,
+    ),
+    key=tuple(RESOURCE_KEY),
+)
+
 
 def fold_inventory(resource_rows: DataFrame) -> DataFrame:
     """When each resource was seen and first transferred, and its state when last seen.
@@ -49,5 +63,4 @@ def stream_resource_inventory(
         to_resource_rows(schedule.open(workspace, SNAPSHOTS[kind]), kind) for kind in KINDS
     )
     inventory = fold_inventory(up_to(rows, run_date))
-    table = Table("resource_inventory", inventory.schema, key=tuple(RESOURCE_KEY))
-    return keep_aggregate(workspace, table, inventory, schedule)
+    return keep_aggregate(workspace, RESOURCE_INVENTORY, inventory, schedule)
