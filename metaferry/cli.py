@@ -48,11 +48,13 @@ _HELP = {
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """A parser with one subcommand per job and report."""
     parser = argparse.ArgumentParser(prog="metaferry", description="Catalog migration on Spark.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for name, command in COMMANDS.items():
         description = inspect.getdoc(command)
-        options = commands.add_parser(name, help=description.split("\n")[0], description=description)
+        summary = description.splitlines()[0]
+        options = commands.add_parser(name, help=summary, description=description)
         _add_common_options(options, needs_output=name in JOBS)
         for parameter in _option_parameters(command):
             _add_option(options, parameter)
@@ -74,6 +76,7 @@ def run(arguments: argparse.Namespace) -> DataFrame:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
+    """Run a command, save or show its result, and return the exit status."""
     arguments = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s %(message)s")
     logging.getLogger("metaferry").setLevel(logging.INFO)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from metaferry.jobs import backlog, explore, gather, maintenance, migrate, views, workflows
 from metaferry.learning import activity, anomalies, profiles
 from metaferry.operators import hierarchy
-from metaferry.plans import dispatch, steps
+from metaferry.plans import dispatch, queueing, steps
 from metaferry.reports import (
     dependencies,
     estimates,
@@ -48,6 +48,7 @@ JOBS = _by_name(
     steps.transfer_plan,
     steps.clean_up_plan,
     dispatch.work_chunks,
+    queueing.enqueue_plan,
     backlog.validate_task_messages,
     backlog.replay_state_tasks,
     consumers.consume_project_tasks,
@@ -66,6 +67,7 @@ JOBS = _by_name(
     views.build_analytics_views,
     views.refresh_policy_comparison,
     views.view_freshness,
+    maintenance.import_stored_tables,
     maintenance.validate_snapshot_rows,
     maintenance.compact_snapshots,
     maintenance.resource_state_history,
@@ -97,8 +99,10 @@ REPORTS = {
     naming.reconcile_catalogs,
     dispatch.routing_queues,
     dispatch.quota_pacing,
+    dispatch.search_page_counts,
     queues.task_error_tally,
     queues.premature_transfers,
+    queues.unplanned_tasks,
     policies.member_access_summary,
     policies.policy_member_diff,
     policies.open_access_grants,
@@ -111,14 +115,17 @@ REPORTS = {
     impact.unused_grants,
     impact.clean_up_risk,
     impact.project_transfer_impact,
+    impact.broken_callers,
     usage.resource_interactions,
     usage.access_summary,
     usage.audit_filter_coverage,
+    usage.audit_log_coverage,
     usage.resource_usage,
     usage.top_callers_per_project,
     usage.client_integrations,
     usage.api_adoption,
     usage.peak_request_rates,
+    usage.transfer_windows,
     dependencies.cross_project_dependencies,
     dependencies.migration_waves,
     dependencies.dependency_reach,

@@ -6,6 +6,7 @@ from pyspark.sql import SparkSession
 
 
 def join(folder: str, *parts: str) -> str:
+    """A path inside a folder. Works on URIs too."""
     return "/".join([folder.rstrip("/"), *parts])
 
 
@@ -28,11 +29,13 @@ def qualified(spark: SparkSession, path: str) -> str:
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
     system, hadoop_path = _resolve(spark, path)
     return system.exists(hadoop_path)
 
 
 def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether there is a folder at the path."""
     system, hadoop_path = _resolve(spark, path)
     return system.isDirectory(hadoop_path)
 

@@ -15,6 +15,7 @@ DAY = 24 * HOUR
 
 
 def as_column(value: ColumnOrName) -> Column:
+    """The column itself, or the column of that name."""
     return F.col(value) if isinstance(value, str) else value
 
 
@@ -40,13 +41,21 @@ def is_true(flag: ColumnOrName) -> Column:
 
 def ascii_lower(text: ColumnOrName) -> Column:
     """Fold A-Z only, so that look-alikes such as the Kelvin sign stay different."""
-    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    folded = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    # On pure ASCII, which nearly all addresses are, lower gives the same and is much faster.
+    return F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(folded)
 
 
 def utc_day(timestamp: ColumnOrName) -> Column:
+    """The UTC date on which the timestamp falls."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(timestamp) / DAY).cast("int"))
 
 
+def utc_hour(timestamp: ColumnOrName) -> Column:
+    """The hour of the UTC day, from 0 to 23."""
+    return F.floor(F.pmod(F.unix_seconds(timestamp), F.lit(DAY)) / HOUR)
+
+
 def utc_floor(timestamp: ColumnOrName, seconds: int) -> Column:
     """The start of the minute, hour or other fixed period that holds the timestamp."""
     return F.timestamp_seconds(F.floor(F.unix_seconds(timestamp) / seconds) * seconds)

@@ -12,30 +12,27 @@ from pyspark.sql import functions as F
 PUBLIC_MEMBERS = ("allUsers", "allAuthenticatedUsers")
 
 
-def _each_grant(bindings: str, value: str) -> Column:
-    """The SQL expression ``value`` for every ``binding`` and each of its ``member`` values."""
-    return F.expr(
-        f"""flatten(transform(
-            filter(
-                coalesce({bindings}, array()),
-                binding -> binding.role IS NOT NULL AND binding.members IS NOT NULL
-            ),
-            binding -> transform(array_compact(binding.members), member -> {value})
-        ))"""
-    )
-
-
 def members(bindings: str = "bindings") -> Column:
     """The distinct members that hold any role, sorted."""
-    return F.sort_array(F.array_distinct(_each_grant(bindings, "member")))
+    listed = f"flatten({_complete(bindings)}.members)"
+    return F.expr(f"sort_array(array_except({listed}, array(string(NULL))))")
 
 
 def policy_text(bindings: str = "bindings") -> Column:
     """The policy in canonical form: sorted ``role=member`` grants joined by ``;``."""
-    grants = _each_grant(bindings, "concat(binding.role, '=', member)")
-    return F.array_join(F.sort_array(F.array_distinct(grants)), ";")
+    # A null member gives a null grant, which array_join skips.
+    grants = f"""flatten(transform(
+        {_complete(bindings)},
+        binding -> transform(binding.members, member -> concat(binding.role, '=', member))
+    ))"""
+    return F.expr(f"array_join(sort_array(array_distinct({grants})), ';')")
 
 
 def or_empty(bindings: str = "bindings") -> Column:
     """The bindings, with an absent policy as an empty list."""
     return F.coalesce(bindings, F.array())
+
+
+def _complete(bindings: str) -> str:
+    has_both = "binding -> binding.role IS NOT NULL AND binding.members IS NOT NULL"
+    return f"filter(coalesce({bindings}, array()), {has_both})"

@@ -5,7 +5,6 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from metaferry.functions.names import SEGMENTS
 from metaferry.jobs.views import register_resource_view
@@ -62,31 +61,29 @@ def discover_resources(workspace: Workspace, run_date: date) -> DataFrame:
 
 
 def map_resource_names(workspace: Workspace, run_date: date) -> DataFrame:
-    """Find the new names of unmapped resources and add them to the mapping tables.
+    """Find the new names of unmapped resources and merge them into the mapping tables.
 
     Returns all distinct pairs of both tables, with ``is_new`` on those that this run added.
     Resources without a copy go to ``names_not_found``; the next run tries them again.
     """
-    spark = workspace.spark
     inputs = Inputs(workspace, run_date)
-    latest_rows = inputs.latest_rows
-    stores = in_parallel(spark, *(partial(workspace.adopt, tables.MAPPINGS[k]) for k in KINDS))
-    known = inputs.mappings.distinct()
-    unmapped = mapping.awaiting_names(latest_rows, inputs.mappings).select("kind", *SEGMENTS)
+    known = union_all(
+        to_mapping_rows(workspace.read_or_empty(tables.MAPPINGS[kind]), kind) for kind in KINDS
+    )
+    unmapped = mapping.awaiting_names(inputs.latest_rows, known).select("kind", *SEGMENTS)
     resolved = materialize(mapping.resolve_names(unmapped.distinct(), inputs.target_catalog))
     not_found = resolved.where("target_resource_name IS NULL").drop("target_resource_name")
-    found = resolved.where("target_resource_name IS NOT NULL").select(*known.columns)
-    new = found.subtract(inputs.mappings)
+    merged = mapping.merge_pairs(known, resolved.where("target_resource_name IS NOT NULL"))
+
+    def store(kind: Kind) -> None:
+        workspace.versioned(tables.MAPPINGS[kind]).replace(mapping.to_pairs(merged, kind))
+        register_resource_view(workspace, kind)
 
-    *added, _ = in_parallel(
-        spark,
-        *(partial(store.append, mapping.to_pairs(new, kind)) for kind, store in zip(KINDS, stores)),
+    in_parallel(
+        workspace.spark,
+        *(partial(store, kind) for kind in KINDS),
         partial(workspace.write, f"names_not_found/run={run_date}", not_found),
     )
-    for kind in KINDS:
-        register_resource_view(workspace, kind)
-    added = union_all(map(to_mapping_rows, added, KINDS)).withColumn("is_new", F.lit(True))
-    merged = known.withColumn("is_new", F.lit(False)).unionByName(added)
     return merged.withColumnRenamed("resource_name", "source_resource_name")
 
 

@@ -1,7 +1,7 @@
-"""Jobs that check, tidy and condense the stored tables.
+"""Jobs that import, check, tidy and condense the stored tables.
 
-None of them touches the table that it reads. Each writes a folder of its own in the output
-folder, whose tables bear the usual names, so that it can be given as a first input folder.
+None of them touches the table that it reads. Those that rewrite a table put it, under its usual
+name, in a folder of its own in the output folder, which can then be given as a first input folder.
 """
 
 from datetime import date
@@ -12,15 +12,60 @@ from pyspark.sql import DataFrame
 from metaferry.model import KINDS, Kind
 from metaferry.operators import quality, resources
 from metaferry.operators.policies import repair_keys
+from metaferry.operators.skew import clustered, lookup
 from metaferry.reports.estimates import daily_activity_sketches, rolling_activity
 from metaferry.reports.history import state_periods
 from metaferry.runtime import in_parallel, materialize, union_all
 from metaferry.sources.inputs import Inputs
-from metaferry.sources.snapshots import to_resource_rows, to_snapshot_rows
-from metaferry.sources.tables import IAM_POLICIES, SNAPSHOT_DATE, SNAPSHOTS
+from metaferry.sources.snapshots import read_written, to_resource_rows, to_snapshot_rows
+from metaferry.sources.tables import (
+    IAM_POLICIES,
+    MAPPINGS,
+    PROJECT_SNAPSHOTS,
+    SNAPSHOT_DATE,
+    SNAPSHOTS,
+    Table,
+)
 from metaferry.sources.workspace import Workspace, folder_name
 
 
+def import_stored_tables(workspace: Workspace) -> DataFrame:
+    """Copy the snapshots, mappings and policies gathered so far into the output folder.
+
+    Jobs add to the output folder's tables, which then hide those of the inputs. Importing lets
+    them continue an existing history instead, and partitions the snapshots by date. Dates that
+    are stored already are kept, and a second import adds nothing. Returns each table's size.
+    """
+    given = Workspace(workspace.spark, workspace.input_dirs)
+
+    def import_snapshots(table: Table) -> DataFrame:
+        stored_dates = read_written(workspace, table).select(SNAPSHOT_DATE).distinct()
+        rows = lookup(table.conform(given.read(table)), stored_dates, SNAPSHOT_DATE, "left_anti")
+        by_date = clustered(rows, SNAPSHOT_DATE)
+        workspace.write_partitions(folder_name(table), by_date, [SNAPSHOT_DATE])
+        return read_written(workspace, table)
+
+    def import_mappings(table: Table) -> DataFrame:
+        store = workspace.versioned(table)
+        return store.replace(store.read().union(given.read_or_empty(table)).distinct())
+
+    def import_policies(table: Table) -> DataFrame:
+        store = workspace.versioned(table)
+        store.append(given.read_or_empty(table), "imported")
+        return store.read()
+
+    imports = [
+        *((import_snapshots, table) for table in (PROJECT_SNAPSHOTS, *SNAPSHOTS.values())),
+        *((import_mappings, table) for table in MAPPINGS.values()),
+        (import_policies, IAM_POLICIES),
+    ]
+    stored = in_parallel(workspace.spark, *(partial(step, table) for step, table in imports))
+    return union_all(
+        rows.selectExpr(f"'{table.name}' AS table_name", "count(*) AS row_count")
+        for (_, table), rows in zip(imports, stored)
+    )
+
+
 def validate_snapshot_rows(workspace: Workspace, run_date: date) -> DataFrame:
     """Split all stored resource rows into ``accepted`` tables and a quarantine; return that."""
     checked = quality.check_resource_rows(Inputs(workspace).resource_rows, run_date)
@@ -45,7 +90,7 @@ def compact_snapshots(workspace: Workspace) -> DataFrame:
         name = f"compacted/{folder_name(SNAPSHOTS[kind])}"
         compacted = resources.compact(Inputs(workspace, kinds=[kind]).resource_rows)
         rows = to_snapshot_rows(compacted, kind)
-        workspace.write_partitions(name, rows, [SNAPSHOT_DATE])
+        workspace.write_partitions(name, clustered(rows, SNAPSHOT_DATE), [SNAPSHOT_DATE])
         stored = workspace.read_output(name, rows.schema)
         return to_resource_rows(stored, kind, keep=["rows_merged"]).select(*compacted.columns)
 

@@ -23,7 +23,7 @@ from metaferry.operators import transitions
 from metaferry.operators.messages import CLEAN_UP, PUBLISH, TRANSFER
 from metaferry.operators.quality import accepted
 from metaferry.plans import work_items
-from metaferry.runtime import in_parallel
+from metaferry.runtime import in_parallel, materialize
 from metaferry.sources.inputs import Inputs
 from metaferry.sources.tables import BIGINT, BOOLEAN, INT, SOURCE_CATALOG, STRING, struct
 from metaferry.sources.workspace import Workspace
@@ -87,13 +87,13 @@ def _change_catalog(
 ) -> DataFrame:
     workspace, within = inputs.workspace, Scope.parse(scope)
     state = workspace.versioned(SOURCE_CATALOG)
-    default_id = f"{inputs.run_date}-{within.slug}-{len(state.versions()) + 1}"
-    run = files.checked_name(run_id or default_id)
+    changes = state.last_number()
+    run = files.checked_name(run_id or f"{inputs.run_date}-{within.slug}-{changes + 1}")
     label, outcomes_name = f"{task_type}-{run}", f"outcomes/{task_type}/run={run}"
     if state.has(label):
         return workspace.read_output(outcomes_name, OUTCOME_SCHEMAS[task_type])
 
-    items = select_items(inputs, within)
+    items = materialize(select_items(inputs, within))
     requests = accepted(items).select(
         F.lit(task_type).alias("task_type"), "kind", names.source_name().alias("resource_name")
     )
@@ -104,7 +104,9 @@ def _change_catalog(
         partial(quarantine, workspace, task_type, run, items),
     )
     workspace.write(f"outcome_counts/{task_type}/run={run}", transitions.tally(outcomes))
-    state.replace(_apply(task_type, outcomes, inputs.source_catalog), label)
+    # An export repeats rows; a state that an earlier run stored doesn't.
+    catalog = inputs.source_catalog if changes else inputs.source_catalog.distinct()
+    state.replace(_apply(task_type, outcomes, catalog), label)
     return outcomes
 
 
@@ -120,9 +122,8 @@ def _decide(task_type: str, requests: DataFrame, catalog: DataFrame) -> DataFram
 
 
 def _apply(task_type: str, outcomes: DataFrame, catalog: DataFrame) -> DataFrame:
-    """The catalog after the processed requests, with one row per name."""
+    """The catalog after the processed requests."""
     changed = transitions.processed_names(outcomes)
     if task_type == CLEAN_UP:
-        return transitions.remove_with_contents(catalog, changed).distinct()
-    flag = transitions.FLAG_SET_BY[task_type]
-    return transitions.set_flag(catalog.dropDuplicates(["resource_name"]), changed, flag)
+        return transitions.remove_with_contents(catalog, changed)
+    return transitions.set_flag(catalog, changed, transitions.FLAG_SET_BY[task_type])

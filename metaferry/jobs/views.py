@@ -43,6 +43,7 @@ VIEW_REFRESHES = Table(
 
 
 def resource_view_name(kind: Kind) -> str:
+    """``entry_groups`` or ``tag_templates``."""
     return f"{kind.slug}s"
 
 
@@ -54,8 +55,9 @@ def register_resource_view(workspace: Workspace, kind: Kind) -> DataFrame:
     snapshots = workspace.read(tables.SNAPSHOTS[kind])
     pairs = workspace.read(tables.MAPPINGS[kind])
     name, *others = snapshots.columns
-    view = snapshots.join(pairs, F.expr(f"{name} = source_resource_name"), "left")
-    return _register(resource_view_name(kind), view.selectExpr(name, "target_resource_name", *others))
+    joined = snapshots.join(pairs, F.expr(f"{name} = source_resource_name"), "left")
+    view = joined.selectExpr(name, "target_resource_name", *others)
+    return _register(resource_view_name(kind), view)
 
 
 def refresh_policy_comparison(workspace: Workspace) -> DataFrame:

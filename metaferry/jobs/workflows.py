@@ -13,16 +13,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from metaferry import files
+from metaferry.functions.names import name_in_system
 from metaferry.functions.policies import policy_text
 from metaferry.jobs import gather, migrate
 from metaferry.model import RESOURCE_KEY, Scope
 from metaferry.operators.mapping import with_target_names
 from metaferry.operators.policies import policy_name
-from metaferry.operators.quality import accepted
-from metaferry.operators.scope import in_scope
+from metaferry.operators.quality import REASON, parse_names
+from metaferry.operators.scope import in_scope, projects_in_scope
 from metaferry.operators.skew import lookup
 from metaferry.operators.transitions import processed_names
-from metaferry.plans import work_items
 from metaferry.sources.inputs import Inputs
 from metaferry.sources.workspace import Workspace
 
@@ -78,10 +78,11 @@ def migrate_scope_end_to_end(workspace: Workspace, scope: str, run_date: date) -
     at_start = Inputs(workspace, first)
     resources = in_scope(at_start.latest_rows, at_start.latest_projects, within)
     result = resources.select(*RESOURCE_KEY).distinct()
-    for column, stage in {"published": publish, "transferred": transfer, "removed": clean_up}.items():
+    changes = {"published": publish, "transferred": transfer, "removed": clean_up}
+    for column, stage in changes.items():
         changed = processed_names(stage()).withColumn(column, F.lit(True))
         result = result.join(changed, "resource_name", "left")
-    return result.select(*RESOURCE_KEY, "published", "transferred", "removed").fillna(False)
+    return result.select(*RESOURCE_KEY, *changes).fillna(False)
 
 
 def _run_stages(workspace: Workspace, run: str, stages: Mapping[str, Callable[[], object]]) -> None:
@@ -97,13 +98,20 @@ def _run_stages(workspace: Workspace, run: str, stages: Mapping[str, Callable[[]
 
 def _gathered(inputs: Inputs, scope: Scope, collected: DataFrame) -> DataFrame:
     """Trace the collected policies back to the resources that they were fetched for."""
-    key = [*RESOURCE_KEY, "policy_system", "target_resource_name"]
-    items = accepted(work_items.to_collect(inputs, scope))
-    fetches = items.select(*key, policy_name().alias("fetched")).distinct()
-    texts = collected.select(
-        F.col("resource_name").alias("fetched"), "policy_system", policy_text().alias("grants")
+    key = [*RESOURCE_KEY, "managing_system"]
+    covered = projects_in_scope(inputs.latest_projects, scope).withColumn("in_scope", F.lit(True))
+    resources = lookup(inputs.latest_rows, covered, "project_id").select(*key, "in_scope")
+    named = parse_names(with_target_names(resources.distinct(), inputs.mappings), name_in_system())
+    # A row without a fetch is shuffled by its own name; null keys would share one partition.
+    addressed = named.withColumns(
+        {
+            "fetched": F.coalesce(policy_name("managing_system"), "resource_name"),
+            "has_fetch": F.expr(
+                f"in_scope AND target_resource_name IS NOT NULL AND {REASON} IS NULL"
+            ),
+        }
+    )
+    policies = collected.toDF("fetched", "managing_system", "bindings")
+    return lookup(addressed, policies, ["fetched", "managing_system"]).select(
+        *key, "target_resource_name", F.when(F.col("has_fetch"), policy_text()).alias("grants")
     )
-    grants = lookup(fetches, texts, ["fetched", "policy_system"]).drop("fetched")
-    resources = inputs.latest_rows.selectExpr(*RESOURCE_KEY, "managing_system AS policy_system")
-    named = with_target_names(resources.distinct(), inputs.mappings.distinct())
-    return named.join(grants, key, "left").withColumnRenamed("policy_system", "managing_system")

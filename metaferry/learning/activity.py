@@ -48,8 +48,7 @@ def score_resource_activity(workspace: Workspace, cutoff: date) -> DataFrame:
 def daily_calls(log: DataFrame) -> DataFrame:
     """The calls on each resource per day: all that training and scoring need of the log."""
     return (
-        access.calls(log, "root", "log_date", "is_machine", "is_failure")
-        .where("root IS NOT NULL")
+        access.resource_calls(log, "log_date", "is_machine", "is_failure")
         .groupBy(F.col("root").alias("resource_name"), "log_date")
         .agg(
             F.expr("count(*) AS calls"),

@@ -14,7 +14,7 @@ that read like standard deviations:
     Writes against the write rate of the earlier days. This finds readers that turn to writing.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from metaferry.functions.basics import first_match
@@ -75,10 +75,10 @@ def score_days(log: DataFrame) -> DataFrame:
     has_other_days = F.count("*").over(all_days) > _LEAST_BASELINE_DAYS
     has_earlier_days = F.count("*").over(earlier_days) >= _LEAST_BASELINE_DAYS
 
-    def earlier_rate(count: str):
+    def earlier_rate(count: str) -> Column:
         # Half a call on either side keeps the rate from being exactly 0 or 1.
-        rate = (F.sum(count).over(earlier_days) + 0.5) / (F.sum("call_count").over(earlier_days) + 1)
-        return F.when(has_earlier_days, rate)
+        hits, calls = F.sum(count).over(earlier_days), F.sum("call_count").over(earlier_days)
+        return F.when(has_earlier_days, (hits + 0.5) / (calls + 1))
 
     spread = F.median(F.abs("excess")).over(all_days) * _MAD_TO_DEVIATION
     return (

@@ -51,7 +51,8 @@ def assign_clusters(profiles: DataFrame, clusters: int) -> DataFrame:
     features = array_to_vector(F.array(*SHARES))
     # Light users share few profiles, so each distinct one is fitted once, with a weight.
     distinct = materialize(profiles.groupBy(*SHARES).count())
-    if distinct.isEmpty():
+    # K-means needs two different points to start from.
+    if len(distinct.take(2)) < 2:
         return profiles.withColumn("cluster_id", F.lit(0))
     points = distinct.select(features.alias("features"), "count")
 

@@ -28,6 +28,7 @@ class Kind:
 
     @property
     def id_column(self) -> str:
+        """The column of the kind's snapshot table that holds a resource's id."""
         return f"{self.slug}_id"
 
 

@@ -30,6 +30,7 @@ SUMMARY_COUNTS = {
     "entry_calls": "count_if(resource_type = 'ENTRY')",
 }
 
+_NAME = "payload.resource_name"
 _SUBJECT = "payload.authentication_info.principal_subject"
 _EMAIL = "payload.authentication_info.principal_email"
 _PERMISSION_TYPES = "payload.authorization_info.permission_type"
@@ -42,7 +43,7 @@ _DERIVED_FIELDS: dict[str, Callable[[], Column]] = {
     "principal_subject": lambda: F.col(_SUBJECT),
     "principal_email": lambda: F.col(_EMAIL),
     "resource_type": lambda: audit.method_class("payload.method_name"),
-    "root": lambda: names.root("payload.resource_name"),
+    "root": lambda: names.root(_NAME),
     "permission_types": lambda: F.col(_PERMISSION_TYPES),
     "is_write": lambda: audit.is_write(_PERMISSION_TYPES),
     "is_machine": lambda: F.col(_SUBJECT).startswith("serviceAccount:"),
@@ -85,6 +86,20 @@ def calls(log: DataFrame, *fields: ColumnOrName) -> DataFrame:
     return entries(tracked(log), *fields)
 
 
+def on_resources(log: DataFrame, *fields: ColumnOrName) -> DataFrame:
+    """The tracked rows that are on a resource, redeliveries included.
+
+    Each has its entry's key, the resource's name as ``root``, and the given fields.
+    """
+    rows = tracked(log).where(names.parses(_NAME))
+    return flatten(rows, *ENTRY_KEY, names.leading_segments(_NAME).alias("root"), *fields)
+
+
+def resource_calls(log: DataFrame, *fields: ColumnOrName) -> DataFrame:
+    """Each call on a resource once, with the resource's name as ``root`` and the given fields."""
+    return on_resources(log, *fields).distinct()
+
+
 def call_totals() -> list[Column]:
     """The aggregates that most reports give for a group of calls."""
     return [

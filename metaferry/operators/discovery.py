@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from metaferry.functions import names
+from metaferry.functions.basics import recode
 from metaferry.model import KINDS, SOURCE_SERVICE, TAG_TEMPLATE, TARGET_SERVICE
 from metaferry.operators import quality
 from metaferry.operators.resources import catalog_rows
@@ -14,6 +15,9 @@ from metaferry.operators.skew import lookup
 _PROJECT_ID = r"projects/([^/]+)\z"
 _PROJECT_NUMBER = r"projects/([0-9]{1,18})\z"
 
+# The columns of a catalog scan that a search selects by.
+_CRITERIA = ["kind", "project_id", "managing_system", "is_publicly_readable"]
+
 
 def read_service_records(service_records: DataFrame) -> DataFrame:
     """The records of either catalog's service, with the project id and number they name.
@@ -29,11 +33,11 @@ def read_service_records(service_records: DataFrame) -> DataFrame:
             "project_number": project_number.try_cast("bigint"),
         }
     )
-    return quality.check(
-        parsed,
-        F.when(F.isnull("project_id"), "bad_project_id"),
-        F.when(F.isnull("project_number"), "bad_project_number"),
-    )
+    faults = {
+        "bad_project_id": F.isnull("project_id"),
+        "bad_project_number": F.isnull("project_number"),
+    }
+    return quality.check(parsed, faults)
 
 
 def merge_projects(records: DataFrame) -> DataFrame:
@@ -45,6 +49,11 @@ def merge_projects(records: DataFrame) -> DataFrame:
     )
 
 
+def projects_to_scan(projects: DataFrame) -> DataFrame:
+    """The distinct ids in a project snapshot, whichever catalogs the projects have enabled."""
+    return projects.select("project_id").distinct()
+
+
 def search_matrix(projects: DataFrame, created_at: date) -> DataFrame:
     """The six searches per project that together find each of its resources once."""
     searches = [
@@ -54,15 +63,11 @@ def search_matrix(projects: DataFrame, created_at: date) -> DataFrame:
         for transferred in ("true", "false")
         for public in (("true", "false") if kind.has_visibility else ("NULL",))
     ]
-    return (
-        projects.selectExpr("project_id AS scope")
-        .distinct()
-        .selectExpr(
-            "scope",
-            f"inline(array({', '.join(searches)}))",
-            "string(NULL) AS next_page_token",
-            f"DATE '{created_at}' AS created_at",
-        )
+    return projects_to_scan(projects).selectExpr(
+        "project_id AS scope",
+        f"inline(array({', '.join(searches)}))",
+        "string(NULL) AS next_page_token",
+        f"DATE '{created_at}' AS created_at",
     )
 
 
@@ -84,22 +89,38 @@ def scan_catalog(source_catalog: DataFrame) -> DataFrame:
 
 def resources_of(scanned: DataFrame, projects: DataFrame) -> DataFrame:
     """The distinct accepted rows of a catalog scan that lie in one of the projects."""
-    known = projects.select("project_id").distinct()
+    known = projects_to_scan(projects)
     return lookup(quality.accepted(scanned), known, "project_id", "left_semi").distinct()
 
 
 def run_searches(searches: DataFrame, source_catalog: DataFrame) -> DataFrame:
     """The distinct hits of many catalog searches, each under its search's ``created_at``.
 
-    A search names a ``kind``, a project (``scope``), ``is_transferred`` and, for templates,
-    ``is_public``. All searches together are one equi-join with the catalog.
+    A search names a ``resource_type``, a project (``scope``), ``is_transferred`` and, for
+    templates, ``is_public``. All searches together are one equi-join with the catalog.
     """
-    criteria = {
-        "kind": F.col("kind"),
-        "project_id": F.col("scope"),
-        "managing_system": names.managing_system("is_transferred"),
-        "is_publicly_readable": F.when(F.col("kind") == TAG_TEMPLATE.name, F.col("is_public")),
-    }
-    wanted = searches.withColumns(criteria).select(*criteria, "created_at").distinct()
+    wanted = _with_criteria(searches).select(*_CRITERIA, "created_at").distinct()
     resources = quality.accepted(scan_catalog(source_catalog))
-    return lookup(resources, wanted, list(criteria), "inner").distinct()
+    return lookup(resources, wanted, _CRITERIA, "inner").distinct()
+
+
+def count_hits(searches: DataFrame, source_catalog: DataFrame) -> DataFrame:
+    """Add to each catalog search the ``hit_count`` of distinct catalog rows that it finds."""
+    columns = ("resource_name", "search_result_type", "transferred", "is_publicly_readable")
+    resources = quality.accepted(scan_catalog(source_catalog.dropDuplicates(list(columns))))
+    hits = resources.groupBy(*_CRITERIA).agg(F.count("*").alias("hit_count"))
+    counted = lookup(_with_criteria(searches), hits, _CRITERIA)
+    return counted.selectExpr(*searches.columns, "coalesce(hit_count, 0) AS hit_count")
+
+
+def _with_criteria(searches: DataFrame) -> DataFrame:
+    """Spell what each search asks for in the columns of a catalog scan."""
+    is_template = F.col("resource_type") == TAG_TEMPLATE.slug
+    return searches.withColumns(
+        {
+            "kind": recode("resource_type", {kind.slug: kind.name for kind in KINDS}),
+            "project_id": F.col("scope"),
+            "managing_system": names.managing_system("is_transferred"),
+            "is_publicly_readable": F.when(is_template, F.col("is_public")),
+        }
+    )

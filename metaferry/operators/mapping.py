@@ -30,6 +30,18 @@ def awaiting_names(latest_rows: DataFrame, mappings: DataFrame) -> DataFrame:
     return lookup(copied, mapped_resources(mappings), RESOURCE_KEY, "left_anti")
 
 
+def candidate_copies(target_catalog: DataFrame, resources: DataFrame) -> DataFrame:
+    """The part of the new catalog that ``resolve_names`` needs for a few resources.
+
+    Its outer joins would shuffle the whole catalog, however few the resources are. This join is
+    broadcast whenever Spark measures them to be few, which leaves a plain scan.
+    """
+    wanted = names.target_name()
+    candidates = F.explode(F.array(wanted, names.fallback_name(wanted))).alias("resource_name")
+    asked = resources.select(candidates).distinct()
+    return lookup(target_catalog, asked, "resource_name", "left_semi")
+
+
 def resolve_names(resources: DataFrame, target_catalog: DataFrame) -> DataFrame:
     """Set ``resource_name`` and ``target_resource_name`` from a row's kind and segments.
 
@@ -50,6 +62,13 @@ def resolve_names(resources: DataFrame, target_catalog: DataFrame) -> DataFrame:
     )
 
 
+def merge_pairs(known: DataFrame, found: DataFrame) -> DataFrame:
+    """The distinct pairs of two sets of mapping rows, with ``is_new`` on those only ``found``."""
+    pair = [*RESOURCE_KEY, "target_resource_name"]
+    both = known.selectExpr(*pair, "false AS is_new").union(found.selectExpr(*pair, "true"))
+    return both.groupBy(*pair).agg(F.bool_and("is_new").alias("is_new"))
+
+
 def to_pairs(mapping_rows: DataFrame, kind: Kind) -> DataFrame:
     """One kind's rows in the columns of its mapping table."""
     return mapping_rows.where(F.col("kind") == kind.name).selectExpr(

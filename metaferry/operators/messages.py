@@ -4,7 +4,7 @@ Bodies are read strictly. Every field is parsed as a VARIANT, which keeps its JS
 number never passes for a string nor a string for a boolean.
 """
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -17,16 +17,25 @@ PUBLISH, TRANSFER, CLEAN_UP = "publish", "transfer", "clean_up"
 
 VALID = "valid"
 
-# SQL that turns the VARIANT ``raw`` into each type of field, or into null if it is malformed.
-TEXT = "if(schema_of_variant(raw) = 'STRING', string(raw), NULL)"
-FLAG = "if(schema_of_variant(raw) = 'BOOLEAN', boolean(raw), NULL)"
-NUMBER = r"""CASE WHEN schema_of_variant(raw) IN ('BIGINT', 'STRING')
-    THEN bigint(regexp_substr(string(raw), r'^[0-9]{1,18}\z')) END"""
-DAY = r"""CASE WHEN schema_of_variant(raw) = 'STRING'
-    THEN try_cast(regexp_substr(string(raw), r'^(?!0000)[0-9]{4}(-[0-9]{2}){2}\z') AS DATE) END"""
-
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+_RESOURCE_IS_NO_OBJECT = "(startswith(resource_json_type, 'OBJECT') IS FALSE)"
+
+
+@dataclass(frozen=True)
+class FieldType:
+    """The JSON types that a field may have, the form of its text, and its column's type."""
+
+    json_types: tuple[str, ...]
+    sql_type: str
+    pattern: str | None = None
+
+
+TEXT = FieldType(("STRING",), "STRING")
+FLAG = FieldType(("BOOLEAN",), "BOOLEAN")
+NUMBER = FieldType(("BIGINT", "STRING"), "BIGINT", r"^[0-9]{1,18}\z")
+DAY = FieldType(("STRING",), "DATE", r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z")
+
 
 @dataclass(frozen=True)
 class Field:
@@ -37,7 +46,7 @@ class Field:
     """
 
     name: str
-    type: str = TEXT
+    type: FieldType = TEXT
     choices: tuple[str, ...] = ()
     required: str = "true"
     default: str = "NULL"
@@ -46,6 +55,7 @@ class Field:
 
     @property
     def column(self) -> str:
+        """What the field is called once it is a column."""
         return self.rename or self.name
 
 
@@ -76,7 +86,7 @@ BODIES: dict[str, tuple[Field, ...]] = {
         Field("resource_type", choices=tuple(kind.slug for kind in KINDS)),
         Field("next_page_token", required="false"),
         Field("is_transferred", FLAG, required="false", default="false"),
-        Field("is_public", FLAG, required=f"resource_type.value = '{TAG_TEMPLATE.slug}'"),
+        Field("is_public", FLAG, required=f"resource_type = '{TAG_TEMPLATE.slug}'"),
         _CREATED_AT,
     ),
     NAMES: _ONE_RESOURCE,
@@ -102,39 +112,41 @@ def to_bodies(items: DataFrame, task_type: str, keep: Sequence[str] = ()) -> Dat
 
 
 def check_messages(messages: DataFrame, task_types: Sequence[str] = tuple(BODIES)) -> DataFrame:
-    """Add the typed columns of ``task_types`` and a ``verdict`` to each message.
+    """Add a ``verdict`` and the typed columns of ``task_types`` to each message.
 
     The verdict is the first of ``unknown_type``, ``bad_json``, ``missing_field``, ``bad_value``
     and ``valid`` that applies. No body can fail the job. Works on batches and streams alike.
     """
-    applies = {
-        field: _is_one_of("task_type", [other for other in task_types if field in BODIES[other]])
-        for task_type in task_types
-        for field in BODIES[task_type]
-    }
-    by_column = {field.column: field for field in applies}
-    typed = _parse(messages, applies).selectExpr(
+    applies = _where_fields_apply(task_types)
+    fields = {field.column: field for field in applies}
+    # A column holds first the raw VARIANT and then the typed value, null if that is malformed.
+    # Its JSON type stays beside it, and is null if the field is absent.
+    raw = _parse(messages, applies).selectExpr(
         *messages.columns,
         "doc IS NOT NULL AS is_object",
-        "startswith(nullif(schema_of_variant(doc.resource), 'VOID'), 'OBJECT') AS has_resource",
-        *(f"{_read_field(field, applies)} AS {column}" for column, field in by_column.items()),
+        f"{_json_type('doc.resource')} AS resource_json_type",
+        *(f"{_raw_value(column, applies)} AS {column}" for column in fields),
     )
-    missing = " OR ".join(f"{rule} AND ({_is_missing(field)})" for field, rule in applies.items())
-    bad = " OR ".join(f"{rule} AND ({_is_bad(field)})" for field, rule in applies.items())
-    return typed.selectExpr(
-        *messages.columns,
-        f"""CASE
-            WHEN NOT {_is_one_of("task_type", task_types)} THEN 'unknown_type'
-            WHEN NOT is_object THEN 'bad_json'
-            WHEN {missing} THEN 'missing_field'
-            WHEN {bad} THEN 'bad_value'
-            ELSE '{VALID}'
-        END AS verdict""",
-        *(f"coalesce({name}.value, {field.default}) AS {name}" for name, field in by_column.items()),
+    with_types = raw.selectExpr("*", *(f"{_json_type(c)} AS {c}_json_type" for c in fields))
+    typed = with_types.selectExpr(
+        f"* EXCEPT ({', '.join(fields)})",
+        *(f"{_typed_value(field)} AS {column}" for column, field in fields.items()),
     )
+    verdict = f"""CASE
+        WHEN NOT {_is_one_of("task_type", task_types)} THEN 'unknown_type'
+        WHEN NOT is_object THEN 'bad_json'
+        WHEN {_any_field(applies, _is_missing)} THEN 'missing_field'
+        WHEN {_any_field(applies, _is_bad)} THEN 'bad_value'
+        ELSE '{VALID}'
+    END AS verdict"""
+    values = [f"coalesce({name}, {field.default}) AS {name}" for name, field in fields.items()]
+    # No filter is pushed through a generator, so none can end up parsing the body once per field.
+    results = f"inline_outer(array(struct({', '.join([verdict, *values])})))"
+    return typed.selectExpr(*messages.columns, results)
 
 
 def valid_tasks(checked: DataFrame) -> DataFrame:
+    """The accepted messages, with their typed columns."""
     return checked.where(F.col("verdict") == VALID).drop("verdict")
 
 
@@ -156,6 +168,15 @@ def with_kind(tasks: DataFrame) -> DataFrame:
     return tasks.withColumn("kind", F.expr(kind))
 
 
+def _where_fields_apply(task_types: Sequence[str]) -> dict[Field, str]:
+    """Each field of the task types, with the SQL condition for the rows that have it."""
+    return {
+        field: _is_one_of("task_type", [other for other in task_types if field in BODIES[other]])
+        for task_type in task_types
+        for field in BODIES[task_type]
+    }
+
+
 def _parse(messages: DataFrame, fields: Iterable[Field]) -> DataFrame:
     """Add ``doc``, the body's top-level fields; null unless the body is one whole JSON object.
 
@@ -163,48 +184,55 @@ def _parse(messages: DataFrame, fields: Iterable[Field]) -> DataFrame:
     as the first element of an array, and counts only if the second is the seal put after it.
     """
     top = {field.name for field in fields if not field.in_resource}
-    declared = ", ".join(f"{name} VARIANT" for name in sorted({*top, "resource", "_seal"}))
-    sealed = F.expr("""concat('[', body, ',{"_seal":', xxhash64(body), '}]')""")
-    parsed = F.from_json(sealed, f"ARRAY<STRUCT<{declared}>>", _STRICT_JSON)
-    # No filter is pushed through a generator, so none can end up parsing the body once per field.
-    return messages.withColumn("parsed", F.explode_outer(F.array(parsed))).selectExpr(
-        *messages.columns,
-        "if(try_cast(get(parsed, 1)._seal AS BIGINT) = xxhash64(body), parsed[0], NULL) AS doc",
+    declared = ", ".join(f"{name} VARIANT" for name in sorted({*top, "resource"}))
+    sealed = F.expr("""concat('[', body, ',{"_seal":"', seal, '"}]')""")
+    parsed = F.from_json(sealed, f"ARRAY<STRUCT<{declared}, _seal STRING>>", _STRICT_JSON)
+    return (
+        messages.withColumn("seal", F.expr("string(xxhash64(body))"))
+        .withColumn("parsed", parsed)
+        .selectExpr(*messages.columns, "if(get(parsed, 1)._seal = seal, parsed[0], NULL) AS doc")
     )
 
 
-def _read_field(wanted: Field, applies: Mapping[Field, str]) -> str:
-    """SQL for a column, from wherever the row's task type keeps it.
-
-    The result is null if the field is absent, else a struct whose ``value`` is null if the field
-    is malformed. The lambda gives the raw value a name, so that it is extracted only once.
-    """
+def _raw_value(column: str, applies: Mapping[Field, str]) -> str:
+    """SQL for a column's VARIANT, from wherever the row's task type keeps it."""
     places = " ".join(
         f"WHEN {rule} THEN try_variant_get(doc.resource, '$.{field.name}')"
         if field.in_resource
         else f"WHEN {rule} THEN doc.{field.name}"
         for field, rule in applies.items()
-        if field.column == wanted.column
+        if field.column == column
     )
-    return f"""transform(
-        array(CASE {places} END),
-        raw -> if(raw IS NULL OR is_variant_null(raw), NULL, struct({wanted.type} AS value))
-    )[0]"""
+    return f"CASE {places} END"
+
+
+def _json_type(variant: str) -> str:
+    return f"CASE WHEN NOT is_variant_null({variant}) THEN schema_of_variant({variant}) END"
+
+
+def _typed_value(field: Field) -> str:
+    value = field.column
+    if field.type.pattern:
+        value = f"regexp_extract(string({value}), r'{field.type.pattern}', 0)"
+    has_type = _is_one_of(f"{field.column}_json_type", field.type.json_types)
+    return f"CASE WHEN {has_type} THEN try_cast({value} AS {field.type.sql_type}) END"
+
+
+def _any_field(applies: Mapping[Field, str], has_fault: Callable[[Field], str]) -> str:
+    return " OR ".join(f"{rule} AND ({has_fault(field)})" for field, rule in applies.items())
 
 
 def _is_missing(field: Field) -> str:
-    # ``has_resource`` is null if the object is absent, and false if something else stands there.
-    absent = f"{field.required} AND {field.column} IS NULL"
-    return f"{absent} AND has_resource IS NOT FALSE" if field.in_resource else absent
+    absent = f"{field.required} AND {field.column}_json_type IS NULL"
+    return f"{absent} AND NOT {_RESOURCE_IS_NO_OBJECT}" if field.in_resource else absent
 
 
 def _is_bad(field: Field) -> str:
-    value = f"{field.column}.value"
-    is_good = f"{value} IS NOT NULL"
+    is_good = f"{field.column} IS NOT NULL"
     if field.choices:
-        is_good += f" AND {_is_one_of(value, field.choices)}"
-    malformed = f"{field.column} IS NOT NULL AND NOT ({is_good})"
-    return f"{malformed} OR NOT has_resource" if field.in_resource else malformed
+        is_good += f" AND {_is_one_of(field.column, field.choices)}"
+    malformed = f"{field.column}_json_type IS NOT NULL AND NOT ({is_good})"
+    return f"{malformed} OR {_RESOURCE_IS_NO_OBJECT}" if field.in_resource else malformed
 
 
 def _is_one_of(column: str, values: Sequence[str]) -> str:

@@ -9,7 +9,7 @@ from metaferry.functions import names, policies
 from metaferry.model import GLOBAL_LOCATION, RESOURCE_KEY, SOURCE, TARGET
 from metaferry.operators.mapping import with_target_names
 from metaferry.operators.resources import live_resources
-from metaferry.operators.skew import KEY_HASH, hash_first, lookup
+from metaferry.operators.skew import KEY_HASH, fetch, hash_first, lookup
 
 POLICY_KEY = ["resource_name", "policy_system"]
 
@@ -34,9 +34,9 @@ def live_policies(source_catalog: DataFrame, target_catalog: DataFrame) -> DataF
     return source.unionByName(target)
 
 
-def policy_name() -> Column:
-    """The name under which a row's ``policy_system`` knows its kind and segments."""
-    return names.name_in_system("policy_system", names.source_name(), names.target_name())
+def policy_name(system: str = "policy_system") -> Column:
+    """The name under which the system in a row's column knows the row's kind and segments."""
+    return names.name_in_system(system, names.source_name(), names.target_name())
 
 
 def fetch_policies(
@@ -51,15 +51,11 @@ def fetch_policies(
     policy under the old catalog's spelling of its name, as older collections did. The policy
     comparison can't find transferred templates under those keys; see ``repair_keys``.
     """
-    lookup_name = policy_name()
-    stored_name = names.source_name() if legacy_keys else lookup_name
-    wanted = requests.select(
-        lookup_name.alias("resource_name"), "policy_system", stored_name.alias("stored_name")
-    ).distinct()
-    without_repeats = source_catalog.select("resource_name", "bindings").distinct()
-    live = live_policies(without_repeats, target_catalog)
-    return wanted.join(live, POLICY_KEY, "left").select(
-        F.col("stored_name").alias("resource_name"),
+    legacy_name = [names.source_name().alias("legacy_name")] if legacy_keys else []
+    wanted = requests.select(policy_name().alias("resource_name"), "policy_system", *legacy_name)
+    fetched = fetch(wanted.distinct(), live_policies(source_catalog, target_catalog), POLICY_KEY)
+    return fetched.select(
+        F.col("legacy_name" if legacy_keys else "resource_name").alias("resource_name"),
         "policy_system",
         policies.or_empty().alias("bindings"),
     )
@@ -112,10 +108,10 @@ def paired_policies(
     target = target_catalog.selectExpr(
         "resource_name AS target_resource_name", "bindings AS target_bindings"
     )
-    source = source.withColumn("source_members", policies.members("source_bindings"))
-    target = target.withColumn("target_members", policies.members("target_bindings"))
     pairs = lookup(mappings.distinct(), target, "target_resource_name", "inner")
-    return lookup(pairs, source, RESOURCE_KEY, "inner")
+    return lookup(pairs, source, RESOURCE_KEY, "inner").withColumns(
+        {f"{side}_members": policies.members(f"{side}_bindings") for side in ("source", "target")}
+    )
 
 
 def bindings_only_in(side: str, other: str) -> Column:

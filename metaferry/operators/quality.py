@@ -4,29 +4,35 @@ An operator that can refuse rows returns all of them with a ``reject_reason`` co
 null for the good ones. ``accepted`` and ``rejected`` then split the result.
 """
 
+from collections.abc import Mapping
 from datetime import date
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from metaferry.functions import names
-from metaferry.functions.basics import ColumnOrName, first_match
+from metaferry.functions.basics import ColumnOrName
 from metaferry.model import SYSTEMS
 
 REASON = "reject_reason"
 
 
 def accepted(checked: DataFrame) -> DataFrame:
+    """The good rows, without the reason column."""
     return checked.where(f"{REASON} IS NULL").drop(REASON)
 
 
 def rejected(checked: DataFrame) -> DataFrame:
+    """The refused rows, with their reasons."""
     return checked.where(f"{REASON} IS NOT NULL")
 
 
-def check(rows: DataFrame, *rules: Column) -> DataFrame:
-    """Reject rows by rules that each give a fault's name or null. All faults are listed."""
-    return rows.withColumn(REASON, F.nullif(F.concat_ws(",", *rules), F.lit("")))
+def check(rows: DataFrame, faults: Mapping[str, Column]) -> DataFrame:
+    """Reject the rows that have any of the named faults. The reason lists all that they have."""
+    found = F.concat_ws(",", *(F.when(has_fault, name) for name, has_fault in faults.items()))
+    return rows.withColumn(REASON, F.when(reduce(or_, faults.values()), found))
 
 
 def parse_names(rows: DataFrame, name: ColumnOrName = "resource_name") -> DataFrame:
@@ -43,13 +49,11 @@ def parse_names(rows: DataFrame, name: ColumnOrName = "resource_name") -> DataFr
 
 def check_resource_rows(resource_rows: DataFrame, run_date: date) -> DataFrame:
     """Hold stored snapshot rows against the rules that discovery writes them by."""
-    name_faults = {
-        "bad_name": ~names.parses_as("resource_name"),
-        "name_mismatch": F.col("resource_name") != names.source_name(),
+    name_parses = names.parses_as("resource_name")
+    faults = {
+        "bad_name": ~name_parses,
+        "name_mismatch": (F.col("resource_name") != names.source_name()) & name_parses,
+        "bad_system": ~F.col("managing_system").isin(*SYSTEMS),
+        "future_date": F.col("created_at") > run_date,
     }
-    return check(
-        resource_rows,
-        first_match(name_faults),
-        F.when(~F.col("managing_system").isin(*SYSTEMS), "bad_system"),
-        F.when(F.col("created_at") > run_date, "future_date"),
-    )
+    return check(resource_rows, faults)

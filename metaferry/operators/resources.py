@@ -37,6 +37,12 @@ def up_to(snapshot_rows: DataFrame, run_date: date) -> DataFrame:
     return snapshot_rows.where(F.col("created_at") <= run_date)
 
 
+def transfer_dates(resource_rows: DataFrame, run_date: date) -> DataFrame:
+    """Each ``resource_name`` that was ever transferred, with the first snapshot to show that."""
+    transferred = up_to(resource_rows, run_date).where(F.col("managing_system") == TARGET)
+    return transferred.groupBy("resource_name").agg(F.min("created_at").alias("transferred_on"))
+
+
 def catalog_rows(source_catalog: DataFrame) -> DataFrame:
     """The old catalog's entry groups and tag templates, with null flags read as false.
 

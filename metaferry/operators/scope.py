@@ -38,6 +38,7 @@ def in_scope(
 
 
 def managed_by(resource_rows: DataFrame, systems: Sequence[str]) -> DataFrame:
+    """The rows whose managing system is one of ``systems``."""
     if not systems or not set(systems) <= set(SYSTEMS):
         raise ValueError(f"systems must be among {SYSTEMS}, not {systems!r}")
     return resource_rows.where(F.col("managing_system").isin(*systems))

@@ -15,7 +15,7 @@ def hash_first(*keys: str) -> list[Column | str]:
     bytes of the first key before it looks at whole rows, and those are equal in all resource
     names. Led by a hash, almost every comparison is settled by that prefix.
     """
-    return [F.expr(f"xxhash64({', '.join(keys)}) AS {KEY_HASH}"), *keys]
+    return [F.expr(f"{_hash(keys)} AS {KEY_HASH}"), *keys]
 
 
 def lookup(
@@ -33,7 +33,34 @@ def lookup(
     """
     keys = [on] if isinstance(on, str) else on
     renamed = {key: f"_lookup_{key}" for key in keys}
-    same_hash = f"xxhash64({', '.join(keys)}) = xxhash64({', '.join(renamed.values())})"
+    same_hash = f"{_hash(keys)} = {_hash(list(renamed.values()))}"
     same_keys = [f"{key} <=> {other}" for key, other in renamed.items()]
     condition = F.expr(" AND ".join([same_hash, *same_keys]))
     return rows.join(table.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
+
+
+def fetch(requests: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Add to requests with distinct keys their row of a large ``table`` that repeats rows.
+
+    Requests without a row are kept. Copies are dropped before the shuffle, and the table is
+    shuffled at most once. If the requests are small enough to broadcast, Spark moves the semi
+    join ahead of that shuffle, so that a few requests cost no more than a scan.
+    """
+    key = [KEY_HASH, *on]
+    hashed = f"{_hash(on)} AS {KEY_HASH}"
+    requests = requests.selectExpr("*", hashed)
+    without_copies = table.selectExpr("*", hashed).dropDuplicates(key)
+    requested = without_copies.join(requests.select(*key), key, "left_semi")
+    return requests.join(requested, key, "left").drop(KEY_HASH)
+
+
+def clustered(rows: DataFrame, *columns: str) -> DataFrame:
+    """Arrange rows for a write partitioned by ``columns``.
+
+    A small partition ends up in one file, and a large one is spread over many tasks.
+    """
+    return rows.hint("rebalance", *columns)
+
+
+def _hash(keys: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(keys)})"

@@ -6,11 +6,12 @@ A request is a row with a ``task_type``, a ``kind`` and a ``resource_name``.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from metaferry.functions.basics import recode
 from metaferry.functions.names import leading_segments, source_name
 from metaferry.model import RESOURCE_KEY, TAG_TEMPLATE
 from metaferry.operators.messages import CLEAN_UP, PUBLISH, TRANSFER, with_kind
-from metaferry.operators.resources import live_resources
-from metaferry.operators.skew import lookup
+from metaferry.operators.resources import catalog_rows
+from metaferry.operators.skew import fetch, lookup
 
 STATE_TASKS = (PUBLISH, TRANSFER, CLEAN_UP)
 
@@ -19,6 +20,13 @@ PROCESSED, NOT_FOUND, ERROR = "processed", "not_found", "error"
 # The column of the catalog that a processed request sets.
 FLAG_SET_BY = {PUBLISH: "is_publicly_readable", TRANSFER: "transferred"}
 
+# The outcome of a request whose work an earlier request has done.
+_OUTCOME_WHEN_DONE = {
+    PUBLISH: "already_public",
+    TRANSFER: "already_transferred",
+    CLEAN_UP: NOT_FOUND,
+}
+
 _OUTCOME = f"""CASE
     WHEN is_live IS NOT TRUE THEN
         if(task_type = '{TRANSFER}' AND kind = '{TAG_TEMPLATE.name}', '{ERROR}', '{NOT_FOUND}')
@@ -43,16 +51,27 @@ def to_requests(tasks: DataFrame) -> DataFrame:
     )
 
 
-def live_state(source_catalog: DataFrame) -> DataFrame:
-    """The flags that decide outcomes, one row per live resource."""
-    state = live_resources(source_catalog, "is_public", "is_transferred")
-    return state.withColumn("is_live", F.lit(True))
-
-
 def decide(requests: DataFrame, source_catalog: DataFrame) -> DataFrame:
     """Add ``outcome`` and ``status`` to requests that each name a different resource."""
-    with_state = requests.join(live_state(source_catalog), RESOURCE_KEY, "left")
-    return _classify(with_state, requests.columns)
+    return _classify(fetch(requests, _live_state(source_catalog), RESOURCE_KEY), requests.columns)
+
+
+def settle(requests: DataFrame, source_catalog: DataFrame) -> DataFrame:
+    """The outcomes of requests of one task type, as a ``task_count`` per resource and outcome.
+
+    Whichever request on a resource comes first is decided by the catalog. The others end alike,
+    or find their work done. So their order doesn't matter, and they only need to be counted.
+    """
+    counted = requests.groupBy("task_type", *RESOURCE_KEY).count()
+    when_done = F.when(F.col("outcome") == PROCESSED, recode("task_type", _OUTCOME_WHEN_DONE))
+    return (
+        decide(counted, source_catalog)
+        .withColumns({"later": when_done.otherwise(F.col("outcome"))})
+        .selectExpr(
+            *RESOURCE_KEY, "stack(2, outcome, 1L, later, count - 1) AS (outcome, task_count)"
+        )
+        .where("task_count > 0")
+    )
 
 
 def replay(tasks: DataFrame, source_catalog: DataFrame) -> DataFrame:
@@ -68,7 +87,7 @@ def replay(tasks: DataFrame, source_catalog: DataFrame) -> DataFrame:
         F.expr(f"min(turn) FILTER (WHERE task_type = '{PUBLISH}') AS published_at"),
         F.expr(f"min(turn) FILTER (WHERE task_type = '{TRANSFER}') AS transferred_at"),
     )
-    histories = firsts.join(live_state(source_catalog), RESOURCE_KEY, "left")
+    histories = fetch(firsts, _live_state(source_catalog), RESOURCE_KEY)
     seen = lookup(ordered, histories, RESOURCE_KEY).withColumns(
         {
             "is_public": F.expr("(is_public OR published_at < turn) IS TRUE"),
@@ -85,11 +104,6 @@ def replay(tasks: DataFrame, source_catalog: DataFrame) -> DataFrame:
     return _classify(seen, tasks.columns)
 
 
-def _classify(requests_with_state: DataFrame, keep: list[str]) -> DataFrame:
-    with_outcome = requests_with_state.selectExpr(*keep, f"{_OUTCOME} AS outcome")
-    return with_outcome.selectExpr("*", f"{_STATUS} AS status")
-
-
 def processed_names(outcomes: DataFrame) -> DataFrame:
     """The resources that were changed; each at most once per task type."""
     return outcomes.where(F.col("outcome") == PROCESSED).select("resource_name")
@@ -97,7 +111,7 @@ def processed_names(outcomes: DataFrame) -> DataFrame:
 
 def set_flag(catalog: DataFrame, changed: DataFrame, flag: str) -> DataFrame:
     """The catalog with ``flag`` set on the changed names, and nothing else touched."""
-    marked = catalog.join(changed.withColumn("_changed", F.lit(True)), "resource_name", "left")
+    marked = lookup(catalog, changed.withColumn("_changed", F.lit(True)), "resource_name")
     return marked.withColumn(flag, F.coalesce("_changed", flag)).drop("_changed")
 
 
@@ -123,7 +137,8 @@ def final_state(source_catalog: DataFrame, outcomes: DataFrame) -> DataFrame:
         *(F.bool_or(F.col("task_type") == task).alias(f"did_{task}") for task in STATE_TASKS)
     )
     return (
-        live_state(source_catalog)
+        _live_state(source_catalog)
+        .dropDuplicates(RESOURCE_KEY)
         .join(changes, RESOURCE_KEY, "left")
         .selectExpr(
             *RESOURCE_KEY,
@@ -137,3 +152,14 @@ def final_state(source_catalog: DataFrame, outcomes: DataFrame) -> DataFrame:
 def tally(outcomes: DataFrame) -> DataFrame:
     """The number of requests per task type and outcome."""
     return outcomes.groupBy("task_type", "outcome").agg(F.count("*").alias("request_count"))
+
+
+def _live_state(source_catalog: DataFrame) -> DataFrame:
+    """The flags that decide outcomes, for every live resource; repeats included."""
+    flags = ("is_public", "is_transferred", "true AS is_live")
+    return catalog_rows(source_catalog).selectExpr(*RESOURCE_KEY, *flags)
+
+
+def _classify(requests_with_state: DataFrame, keep: list[str]) -> DataFrame:
+    with_outcome = requests_with_state.selectExpr(*keep, f"{_OUTCOME} AS outcome")
+    return with_outcome.selectExpr("*", f"{_STATUS} AS status")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from metaferry.model import RESOURCE_KEY, SOURCE, Scope
-from metaferry.operators import pacing
+from metaferry.operators import discovery, pacing
 from metaferry.operators.mapping import awaiting_names, mapped_resources
 from metaferry.operators.quality import accepted
 from metaferry.operators.scope import managed_by
@@ -20,6 +20,26 @@ POLICY_QUEUE = "iam-discovery"
 # Policy fetches per second that the old catalog is sent.
 SOURCE_RATE = 2
 
+# The most hits that the old catalog returns for one search request.
+PAGE_SIZE = 500
+
+
+def search_page_counts(
+    workspace: Workspace, run_date: date, page_size: int = PAGE_SIZE
+) -> DataFrame:
+    """Count the hits of each search of a resource discovery, and the requests it will take.
+
+    A search without hits still takes one request.
+    """
+    if page_size < 1:
+        raise ValueError(f"page size must be positive, not {page_size}")
+    inputs = Inputs(workspace, run_date)
+    searches = discovery.search_matrix(inputs.latest_projects, run_date)
+    return discovery.count_hits(searches, inputs.source_catalog).selectExpr(
+        "* EXCEPT (next_page_token, created_at)",
+        f"greatest((hit_count + {page_size - 1}) div {page_size}, 1) AS page_count",
+    )
+
 
 def routing_queues(
     workspace: Workspace, scope: str, run_date: date, quota: int, share: int = pacing.DEFAULT_SHARE

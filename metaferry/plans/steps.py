@@ -17,6 +17,7 @@ from metaferry.model import KINDS, SYSTEMS, Kind, Scope
 from metaferry.operators import discovery, messages
 from metaferry.operators.mapping import awaiting_names
 from metaferry.operators.quality import accepted, rejected
+from metaferry.operators.skew import clustered
 from metaferry.plans import work_items
 from metaferry.runtime import in_parallel, materialize
 from metaferry.sources.inputs import Inputs
@@ -96,7 +97,7 @@ def _write_plan(
 ) -> DataFrame:
     """Write ``items`` as messages and the rejected rows of ``checked`` beside them."""
     routes = [] if route_by is None else ["route"]
-    routed = items.withColumns({route: _route(route_by) for route in routes})
+    routed = clustered(items.withColumn("route", _route(route_by)), "route") if routes else items
     bodies = messages.to_bodies(routed, task_type, keep=routes)
     writes = [partial(workspace.write_json, f"messages/{task_type}", bodies, routes)]
     if checked is not None:

@@ -7,24 +7,45 @@ from metaferry.reports import impact, policies, roles
 
 
 def member_access_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summarize what each member has been granted, over all collected policies.
+
+    One row per system and member, with the numbers of its resources, roles and grants.
+    """
     return policies.member_access_summary(open_inputs(spark, data_dir).policies)
 
 
 def policy_member_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List who loses or gains direct access when the new catalog's policies take over.
+
+    One row per name pair and member that only one side has, with the member's roles there.
+    """
     data = open_inputs(spark, data_dir)
     return policies.policy_member_diff(data.mappings, data.source_catalog, data.target_catalog)
 
 
 def open_access_grants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the live grants that reach beyond the company's own, existing accounts.
+
+    One row per grant to the public, a whole domain, an outsider or a deleted account.
+    """
     data = open_inputs(spark, data_dir)
     return policies.open_access_grants(data.source_catalog, data.target_catalog)
 
 
 def policy_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the live resources by their policy, so that each policy is looked at once.
+
+    One row per kind and distinct policy, with the number of its resources and one example.
+    """
     return policies.policy_profiles(open_inputs(spark, data_dir).source_catalog)
 
 
 def policy_collection_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell whether the policy comparison can be trusted for each mapped name.
+
+    One row per system and name: its stored policy is never collected, outdated, ambiguous or
+    current.
+    """
     data = open_inputs(spark, data_dir)
     return policies.policy_collection_gaps(
         data.mappings, data.policies, data.source_catalog, data.target_catalog
@@ -32,10 +53,18 @@ def policy_collection_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def similar_policies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find policies with nearly the same members, as candidates for merging.
+
+    One row per pair of distinct member sets whose Jaccard similarity is at least 0.8.
+    """
     return policies.similar_policies(open_inputs(spark, data_dir).source_catalog)
 
 
 def principals_losing_access(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name the principals whom a transfer would lock out of a resource that they really use.
+
+    One row per name pair and principal, with its successful calls and writes on the resource.
+    """
     data = open_inputs(spark, data_dir)
     return impact.principals_losing_access(
         data.log, data.mappings, data.source_catalog, data.target_catalog
@@ -43,11 +72,19 @@ def principals_losing_access(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unused_grants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the direct grants that nobody used in the logged period and that needn't be kept.
+
+    One row per resource, role and member, with the member's last call anywhere.
+    """
     data = open_inputs(spark, data_dir)
     return impact.unused_grants(data.source_catalog, data.log)
 
 
 def clean_up_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List who still calls the resources that a clean-up of the organization would delete.
+
+    One row per resource and caller of the last seven days, with the new name to use instead.
+    """
     data = open_inputs(spark, data_dir)
     return impact.clean_up_risk(
         data.latest_rows, data.mappings, data.latest_projects, data.log, ORGANIZATION, RUN_DATE
@@ -55,17 +92,39 @@ def clean_up_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def project_transfer_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sum up for each project what its transfer would involve.
+
+    One row per project with pending resources: how many are unmapped, in use, or would lose
+    members.
+    """
     data = open_inputs(spark, data_dir)
     return impact.project_transfer_impact(
         data.latest_rows, data.mappings, data.source_catalog, data.target_catalog, data.log
     )
 
 
+def broken_callers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name the clients that a transfer appears to have broken.
+
+    One row per transferred resource and principal whose calls fail more often than they did before.
+    """
+    data = open_inputs(spark, data_dir)
+    return impact.broken_callers(data.resource_rows, data.log, RUN_DATE)
+
+
 def role_translation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn from the copied policies which new role takes the place of each old one.
+
+    One row per kind and old role, with its most frequent successor and how clear that choice is.
+    """
     data = open_inputs(spark, data_dir)
     return roles.role_translation(data.mappings, data.source_catalog, data.target_catalog)
 
 
 def grants_to_restore(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the grants to add in the new catalog so that nobody loses direct access.
+
+    One row per copy, missing member and old role, with the role to give instead.
+    """
     data = open_inputs(spark, data_dir)
     return roles.grants_to_restore(data.mappings, data.source_catalog, data.target_catalog)

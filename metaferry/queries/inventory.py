@@ -8,46 +8,87 @@ from metaferry.reports import history, naming, progress, queues
 
 
 def latest_projects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the project snapshot that jobs work from, with each project's organization.
+
+    The rows are those of the last date up to the run date, repeated and conflicting ones included.
+    """
     return history.project_overview(open_inputs(spark, data_dir).latest_projects)
 
 
 def snapshot_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check the snapshot tables for missed days, reruns and misdated runs.
+
+    One row per table and date, with its size, its repeated keys and the gap before it.
+    """
     data = open_inputs(spark, data_dir)
     return history.snapshot_health(data.project_rows, data.resource_rows, RUN_DATE)
 
 
 def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn the daily snapshots into a change feed.
+
+    One row per resource, date and change: added, removed, transferred, reverted, published or
+    hidden.
+    """
     return history.snapshot_changes(open_inputs(spark, data_dir).resource_rows, RUN_DATE)
 
 
 def snapshot_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how far the latest snapshots lag behind the live catalog, before a plan relies on them.
+
+    One row per resource and difference: it is on one side only, or a flag disagrees.
+    """
     data = open_inputs(spark, data_dir)
     return history.snapshot_drift(data.latest_rows, data.source_catalog)
 
 
 def project_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the projects that moved in the hierarchy, and so entered or left a scope.
+
+    One row per project and date on which its ancestry differs from the time before.
+    """
     return history.project_moves(open_inputs(spark, data_dir).project_rows, RUN_DATE)
 
 
 def hierarchy_closure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every node's ancestors, so that a folder can be expanded into all its contents.
+
+    One row per node and ancestor, with the number of links between them.
+    """
     return hierarchy.closure(open_inputs(spark, data_dir).nodes)
 
 
 def hierarchy_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trace each node without a sound way up to its cause.
+
+    One row per such node, with the missing parent, unknown type or loop that it runs into first.
+    """
     return hierarchy.faults(open_inputs(spark, data_dir).nodes)
 
 
 def parse_resource_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split every name in either catalog or the log into its segments.
+
+    One row per distinct name. One that parses also gets its spelling in both catalogs.
+    """
     data = open_inputs(spark, data_dir)
     return naming.parse_resource_names(data.source_catalog, data.target_catalog, data.log)
 
 
 def target_name_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the resources whose name in the new catalog is shared or already taken.
+
+    One row per such resource, with its fallback name and whether a copy exists under that.
+    """
     data = open_inputs(spark, data_dir)
     return naming.target_name_collisions(data.latest_rows, data.target_catalog)
 
 
 def resources_in_scopes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Select the mapped resources under an organization, a folder and a project at once.
+
+    One row per scope, resource, mapped name and managing system.
+    """
     data = open_inputs(spark, data_dir)
     return naming.resources_in_scopes(
         data.latest_rows, data.mappings, data.latest_projects, [ORGANIZATION, FOLDER, PROJECT]
@@ -55,37 +96,78 @@ def resources_in_scopes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mapping_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the name pairs that aren't one to one or whose target doesn't exist.
+
+    One row per such pair, with the number of partners that each of its ends has.
+    """
     data = open_inputs(spark, data_dir)
     return naming.mapping_conflicts(data.mappings, data.target_catalog)
 
 
 def reconcile_catalogs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check that both live catalogs agree on what exists and what has been transferred.
+
+    One row with a verdict per name pair, per unmapped resource, and per copy that nothing maps to.
+    """
     data = open_inputs(spark, data_dir)
     return naming.reconcile_catalogs(data.source_catalog, data.target_catalog, data.mappings)
 
 
 def migration_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Draw the progress curve of the migration.
+
+    One row per kind and snapshot date, with the resources, the transferred share and its change.
+    """
     return progress.migration_progress(open_inputs(spark, data_dir).resource_rows, RUN_DATE)
 
 
 def progress_by_ancestor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Roll the current progress up the hierarchy, to choose the next scope.
+
+    One row per folder and organization, with the projects and resources anywhere below it.
+    """
     data = open_inputs(spark, data_dir)
     return progress.progress_by_ancestor(data.latest_rows, data.mappings, data.latest_projects)
 
 
 def transfer_blockers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell what keeps each resource from being transferred.
+
+    One row per current resource that isn't transferred, with its first obstacle or ``none``.
+    """
     data = open_inputs(spark, data_dir)
     return progress.transfer_blockers(data.latest_rows, data.mappings, data.latest_projects)
 
 
 def completion_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate when each part of the company will be done, at its pace so far.
+
+    One row per folder or organization and kind, with the resources left and their daily trend.
+    """
     data = open_inputs(spark, data_dir)
     return progress.completion_forecast(data.resource_rows, data.latest_projects, RUN_DATE)
 
 
 def task_error_tally(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Watch the work queues for redeliveries and malformed messages.
+
+    One row per UTC day and task type, with the deliveries, the tasks and the invalid share.
+    """
     return queues.task_error_tally(open_inputs(spark, data_dir).messages)
 
 
 def premature_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find template transfers queued before the template's copy can be complete.
+
+    One row per such task, with the first publish task's time and the time from which it is safe.
+    """
     return queues.premature_transfers(open_inputs(spark, data_dir).messages)
+
+
+def unplanned_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find queued transfers and clean-ups that no plan accounts for, before they are consumed.
+
+    One row per task whose resource is missing from the latest snapshots or has no known copy.
+    """
+    data = open_inputs(spark, data_dir)
+    return queues.unplanned_tasks(data.messages, data.latest_rows, data.mappings)

@@ -15,78 +15,169 @@ from metaferry.sources.workspace import Workspace
 
 
 def discover_projects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the day's project snapshot, which all scopes are resolved against.
+
+    One row per project that uses either catalog and can be placed in the hierarchy, with the
+    catalogs that it has enabled and the folders and organization above it.
+    """
     workspace = Workspace(spark, data_dir)
     return with_ancestry_text(gather.discover_projects(workspace, RUN_DATE))
 
 
 def discover_resources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the day's snapshots of the old catalog's entry groups and tag templates.
+
+    One row per distinct resource state in a known project: its name and segments, the system that
+    manages it and, for a template, whether it is public.
+    """
     return gather.discover_resources(Workspace(spark, data_dir), RUN_DATE)
 
 
 def map_resource_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Look up the copy of every unmapped resource and merge the finds into the mappings.
+
+    One row per pair of old and new name after the merge; ``is_new`` marks this run's finds.
+    """
     return gather.map_resource_names(Workspace(spark, data_dir), RUN_DATE)
 
 
 def collect_policies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the live policy of each mapped resource in the organization.
+
+    One row per name and managing system, with the policy as text. A resource that has vanished is
+    stored with an empty policy.
+    """
     workspace = Workspace(spark, data_dir)
     return with_policy_text(gather.collect_policies(workspace, ORGANIZATION, RUN_DATE))
 
 
 def publish_private_templates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Make the organization's private templates public, as only public ones get copied.
+
+    One row per template, with its outcome and its visibility in the new catalog state.
+    """
     return migrate.publish_private_templates(Workspace(spark, data_dir), ORGANIZATION, RUN_DATE)
 
 
 def transfer_resources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hand the organization's mapped, source-managed resources over to the new catalog.
+
+    One row per resource, with its outcome and whether it is transferred afterwards.
+    """
     return migrate.transfer_resources(Workspace(spark, data_dir), ORGANIZATION, RUN_DATE)
 
 
 def clean_up_resources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delete the organization's transferred resources from the old catalog.
+
+    One row per resource that the snapshot nominates, with its outcome and the number of names, its
+    own and those inside it, that were removed.
+    """
     return migrate.clean_up_resources(Workspace(spark, data_dir), ORGANIZATION, RUN_DATE)
 
 
 def daily_gather_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the four discovery jobs in order, as a daily schedule would.
+
+    One row per resource found, managing system and mapped name. ``grants`` is the policy collected
+    for it; null if the resource is unmapped or lies outside the organization.
+    """
     return workflows.daily_gather_run(Workspace(spark, data_dir), ORGANIZATION, RUN_DATE)
 
 
 def migrate_scope_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish, map, transfer and clean up one folder, taking stock between the steps.
+
+    One row per resource that the folder held at the start, telling which steps changed it.
+    """
     return workflows.migrate_scope_end_to_end(Workspace(spark, data_dir), FOLDER, RUN_DATE)
 
 
 def validate_task_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check every queued task against the schema of its type and quarantine the bad ones.
+
+    One row per task, with the number of its deliveries and ``valid`` or the first fault found.
+    """
     return backlog.validate_task_messages(Workspace(spark, data_dir))
 
 
 def replay_state_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply the backlog of publish, transfer and clean-up tasks in the order of their enqueuing.
+
+    One row per valid task, with the outcome it has after all earlier tasks on its resource.
+    """
     return backlog.replay_state_tasks(Workspace(spark, data_dir))
 
 
 def entry_groups_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Register and return ``entry_groups``: every stored row beside its name in the new catalog.
+
+    Nothing is filtered or merged. A row appears once per mapping row, or once with a null target.
+    """
     return views.register_resource_view(Workspace(spark, data_dir), ENTRY_GROUP)
 
 
 def tag_templates_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Register and return ``tag_templates``: every stored row beside the aspect type it became.
+
+    Nothing is filtered or merged. A row appears once per mapping row, or once with a null target.
+    """
     return views.register_resource_view(Workspace(spark, data_dir), TAG_TEMPLATE)
 
 
 def policy_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the table that shows each resource's old and new policy side by side.
+
+    One row per row of the newest snapshots, mapping and pair of stored policies. A side that was
+    never collected shows as empty.
+    """
     return views.refresh_policy_comparison(Workspace(spark, data_dir))
 
 
 def build_analytics_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the interactions, access summary and policy comparison behind the dashboard.
+
+    One row per view, with the number of rows read back from it.
+    """
     return views.build_analytics_views(Workspace(spark, data_dir))
 
 
+def import_stored_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Copy the snapshots, mappings and policies into a workspace, so that jobs continue them.
+
+    One row per table, with its number of rows afterwards.
+    """
+    return maintenance.import_stored_tables(Workspace(spark, data_dir))
+
+
 def validate_snapshot_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split the stored resource rows into accepted tables and a quarantine.
+
+    One row per refused row, with all its faults: a malformed name, a name at odds with its columns,
+    an unknown system or a date in the future.
+    """
     return maintenance.validate_snapshot_rows(Workspace(spark, data_dir), RUN_DATE)
 
 
 def compact_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rewrite the resource snapshots without the rows that reruns appended.
+
+    One row per resource and date: the one furthest along, with the number of rows it replaces.
+    """
     return maintenance.compact_snapshots(Workspace(spark, data_dir))
 
 
 def resource_state_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the periods in which each resource kept one state, for lookups by date.
+
+    One row per resource and period. ``valid_to`` is exclusive, and null while the state holds.
+    """
     return maintenance.resource_state_history(Workspace(spark, data_dir), RUN_DATE)
 
 
 def repair_policy_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refile transferred templates' policies under their aspect types, and drop repeats.
+
+    One row per name, system and distinct policy, with the numbers of rows merged and renamed.
+    """
     return maintenance.repair_policy_keys(Workspace(spark, data_dir))

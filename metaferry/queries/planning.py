@@ -2,7 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from metaferry.plans import dispatch, steps
+from metaferry.operators.messages import NAMES
+from metaferry.operators.pacing import allowed_rate
+from metaferry.plans import dispatch, queueing, steps
 from metaferry.queries.presets import (
     FOLDER,
     ORGANIZATION,
@@ -10,46 +12,106 @@ from metaferry.queries.presets import (
     PROJECT,
     PROJECT_QUOTA,
     RUN_DATE,
+    RUN_START,
     USER_QUOTA,
 )
 from metaferry.sources.workspace import Workspace
 
 
 def project_discovery_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write one message per project that uses either catalog.
+
+    A project's service records are merged into one row, with a flag for each catalog.
+    """
     return steps.project_discovery_plan(Workspace(spark, data_dir), RUN_DATE)
 
 
 def resource_discovery_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the catalog searches that together find every resource of every known project.
+
+    Six rows per project: entry groups by transfer state, templates by state and visibility.
+    """
     return steps.resource_discovery_plan(Workspace(spark, data_dir), RUN_DATE)
 
 
 def name_mapping_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write a lookup message, filed by location, for each resource without a known new name.
+
+    One row per unmapped row of the latest snapshots. Private templates have no copy to look for.
+    """
     return steps.name_mapping_plan(Workspace(spark, data_dir), RUN_DATE)
 
 
 def policy_collection_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the policy fetches for one folder, filed by the region whose quota they use.
+
+    One row per mapped resource state, addressed by its name in the system that manages it.
+    """
     return steps.policy_collection_plan(Workspace(spark, data_dir), FOLDER, RUN_DATE)
 
 
 def publish_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write a message for each private template in one folder, to look over before publishing.
+
+    One row per template name, with its segments.
+    """
     return steps.publish_plan(Workspace(spark, data_dir), FOLDER, RUN_DATE)
 
 
 def transfer_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write what a transfer of one project would move, to look over before it can't be undone.
+
+    One row per source-managed resource state and mapped name.
+    """
     return steps.transfer_plan(Workspace(spark, data_dir), PROJECT, RUN_DATE)
 
 
 def clean_up_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write what a clean-up of one folder would delete, to look over before it is gone.
+
+    One row per transferred resource state and mapped name, addressed by its old name.
+    """
     return steps.clean_up_plan(Workspace(spark, data_dir), FOLDER, RUN_DATE)
 
 
 def routing_queues(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how long collecting the organization's policies takes within the API quotas.
+
+    One row per queue, with its number of fetches, its allowed rate and its seconds to drain.
+    """
     return dispatch.routing_queues(Workspace(spark, data_dir), ORGANIZATION, RUN_DATE, POLICY_QUOTA)
 
 
 def work_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cut all pending transfers into reproducible batches, so that a hand-over can resume.
+
+    One row per mapped, source-managed resource, with its position and batch within its kind.
+    """
     return dispatch.work_chunks(Workspace(spark, data_dir), RUN_DATE)
 
 
 def quota_pacing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spread the pending name lookups over time, so that no location exceeds its quota.
+
+    One row per unmapped resource and location, with the second in which it may be sent.
+    """
     return dispatch.quota_pacing(Workspace(spark, data_dir), RUN_DATE, PROJECT_QUOTA, USER_QUOTA)
+
+
+def search_page_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how many requests a resource discovery sends to the old catalog.
+
+    One row per project and search, with its hits and the result pages that they fill.
+    """
+    return dispatch.search_page_counts(Workspace(spark, data_dir), RUN_DATE)
+
+
+def enqueue_name_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plan the pending name lookups and put them on the queue that the name consumer reads.
+
+    One row per new task. Each location's tasks are dated as far apart as its quota demands.
+    """
+    workspace = Workspace(spark, data_dir)
+    steps.name_mapping_plan(workspace, RUN_DATE)
+    rate = allowed_rate([PROJECT_QUOTA, USER_QUOTA])
+    return queueing.enqueue_plan(workspace, NAMES, rate, RUN_START)

@@ -1,6 +1,6 @@
 """The migration that the ready-made queries describe."""
 
-from datetime import date, timedelta
+from datetime import date, datetime, time, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,6 +10,7 @@ from metaferry.sources.inputs import Inputs
 from metaferry.sources.workspace import Workspace
 
 RUN_DATE = date(2025, 3, 31)
+RUN_START = datetime.combine(RUN_DATE, time.min, timezone.utc)
 FORECAST_CUTOFF = RUN_DATE - timedelta(days=7)
 
 ORGANIZATION = "organizations/410000000001"
@@ -23,12 +24,15 @@ USER_QUOTA = 900
 
 
 def open_inputs(spark: SparkSession, data_dir: str) -> Inputs:
+    """The tables of a folder as of the run date."""
     return Inputs(Workspace(spark, data_dir), RUN_DATE)
 
 
 def with_ancestry_text(rows: DataFrame) -> DataFrame:
+    """The rows with their ``ancestry`` list as text."""
     return rows.withColumn("ancestry", ancestry_text())
 
 
 def with_policy_text(rows: DataFrame) -> DataFrame:
+    """The rows with the text ``grants`` in place of their ``bindings``."""
     return rows.withColumn("bindings", policy_text()).withColumnRenamed("bindings", "grants")

@@ -1,13 +1,2 @@
--- uses: current_projects
-SELECT scope, unnest(search), NULL::VARCHAR AS next_page_token, DATE '2025-03-31' AS created_at
-FROM (
-    SELECT DISTINCT project_id AS scope, unnest([
-        {resource_type: 'tag_template', is_transferred: true, is_public: true},
-        {resource_type: 'tag_template', is_transferred: true, is_public: false},
-        {resource_type: 'tag_template', is_transferred: false, is_public: true},
-        {resource_type: 'tag_template', is_transferred: false, is_public: false},
-        {resource_type: 'entry_group', is_transferred: true, is_public: NULL},
-        {resource_type: 'entry_group', is_transferred: false, is_public: NULL}
-    ]) AS search
-    FROM current_projects
-)
+-- uses: searches
+SELECT *, NULL::VARCHAR AS next_page_token, DATE '2025-03-31' AS created_at FROM searches

@@ -9,52 +9,101 @@ from metaferry.streaming import audit, consumers, inventory
 
 
 def export_audit_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Copy the old catalog's tracked API calls from the raw log into a table of days.
+
+    One row per tracked log row, redeliveries included, with the main fields of its payload.
+    """
     exported = audit.export_audit_log(Workspace(spark, data_dir))
     payload = ("method_name", "resource_name", "principal_subject", "principal_email")
     return flatten(exported, "insert_id", "event_time", "log_date", "project_id", *payload)
 
 
 def stream_access_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep each principal's counts of tracked permission checks current as the log grows.
+
+    One row per principal, with the counts by permission type and by type of resource.
+    """
     return audit.stream_access_summary(Workspace(spark, data_dir))
 
 
 def stream_hourly_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow the old catalog's traffic hour by hour as it winds down.
+
+    One row per UTC hour and method class. A redelivered call counts once, and a late one in the
+    hour in which it was made.
+    """
     return audit.stream_hourly_calls(Workspace(spark, data_dir))
 
 
 def stream_transferred_write_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raise an alert for each write that reaches a resource after it became read-only.
+
+    One row per such call, with the caller and the date of the transfer.
+    """
     return audit.stream_transferred_write_alerts(Workspace(spark, data_dir), RUN_DATE)
 
 
 def stream_resource_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fold arriving snapshot rows into the current state of every resource ever seen.
+
+    One row per resource: when it was first and last seen and first transferred, and its last flags.
+    """
     return inventory.stream_resource_inventory(Workspace(spark, data_dir), RUN_DATE)
 
 
 def consume_project_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn project messages into dated project rows with their ancestry.
+
+    One row per project and date, from the task that was enqueued last.
+    """
     workspace = Workspace(spark, data_dir)
     return with_ancestry_text(consumers.consume_project_tasks(workspace))
 
 
 def consume_resource_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run each search message on the old catalog and store the hits as snapshot rows.
+
+    One row per distinct hit and snapshot date, however many searches found it.
+    """
     return consumers.consume_resource_tasks(Workspace(spark, data_dir))
 
 
 def consume_name_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Resolve each lookup message against the new catalog and store the names found.
+
+    One row per resource asked for, with its new name, if any, and the number of its tasks.
+    """
     return consumers.consume_name_tasks(Workspace(spark, data_dir))
 
 
 def consume_policy_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fetch and store the policy that each policy message names.
+
+    One row per name and system, with the policy as text and the last date it was asked for.
+    """
     workspace = Workspace(spark, data_dir)
     return with_policy_text(consumers.consume_policy_tasks(workspace))
 
 
 def consume_publish_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Make each template that a message names public, once, whatever is redelivered.
+
+    One row per template asked for, with its tasks counted by outcome.
+    """
     return consumers.consume_publish_tasks(Workspace(spark, data_dir))
 
 
 def consume_transfer_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hand over each resource that a message names, once, whatever is redelivered.
+
+    One row per resource asked for, with its tasks counted by outcome.
+    """
     return consumers.consume_transfer_tasks(Workspace(spark, data_dir))
 
 
 def consume_clean_up_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delete each resource that a message names, provided that it really is transferred.
+
+    One row per resource asked for, with its tasks counted by outcome.
+    """
     return consumers.consume_clean_up_tasks(Workspace(spark, data_dir))

@@ -10,74 +10,164 @@ from metaferry.sources.workspace import Workspace
 
 
 def resource_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flatten the whole log into who did what to which type of resource.
+
+    One row per permission check, of any service or method, redeliveries included.
+    """
     return usage.resource_interactions(open_inputs(spark, data_dir).log)
 
 
 def access_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each principal's use, to see who is affected most.
+
+    One row per principal, with its permission checks in the whole log by permission type and by
+    type of resource.
+    """
     return usage.access_summary(open_inputs(spark, data_dir).log)
 
 
 def audit_filter_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show what the audit export keeps, and why it drops the rest.
+
+    One row per service and method in the log, with a verdict and its numbers of rows and entries.
+    """
     return usage.audit_filter_coverage(open_inputs(spark, data_dir).log)
 
 
+def audit_log_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the projects whose resources only look idle because their access isn't logged.
+
+    One row per project with current resources, with its logged days and its last entry.
+    """
+    data = open_inputs(spark, data_dir)
+    return usage.audit_log_coverage(data.latest_rows, data.log, RUN_DATE)
+
+
 def resource_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how actively each current resource is used.
+
+    One row per resource, idle ones too, with the calls on it and on anything inside it.
+    """
     data = open_inputs(spark, data_dir)
     return usage.resource_usage(data.latest_rows, data.log, RUN_DATE)
 
 
 def top_callers_per_project(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name the people and accounts to warn before a project is transferred.
+
+    The five principals with the most calls in each project, with their share of its calls.
+    """
     return usage.top_callers_per_project(open_inputs(spark, data_dir).log)
 
 
 def client_integrations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the programs that still have to be ported to the new API.
+
+    One row per client name and version in the user agents, with its users and the methods it calls.
+    """
     return usage.client_integrations(open_inputs(spark, data_dir).log)
 
 
 def api_adoption(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell who has switched from the old API to the new one.
+
+    One row per principal of either catalog: ``old_only``, ``mixed``, ``switched`` or ``new_only``.
+    """
     return usage.api_adoption(open_inputs(spark, data_dir).log, RUN_DATE)
 
 
 def peak_request_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hold today's bursts of traffic against the new catalog's quota per minute and region.
+
+    One row per project and location, with its busiest minute and the minutes above the quota.
+    """
     return usage.peak_request_rates(open_inputs(spark, data_dir).log)
 
 
+def transfer_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Suggest the time of day at which to transfer each project.
+
+    One row per project with calls, with the four UTC hours in which it sees the fewest writes.
+    """
+    return usage.transfer_windows(open_inputs(spark, data_dir).log)
+
+
 def cross_project_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which projects' service accounts rely on the resources of other projects.
+
+    One row per calling and owning project, with the calls, accounts and resources between them.
+    """
     return dependencies.cross_project_dependencies(open_inputs(spark, data_dir).log)
 
 
 def migration_waves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the projects that must move together because one principal writes to them.
+
+    One row per project with calls. A wave is named after its least project id.
+    """
     return dependencies.migration_waves(open_inputs(spark, data_dir).log)
 
 
 def dependency_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find everything that the transfer of one project can affect, however indirectly.
+
+    One row per dependent project, with its number of hops and the next project on the way.
+    """
     data = open_inputs(spark, data_dir)
     return dependencies.dependency_reach(data.log, data.latest_projects, PROJECT)
 
 
 def approx_principals_per_project(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate the audience and the breadth of each project's catalog.
+
+    One row per project, with its distinct principals and object names to within a few percent.
+    """
     return estimates.approx_principals_per_project(open_inputs(spark, data_dir).log)
 
 
 def approx_rolling_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate the weekly active principals and resources from stored daily sketches.
+
+    One row per day with tracked entries, for the seven days that end on it.
+    """
     return maintenance.approx_rolling_activity(Workspace(spark, data_dir))
 
 
 def approx_heavy_callers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the few principals behind much of the traffic, without counting all the others.
+
+    One row per principal with at least 0.5% of the tracked rows.
+    """
     return estimates.approx_heavy_callers(open_inputs(spark, data_dir).log)
 
 
 def approx_log_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Judge whether log entries arrive soon enough for views that may be a day old.
+
+    One row per day, with estimated quantiles of the delay and the exact number of late entries.
+    """
     return estimates.approx_log_delay(open_inputs(spark, data_dir).log)
 
 
 def predict_resource_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict which resources will be called next week, so that quiet ones can move first.
+
+    One row per resource called before the cutoff, with the probability and what really happened.
+    """
     return activity.predict_resource_activity(Workspace(spark, data_dir), FORECAST_CUTOFF)
 
 
 def cluster_principals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sort the principals into five groups of similar use, each to get its own guidance.
+
+    One row per principal, with its shares of writes and of each method class, and its cluster.
+    """
     return profiles.cluster_principals(Workspace(spark, data_dir))
 
 
 def detect_unusual_access(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flag the days on which a principal departs from its habits, as a broken client does.
+
+    One row per principal and unusual day, with whether volume, failures or writes stand out.
+    """
     return anomalies.detect_unusual_access(open_inputs(spark, data_dir).log)

@@ -86,6 +86,8 @@ def approx_heavy_callers(log: DataFrame, share: float = 0.005) -> DataFrame:
     if not _LEAST_HEAVY_SHARE <= share <= 1:
         raise ValueError(f"share must lie between {_LEAST_HEAVY_SHARE} and 1, not {share}")
     counters = _HEAVY_CALLER_COUNTERS
+    # Even with its overcounts, the sketch can't put this many principals above the share.
+    candidates = ceil(2 / share)
     return (
         access.flatten(access.tracked(log), "principal")
         .dropna()
@@ -101,7 +103,7 @@ def approx_heavy_callers(log: DataFrame, share: float = 0.005) -> DataFrame:
             F.expr("sum(row_count) AS total_rows"),
         )
         .selectExpr(
-            f"inline(approx_top_k_estimate(sketch, {ceil(2 / share)})) AS (principal, row_estimate)",
+            f"inline(approx_top_k_estimate(sketch, {candidates})) AS (principal, row_estimate)",
             "total_rows",
         )
         .where(F.col("row_estimate") / F.col("total_rows") >= share)

@@ -11,9 +11,10 @@ from metaferry.model import RESOURCE_KEY, TARGET, Scope
 from metaferry.operators import access
 from metaferry.operators.mapping import with_is_mapped
 from metaferry.operators.policies import explode_grants, paired_policies
-from metaferry.operators.resources import catalog_rows, resource_states
+from metaferry.operators.resources import catalog_rows, resource_states, transfer_dates
 from metaferry.operators.scope import in_scope, managed_by
 from metaferry.operators.skew import lookup
+from metaferry.runtime import materialize
 
 # Members that are one identity, and so appear in the log under their own name.
 _DIRECT_MEMBER = "member LIKE ANY ('user:%', 'serviceAccount:%', 'principal://%')"
@@ -22,26 +23,24 @@ _DIRECT_MEMBER = "member LIKE ANY ('user:%', 'serviceAccount:%', 'principal://%'
 def principals_losing_access(
     log: DataFrame, mappings: DataFrame, source_catalog: DataFrame, target_catalog: DataFrame
 ) -> DataFrame:
-    """Name the principals who use a pending resource through a grant that its copy lacks."""
+    """Name the principals who use a pending resource through a grant that its copy lacks.
+
+    The lost grants are stored first, so that Spark knows their size. While they are few enough
+    to broadcast, the log is only scanned, and just the calls through them are shuffled.
+    """
     is_open = F.arrays_overlap("target_members", F.lit(list(PUBLIC_MEMBERS)))
-    losses = (
+    lost = F.when(~is_open, F.array_except("source_members", "target_members"))
+    losses = materialize(
         paired_policies(mappings, source_catalog, target_catalog)
-        .where(~F.col("is_transferred") & ~is_open)
-        .selectExpr(
-            "resource_name AS root",
-            "target_resource_name",
-            "explode(array_except(source_members, target_members)) AS principal",
-        )
-    )
-    use = (
-        access.calls(log, "root", "principal", "is_write", "is_failure")
-        .where("NOT is_failure")
-        .groupBy("root", "principal")
-        .agg(*access.call_totals())
-    )
-    return lookup(losses, use, ["root", "principal"], "inner").withColumnRenamed(
-        "root", "source_resource_name"
+        .where("NOT is_transferred")
+        .select("resource_name", "target_resource_name", F.explode(lost))
+        .toDF("root", "target_resource_name", "principal")
     )
+    grant = ["root", "principal"]
+    successes = access.on_resources(log.where(~access.field("is_failure")), "principal", "is_write")
+    calls = lookup(successes, losses.select(*grant).distinct(), grant, "left_semi").distinct()
+    use = calls.groupBy(*grant).agg(*access.call_totals())
+    return lookup(losses, use, grant, "inner").withColumnRenamed("root", "source_resource_name")
 
 
 def unused_grants(source_catalog: DataFrame, log: DataFrame) -> DataFrame:
@@ -86,7 +85,7 @@ def clean_up_risk(
     start, end = utc_midnight(run_date - timedelta(days=recent_days)), utc_midnight(run_date)
     recent = log.where((F.col("event_time") >= start) & (F.col("event_time") < end))
     use = (
-        access.calls(recent, "root", "principal", "is_write")
+        access.resource_calls(recent, "principal", "is_write")
         .where("principal IS NOT NULL")
         .groupBy(F.col("root").alias("resource_name"), "principal")
         .agg(*access.call_totals())
@@ -124,7 +123,7 @@ def project_transfer_impact(
     owners = pending.groupBy("project_id", F.col("resource_name").alias("root")).agg(
         F.count("*").alias("resources")
     )
-    callers = access.calls(log, "root", "principal").groupBy("root", "principal").count()
+    callers = access.resource_calls(log, "principal").groupBy("root", "principal").count()
     use = (
         lookup(callers, owners, "root", "inner")
         .groupBy("project_id")
@@ -141,3 +140,23 @@ def project_transfer_impact(
         .select("project_id", "pending_count", "unmapped_count", *use.columns[1:], "losing_count")
         .fillna(0)
     )
+
+
+def broken_callers(resource_rows: DataFrame, log: DataFrame, run_date: date) -> DataFrame:
+    """Name the principals whose calls on a resource fail more often since it was transferred.
+
+    Calls on the day of the transfer count on neither side, as snapshots don't tell its hour.
+    """
+    calls = access.resource_calls(log, "principal", "log_date", "is_failure")
+    named = calls.where("principal IS NOT NULL").withColumnRenamed("root", "resource_name")
+    return (
+        lookup(named, transfer_dates(resource_rows, run_date), "resource_name", "inner")
+        .groupBy("resource_name", "principal", "transferred_on")
+        .agg(
+            F.expr("count_if(log_date < transferred_on) AS calls_before"),
+            F.expr("count_if(log_date < transferred_on AND is_failure) AS failed_before"),
+            F.expr("count_if(log_date > transferred_on) AS calls_after"),
+            F.expr("count_if(log_date > transferred_on AND is_failure) AS failed_after"),
+        )
+        .where("try_divide(failed_after, calls_after) > try_divide(failed_before, calls_before)")
+    )

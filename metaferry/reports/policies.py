@@ -49,7 +49,6 @@ def policy_member_diff(
     differences = (
         paired_policies(mappings, source_catalog, target_catalog)
         .withColumnRenamed("resource_name", "source_resource_name")
-        .where("source_members != target_members")
         .select(*pair, changes.alias("change_type", "bindings"))
     )
     return (

@@ -4,8 +4,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from metaferry.functions.basics import HOUR, utc_day
-from metaferry.model import TAG_TEMPLATE
-from metaferry.operators.messages import PUBLISH, TRANSFER, VALID, check_messages, valid_tasks
+from metaferry.model import RESOURCE_KEY, TAG_TEMPLATE
+from metaferry.operators.mapping import with_is_mapped
+from metaferry.operators.messages import (
+    CLEAN_UP,
+    PUBLISH,
+    TRANSFER,
+    VALID,
+    check_messages,
+    valid_tasks,
+)
 from metaferry.operators.skew import lookup
 from metaferry.operators.transitions import to_requests
 from metaferry.runtime import materialize
@@ -41,9 +49,7 @@ def premature_transfers(messages: DataFrame, wait_hours: int = 24) -> DataFrame:
     The new catalog takes up to ``wait_hours`` to copy a template that was made public. A transfer
     within that time may hand over a template whose copy isn't complete.
     """
-    steps = [PUBLISH, TRANSFER]
-    queued = messages.where(F.col("task_type").isin(steps))
-    requests = to_requests(valid_tasks(check_messages(queued, steps)))
+    requests = _queued_requests(messages, PUBLISH, TRANSFER)
     tasks = materialize(requests.where(F.col("kind") == TAG_TEMPLATE.name).distinct())
     published = (
         tasks.where(F.col("task_type") == PUBLISH)
@@ -57,3 +63,25 @@ def premature_transfers(messages: DataFrame, wait_hours: int = 24) -> DataFrame:
         .where("enqueued_at < safe_from")
         .select("task_id", "resource_name", "enqueued_at", "published_at", "safe_from")
     )
+
+
+def unplanned_tasks(messages: DataFrame, latest_rows: DataFrame, mappings: DataFrame) -> DataFrame:
+    """List queued transfers and clean-ups that no plan would contain, before they are consumed.
+
+    Plans take only resources of the latest snapshots whose copy was found. Consumers trust their
+    messages, so a task from anywhere else could delete a resource that has no copy.
+    """
+    tasks = _queued_requests(messages, TRANSFER, CLEAN_UP).drop("enqueued_at")
+    current = with_is_mapped(latest_rows.select(*RESOURCE_KEY).distinct(), mappings)
+    return (
+        lookup(tasks, current, RESOURCE_KEY)
+        .where("is_mapped IS NOT TRUE")
+        .selectExpr(*tasks.columns, "nvl2(is_mapped, 'unmapped', 'unknown_resource') AS finding")
+        .distinct()
+    )
+
+
+def _queued_requests(messages: DataFrame, *task_types: str) -> DataFrame:
+    """The valid tasks of the given types as requests, redeliveries included."""
+    queued = messages.where(F.col("task_type").isin(*task_types))
+    return to_requests(valid_tasks(check_messages(queued, task_types)))

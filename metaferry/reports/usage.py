@@ -10,7 +10,14 @@ from pyspark.sql import functions as F
 
 from metaferry.functions import names
 from metaferry.functions.audit import DEFAULT_FILTER
-from metaferry.functions.basics import MINUTE, first_match, utc_day, utc_floor, utc_midnight
+from metaferry.functions.basics import (
+    MINUTE,
+    first_match,
+    utc_day,
+    utc_floor,
+    utc_hour,
+    utc_midnight,
+)
 from metaferry.model import RESOURCE_KEY, SOURCE_SERVICE, TARGET_SERVICE
 from metaferry.operators import access
 from metaferry.operators.resources import resource_states
@@ -40,10 +47,38 @@ def audit_filter_coverage(log: DataFrame) -> DataFrame:
     )
 
 
+def audit_log_coverage(
+    latest_rows: DataFrame, log: DataFrame, run_date: date, quiet_days: int = 7
+) -> DataFrame:
+    """Tell for each project with resources whether the log has entries of it, of any service.
+
+    Access logging is switched on per project. Where it is off, resources only look idle. A log
+    counts as stopped after ``quiet_days`` without an entry.
+    """
+    projects = resource_states(latest_rows).groupBy("project_id").count()
+    logged = log.groupBy("project_id").agg(
+        F.count_distinct(utc_day("event_time")).alias("logged_days"),
+        F.max("event_time").alias("last_entry"),
+    )
+    verdict = first_match(
+        {
+            "no_log": F.isnull("last_entry"),
+            "stopped": F.col("last_entry") < utc_midnight(run_date - timedelta(days=quiet_days)),
+        },
+        otherwise="logged",
+    )
+    return (
+        projects.withColumnRenamed("count", "resource_count")
+        .join(logged, "project_id", "left")
+        .fillna({"logged_days": 0})
+        .withColumn("verdict", verdict)
+    )
+
+
 def resource_usage(latest_rows: DataFrame, log: DataFrame, run_date: date) -> DataFrame:
     """Show how actively each current resource, with its contents, is used; idle ones too."""
     usage = (
-        access.calls(log, "root", "principal", "is_write")
+        access.resource_calls(log, "principal", "is_write")
         .groupBy(F.col("root").alias("resource_name"))
         .agg(
             *access.call_totals(),
@@ -149,9 +184,10 @@ def peak_request_rates(log: DataFrame, quota: int = 60) -> DataFrame:
     """Find each project's busiest minute per location, and the minutes above ``quota`` calls."""
     place = ["project_id", "location"]
     per_minute = (
-        access.calls(log, "root")
-        .where("root IS NOT NULL")
+        access.on_resources(log)
         .withColumns(names.segments("root"))
+        .select(*access.ENTRY_KEY, *place)
+        .distinct()
         .groupBy(*place, utc_floor("event_time", MINUTE).alias("minute"))
         .count()
     )
@@ -162,3 +198,35 @@ def peak_request_rates(log: DataFrame, quota: int = 60) -> DataFrame:
         F.expr("min(struct(-count, minute)).minute AS peak_minute"),
         F.count_if(F.col("count") > quota).alias("minutes_over_quota"),
     )
+
+
+def transfer_windows(log: DataFrame, window_hours: int = 4) -> DataFrame:
+    """Find the time of day at which making a project's resources read-only disturbs least.
+
+    The UTC day is cut into windows of ``window_hours``. The one with the fewest writes wins,
+    then the one with the fewest calls, then the earliest.
+    """
+    if window_hours < 1 or 24 % window_hours:
+        raise ValueError(f"the window must divide a day into whole hours, not {window_hours}")
+    windows = [
+        F.struct(
+            F.expr(f"count_if(start_hour = {start} AND is_write) AS window_writes"),
+            F.expr(f"count_if(start_hour = {start}) AS window_calls"),
+            F.lit(start).alias("start_hour"),
+        )
+        for start in range(0, 24, window_hours)
+    ]
+    hour = utc_hour("event_time")
+    return (
+        access.calls(log, "project_id", "is_write")
+        .withColumn("start_hour", hour - hour % window_hours)
+        .groupBy("project_id")
+        .agg(F.array_min(F.array(*windows)).alias("best"), F.count_if("is_write").alias("writes"))
+        .selectExpr(
+            "project_id",
+            "best.start_hour",
+            "best.window_writes",
+            "best.window_calls",
+            "writes AS write_count",
+        )
+    )

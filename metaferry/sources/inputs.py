@@ -14,6 +14,7 @@ from metaferry.sources.workspace import Workspace
 
 
 def today() -> date:
+    """The current UTC day, which is the default run date."""
     return datetime.now(timezone.utc).date()
 
 
@@ -42,30 +43,37 @@ class Inputs:
 
     @cached_property
     def service_records(self) -> DataFrame:
+        """The inventory export: one row per project and enabled service."""
         return self.workspace.read(tables.SERVICE_RECORDS)
 
     @cached_property
     def nodes(self) -> DataFrame:
+        """The organizations, folders and projects, each with its parent."""
         return self.workspace.read(tables.HIERARCHY_NODES)
 
     @cached_property
     def source_catalog(self) -> DataFrame:
+        """The old catalog's live state."""
         return self.workspace.read(tables.SOURCE_CATALOG)
 
     @cached_property
     def target_catalog(self) -> DataFrame:
+        """The new catalog's live state."""
         return self.workspace.read(tables.TARGET_CATALOG)
 
     @cached_property
     def policies(self) -> DataFrame:
+        """The policies collected so far."""
         return self.workspace.read(tables.IAM_POLICIES)
 
     @cached_property
     def log(self) -> DataFrame:
+        """The raw audit log."""
         return self.workspace.read(tables.AUDIT_LOG)
 
     @cached_property
     def messages(self) -> DataFrame:
+        """All deliveries of queued tasks."""
         return self.workspace.read(tables.TASK_MESSAGES)
 
     @cached_property

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from metaferry import files
 from metaferry.errors import MissingSnapshotError
 from metaferry.model import Kind
+from metaferry.operators.skew import clustered, lookup
 from metaferry.runtime import empty_frame
+from metaferry.sources.formats import read_files
 from metaferry.sources.tables import SNAPSHOT_DATE, Table
 from metaferry.sources.workspace import Workspace, folder_name
 
@@ -39,17 +41,18 @@ def write_snapshot(
     The date's earlier rows are replaced, unless ``append`` is set. Other dates are untouched.
     """
     name = folder_name(table)
-    partition = f"{name}/{SNAPSHOT_DATE}={created_at}"
+    partition = f"{SNAPSHOT_DATE}={created_at}"
+    folder = workspace.path(name, partition)
     rows = table.conform(rows.withColumn(SNAPSHOT_DATE, _literal(created_at)))
     if append:
         workspace.append(name, rows, [SNAPSHOT_DATE])
     else:
-        old_files = files.children(workspace.spark, workspace.path(partition))
+        old_files = files.children(workspace.spark, folder)
         workspace.write_partitions(name, rows, [SNAPSHOT_DATE])
-        if old_files and old_files == files.children(workspace.spark, workspace.path(partition)):
+        if old_files and old_files == files.children(workspace.spark, folder):
             # Without rows no partition is replaced, which would leave an earlier run's in place.
-            workspace.write(partition, rows.drop(SNAPSHOT_DATE).limit(0))
-    return _read_partition(workspace, table, workspace.path(partition))
+            workspace.write(f"{name}/{partition}", rows.drop(SNAPSHOT_DATE).limit(0))
+    return workspace.read_partitions(name, table.schema, partition)
 
 
 def read_written(workspace: Workspace, table: Table) -> DataFrame:
@@ -59,12 +62,18 @@ def read_written(workspace: Workspace, table: Table) -> DataFrame:
 
 def add_missing_rows(workspace: Workspace, table: Table, rows: DataFrame) -> None:
     """Append those of the distinct, dated ``rows`` that aren't stored yet. Safe to repeat."""
-    first, last = rows.agg(F.min(SNAPSHOT_DATE), F.max(SNAPSHOT_DATE)).first()
-    rows = table.conform(rows)
-    if first is not None:
-        stored = read_written(workspace, table).where(_dated_between(first, last))
-        rows = rows.subtract(stored)
-    workspace.append(folder_name(table), rows, [SNAPSHOT_DATE])
+    name = folder_name(table)
+    stored = workspace.read_days(name, table.schema, SNAPSHOT_DATE, rows)
+    missing = lookup(table.conform(rows), stored, table.schema.names, "left_anti")
+    workspace.append(name, clustered(missing, SNAPSHOT_DATE), [SNAPSHOT_DATE])
+
+
+def upsert_rows(workspace: Workspace, table: Table, rows: DataFrame, key: Sequence[str]) -> None:
+    """Store dated ``rows`` in place of those with the same key. Only their dates are rewritten."""
+    name = folder_name(table)
+    stored = workspace.read_days(name, table.schema, SNAPSHOT_DATE, rows)
+    merged = table.conform(rows).unionByName(lookup(stored, rows.select(*key), key, "left_anti"))
+    workspace.write_partitions(name, clustered(merged, SNAPSHOT_DATE), [SNAPSHOT_DATE])
 
 
 def to_resource_rows(snapshot: DataFrame, kind: Kind, keep: Sequence[str] = ()) -> DataFrame:
@@ -92,27 +101,20 @@ def to_snapshot_rows(resource_rows: DataFrame, kind: Kind) -> DataFrame:
 
 def _last_between(workspace: Workspace, table: Table, first: date, last: date) -> DataFrame | None:
     """The rows of the greatest date in a range. A partitioned table's history is never read."""
-    pattern = files.join(workspace.locate(table), f"{SNAPSHOT_DATE}=????-??-??")
-    partitions = files.matching(workspace.spark, pattern)
+    path = workspace.locate(table)
+    partitions = files.matching(workspace.spark, files.join(path, f"{SNAPSHOT_DATE}=????-??-??"))
     if not partitions:
         rows = workspace.read(table)
         (greatest,) = rows.where(_dated_between(first, last)).agg(F.max(SNAPSHOT_DATE)).first()
         return None if greatest is None else rows.where(F.col(SNAPSHOT_DATE) == _literal(greatest))
-    for path in reversed(partitions):
-        if first <= date.fromisoformat(path.rsplit("=", 1)[1]) <= last:
-            rows = _read_partition(workspace, table, path)
+    for partition in reversed(partitions):
+        if first <= date.fromisoformat(partition.rsplit("=", 1)[1]) <= last:
+            rows = read_files(workspace.spark, path, table.schema, partition)
             if not rows.isEmpty():
                 return rows
     return None
 
 
-def _read_partition(workspace: Workspace, table: Table, path: str) -> DataFrame:
-    if not files.exists(workspace.spark, path):
-        return empty_frame(workspace.spark, table.schema)
-    reader = workspace.spark.read.schema(table.schema)
-    return reader.option("basePath", path.rsplit("/", 1)[0]).parquet(path)
-
-
 def _dated_between(first: date, last: date) -> Column:
     return F.col(SNAPSHOT_DATE).between(_literal(first), _literal(last))
 

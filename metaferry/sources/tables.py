@@ -29,6 +29,7 @@ TIMESTAMP = TimestampType()
 
 
 def struct(**fields: DataType) -> StructType:
+    """A schema from keyword arguments, in their order."""
     return StructType([StructField(name, data_type) for name, data_type in fields.items()])
 
 

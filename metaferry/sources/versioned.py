@@ -22,17 +22,21 @@ MAX_LIVE_VERSIONS = 8
 
 
 class Version(NamedTuple):
+    """One committed change. Its folder and its marker are both named after it."""
+
     number: int
     mode: str
     label: str
 
     @classmethod
     def of_folder(cls, name: str) -> "Version":
+        """The change that a folder or marker name stands for."""
         number, mode, label = name.split("-", 2)
         return cls(int(number), mode, label)
 
     @property
     def folder(self) -> str:
+        """The name of the change's folder; names sort in the order of the changes."""
         return f"{self.number:08d}-{self.mode}-{self.label}"
 
 
@@ -53,7 +57,12 @@ class VersionedTable:
         """The committed changes, oldest first."""
         return [Version.of_folder(name) for name in files.children(self.spark, self._markers)]
 
+    def last_number(self) -> int:
+        """The number of the newest change; 0 if there is none yet."""
+        return max((version.number for version in self.versions()), default=0)
+
     def has(self, label: str) -> bool:
+        """Whether a change was committed under the label."""
         return any(version.label == label for version in self.versions())
 
     def read(self) -> DataFrame:
@@ -89,6 +98,7 @@ class VersionedTable:
         return self._commit(REPLACE, self.table.conform(rows), label)
 
     def append(self, rows: DataFrame, label: str | None = None) -> DataFrame:
+        """Add ``rows``, whatever the table holds already."""
         return self._commit(APPEND, self.table.conform(rows), label)
 
     def upsert(self, rows: DataFrame, label: str | None = None) -> DataFrame:
@@ -96,13 +106,14 @@ class VersionedTable:
         return self._commit(UPSERT, self.table.conform(rows), label)
 
     def delete(self, keys: DataFrame, label: str | None = None) -> DataFrame:
+        """Remove all rows that have one of the ``keys``."""
         return self._commit(DELETE, keys.select(*self.table.key), label)
 
     def _commit(self, mode: str, rows: DataFrame, label: str | None) -> DataFrame:
         before = self.versions()
         if any(version.label == label for version in before):
             return self.change(label)
-        number = len(before) + 1
+        number = before[-1].number + 1 if before else 1
         version = Version(number, mode, files.checked_name(label or f"v{number}"))
         rows.write.mode("overwrite").parquet(self._folder(version))
         if self.versions() != before:

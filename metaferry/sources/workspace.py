@@ -3,12 +3,13 @@
 import secrets
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from metaferry import files
 from metaferry.errors import MissingTablesError
 from metaferry.runtime import empty_frame, fresh_folder
+from metaferry.sources.formats import FORMATS, read_files, stream_files
 from metaferry.sources.tables import Table
 from metaferry.sources.versioned import VersionedTable
 
@@ -54,11 +55,11 @@ class Workspace:
         """Like ``versioned``, but at first it holds the distinct rows of the input's table."""
         copy = self.versioned(table)
         if not copy.versions():
-            given = self.read(table) if self.exists(table) else copy.read()
-            copy.replace(given.distinct(), "adopted")
+            copy.replace(self.read(table).distinct(), "adopted")
         return copy
 
     def exists(self, table: Table) -> bool:
+        """Whether any of the folders holds the table."""
         return self._find(table) is not None
 
     def locate(self, table: Table) -> str | VersionedTable:
@@ -69,21 +70,19 @@ class Workspace:
         return found
 
     def read(self, table: Table) -> DataFrame:
+        """The rows of a table's nearest copy, in its declared schema."""
         found = self.locate(table)
         if isinstance(found, VersionedTable):
             return found.read()
-        return self.spark.read.schema(table.schema).parquet(found).selectExpr(*table.schema.names)
+        return read_files(self.spark, found, table.schema)
+
+    def read_or_empty(self, table: Table) -> DataFrame:
+        """Like ``read``, for a table that a first run has yet to create."""
+        return self.read(table) if self.exists(table) else empty_frame(self.spark, table.schema)
 
     def read_stream(self, table: Table, max_files_per_batch: int) -> DataFrame:
         """The rows of a plain table's files, present and future, as a stream."""
-        path = self.locate(table)
-        if not files.is_folder(self.spark, path):
-            # A file stream takes a folder or a pattern, so a single file is named by a pattern.
-            folder, name = path.rsplit("/", 1)
-            path = f"{folder}/{{{name}}}"
-        reader = self.spark.readStream.schema(table.schema)
-        stream = reader.option("maxFilesPerTrigger", max_files_per_batch).parquet(path)
-        return stream.selectExpr(*table.schema.names)
+        return stream_files(self.spark, self.locate(table), table.schema, max_files_per_batch)
 
     def read_output(self, name: str, schema: StructType) -> DataFrame:
         """Rows that were written under ``name``; none if nothing was."""
@@ -91,41 +90,64 @@ class Workspace:
             return empty_frame(self.spark, schema)
         return self.spark.read.schema(schema).parquet(self.path(name)).selectExpr(*schema.names)
 
+    def read_partitions(self, name: str, schema: StructType, pattern: str) -> DataFrame:
+        """The partitions of the output ``name`` whose folders match a glob pattern."""
+        return self._read_folders(name, schema, self._folders(name, pattern))
+
+    def read_days(self, name: str, schema: StructType, day: str, rows: DataFrame) -> DataFrame:
+        """The partitions of the output ``name`` for the dates that ``rows`` have as ``day``.
+
+        The files of other dates aren't even listed, so the cost doesn't grow with the history.
+        """
+        folders = self._folders(name, f"{day}=*")
+        if folders:
+            # One value per calendar day, however many rows there are.
+            days = {value for (value,) in rows.selectExpr(f"string({day})").distinct().collect()}
+            folders = [folder for folder in folders if folder.rsplit("=", 1)[1] in days]
+        return self._read_folders(name, schema, folders)
+
     def write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace the output ``name`` with ``rows``, and return them as read back."""
-        _writer(rows, partition_by, "static").mode("overwrite").parquet(self.path(name))
+        _replacing(rows, partition_by, "static").parquet(self.path(name))
         return self.read_output(name, rows.schema)
 
     def write_json(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Replace the output ``name`` with one JSON object per line."""
-        _writer(rows, partition_by, "static").mode("overwrite").json(self.path(name))
+        _replacing(rows, partition_by, "static").json(self.path(name))
 
     def write_partitions(self, name: str, rows: DataFrame, partition_by: Sequence[str]) -> None:
         """Replace the partitions that ``rows`` fall into, once all rows are written."""
-        _writer(rows, partition_by, "dynamic").mode("overwrite").parquet(self.path(name))
+        _replacing(rows, partition_by, "dynamic").parquet(self.path(name))
 
     def append(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Add ``rows`` to the output ``name``."""
         # With an attempt number of its own, this write can't publish files a killed one left.
         attempt = secrets.randbelow(2**31)
-        writer = _writer(rows, partition_by, "static").mode("append")
-        writer.option("mapreduce.job.application.attempt.id", attempt).parquet(self.path(name))
+        writer = rows.write.option("mapreduce.job.application.attempt.id", attempt)
+        writer.partitionBy(*partition_by).mode("append").parquet(self.path(name))
 
     def _find(self, table: Table) -> str | VersionedTable | None:
         for folder in (self.output_dir, *self.input_dirs):
-            if table.key:
-                versioned = VersionedTable(self.spark, folder, table)
-                if versioned.versions():
-                    return versioned
-            plain = files.join(folder, folder_name(table))
-            if files.exists(self.spark, plain):
-                return plain
+            found = files.matching(self.spark, files.join(folder, f"{table.name}*"))
+            names = {path.rsplit("/", 1)[1] for path in found}
+            versioned = VersionedTable(self.spark, folder, table)
+            if table.name in names and versioned.versions():
+                return versioned
+            for file_format in FORMATS:
+                if f"{table.name}.{file_format}" in names:
+                    return files.join(folder, f"{table.name}.{file_format}")
         return None
 
+    def _folders(self, name: str, pattern: str) -> list[str]:
+        return files.matching(self.spark, self.path(name, pattern))
+
+    def _read_folders(self, name: str, schema: StructType, folders: Sequence[str]) -> DataFrame:
+        if not folders:
+            return empty_frame(self.spark, schema)
+        reader = self.spark.read.schema(schema).option("basePath", self.path(name))
+        return reader.parquet(*folders).selectExpr(*schema.names)
+
 
-def _writer(rows: DataFrame, partition_by: Sequence[str], overwrite_mode: str):
-    if not partition_by:
-        return rows.write
-    # Rebalancing gives small partitions one file each and spreads large ones over many tasks.
-    writer = rows.hint("rebalance", *partition_by).write.partitionBy(*partition_by)
-    return writer.option("partitionOverwriteMode", overwrite_mode)
+def _replacing(rows: DataFrame, partition_by: Sequence[str], mode: str) -> DataFrameWriter:
+    writer = rows.write.partitionBy(*partition_by).mode("overwrite")
+    return writer.option("partitionOverwriteMode", mode)

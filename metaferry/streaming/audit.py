@@ -8,10 +8,8 @@ from pyspark.sql.types import StructField, StructType
 
 from metaferry.functions.audit import DEFAULT_FILTER, AuditFilter
 from metaferry.functions.basics import HOUR, utc_floor
-from metaferry.model import TARGET
 from metaferry.operators import access
-from metaferry.operators.resources import up_to
-from metaferry.operators.scope import managed_by
+from metaferry.operators.resources import transfer_dates
 from metaferry.operators.skew import lookup
 from metaferry.runtime import materialize
 from metaferry.sources.inputs import Inputs
@@ -112,14 +110,10 @@ def stream_transferred_write_alerts(
     A transferred resource is read-only there, so such a caller has yet to move to the new API.
     The day of the transfer itself is spared, as snapshots don't tell its hour.
     """
-    transferred_rows = managed_by(up_to(Inputs(workspace).resource_rows, run_date), [TARGET])
-    transfers = materialize(
-        transferred_rows.groupBy("resource_name").agg(F.min("created_at").alias("transferred_on"))
-    )
-    kept = access.tracked(schedule.open(workspace, AUDIT_LOG))
+    transfers = materialize(transfer_dates(Inputs(workspace).resource_rows, run_date))
+    write_rows = schedule.open(workspace, AUDIT_LOG).where(access.field("is_write"))
     details = ("principal", "method_name", "status_code", "log_date")
-    writes = access.flatten(kept, *access.ENTRY_KEY, *details, "root", "is_write")
-    writes = writes.where("is_write AND root IS NOT NULL").withColumnRenamed("root", "resource_name")
+    writes = access.on_resources(write_rows, *details).withColumnRenamed("root", "resource_name")
 
     def to_alerts(rows: DataFrame) -> DataFrame:
         late = lookup(rows, transfers, "resource_name", "inner").where("log_date > transferred_on")

@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from metaferry.functions.names import SEGMENTS, fallback_name, target_name
+from metaferry.functions.names import SEGMENTS, source_name
 from metaferry.model import KINDS, RESOURCE_KEY, Kind
 from metaferry.operators import discovery, hierarchy, mapping, messages, transitions
 from metaferry.operators.policies import POLICY_KEY, fetch_policies, policy_name
@@ -15,7 +15,8 @@ from metaferry.runtime import in_parallel, materialize, union_all
 from metaferry.sources import snapshots, tables
 from metaferry.sources.inputs import Inputs
 from metaferry.sources.tables import BIGINT, SNAPSHOT_DATE, STRING, struct
-from metaferry.sources.workspace import Workspace, folder_name
+from metaferry.sources.versioned import VersionedTable
+from metaferry.sources.workspace import Workspace
 from metaferry.streaming.journal import BATCH_ID, Journal
 from metaferry.streaming.runner import CATCH_UP, Schedule
 from metaferry.streaming.task_queue import TaskBatch, TaskQueue
@@ -25,7 +26,7 @@ _NAME_OUTCOME = struct(
     **dict.fromkeys([*_NAME_REQUEST, "target_resource_name"], STRING),
     **dict.fromkeys(["task_count", BATCH_ID], BIGINT),
 )
-_STATE_OUTCOME = struct(task_id=BIGINT, kind=STRING, resource_name=STRING, outcome=STRING)
+_STATE_OUTCOME = struct(kind=STRING, resource_name=STRING, outcome=STRING, task_count=BIGINT)
 
 
 def consume_project_tasks(workspace: Workspace, schedule: Schedule = CATCH_UP) -> DataFrame:
@@ -40,17 +41,15 @@ def consume_project_tasks(workspace: Workspace, schedule: Schedule = CATCH_UP) -
     last_enqueued = f"max_by(struct({', '.join(values)}), struct(enqueued_at, task_id)) AS winner"
 
     def store_projects(batch: TaskBatch) -> None:
-        checked = batch.record(hierarchy.with_ancestry(batch.tasks, Inputs(workspace).nodes))
-        new = accepted(checked).select("task_id", "enqueued_at", *table.schema.names)
-        placed = Journal(workspace, "journals/placed", new.schema, ["task_id"], SNAPSHOT_DATE)
+        checked = hierarchy.with_ancestry(batch.tasks, Inputs(workspace).nodes)
+        placed = Journal(workspace, "journals/placed", checked.schema, ["task_id"], SNAPSHOT_DATE)
+        new = placed.store(checked, batch.id)
+        winners = accepted(placed.on_days_of(new)).groupBy(*key).agg(F.expr(last_enqueued))
         in_parallel(
             workspace.spark,
-            partial(placed.add, new, batch.id),
-            partial(batch.dead_letter, rejected(checked), "handling", REASON),
+            partial(snapshots.upsert_rows, workspace, table, winners.select(*key, "winner.*"), key),
+            partial(batch.dead_letter, rejected(new), "handling", REASON),
         )
-        winners = placed.on_days_of(new).groupBy(*key).agg(F.expr(last_enqueued))
-        rows = table.conform(winners.select(*key, "winner.*"))
-        workspace.write_partitions(folder_name(table), rows, [SNAPSHOT_DATE])
 
     TaskQueue(workspace, messages.PROJECTS, schedule).consume(store_projects)
     return snapshots.read_written(workspace, table).select(*key, *values)
@@ -60,8 +59,7 @@ def consume_resource_tasks(workspace: Workspace, schedule: Schedule = CATCH_UP)
     """Run each search message on the old catalog and merge the hits into its date's snapshot."""
 
     def store_hits(batch: TaskBatch) -> None:
-        searches = messages.with_kind(batch.tasks)
-        hits = materialize(discovery.run_searches(searches, Inputs(workspace).source_catalog))
+        hits = materialize(discovery.run_searches(batch.tasks, Inputs(workspace).source_catalog))
 
         def merge(kind: Kind) -> None:
             rows = snapshots.to_snapshot_rows(hits, kind)
@@ -83,8 +81,7 @@ def consume_name_tasks(workspace: Workspace, schedule: Schedule = CATCH_UP) -> D
     def store_names(batch: TaskBatch) -> None:
         tasks = messages.with_kind(batch.tasks)
         requests = tasks.groupBy("kind", *_NAME_REQUEST).agg(F.count("*").alias("task_count"))
-        candidates = F.array(target_name(), fallback_name(target_name()))
-        copies = _rows_named(Inputs(workspace).target_catalog, tasks, F.explode(candidates))
+        copies = mapping.candidate_copies(Inputs(workspace).target_catalog, tasks)
         answers = batch.record(mapping.resolve_names(requests, copies))
         found = (
             answers.where("target_resource_name IS NOT NULL")
@@ -126,10 +123,8 @@ def consume_policy_tasks(workspace: Workspace, schedule: Schedule = CATCH_UP) ->
 
     def store_policies(batch: TaskBatch) -> None:
         inputs, requests = Inputs(workspace), messages.with_kind(batch.tasks)
-        name = policy_name()
-        source = _rows_named(inputs.source_catalog, requests, name)
-        target = _rows_named(inputs.target_catalog, requests, name)
-        store.upsert(fetch_policies(requests, source, target), batch.label)
+        fetched = fetch_policies(requests, inputs.source_catalog, inputs.target_catalog)
+        store.upsert(fetched, batch.label)
 
     queue = TaskQueue(workspace, messages.POLICIES, schedule)
     queue.consume(store_policies)
@@ -164,41 +159,41 @@ def consume_clean_up_tasks(workspace: Workspace, schedule: Schedule = CATCH_UP)
 
 
 def _consume_state_tasks(workspace: Workspace, task_type: str, schedule: Schedule) -> DataFrame:
-    """Apply tasks to the workspace's copy of the catalog, and return every task's outcome."""
+    """Apply tasks to the workspace's copy of the catalog, and return all outcomes so far."""
     catalog = workspace.adopt(tables.SOURCE_CATALOG)
 
     def apply(batch: TaskBatch) -> None:
-        requests = transitions.to_requests(batch.tasks)
-        state = materialize(_rows_named(catalog.read(), requests, F.col("resource_name")))
         # Once a batch has changed the catalog, deciding again would find its own work done.
         if not catalog.has(batch.label):
-            batch.record(transitions.replay(requests, state))
+            batch.record(transitions.settle(transitions.to_requests(batch.tasks), catalog.read()))
         outcomes = batch.recorded(_STATE_OUTCOME)
-        changed = transitions.processed_names(outcomes)
-        if task_type == messages.CLEAN_UP:
-            commit = partial(catalog.delete, changed, batch.label)
-        else:
-            rows = state.join(changed, "resource_name", "left_semi")
-            flagged = rows.withColumn(transitions.FLAG_SET_BY[task_type], F.lit(True))
-            commit = partial(catalog.upsert, flagged, batch.label)
-        failed = batch.tasks.join(outcomes.where(f"outcome = '{transitions.ERROR}'"), "task_id")
-        give_up = partial(batch.dead_letter, failed, "handling", "outcome")
-        in_parallel(workspace.spark, commit, give_up)
+        steps = [partial(_commit_changes, catalog, batch, outcomes)]
+        if task_type == messages.TRANSFER:
+            steps.append(partial(_dead_letter_errors, batch, outcomes))
+        in_parallel(workspace.spark, *steps)
 
     queue = TaskQueue(workspace, task_type, schedule)
     queue.consume(apply)
     return queue.outcomes(_STATE_OUTCOME)
 
 
-def _rows_named(catalog: DataFrame, tasks: DataFrame, name: Column) -> DataFrame:
-    """The catalog rows that a batch's tasks name.
+def _commit_changes(catalog: VersionedTable, batch: TaskBatch, outcomes: DataFrame) -> None:
+    changed = transitions.processed_names(outcomes)
+    if batch.task_type == messages.CLEAN_UP:
+        catalog.delete(changed, batch.label)
+    else:
+        rows = catalog.read().join(changed, "resource_name", "left_semi")
+        flag = transitions.FLAG_SET_BY[batch.task_type]
+        catalog.upsert(rows.withColumn(flag, F.lit(True)), batch.label)
 
-    The outer joins that answer tasks would shuffle the whole catalog for every batch. This join
-    is broadcast whenever Spark measures the batch to be small, which leaves a plain scan.
-    """
-    named = tasks.select(name.alias("resource_name")).distinct()
-    return lookup(catalog, named, "resource_name", "left_semi")
+
+def _dead_letter_errors(batch: TaskBatch, outcomes: DataFrame) -> None:
+    errors = outcomes.where(F.col("outcome") == transitions.ERROR).select(*RESOURCE_KEY)
+    tasks = messages.with_kind(batch.tasks).withColumns(
+        {"resource_name": source_name(), "outcome": F.lit(transitions.ERROR)}
+    )
+    batch.dead_letter(lookup(tasks, errors, RESOURCE_KEY, "left_semi"), "handling", "outcome")
 
 
 def _count_outcomes(*outcomes: str) -> list[Column]:
-    return [F.count_if(F.col("outcome") == outcome).alias(outcome) for outcome in outcomes]
+    return [F.expr(f"sum(if(outcome = '{name}', task_count, 0)) AS {name}") for name in outcomes]

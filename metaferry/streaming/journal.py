@@ -6,8 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from metaferry import files
-from metaferry.runtime import empty_frame
 from metaferry.sources.workspace import Workspace
 
 BATCH_ID = "batch_id"
@@ -33,30 +31,20 @@ class Journal:
 
     def add(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Store the rows of a micro-batch that no earlier one delivered, and return them."""
-        fresh = batch.distinct()
-        if batch_id > 0:
-            earlier = self.on_days_of(batch).where(F.col(BATCH_ID) < batch_id)
-            fresh = fresh.join(earlier.select(*self.key), self.key, "left_anti")
-        stamped = fresh.withColumn(BATCH_ID, F.lit(batch_id))
+        earlier = self.on_days_of(batch).where(F.col(BATCH_ID) < batch_id).select(*self.key)
+        return self.store(batch.distinct().join(earlier, self.key, "left_anti"), batch_id)
+
+    def store(self, new_rows: DataFrame, batch_id: int) -> DataFrame:
+        """Store rows that are known to be new and distinct, and return them as stored."""
+        stamped = new_rows.withColumn(BATCH_ID, F.lit(batch_id))
         self.workspace.write_partitions(self.name, stamped, [self.day, BATCH_ID])
-        return self._read(self._partitions(f"{self.day}=*/{BATCH_ID}={batch_id}")).drop(BATCH_ID)
+        of_batch = f"{self.day}=*/{BATCH_ID}={batch_id}"
+        return self.workspace.read_partitions(self.name, self.schema, of_batch).drop(BATCH_ID)
 
     def on_days_of(self, rows: DataFrame) -> DataFrame:
-        """Everything stored for the days that occur in ``rows``; other days aren't even listed."""
-        # One value per calendar day, however many rows there are.
-        days = {row[0] for row in rows.select(F.col(self.day).cast("string")).distinct().collect()}
-        stored = self._partitions(f"{self.day}=*")
-        return self._read([path for path in stored if path.rsplit("=", 1)[1] in days])
+        """Everything stored for the days that occur in ``rows``, with its batch id."""
+        return self.workspace.read_days(self.name, self.schema, self.day, rows)
 
     def read(self) -> DataFrame:
+        """Everything stored so far."""
         return self.workspace.read_output(self.name, self.schema).drop(BATCH_ID)
-
-    def _partitions(self, pattern: str) -> list[str]:
-        return files.matching(self.workspace.spark, self.workspace.path(self.name, pattern))
-
-    def _read(self, partitions: list[str]) -> DataFrame:
-        spark = self.workspace.spark
-        if not partitions:
-            return empty_frame(spark, self.schema)
-        reader = spark.read.schema(self.schema).option("basePath", self.workspace.path(self.name))
-        return reader.parquet(*partitions).selectExpr(*self.schema.names)

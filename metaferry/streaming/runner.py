@@ -22,9 +22,11 @@ class Schedule:
     max_files_per_batch: int = 5000
 
     def open(self, workspace: Workspace, table: Table) -> DataFrame:
+        """The table as a stream, cut into micro-batches of this schedule's size."""
         return workspace.read_stream(table, self.max_files_per_batch)
 
     def run(self, writer: DataStreamWriter, checkpoint_dir: str) -> None:
+        """Start the stream from its checkpoint and wait until it ends."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = writer.option("checkpointLocation", checkpoint_dir).trigger(**trigger)
         writer.start().awaitTermination()

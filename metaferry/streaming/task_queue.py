@@ -73,7 +73,8 @@ class TaskQueue:
         def process(deliveries: DataFrame, batch_id: int) -> None:
             new = self._journal.add(deliveries, batch_id)
             batch = TaskBatch(self.workspace, self.task_type, batch_id, messages.valid_tasks(new))
-            refuse = partial(batch.dead_letter, messages.invalid_tasks(new), "validation", "verdict")
+            invalid = messages.invalid_tasks(new)
+            refuse = partial(batch.dead_letter, invalid, "validation", "verdict")
             in_parallel(self.workspace.spark, partial(handle, batch), refuse)
 
         job = f"{self.task_type}_tasks"

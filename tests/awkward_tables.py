@@ -45,7 +45,9 @@ class _Maker:
     def __init__(self, seed: int):
         self.random = Random(seed)
         self.pick = self.random.choice
-        self.places = [(self.pick(PROJECTS), self.pick(LOCATIONS), self.pick(IDS)) for _ in range(70)]
+        self.places = [
+            (self.pick(PROJECTS), self.pick(LOCATIONS), self.pick(IDS)) for _ in range(70)
+        ]
 
     def all_tables(self) -> dict[tables.Table, list]:
         return {
@@ -203,7 +205,9 @@ class _Maker:
         search = {"scope": project, "resource_type": self.pick(["entry_group", "tag_template"])}
         system = {"system": self.pick(SYSTEMS)}
         bodies = {
-            "projects": {"project_id": project, "project_number": self.pick([5, "06"])} | flags | dated,
+            "projects": (
+                {"project_id": project, "project_number": self.pick([5, "06"])} | flags | dated
+            ),
             "resources": search | flags | dated | {"next_page_token": None},
             "policies": one | dated | {"resource": resource | system},
             "publish": resource,

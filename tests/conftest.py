@@ -9,6 +9,9 @@ from pyspark.sql import SparkSession
 from tests.awkward_tables import write_awkward_tables
 from tests.support import Lake
 
+# The tests run many tiny plans, none long enough to repay the optimizing compiler.
+QUICK_JIT = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -16,7 +19,7 @@ def spark():
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.driver.memory", "4g")
-        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
+        .config("spark.driver.extraJavaOptions", QUICK_JIT)
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "Pacific/Chatham")
         .config("spark.sql.codegen.cache.maxEntries", "5000")

@@ -210,9 +210,10 @@ def crash_in(owner, name: str, when=lambda *args, **kwargs: True, after: bool =
             original(*args, **kwargs)
         raise Crash("killed by the test")
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="killed by the test"):
+    with pytest.MonkeyPatch.context() as patch:
         patch.setattr(owner, name, crashing)
-        yield
+        with pytest.raises(Exception, match="killed by the test"):
+            yield
 
 
 @contextmanager

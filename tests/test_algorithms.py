@@ -58,7 +58,8 @@ def test_chunks_count_through_a_group_that_spans_many_tasks(spark):
 
 
 @pytest.mark.parametrize(
-    ("quotas", "share", "rate"), [([1000], 20, 4), ([1500, 900], 20, 3), ([1], 1, 1), ([61], 100, 2)]
+    ("quotas", "share", "rate"),
+    [([1000], 20, 4), ([1500, 900], 20, 3), ([1], 1, 1), ([61], 100, 2)],
 )
 def test_the_rate_is_a_share_of_the_tightest_quota(quotas, share, rate):
     assert pacing.allowed_rate(quotas, share) == rate
@@ -124,6 +125,7 @@ def test_similar_sets_are_exactly_those_of_all_pairs(spark, threshold):
     family = set()
     for size in [*range(22), 30, 45, 120]:
         base = random.sample(range(150), size)
+        family.update(frozenset(base[dropped:]) for dropped in range(3))
         for _ in range(12):
             kept = random.sample(base, size - random.randint(0, size // 4))
             family.add(frozenset(kept + random.sample(range(150), random.randint(0, 2))))
@@ -143,7 +145,8 @@ def test_members_that_every_set_has_cause_no_comparisons(spark):
     # Comparing all of these pairs, 450 million of each size, would take the test far too long.
     sets = spark.range(60_000).selectExpr(
         "string(id) AS name",
-        "concat(sequence(-4L - 12 * (id % 2), -1L), sequence(id * 4, id * 4 + id % 2 * 3)) AS members",
+        "concat(sequence(-4L - 12 * (id % 2), -1L), sequence(id * 4, id * 4 + id % 2 * 3))"
+        " AS members",
     )
     assert similarity.similar_sets(sets, 0.8).isEmpty()
 
@@ -155,7 +158,9 @@ def test_a_replay_equals_running_the_tasks_one_by_one(spark):
     tasks = [
         (NOON + timedelta(minutes=random.randrange(3)), task_id, task_type, "TAG_TEMPLATE", name)
         for task_id in range(-50, 250)
-        for task_type, name in [(random.choice(transitions.STATE_TASKS), f"r{random.randrange(55)}")]
+        for task_type, name in [
+            (random.choice(transitions.STATE_TASKS), f"r{random.randrange(55)}")
+        ]
     ]
     state = {name: {"transfer": moved, "publish": public} for name, _, moved, public in catalog}
     refusals = {"publish": "already_public", "transfer": "already_transferred"}
@@ -174,7 +179,9 @@ def test_a_replay_equals_running_the_tasks_one_by_one(spark):
         expected.append((task_id, outcome))
 
     live = frame(spark, catalog * 2, SOURCE_CATALOG.schema)
-    schema = "enqueued_at timestamp, task_id long, task_type string, kind string, resource_name string"
+    schema = (
+        "enqueued_at timestamp, task_id long, task_type string, kind string, resource_name string"
+    )
     outcomes = transitions.replay(frame(spark, tasks, schema), live)
     assert rows(outcomes, "task_id", "outcome") == bag(*expected)
     left = transitions.final_state(live, outcomes).where("NOT is_deleted")

@@ -35,6 +35,13 @@ def test_every_table_parameter_is_one_of_the_inputs():
             assert parameter.annotation is not DataFrame or hasattr(Inputs, name)
 
 
+@pytest.mark.parametrize("command", [[], *([name] for name in COMMANDS)], ids="".join)
+def test_every_command_explains_itself(command, capsys):
+    with pytest.raises(SystemExit, match="0"):
+        cli.main([*command, "--help"])
+    assert "usage: metaferry" in capsys.readouterr().out
+
+
 def test_a_job_takes_its_parameters_as_options(lake, run):
     lake.add(PROJECT_SNAPSHOTS, project_row())
     lake.add(GROUPS, group_row("g"))

@@ -37,7 +37,9 @@ def test_distinct_counts_per_project(spark, folder):
     found = estimated(traffic.approx_principals_per_project(spark, str(folder)))
     assert found.keys() == truth.keys()
     for column in (0, 1):
-        errors = [(abs(found[key][column] - true[column]), true[column]) for key, true in truth.items()]
+        errors = [
+            (abs(found[key][column] - true[column]), true[column]) for key, true in truth.items()
+        ]
         assert all(error <= max(0.2 * true, 5) for error, true in errors)
         assert sum(error <= max(0.05 * true, 2) for error, true in errors) >= 0.95 * len(errors)
 
@@ -55,7 +57,8 @@ def test_rolling_distinct_counts(spark, folder):
 
 def test_stored_sketches_answer_any_range_without_the_log(lake):
     callers = {0: "", 1: "user:ann", 30: "user:ann", 31: None}
-    lake.add(AUDIT_LOG, *(call(principal=who, at=NOON + timedelta(n)) for n, who in callers.items()))
+    calls = [call(principal=who, at=NOON + timedelta(n)) for n, who in callers.items()]
+    lake.add(AUDIT_LOG, *calls)
     lake.add(AUDIT_LOG, call(principal=None, resource=group_name("g")))
     maintenance.approx_rolling_activity(lake.workspace)
     sketches = lake.spark.read.parquet(lake.workspace.path("daily_activity_sketches"))
@@ -74,7 +77,9 @@ def test_heavy_callers(spark, folder):
 
 
 def test_heavy_callers_stand_out_from_more_principals_than_the_sketch_holds(spark):
-    subject = "CASE WHEN id % 200 = 0 THEN 'heavy' WHEN id % 260 = 1 THEN 'light' ELSE string(id) END"
+    subject = (
+        "CASE WHEN id % 200 = 0 THEN 'heavy' WHEN id % 260 = 1 THEN 'light' ELSE string(id) END"
+    )
     log = spark.range(400_000, numPartitions=16).selectExpr(
         f"""struct(
             'oldcatalog.api.example' AS service_name,
@@ -91,7 +96,8 @@ def test_delay_quantiles(spark, folder):
     truth = exact(
         folder,
         """SELECT log_date, list(delay ORDER BY delay)
-           FROM (SELECT DISTINCT insert_id, event_time, log_date, delay FROM log_rows) GROUP BY 1""",
+           FROM (SELECT DISTINCT insert_id, event_time, log_date, delay FROM log_rows)
+           GROUP BY 1""",
     )
     found = estimated(traffic.approx_log_delay(spark, str(folder)))
     assert found.keys() == truth.keys()

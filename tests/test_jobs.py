@@ -48,7 +48,8 @@ def company(lake):
         ("//x/projects/p1", "projects/pending", OLD),
         ("//x/projects/other", "projects/3", "blobs.api.example"),
     )
-    lake.add(tables.HIERARCHY_NODES, ("1", "organization"), ("5", "folder", "1"), ("p1", "project", "5"))
+    nodes = [("1", "organization"), ("5", "folder", "1"), ("p1", "project", "5")]
+    lake.add(tables.HIERARCHY_NODES, *nodes)
     lake.add(tables.PROJECT_SNAPSHOTS, project_row())
     pending = (group_name("pending"), 3, None, None, bindings(reader=["ann"]), "notes")
     lake.add(
@@ -83,6 +84,13 @@ def dashboard(lake):
     return lake
 
 
+def add_public_template(company):
+    """A template whose wanted name is taken, so that its copy has the fallback name."""
+    company.add(tables.SOURCE_CATALOG, (template_name("open"), 2, False, True))
+    taken, copy = (aspect_name("open"), None), (aspect_name("open_us"), "MIGRATED")
+    company.add(tables.TARGET_CATALOG, taken, copy)
+
+
 def finishing(stage):
     return lambda spark, path: path.endswith(f"/{stage}.done")
 
@@ -93,28 +101,35 @@ def test_project_discovery_stores_ancestry_and_reasons(company):
     ancestry = (("FOLDER", "5"), ("ORGANIZATION", "1"))
     assert rows(snapshot) == bag(("p1", 1, True, True, ancestry, TODAY))
     assert company.stored("project_snapshots.parquet", "created_at") == bag(YESTERDAY, TODAY)
-    for name, reason in {"projects": "missing_node", "service_records": "bad_project_number"}.items():
+    reasons = {"projects": "missing_node", "service_records": "bad_project_number"}
+    for name, reason in reasons.items():
         assert company.stored(f"rejects/{name}/run={TODAY}", "reject_reason") == bag(reason)
 
 
 def test_name_mapping_survives_a_crash_between_its_tables(company):
+    add_public_template(company)
     gather.discover_resources(company.workspace, TODAY)
     assert company.stored("rejects/resources", "resource_name") == bag("nonsense")
-    with crash_in(VersionedTable, "append", lambda store, _: store.table == TEMPLATE_MAPPINGS):
+    with crash_in(VersionedTable, "replace", lambda store, _: store.table == TEMPLATE_MAPPINGS):
         gather.map_resource_names(company.workspace, TODAY)
 
     merged = gather.map_resource_names(company.workspace, TODAY)
     assert rows(merged, "target_resource_name", "is_new") == bag(
-        (group_name("pending"), False), (group_name("moved"), False), (aspect_name("private_us"), True)
+        (group_name("pending"), False),
+        (group_name("moved"), False),
+        (aspect_name("open_us"), True),
     )
     assert company.stored("names_not_found", "resource_name") == bag(group_name("moved2"))
     view = company.spark.table("tag_templates")
-    assert rows(view, "target_resource_name") == bag(aspect_name("private_us"))
+    assert rows(view, "tag_template_id", "target_resource_name") == bag(
+        ("open", aspect_name("open_us")), ("private", None)
+    )
     again = gather.map_resource_names(company.workspace, TODAY)
     assert rows(again, "is_new") == bag(False, False, False)
 
 
 def test_the_daily_run_resumes_and_stores_no_policy_twice(company, monkeypatch):
+    add_public_template(company)
     with crash_in(files, "touch", finishing("collect_policies")):
         workflows.daily_gather_run(company.workspace, SCOPE, TODAY)
     for finished in ("discover_projects", "discover_resources", "map_resource_names"):
@@ -125,7 +140,8 @@ def test_the_daily_run_resumes_and_stores_no_policy_twice(company, monkeypatch):
         (group_name("pending"), "reader=ann"),
         (group_name("moved"), "owner=bob"),
         (group_name("moved2"), None),
-        (template_name("private"), ""),
+        (template_name("open"), ""),
+        (template_name("private"), None),
     )
     assert company.inputs.policies.count() == 3
 
@@ -184,7 +200,9 @@ def test_a_clean_up_trusts_the_live_state_over_the_snapshot(company):
     company.add(GROUPS, group_row("moved", TARGET), group_row("moved2", TARGET))
     company.add(GROUP_MAPPINGS, (group_name("moved"), "x"), (group_name("moved2"), "x"))
     outcomes = migrate.clean_up_resources(company.workspace, SCOPE, TODAY, [ENTRY_GROUP])
-    assert rows(outcomes, "outcome", "names_removed") == bag(("processed", 2), ("not_transferred", 0))
+    assert rows(outcomes, "outcome", "names_removed") == bag(
+        ("processed", 2), ("not_transferred", 0)
+    )
     left = company.inputs.source_catalog.where("resource_name LIKE '%moved%'")
     assert rows(left, "resource_name") == bag(group_name("moved2"))
 
@@ -239,8 +257,8 @@ def test_views_are_refreshed_when_due_and_then_grow_stale(dashboard):
 
 def test_a_stopped_refresh_leaves_the_old_comparison(dashboard):
     views.refresh_policy_comparison(dashboard.workspace)
-    stored = dashboard.stored("policy_comparison", "source_bindings[1].role", "len(target_bindings)")
-    assert stored == bag(("reader", 0))
+    both_sides = ("source_bindings[1].role", "len(target_bindings)")
+    assert dashboard.stored("policy_comparison", *both_sides) == bag(("reader", 0))
     dashboard.add(GROUPS, group_row("h"))
     with crash_in(files, "touch"):
         views.refresh_policy_comparison(dashboard.workspace)
@@ -248,6 +266,25 @@ def test_a_stopped_refresh_leaves_the_old_comparison(dashboard):
     assert rows(comparison, "source_grants", "target_grants") == bag(("reader=ann", ""))
 
 
+def test_imported_tables_are_continued_and_never_doubled(company):
+    company.add(GROUPS, group_row("old"), group_row("superseded", day=TODAY))
+    company.add(TEMPLATES)
+    company.add(GROUP_MAPPINGS, (group_name("old"), "x"), (group_name("old"), "x"))
+    company.add(tables.IAM_POLICIES, (group_name("old"), "SOURCE", []))
+    gather.discover_resources(company.workspace, TODAY)
+    first, second = (rows(maintenance.import_stored_tables(company.workspace)) for _ in range(2))
+    assert first == second == bag(
+        ("project_snapshots", 1),
+        ("entry_group_snapshots", 4),
+        ("tag_template_snapshots", 1),
+        ("entry_group_mappings", 1),
+        ("tag_template_mappings", 0),
+        ("iam_policies", 1),
+    )
+    dates = company.stored("entry_group_snapshots.parquet", "created_at")
+    assert dates == bag(YESTERDAY, TODAY, TODAY, TODAY)
+
+
 def test_validation_and_compaction_lose_no_row_and_can_be_repeated(lake):
     misdated = ("nonsense", "p1", "us", "x", "", TODAY + timedelta(days=1))
     lake.add(GROUPS, group_row("g"), group_row("g"), group_row("g", TARGET), misdated)
@@ -264,7 +301,9 @@ def test_validation_and_compaction_lose_no_row_and_can_be_repeated(lake):
 
 
 def test_repair_undoes_legacy_policy_keys(company):
-    schema = "kind string, project_id string, location string, resource_id string, policy_system string"
+    schema = (
+        "kind string, project_id string, location string, resource_id string, policy_system string"
+    )
     requests = frame(company.spark, [("TAG_TEMPLATE", "p1", "global", "t", TARGET)], schema)
     catalogs = company.inputs.source_catalog, company.inputs.target_catalog
     legacy = fetch_policies(requests, *catalogs, legacy_keys=True)

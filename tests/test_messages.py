@@ -41,7 +41,10 @@ CASES = {
         ("policies", about("g") | {"created_at": "2025-03-28"}),
     ],
     "bad_value": [
-        *(("projects", PROJECT | {"project_number": n}) for n in (-1, 1.0, 10**18, "", "1\n", True)),
+        *(
+            ("projects", PROJECT | {"project_number": number})
+            for number in (-1, 1.0, 10**18, "", "1\n", True)
+        ),
         *(
             ("projects", PROJECT | {"created_at": day})
             for day in ("2025-02-29", "2025-3-1", "2025-03-01T00:00", "0000-01-01", 20250301)

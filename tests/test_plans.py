@@ -1,17 +1,27 @@
-"""Scope selection, and the messages that plans write."""
+"""Scope selection, the messages that plans write, and their way to the consumers."""
+
+import json
+from datetime import timedelta
 
 import pytest
 
 from metaferry import ENTRY_GROUP, KINDS, SOURCE, SYSTEMS, TAG_TEMPLATE, TARGET, Inputs, Scope
-from metaferry.errors import MissingSnapshotError
+from metaferry.errors import MissingSnapshotError, MissingTablesError
 from metaferry.operators import messages
 from metaferry.operators.quality import accepted
 from metaferry.operators.scope import projects_in_scope
-from metaferry.plans import dispatch, steps, work_items
-from metaferry.sources.tables import PROJECT_SNAPSHOTS, SERVICE_RECORDS, TASK_MESSAGES
+from metaferry.plans import dispatch, queueing, steps, work_items
+from metaferry.sources.tables import (
+    PROJECT_SNAPSHOTS,
+    SERVICE_RECORDS,
+    SOURCE_CATALOG,
+    TASK_MESSAGES,
+)
+from metaferry.streaming import consumers
 from tests.support import (
     GROUP_MAPPINGS,
     GROUPS,
+    NOON,
     TEMPLATE_MAPPINGS,
     TEMPLATES,
     TODAY,
@@ -32,7 +42,8 @@ from tests.support import (
 def estate(lake):
     """Project p1 is transferred, p2 lies in a folder and is not, and p3 has no organization."""
     in_folder = [("FOLDER", "2"), ("ORGANIZATION", "1")]
-    lake.add(PROJECT_SNAPSHOTS, project_row(), project_row("p2", 2, in_folder), project_row("p3", 3, []))
+    projects = [project_row(), project_row("p2", 2, in_folder), project_row("p3", 3, [])]
+    lake.add(PROJECT_SNAPSHOTS, *projects)
     lake.add(
         GROUPS,
         group_row("moved", TARGET, location="eu"),
@@ -50,7 +61,11 @@ def estate(lake):
         template_row("private", public=False, project="p2"),
         template_row("unknown", public=None, project="p2"),
     )
-    groups = [group_name("moved", "p1", "eu"), group_name("waiting", "p2"), group_name("orphan", "p3")]
+    groups = [
+        group_name("moved", "p1", "eu"),
+        group_name("waiting", "p2"),
+        group_name("orphan", "p3"),
+    ]
     lake.add(GROUP_MAPPINGS, *((name, name) for name in [*groups, "nonsense"]))
     lake.add(
         TEMPLATE_MAPPINGS,
@@ -130,3 +145,36 @@ def test_chunks_can_be_read_one_by_one(estate):
     dispatch.work_chunks(estate.workspace, TODAY, chunk_size=2)
     last = estate.stored("work_chunks/kind=ENTRY_GROUP/chunk_index=1", "resource_name")
     assert last == bag(group_name("orphan", "p3"))
+
+
+def test_enqueued_tasks_follow_the_queue_and_keep_each_route_to_its_rate(estate):
+    estate.add(GROUPS, *(group_row(f"é \"{n}\"\n", location="eu") for n in range(5)))
+    estate.add(TASK_MESSAGES, task(40, "names", None))
+    steps.name_mapping_plan(estate.workspace, TODAY)
+    tasks = queueing.enqueue_plan(estate.workspace, "names", rate=2, start=NOON)
+
+    planned = estate.messages("names")
+    queued = [json.loads(body) for (body,) in rows(estate.inputs.messages, "body").elements()]
+    assert sorted(queued, key=str) == sorted(planned, key=str)
+    assert rows(tasks.drop("route")) == rows(estate.inputs.messages)
+    assert rows(tasks, "task_id") == bag(*range(41, 41 + len(planned)))
+    for route, seconds in {"eu": (0, 0, 1, 1, 2), "us": (0,)}.items():
+        times = rows(tasks.where(tasks.route == route), "enqueued_at")
+        assert times == bag(*(NOON + timedelta(seconds=second) for second in seconds))
+
+
+def test_a_plan_that_is_enqueued_twice_is_carried_out_once(estate):
+    waiting = group_name("waiting", "p2")
+    estate.add(SOURCE_CATALOG, (waiting, 3))
+    steps.transfer_plan(estate.workspace, "folders/2", TODAY, [ENTRY_GROUP])
+    for _ in range(2):
+        queueing.enqueue_plan(estate.workspace, "transfer", rate=2)
+    counts = consumers.consume_transfer_tasks(estate.workspace)
+    assert rows(counts, "resource_name", "processed", "already_transferred") == bag((waiting, 1, 1))
+
+
+def test_only_an_existing_plan_can_be_enqueued(estate):
+    with pytest.raises(MissingTablesError, match="messages/clean_up"):
+        queueing.enqueue_plan(estate.workspace, "clean_up", rate=2)
+    steps.clean_up_plan(estate.workspace, "folders/404", TODAY)
+    assert rows(queueing.enqueue_plan(estate.workspace, "clean_up", rate=2)) == bag()

@@ -1,11 +1,12 @@
 """Streams give the same tables however their input is cut and wherever they are killed."""
 
+import os
 from datetime import timedelta
 
 import pytest
 
 from metaferry import TARGET, Workspace
-from metaferry.sources import tables
+from metaferry.sources import snapshots, tables
 from metaferry.sources.versioned import VersionedTable
 from metaferry.streaming import audit, consumers, inventory
 from metaferry.streaming.journal import Journal
@@ -22,8 +23,10 @@ from tests.support import (
     bindings,
     call,
     crash_in,
+    frame,
     group_name,
     group_row,
+    project_row,
     rows,
     task,
     template_name,
@@ -51,6 +54,16 @@ def test_appending_streams_take_each_file_once(lake, job):
     assert sorted(job(lake.workspace).inputFiles()) == sorted(stored.inputFiles())
 
 
+def test_a_backfilled_file_is_taken_however_old_it_looks(lake):
+    lake.add(LOG, call())
+    audit.export_audit_log(lake.workspace)
+    before = set(lake.input.rglob("part-*"))
+    lake.add(LOG, call(at=LONG_AGO))
+    (backfilled,) = set(lake.input.rglob("part-*")) - before
+    os.utime(backfilled, (LONG_AGO.timestamp(), LONG_AGO.timestamp()))
+    assert audit.export_audit_log(lake.workspace).count() == 2
+
+
 def test_a_log_without_tracked_entries_exports_an_empty_table(lake, tmp_path):
     lake.add(LOG, call("StarEntry"))
     assert rows(audit.export_audit_log(lake.workspace, str(tmp_path / "own"))) == bag()
@@ -72,7 +85,8 @@ def test_hourly_calls_drop_late_copies_and_correct_past_hours(lake):
     old = call(at=LONG_AGO, insert_id="reused")
     lake.add(LOG, old, old, call(insert_id="reused"))
     audit.stream_hourly_calls(lake.workspace)
-    lake.add(LOG, old, call(at=LONG_AGO + timedelta(minutes=59), permissions=["DATA_WRITE"], status=9))
+    late = call(at=LONG_AGO + timedelta(minutes=59), permissions=["DATA_WRITE"], status=9)
+    lake.add(LOG, old, late)
     with crash_in(Journal, "add", after=True):
         audit.stream_hourly_calls(lake.workspace)
     with crash_in(VersionedTable, "replace", after=True):
@@ -122,6 +136,17 @@ def test_the_project_task_enqueued_last_wins(lake):
     assert dead_letters(lake) == bag((2, "missing_node"), (3, "bad_value"))
 
 
+def test_project_tasks_keep_the_other_projects_of_their_date(lake):
+    table = tables.PROJECT_SNAPSHOTS
+    discovered = frame(lake.spark, [project_row("p1", 1), project_row("p2", 2)], table.schema)
+    snapshots.write_snapshot(lake.workspace, table, discovered, TODAY)
+    body = {"project_id": "p1", "project_number": 11, "created_at": str(TODAY)}
+    lake.add(tables.HIERARCHY_NODES, ("p1", "project"))
+    lake.add(QUEUE, task(1, "projects", body))
+    stored = consumers.consume_project_tasks(lake.workspace)
+    assert rows(stored, "project_id", "project_number") == bag(("p1", 11), ("p2", 2))
+
+
 def test_overlapping_searches_store_each_hit_once(lake):
     def search(task_id, day):
         body = {"scope": "p1", "resource_type": "entry_group", "created_at": str(day)}
