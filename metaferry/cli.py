@@ -55,7 +55,7 @@ def build_parser() -> argparse.ArgumentParser:
         description = inspect.getdoc(command)
         summary = description.splitlines()[0]
         options = commands.add_parser(name, help=summary, description=description)
-        _add_common_options(options, needs_output=name in JOBS)
+        _add_common_options(options, is_job=name in JOBS)
         for parameter in _option_parameters(command):
             _add_option(options, parameter)
     return parser
@@ -64,14 +64,18 @@ def build_parser() -> argparse.ArgumentParser:
 def run(arguments: argparse.Namespace) -> DataFrame:
     """Run the parsed command and return its result."""
     command = COMMANDS[arguments.command]
+    given = dict(vars(arguments))
     spark = build_session(f"metaferry {arguments.command}")
-    inputs = Inputs(Workspace(spark, arguments.input, arguments.output), arguments.run_date)
+    workspace = Workspace(spark, arguments.input, arguments.output)
+    if given.pop("dry_run", False):
+        workspace = workspace.dry_run()
+    inputs = Inputs(workspace, arguments.run_date)
     values = {}
     for name, parameter in inspect.signature(command).parameters.items():
         if parameter.annotation in (DataFrame, Workspace):
             values[name] = getattr(inputs, name)
-        elif hasattr(arguments, name):
-            values[name] = getattr(arguments, name)
+        elif name in given:
+            values[name] = given[name]
     return command(**values)
 
 
@@ -92,18 +96,24 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
-def _add_common_options(options: argparse.ArgumentParser, needs_output: bool) -> None:
+def _add_common_options(options: argparse.ArgumentParser, is_job: bool) -> None:
     add = options.add_argument
     add("--input", nargs="+", required=True, metavar="FOLDER", help="searched in this order")
-    add("--output", required=needs_output, metavar="FOLDER", help="searched before the inputs")
+    add("--output", required=is_job, metavar="FOLDER", help="searched before the inputs")
     add("--run-date", **_OPTIONS[date], default=today(), help="default: today in UTC")
     add("--save", metavar="FOLDER", help="write the whole result to this new folder as Parquet")
     add("--show", type=int, default=20, metavar="ROWS", help="else print this many rows")
+    if is_job:
+        add("--dry-run", action="store_true", help="write beside the output folder, not into it")
 
 
 def _option_parameters(command: Command) -> list[inspect.Parameter]:
-    parameters = inspect.signature(command).parameters.values()
-    return [each for each in parameters if each.annotation in _OPTIONS and each.name != "run_date"]
+    """The parameters that need an option of their own."""
+    return [
+        parameter
+        for name, parameter in inspect.signature(command).parameters.items()
+        if parameter.annotation in _OPTIONS and name not in ("run_date", "dry_run")
+    ]
 
 
 def _add_option(options: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:

@@ -68,6 +68,7 @@ JOBS = _by_name(
     views.refresh_policy_comparison,
     views.view_freshness,
     maintenance.import_stored_tables,
+    maintenance.reload_catalog,
     maintenance.validate_snapshot_rows,
     maintenance.compact_snapshots,
     maintenance.resource_state_history,

@@ -41,9 +41,10 @@ def is_true(flag: ColumnOrName) -> Column:
 
 def ascii_lower(text: ColumnOrName) -> Column:
     """Fold A-Z only, so that look-alikes such as the Kelvin sign stay different."""
+    text = as_column(text)
     folded = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-    # On pure ASCII, which nearly all addresses are, lower gives the same and is much faster.
-    return F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(folded)
+    # Few addresses have capitals, and looking for one is much faster than translating.
+    return F.when(text.rlike("[A-Z]"), folded).otherwise(text)
 
 
 def utc_day(timestamp: ColumnOrName) -> Column:

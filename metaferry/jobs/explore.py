@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from metaferry.jobs.maintenance import DAILY_SKETCHES
 from metaferry.jobs.views import register_analytics_views, register_resource_view
 from metaferry.model import KINDS
 from metaferry.sources import tables
@@ -9,7 +10,7 @@ from metaferry.sources.workspace import Workspace
 from metaferry.streaming.audit import HOURLY_CALLS, PRINCIPAL_SUMMARY
 from metaferry.streaming.inventory import RESOURCE_INVENTORY
 
-_TABLES = (*tables.ALL, HOURLY_CALLS, PRINCIPAL_SUMMARY, RESOURCE_INVENTORY)
+_TABLES = (*tables.ALL, HOURLY_CALLS, PRINCIPAL_SUMMARY, RESOURCE_INVENTORY, DAILY_SKETCHES)
 
 
 def register_all(workspace: Workspace) -> None:

@@ -13,21 +13,31 @@ from metaferry.model import KINDS, Kind
 from metaferry.operators import quality, resources
 from metaferry.operators.policies import repair_keys
 from metaferry.operators.skew import clustered, lookup
-from metaferry.reports.estimates import daily_activity_sketches, rolling_activity
+from metaferry.reports import estimates
 from metaferry.reports.history import state_periods
 from metaferry.runtime import in_parallel, materialize, union_all
 from metaferry.sources.inputs import Inputs
 from metaferry.sources.snapshots import read_written, to_resource_rows, to_snapshot_rows
 from metaferry.sources.tables import (
+    BINARY,
+    DATE,
     IAM_POLICIES,
     MAPPINGS,
     PROJECT_SNAPSHOTS,
     SNAPSHOT_DATE,
     SNAPSHOTS,
+    SOURCE_CATALOG,
     Table,
+    struct,
 )
 from metaferry.sources.workspace import Workspace, folder_name
 
+DAILY_SKETCHES = Table(
+    "daily_activity_sketches",
+    struct(log_date=DATE, principals=BINARY, resources=BINARY),
+    key=("log_date",),
+)
+
 
 def import_stored_tables(workspace: Workspace) -> DataFrame:
     """Copy the snapshots, mappings and policies gathered so far into the output folder.
@@ -66,6 +76,16 @@ def import_stored_tables(workspace: Workspace) -> DataFrame:
     )
 
 
+def reload_catalog(workspace: Workspace) -> DataFrame:
+    """Replace the output folder's state of the old catalog with the input's export of it.
+
+    After a job has changed the catalog, later jobs read the state that it stored. Reload once a
+    fresh export shows those changes, so that they also see what else has happened since.
+    """
+    export = Workspace(workspace.spark, workspace.input_dirs).read(SOURCE_CATALOG)
+    return workspace.versioned(SOURCE_CATALOG).replace(export.distinct())
+
+
 def validate_snapshot_rows(workspace: Workspace, run_date: date) -> DataFrame:
     """Split all stored resource rows into ``accepted`` tables and a quarantine; return that."""
     checked = quality.check_resource_rows(Inputs(workspace).resource_rows, run_date)
@@ -104,9 +124,13 @@ def resource_state_history(workspace: Workspace, run_date: date) -> DataFrame:
 
 
 def approx_rolling_activity(workspace: Workspace, window_days: int = 7) -> DataFrame:
-    """Store a sketch of each day's activity, and estimate each trailing window's from them."""
-    sketches = daily_activity_sketches(Inputs(workspace).log)
-    return rolling_activity(workspace.write("daily_activity_sketches", sketches), window_days)
+    """Store a sketch of each day's activity, and estimate each trailing window's from them.
+
+    New sketches are merged into the stored ones, so days stay after the log has dropped them.
+    """
+    store = workspace.versioned(DAILY_SKETCHES)
+    sketches = store.read().union(estimates.daily_activity_sketches(Inputs(workspace).log))
+    return estimates.rolling_activity(store.replace(estimates.merge_days(sketches)), window_days)
 
 
 def repair_policy_keys(workspace: Workspace) -> DataFrame:

@@ -94,10 +94,8 @@ def _change_catalog(
         return workspace.read_output(outcomes_name, OUTCOME_SCHEMAS[task_type])
 
     items = materialize(select_items(inputs, within))
-    requests = accepted(items).select(
-        F.lit(task_type).alias("task_type"), "kind", names.source_name().alias("resource_name")
-    )
-    decided = _decide(task_type, requests.distinct(), inputs.source_catalog)
+    requests = accepted(items).select("kind", names.source_name().alias("resource_name"))
+    decided = _decide(task_type, requests, inputs.source_catalog)
     outcomes, _ = in_parallel(
         workspace.spark,
         partial(workspace.write, outcomes_name, decided),
@@ -112,7 +110,7 @@ def _change_catalog(
 
 def _decide(task_type: str, requests: DataFrame, catalog: DataFrame) -> DataFrame:
     """Each request's outcome, and what it leaves of its resource."""
-    outcomes = transitions.decide(requests, catalog)
+    outcomes = transitions.decide(task_type, requests, catalog)
     if task_type != CLEAN_UP:
         exists = ~F.col("outcome").isin(transitions.NOT_FOUND, transitions.ERROR)
         return outcomes.withColumn("flag_after", F.when(exists, True))

@@ -11,6 +11,7 @@ from metaferry.functions.policies import policy_text
 from metaferry.model import KINDS, Kind
 from metaferry.operators import access
 from metaferry.operators.policies import compare_policies
+from metaferry.operators.skew import expand
 from metaferry.runtime import in_parallel, union_all
 from metaferry.sources import tables
 from metaferry.sources.inputs import Inputs
@@ -55,7 +56,7 @@ def register_resource_view(workspace: Workspace, kind: Kind) -> DataFrame:
     snapshots = workspace.read(tables.SNAPSHOTS[kind])
     pairs = workspace.read(tables.MAPPINGS[kind])
     name, *others = snapshots.columns
-    joined = snapshots.join(pairs, F.expr(f"{name} = source_resource_name"), "left")
+    joined = expand(snapshots, pairs.withColumnRenamed("source_resource_name", name), [name])
     view = joined.selectExpr(name, "target_resource_name", *others)
     return _register(resource_view_name(kind), view)
 

@@ -40,7 +40,7 @@ def daily_gather_run(
     within = Scope.parse(scope)
     run = f"gather-{run_date}-{within.slug}"
     if dry_run:
-        workspace = workspace.dry_run(run)
+        workspace = workspace.dry_run()
     collect_policies = partial(gather.collect_policies, workspace, scope, run_date)
     stages = {
         "discover_projects": partial(gather.discover_projects, workspace, run_date),

@@ -2,8 +2,8 @@
 
 from datetime import date, timedelta
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -41,7 +41,7 @@ def predict_resource_activity(workspace: Workspace, cutoff: date) -> DataFrame:
 
 def score_resource_activity(workspace: Workspace, cutoff: date) -> DataFrame:
     """Score the week from ``cutoff`` with the model that an earlier run saved."""
-    model = LogisticRegressionModel.load(workspace.path(MODEL_FOLDER))
+    model = GeneralizedLinearRegressionModel.load(workspace.path(MODEL_FOLDER))
     return score(model, materialize(daily_calls(Inputs(workspace).log)), cutoff)
 
 
@@ -58,7 +58,7 @@ def daily_calls(log: DataFrame) -> DataFrame:
     )
 
 
-def train(daily: DataFrame, cutoff: date) -> LogisticRegressionModel:
+def train(daily: DataFrame, cutoff: date) -> GeneralizedLinearRegressionModel:
     """Learn how the last week before ``cutoff`` followed from the time before that week."""
     examples = _histories(daily, cutoff - timedelta(days=HORIZON_DAYS)).selectExpr(
         *_FEATURES, "double(was_active) AS label", "1D AS weight"
@@ -71,11 +71,12 @@ def train(daily: DataFrame, cutoff: date) -> LogisticRegressionModel:
     merged = examples.unionByName(prior).groupBy(*_FEATURES, "label")
     weighted = merged.agg(F.sum("weight").alias("weight")).sortWithinPartitions(*_FEATURES, "label")
     points = materialize(weighted).withColumn("features", array_to_vector(F.array(*_FEATURES)))
-    classifier = LogisticRegression(weightCol="weight", regParam=0.01, maxIter=30, tol=1e-4)
-    return classifier.fit(points)
+    # With so few features, this form of logistic regression needs only a handful of passes.
+    regression = GeneralizedLinearRegression(family="binomial", regParam=0.01, tol=0.01)
+    return regression.setWeightCol("weight").fit(points)
 
 
-def score(model: LogisticRegressionModel, daily: DataFrame, cutoff: date) -> DataFrame:
+def score(model: GeneralizedLinearRegressionModel, daily: DataFrame, cutoff: date) -> DataFrame:
     """The probability that each resource called before ``cutoff`` is called in the week from it."""
     # The model as a plain expression stays in generated code; its own transform would not.
     terms = (F.col(name) * float(weight) for name, weight in zip(_FEATURES, model.coefficients))

@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from metaferry.functions import names
 from metaferry.model import RESOURCE_KEY, TAG_TEMPLATE, Kind
-from metaferry.operators.skew import lookup
+from metaferry.operators.skew import expand, having_keys, lookup
 
 
 def with_target_names(resource_rows: DataFrame, mappings: DataFrame) -> DataFrame:
     """Each row once per mapping row for its name, or once with a null target if it has none."""
-    return resource_rows.join(mappings, RESOURCE_KEY, "left")
+    return expand(resource_rows, mappings, RESOURCE_KEY)
 
 
 def mapped_resources(mappings: DataFrame) -> DataFrame:
@@ -33,13 +33,11 @@ def awaiting_names(latest_rows: DataFrame, mappings: DataFrame) -> DataFrame:
 def candidate_copies(target_catalog: DataFrame, resources: DataFrame) -> DataFrame:
     """The part of the new catalog that ``resolve_names`` needs for a few resources.
 
-    Its outer joins would shuffle the whole catalog, however few the resources are. This join is
-    broadcast whenever Spark measures them to be few, which leaves a plain scan.
+    Its outer joins would shuffle the whole catalog, however few the resources are.
     """
     wanted = names.target_name()
     candidates = F.explode(F.array(wanted, names.fallback_name(wanted))).alias("resource_name")
-    asked = resources.select(candidates).distinct()
-    return lookup(target_catalog, asked, "resource_name", "left_semi")
+    return having_keys(target_catalog, resources.select(candidates))
 
 
 def resolve_names(resources: DataFrame, target_catalog: DataFrame) -> DataFrame:

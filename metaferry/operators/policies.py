@@ -9,11 +9,12 @@ from metaferry.functions import names, policies
 from metaferry.model import GLOBAL_LOCATION, RESOURCE_KEY, SOURCE, TARGET
 from metaferry.operators.mapping import with_target_names
 from metaferry.operators.resources import live_resources
-from metaferry.operators.skew import KEY_HASH, fetch, hash_first, lookup
+from metaferry.operators.skew import KEY_HASH, expand, fetch, hash_first, lookup
 
 POLICY_KEY = ["resource_name", "policy_system"]
 
 _TEMPLATE_NAME = r"^projects/([^/]+)/locations/[^/]+/tagTemplates/([^/]+)\z"
+_ASPECT_TYPES = r"^(projects/[^/]+/locations/[^/]+)/aspectTypes/"
 _AS_ASPECT_TYPE = f"projects/$1/locations/{GLOBAL_LOCATION}/aspectTypes/$2"
 
 
@@ -47,18 +48,16 @@ def fetch_policies(
 ) -> DataFrame:
     """The live policy of each distinct request; an absent resource has an empty one.
 
-    A request has a ``kind``, name segments and a ``policy_system``. ``legacy_keys`` stores every
-    policy under the old catalog's spelling of its name, as older collections did. The policy
-    comparison can't find transferred templates under those keys; see ``repair_keys``.
+    A request has a ``kind``, name segments and a ``policy_system``. ``legacy_keys`` files aspect
+    types' policies as if they were templates', as older collections did. The policy comparison
+    can't find them under those keys; see ``repair_keys``.
     """
-    legacy_name = [names.source_name().alias("legacy_name")] if legacy_keys else []
-    wanted = requests.select(policy_name().alias("resource_name"), "policy_system", *legacy_name)
-    fetched = fetch(wanted.distinct(), live_policies(source_catalog, target_catalog), POLICY_KEY)
-    return fetched.select(
-        F.col("legacy_name" if legacy_keys else "resource_name").alias("resource_name"),
-        "policy_system",
-        policies.or_empty().alias("bindings"),
-    )
+    wanted = requests.select(policy_name().alias("resource_name"), "policy_system")
+    fetched = fetch(wanted, live_policies(source_catalog, target_catalog), POLICY_KEY)
+    if legacy_keys:
+        legacy_name = F.regexp_replace("resource_name", _ASPECT_TYPES, "$1/tagTemplates/")
+        fetched = fetched.withColumn("resource_name", legacy_name)
+    return fetched.select(*POLICY_KEY, policies.or_empty().alias("bindings"))
 
 
 def compare_policies(
@@ -73,17 +72,18 @@ def compare_policies(
         "resource_name", "bindings AS source_bindings"
     )
     target = stored_policies.where(F.col("policy_system") == TARGET).selectExpr(
-        "resource_name AS policy_name", "bindings AS target_bindings"
+        "resource_name AS policy_name", "true AS is_mapped", "bindings AS target_bindings"
     )
     # Unmapped rows are shuffled by their own name; by the null target they would share one task.
-    is_target_policy = F.expr(
-        "policy_name = coalesce(target_resource_name, resource_name)"
-        " AND target_resource_name IS NOT NULL"
-    )
+    target_key = {
+        "policy_name": F.coalesce("target_resource_name", "resource_name"),
+        "is_mapped": F.isnotnull("target_resource_name"),
+    }
     return (
         with_target_names(resource_rows.select(*RESOURCE_KEY), mappings)
-        .join(source, "resource_name", "left")
-        .join(target, is_target_policy, "left")
+        .transform(expand, source, ["resource_name"])
+        .withColumns(target_key)
+        .transform(expand, target, list(target_key))
         .select(
             F.col("kind").alias("resource_type"),
             "resource_name",

@@ -57,7 +57,7 @@ def mapped_in_scope(
     """
     rows = in_scope(managed_by(latest_rows, systems), latest_projects, scope)
     states = rows.select(*RESOURCE_KEY, "managing_system", "is_publicly_readable", "created_at")
-    return states.distinct().join(mappings.distinct(), RESOURCE_KEY)
+    return lookup(mappings.distinct(), states.distinct(), RESOURCE_KEY, "inner")
 
 
 def private_templates_in_scope(

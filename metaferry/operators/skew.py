@@ -5,8 +5,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from metaferry.runtime import estimated_bytes
+
 KEY_HASH = "_key_hash"
 
+# A key with more rows than this is worth spreading over several tasks.
+HOT_KEY_ROWS = 100_000
+
+# One task can handle a table of this size, so it isn't searched for hot keys.
+SMALL_TABLE_BYTES = 32 * 1024 * 1024
+
 
 def hash_first(*keys: str) -> list[Column | str]:
     """Grouping keys led by their hash, as the column ``KEY_HASH``; the groups stay the same.
@@ -39,19 +47,42 @@ def lookup(
     return rows.join(table.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def expand(rows: DataFrame, table: DataFrame, on: list[str]) -> DataFrame:
+    """Each row once per matching row of ``table``, or once without. Either side may be skewed.
+
+    Adaptive execution splits both sides of an inner join, but only the left side of a left join.
+    If ``table`` has a hot key, the rows with and without a match are therefore joined apart.
+    """
+    if not _has_hot_key(table, on):
+        return rows.join(table, on, "left")
+    unmatched = lookup(rows, table.select(*on).dropna().distinct(), on, "left_anti")
+    return rows.join(table, on).unionByName(unmatched, allowMissingColumns=True)
+
+
 def fetch(requests: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Add to requests with distinct keys their row of a large ``table`` that repeats rows.
+    """Each requested key once, with its ``request_count`` and its row of ``table``, if it has one.
 
-    Requests without a row are kept. Copies are dropped before the shuffle, and the table is
-    shuffled at most once. If the requests are small enough to broadcast, Spark moves the semi
-    join ahead of that shuffle, so that a few requests cost no more than a scan.
+    Either side may repeat a key any number of times, ``table`` only as exact copies. Removing the
+    repeats and joining would take up to four shuffles. Stacking both sides and aggregating takes
+    one, and the repeats are merged before it.
     """
-    key = [KEY_HASH, *on]
-    hashed = f"{_hash(on)} AS {KEY_HASH}"
-    requests = requests.selectExpr("*", hashed)
-    without_copies = table.selectExpr("*", hashed).dropDuplicates(key)
-    requested = without_copies.join(requests.select(*key), key, "left_semi")
-    return requests.join(requested, key, "left").drop(KEY_HASH)
+    values = [F.any_value(name, True).alias(name) for name in table.columns if name not in on]
+    return (
+        requests.selectExpr(*on, "true AS _is_request")
+        .unionByName(table, allowMissingColumns=True)
+        .groupBy(*hash_first(*on))
+        .agg(F.count("_is_request").alias("request_count"), *values)
+        .where("request_count > 0")
+        .drop(KEY_HASH)
+    )
+
+
+def having_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that equal some row of ``keys`` in all of its columns. Both sides may be skewed.
+
+    While the keys are few enough to broadcast, ``rows`` are only scanned.
+    """
+    return lookup(rows, keys.distinct(), keys.columns, "left_semi")
 
 
 def clustered(rows: DataFrame, *columns: str) -> DataFrame:
@@ -62,5 +93,11 @@ def clustered(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.hint("rebalance", *columns)
 
 
+def _has_hot_key(table: DataFrame, keys: Sequence[str]) -> bool:
+    if estimated_bytes(table) <= SMALL_TABLE_BYTES:
+        return False
+    return not table.groupBy(*keys).count().where(F.col("count") > HOT_KEY_ROWS).isEmpty()
+
+
 def _hash(keys: Sequence[str]) -> str:
     return f"xxhash64({', '.join(keys)})"

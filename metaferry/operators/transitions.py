@@ -6,12 +6,12 @@ A request is a row with a ``task_type``, a ``kind`` and a ``resource_name``.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from metaferry.functions.basics import recode
 from metaferry.functions.names import leading_segments, source_name
 from metaferry.model import RESOURCE_KEY, TAG_TEMPLATE
 from metaferry.operators.messages import CLEAN_UP, PUBLISH, TRANSFER, with_kind
 from metaferry.operators.resources import catalog_rows
-from metaferry.operators.skew import fetch, lookup
+from metaferry.operators.skew import KEY_HASH, fetch, hash_first, lookup
+from metaferry.runtime import materialize
 
 STATE_TASKS = (PUBLISH, TRANSFER, CLEAN_UP)
 
@@ -51,25 +51,25 @@ def to_requests(tasks: DataFrame) -> DataFrame:
     )
 
 
-def decide(requests: DataFrame, source_catalog: DataFrame) -> DataFrame:
-    """Add ``outcome`` and ``status`` to requests that each name a different resource."""
-    return _classify(fetch(requests, _live_state(source_catalog), RESOURCE_KEY), requests.columns)
+def decide(task_type: str, resources: DataFrame, source_catalog: DataFrame) -> DataFrame:
+    """The ``outcome`` and ``status`` of one request on each of the distinct ``resources``."""
+    return _first_outcomes(task_type, resources, source_catalog).drop("request_count")
 
 
-def settle(requests: DataFrame, source_catalog: DataFrame) -> DataFrame:
+def settle(task_type: str, requests: DataFrame, source_catalog: DataFrame) -> DataFrame:
     """The outcomes of requests of one task type, as a ``task_count`` per resource and outcome.
 
     Whichever request on a resource comes first is decided by the catalog. The others end alike,
     or find their work done. So their order doesn't matter, and they only need to be counted.
     """
-    counted = requests.groupBy("task_type", *RESOURCE_KEY).count()
-    when_done = F.when(F.col("outcome") == PROCESSED, recode("task_type", _OUTCOME_WHEN_DONE))
+    counts = f"""if(
+        outcome = '{PROCESSED}',
+        map(outcome, 1L, '{_OUTCOME_WHEN_DONE[task_type]}', request_count - 1),
+        map(outcome, request_count)
+    )"""
     return (
-        decide(counted, source_catalog)
-        .withColumns({"later": when_done.otherwise(F.col("outcome"))})
-        .selectExpr(
-            *RESOURCE_KEY, "stack(2, outcome, 1L, later, count - 1) AS (outcome, task_count)"
-        )
+        _first_outcomes(task_type, requests, source_catalog)
+        .selectExpr(*RESOURCE_KEY, f"explode({counts}) AS (outcome, task_count)")
         .where("task_count > 0")
     )
 
@@ -83,25 +83,30 @@ def replay(tasks: DataFrame, source_catalog: DataFrame) -> DataFrame:
     resource, so a resource with any number of tasks is handled in parallel.
     """
     ordered = tasks.withColumn("turn", F.struct("enqueued_at", "task_id"))
-    firsts = ordered.groupBy(*RESOURCE_KEY).agg(
-        F.expr(f"min(turn) FILTER (WHERE task_type = '{PUBLISH}') AS published_at"),
-        F.expr(f"min(turn) FILTER (WHERE task_type = '{TRANSFER}') AS transferred_at"),
-    )
-    histories = fetch(firsts, _live_state(source_catalog), RESOURCE_KEY)
-    seen = lookup(ordered, histories, RESOURCE_KEY).withColumns(
-        {
-            "is_public": F.expr("(is_public OR published_at < turn) IS TRUE"),
-            "is_transferred": F.expr("(is_transferred OR transferred_at < turn) IS TRUE"),
-        }
+    histories = materialize(
+        ordered.unionByName(_live_state(source_catalog), allowMissingColumns=True)
+        .groupBy(*hash_first(*RESOURCE_KEY))
+        .agg(
+            F.expr(f"min(turn) FILTER (WHERE task_type = '{PUBLISH}') AS published_at"),
+            F.expr(f"min(turn) FILTER (WHERE task_type = '{TRANSFER}') AS transferred_at"),
+            *(F.bool_or(flag).alias(flag) for flag in ("is_live", "is_public", "is_transferred")),
+        )
+        .drop(KEY_HASH)
     )
+    was_transferred = F.expr("(is_transferred OR transferred_at < turn) IS TRUE")
     deletions = (
-        seen.where(f"task_type = '{CLEAN_UP}' AND is_transferred")
+        lookup(ordered.where(f"task_type = '{CLEAN_UP}'"), histories, RESOURCE_KEY)
+        .where(was_transferred)
         .groupBy(*RESOURCE_KEY)
         .agg(F.min("turn").alias("deleted_at"))
     )
-    still_there = F.expr("is_live AND (deleted_at < turn) IS NOT TRUE")
-    seen = lookup(seen, deletions, RESOURCE_KEY).withColumn("is_live", still_there)
-    return _classify(seen, tasks.columns)
+    state_at_turn = {
+        "is_public": F.expr("(is_public OR published_at < turn) IS TRUE"),
+        "is_transferred": was_transferred,
+        "is_live": F.expr("is_live AND (deleted_at < turn) IS NOT TRUE"),
+    }
+    seen = lookup(ordered, histories.join(deletions, RESOURCE_KEY, "left"), RESOURCE_KEY)
+    return _classify(seen.withColumns(state_at_turn), tasks.columns)
 
 
 def processed_names(outcomes: DataFrame) -> DataFrame:
@@ -154,6 +159,13 @@ def tally(outcomes: DataFrame) -> DataFrame:
     return outcomes.groupBy("task_type", "outcome").agg(F.count("*").alias("request_count"))
 
 
+def _first_outcomes(task_type: str, requests: DataFrame, source_catalog: DataFrame) -> DataFrame:
+    """What the first request on each resource comes to, and how many requests it has."""
+    with_state = fetch(requests, _live_state(source_catalog), RESOURCE_KEY)
+    typed = with_state.withColumn("task_type", F.lit(task_type))
+    return _classify(typed, ["task_type", *RESOURCE_KEY, "request_count"])
+
+
 def _live_state(source_catalog: DataFrame) -> DataFrame:
     """The flags that decide outcomes, for every live resource; repeats included."""
     flags = ("is_public", "is_transferred", "true AS is_live")

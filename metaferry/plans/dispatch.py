@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from metaferry.model import RESOURCE_KEY, SOURCE, Scope
 from metaferry.operators import discovery, pacing
-from metaferry.operators.mapping import awaiting_names, mapped_resources
+from metaferry.operators.mapping import awaiting_names
 from metaferry.operators.quality import accepted
 from metaferry.operators.scope import managed_by
-from metaferry.operators.skew import lookup
+from metaferry.operators.skew import having_keys
 from metaferry.plans import work_items
 from metaferry.sources.inputs import Inputs
 from metaferry.sources.workspace import Workspace
@@ -69,7 +69,7 @@ def work_chunks(
     """Cut all pending transfers into reproducible batches, one folder per kind and batch."""
     inputs = Inputs(workspace, run_date)
     pending = managed_by(inputs.latest_rows, [SOURCE]).select(*RESOURCE_KEY)
-    items = lookup(pending, mapped_resources(inputs.mappings), RESOURCE_KEY, "left_semi").distinct()
+    items = having_keys(pending, inputs.mappings.select(*RESOURCE_KEY)).distinct()
     chunks = pacing.chunk(items, group=["kind"], order=["resource_name"], size=chunk_size)
     return workspace.write("work_chunks", chunks, partition_by=["kind", "chunk_index"])
 

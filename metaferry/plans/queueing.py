@@ -17,7 +17,7 @@ from metaferry.sources.workspace import Workspace, folder_name
 def enqueue_plan(
     workspace: Workspace, task_type: str, rate: int, start: datetime | None = None
 ) -> DataFrame:
-    """Append the messages of a plan to the output folder's queue, and return them as tasks.
+    """Append a plan's distinct messages to the output folder's queue, and return them as tasks.
 
     Tasks get the ids after the queue's greatest. Those of one route are dated ``rate`` to the
     second from ``start``, by default now. Enqueuing a plan twice is harmless, as the consumers
@@ -27,7 +27,7 @@ def enqueue_plan(
         raise ValueError(f"task type must be one of {', '.join(BODIES)}, not {task_type!r}")
     if rate < 1:
         raise ValueError(f"rate must be positive, not {rate}")
-    planned = _read_plan(workspace, task_type)
+    planned = _read_plan(workspace, task_type).distinct()
     (last_id,) = workspace.read_or_empty(TASK_MESSAGES).agg(F.max("task_id")).first()
     numbered = number_within(planned, ["task_type"], ["route", "body"], "position")
     routes = numbered.groupBy("route").agg(F.min("position").alias("route_start"))

@@ -57,6 +57,12 @@ def daily_activity_sketches(log: DataFrame) -> DataFrame:
     )
 
 
+def merge_days(daily_sketches: DataFrame) -> DataFrame:
+    """One row per day, from several. Merging a sketch in twice changes nothing."""
+    merged = [F.hll_union_agg(column).alias(column) for column in ("principals", "resources")]
+    return daily_sketches.groupBy("log_date").agg(*merged)
+
+
 def activity_estimates() -> list[Column]:
     """Aggregates that estimate the activity in any group of daily sketches, without the log."""
     return [

@@ -13,7 +13,7 @@ from metaferry.operators.mapping import with_is_mapped
 from metaferry.operators.policies import explode_grants, paired_policies
 from metaferry.operators.resources import catalog_rows, resource_states, transfer_dates
 from metaferry.operators.scope import in_scope, managed_by
-from metaferry.operators.skew import lookup
+from metaferry.operators.skew import having_keys, lookup
 from metaferry.runtime import materialize
 
 # Members that are one identity, and so appear in the log under their own name.
@@ -38,7 +38,7 @@ def principals_losing_access(
     )
     grant = ["root", "principal"]
     successes = access.on_resources(log.where(~access.field("is_failure")), "principal", "is_write")
-    calls = lookup(successes, losses.select(*grant).distinct(), grant, "left_semi").distinct()
+    calls = having_keys(successes, losses.select(*grant)).distinct()
     use = calls.groupBy(*grant).agg(*access.call_totals())
     return lookup(losses, use, grant, "inner").withColumnRenamed("root", "source_resource_name")
 

@@ -53,6 +53,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's estimate of a DataFrame's size, which takes no job to get."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def in_parallel(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run independent Spark actions at once; wait for all, then raise the first failure."""
     with ThreadPoolExecutor(max_workers=len(actions)) as pool:

@@ -8,6 +8,8 @@ PREFERRED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.parquet.compression.codec": "zstd",
+    # Names and policies compress so well that a file's size says too little about a broadcast's.
+    "spark.sql.sources.fileCompressionFactor": "4",
     # Streaming state has one entry per principal or resource and can outgrow the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -38,19 +38,19 @@ def write_snapshot(
 ) -> DataFrame:
     """Store ``rows`` as the snapshot of a date, creating the table if needed, and return it.
 
-    The date's earlier rows are replaced, unless ``append`` is set. Other dates are untouched.
+    The date's earlier rows are replaced, unless ``append`` is set. Other dates are untouched. A
+    snapshot without rows counts too, so that jobs don't fall back on resources that are gone.
     """
     name = folder_name(table)
     partition = f"{SNAPSHOT_DATE}={created_at}"
-    folder = workspace.path(name, partition)
     rows = table.conform(rows.withColumn(SNAPSHOT_DATE, _literal(created_at)))
     if append:
         workspace.append(name, rows, [SNAPSHOT_DATE])
     else:
-        old_files = files.children(workspace.spark, folder)
+        old_files = files.children(workspace.spark, workspace.path(name, partition))
         workspace.write_partitions(name, rows, [SNAPSHOT_DATE])
-        if old_files and old_files == files.children(workspace.spark, folder):
-            # Without rows no partition is replaced, which would leave an earlier run's in place.
+        # Without rows Spark neither creates the partition nor replaces an earlier run's.
+        if files.children(workspace.spark, workspace.path(name, partition)) == old_files:
             workspace.write(f"{name}/{partition}", rows.drop(SNAPSHOT_DATE).limit(0))
     return workspace.read_partitions(name, table.schema, partition)
 
@@ -110,7 +110,7 @@ def _last_between(workspace: Workspace, table: Table, first: date, last: date) -
     for partition in reversed(partitions):
         if first <= date.fromisoformat(partition.rsplit("=", 1)[1]) <= last:
             rows = read_files(workspace.spark, path, table.schema, partition)
-            if not rows.isEmpty():
+            if rows.inputFiles():
                 return rows
     return None
 

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.types import (
     ArrayType,
+    BinaryType,
     BooleanType,
     DataType,
     DateType,
@@ -21,6 +22,7 @@ from metaferry.model import KINDS, Kind
 SNAPSHOT_DATE = "created_at"
 
 STRING = StringType()
+BINARY = BinaryType()
 BOOLEAN = BooleanType()
 INT = IntegerType()
 BIGINT = LongType()

@@ -1,7 +1,9 @@
 """Where a job finds its tables and where it puts its results."""
 
+import logging
 import secrets
 from collections.abc import Sequence
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
@@ -13,6 +15,8 @@ from metaferry.sources.formats import FORMATS, read_files, stream_files
 from metaferry.sources.tables import Table
 from metaferry.sources.versioned import VersionedTable
 
+logger = logging.getLogger(__name__)
+
 
 def folder_name(table: Table) -> str:
     """What the file or folder of a plain Parquet table is called."""
@@ -38,9 +42,11 @@ class Workspace:
             if files.qualified(spark, output_dir) in inputs:
                 raise ValueError("the output folder must differ from the input folders")
 
-    def dry_run(self, name: str) -> "Workspace":
-        """A workspace that reads everything in this one but writes beside it."""
-        elsewhere = files.join(f"{self.output_dir}_dry_run", name)
+    def dry_run(self) -> "Workspace":
+        """A workspace that reads everything in this one but writes to a new folder beside it."""
+        started = datetime.now(timezone.utc).strftime("%Y%m%d-%H%M%S-%f")
+        elsewhere = files.join(f"{self.output_dir}_dry_run", started)
+        logger.info("dry run: writing to %s", elsewhere)
         return Workspace(self.spark, (self.output_dir, *self.input_dirs), elsewhere)
 
     def path(self, *parts: str) -> str:

@@ -1,4 +1,8 @@
-"""One consumer per type of work message. Each handles a whole micro-batch of tasks by joins."""
+"""One consumer per type of work message. Each handles a whole micro-batch of tasks by joins.
+
+A batch is usually tiny next to the catalogs. These are therefore cut down to the names that it
+asks for before anything of them is shuffled.
+"""
 
 from functools import partial
 
@@ -10,7 +14,7 @@ from metaferry.model import KINDS, RESOURCE_KEY, Kind
 from metaferry.operators import discovery, hierarchy, mapping, messages, transitions
 from metaferry.operators.policies import POLICY_KEY, fetch_policies, policy_name
 from metaferry.operators.quality import REASON, accepted, rejected
-from metaferry.operators.skew import lookup
+from metaferry.operators.skew import having_keys, lookup
 from metaferry.runtime import in_parallel, materialize, union_all
 from metaferry.sources import snapshots, tables
 from metaferry.sources.inputs import Inputs
@@ -123,8 +127,10 @@ def consume_policy_tasks(workspace: Workspace, schedule: Schedule = CATCH_UP) ->
 
     def store_policies(batch: TaskBatch) -> None:
         inputs, requests = Inputs(workspace), messages.with_kind(batch.tasks)
-        fetched = fetch_policies(requests, inputs.source_catalog, inputs.target_catalog)
-        store.upsert(fetched, batch.label)
+        names = requests.select(policy_name().alias("resource_name"))
+        source = having_keys(inputs.source_catalog, names)
+        target = having_keys(inputs.target_catalog, names)
+        store.upsert(fetch_policies(requests, source, target), batch.label)
 
     queue = TaskQueue(workspace, messages.POLICIES, schedule)
     queue.consume(store_policies)
@@ -165,7 +171,9 @@ def _consume_state_tasks(workspace: Workspace, task_type: str, schedule: Schedul
     def apply(batch: TaskBatch) -> None:
         # Once a batch has changed the catalog, deciding again would find its own work done.
         if not catalog.has(batch.label):
-            batch.record(transitions.settle(transitions.to_requests(batch.tasks), catalog.read()))
+            requests = transitions.to_requests(batch.tasks)
+            state = having_keys(catalog.read(), requests.select("resource_name"))
+            batch.record(transitions.settle(task_type, requests, state))
         outcomes = batch.recorded(_STATE_OUTCOME)
         steps = [partial(_commit_changes, catalog, batch, outcomes)]
         if task_type == messages.TRANSFER:

@@ -7,8 +7,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from metaferry.operators import graph, hierarchy, pacing, similarity, transitions
-from metaferry.operators.skew import lookup
+from metaferry.operators import graph, hierarchy, pacing, similarity, skew, transitions
 from metaferry.reports import history
 from metaferry.sources.tables import HIERARCHY_NODES, SOURCE_CATALOG
 from tests.support import (
@@ -28,22 +27,33 @@ MANY_SMALL_TASKS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }
+TINY_SKEW_THRESHOLDS = {
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+}
 
 
 def test_a_lookup_next_to_aggregations_splits_its_hot_key(spark):
     facts = spark.range(30_000, numPartitions=8).selectExpr("if(id % 2 = 0, 0, id) AS key", "id")
     totals = facts.groupBy("key").count()
-    tiny_thresholds = {
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
-    }
-    with settings(spark, MANY_SMALL_TASKS | tiny_thresholds):
-        joined = lookup(facts, totals, "key").groupBy("key").agg(F.max("id"), F.max("count"))
+    with settings(spark, MANY_SMALL_TASKS | TINY_SKEW_THRESHOLDS):
+        joined = skew.lookup(facts, totals, "key").groupBy("key").agg(F.max("id"), F.max("count"))
         assert (0, 29_998, 15_000) in joined.collect()
         assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
 
 
+def test_an_expansion_splits_a_hot_key_of_its_table(spark, monkeypatch):
+    monkeypatch.setattr(skew, "SMALL_TABLE_BYTES", 0)
+    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 1000)
+    table = spark.range(30_000, numPartitions=8).selectExpr("if(id % 2 = 0, 0, id) AS key", "id")
+    keys = frame(spark, [(0,), (1,), (2,), (2,), (None,)], "key long")
+    with settings(spark, MANY_SMALL_TASKS | TINY_SKEW_THRESHOLDS):
+        expanded = skew.expand(keys, table, ["key"])
+        assert bag(*map(tuple, expanded.collect())) == rows(keys.join(table, "key", "left"))
+        assert "skew=true" in expanded._jdf.queryExecution().executedPlan().toString()
+
+
 def test_chunks_count_through_a_group_that_spans_many_tasks(spark):
     random = Random(1)
     items = [(random.choice(["hot"] * 8 + ["a", None]), f"{random.random()}") for _ in range(900)]

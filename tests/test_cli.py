@@ -51,6 +51,13 @@ def test_a_job_takes_its_parameters_as_options(lake, run):
     assert [body["resource"]["resource_name"] for body in lake.messages("transfer")] == ["g"]
 
 
+def test_any_job_can_be_tried_dry(lake, run):
+    lake.add(PROJECT_SNAPSHOTS, project_row())
+    assert run("resource_discovery_plan", "--dry-run") == 0
+    assert not lake.output.exists()
+    assert list(lake.output.parent.glob("output_dry_run/*/messages/resources/*.json"))
+
+
 def test_a_report_can_be_saved(lake, run):
     lake.add(AUDIT_LOG, call(), call(), call(principal="user:bob"))
     assert run("top_callers_per_project", "--top", "1", "--save", str(lake.output / "top")) == 0

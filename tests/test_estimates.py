@@ -5,12 +5,13 @@ from datetime import timedelta
 
 import pytest
 
+from metaferry import Workspace
 from metaferry.jobs import maintenance
 from metaferry.queries import traffic
 from metaferry.queries.statements import with_terms
 from metaferry.reports import estimates
 from metaferry.sources.tables import AUDIT_LOG
-from tests.support import NOON, bag, call, connect, group_name, rows
+from tests.support import NOON, add_file, bag, call, connect, group_name, rows
 
 
 @pytest.fixture(params=["sample", "awkward"])
@@ -61,10 +62,18 @@ def test_stored_sketches_answer_any_range_without_the_log(lake):
     lake.add(AUDIT_LOG, *calls)
     lake.add(AUDIT_LOG, call(principal=None, resource=group_name("g")))
     maintenance.approx_rolling_activity(lake.workspace)
-    sketches = lake.spark.read.parquet(lake.workspace.path("daily_activity_sketches"))
+    sketches = lake.workspace.read(maintenance.DAILY_SKETCHES)
     assert rows(sketches.agg(*estimates.activity_estimates())) == bag((2, 1))
 
 
+def test_stored_sketches_outlive_the_log(lake, tmp_path):
+    lake.add(AUDIT_LOG, call(at=NOON - timedelta(1)), call(principal="user:bob"))
+    maintenance.approx_rolling_activity(lake.workspace)
+    add_file(tmp_path / "later", AUDIT_LOG, [call(principal="user:cy")])
+    later = Workspace(lake.spark, str(tmp_path / "later"), str(lake.output))
+    assert rows(maintenance.approx_rolling_activity(later), "principal_estimate") == bag(1, 3)
+
+
 def test_heavy_callers(spark, folder):
     truth = exact(folder, "SELECT principal, count(principal) FROM tracked_rows GROUP BY 1")
     total = sum(count for (count,) in truth.values())

@@ -285,6 +285,14 @@ def test_imported_tables_are_continued_and_never_doubled(company):
     assert dates == bag(YESTERDAY, TODAY, TODAY, TODAY)
 
 
+def test_a_reload_brings_in_what_the_export_gained(company):
+    before = rows(company.workspace.adopt(tables.SOURCE_CATALOG).read(), "resource_name")
+    company.add(tables.SOURCE_CATALOG, (group_name("new"), 3), (group_name("new"), 3))
+    assert rows(company.inputs.source_catalog, "resource_name") == before
+    maintenance.reload_catalog(company.workspace)
+    assert rows(company.inputs.source_catalog, "resource_name") == before + bag(group_name("new"))
+
+
 def test_validation_and_compaction_lose_no_row_and_can_be_repeated(lake):
     misdated = ("nonsense", "p1", "us", "x", "", TODAY + timedelta(days=1))
     lake.add(GROUPS, group_row("g"), group_row("g"), group_row("g", TARGET), misdated)

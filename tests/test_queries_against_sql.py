@@ -4,6 +4,7 @@ import pytest
 
 from metaferry.queries import governance, inventory, migration, planning, streams, traffic
 from metaferry.queries.statements import statements
+from metaferry.streaming.runner import Schedule
 from tests.support import assert_matches_sql
 
 STATEMENTS = statements()
@@ -29,3 +30,9 @@ def test_on_sample_tables(spark, test_data, name):
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_on_awkward_tables(spark, awkward_dir, name):
     assert_matches_sql(QUERIES[name](spark, str(awkward_dir)), awkward_dir, STATEMENTS[name])
+
+
+@pytest.mark.parametrize("name", [name for name in STATEMENTS if hasattr(streams, name)])
+def test_streams_file_by_file(spark, awkward_dir, monkeypatch, name):
+    monkeypatch.setattr(Schedule, "open", lambda _, source, table: source.read_stream(table, 1))
+    assert_matches_sql(QUERIES[name](spark, str(awkward_dir)), awkward_dir, STATEMENTS[name])

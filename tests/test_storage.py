@@ -78,7 +78,16 @@ def test_an_empty_rerun_clears_its_date(lake):
     store_groups(lake, YESTERDAY, "old")
     store_groups(lake, TODAY, "gone")
     assert rows(store_groups(lake, TODAY)) == bag()
+    assert latest_ids(lake) == bag()
+    assert latest_ids(lake, YESTERDAY) == bag("old")
+
+
+def test_finding_nothing_is_a_snapshot_but_an_empty_folder_is_not(lake):
+    store_groups(lake, YESTERDAY, "old")
+    (lake.output / f"{GROUPS.name}.parquet" / f"created_at={TODAY}").mkdir()
     assert latest_ids(lake) == bag("old")
+    store_groups(lake, TODAY)
+    assert latest_ids(lake) == bag()
 
 
 def test_the_two_meanings_of_latest_on_an_unpartitioned_table(lake):
