@@ -33,6 +33,7 @@ _OPTIONS = {
     str: {},
     str | None: {},
     date: {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
+    date | None: {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
     datetime | None: {"type": datetime.fromisoformat, "metavar": "TIMESTAMP"},
     Sequence[str]: {"nargs": "+"},
     Sequence[Kind]: {"nargs": "+", "type": _kind},
@@ -44,8 +45,12 @@ _HELP = {
     "kinds": f"any of {', '.join(kind.slug for kind in KINDS)} (default: all)",
     "systems": f"any of {', '.join(SYSTEMS)} (default: all)",
     "schedule": "keep running, e.g. every '5 minutes' (default: catch up and stop)",
+    "since": "leave out log entries and snapshot history before this day (default: read all)",
 }
 
+# The inputs that grow with time, and so can be limited with --since.
+_HISTORIES = {"log", "project_rows", "resource_rows"}
+
 
 def build_parser() -> argparse.ArgumentParser:
     """A parser with one subcommand per job and report."""
@@ -58,6 +63,8 @@ def build_parser() -> argparse.ArgumentParser:
         _add_common_options(options, is_job=name in JOBS)
         for parameter in _option_parameters(command):
             _add_option(options, parameter)
+        if _HISTORIES & inspect.signature(command).parameters.keys():
+            options.add_argument("--since", **_OPTIONS[date], help=_HELP["since"])
     return parser
 
 
@@ -65,11 +72,11 @@ def run(arguments: argparse.Namespace) -> DataFrame:
     """Run the parsed command and return its result."""
     command = COMMANDS[arguments.command]
     given = dict(vars(arguments))
-    spark = build_session(f"metaferry {arguments.command}")
+    spark = build_session(f"metaferry {arguments.command}", arguments.web_ui)
     workspace = Workspace(spark, arguments.input, arguments.output)
     if given.pop("dry_run", False):
         workspace = workspace.dry_run()
-    inputs = Inputs(workspace, arguments.run_date)
+    inputs = Inputs(workspace, arguments.run_date, since=given.get("since"))
     values = {}
     for name, parameter in inspect.signature(command).parameters.items():
         if parameter.annotation in (DataFrame, Workspace):
@@ -103,6 +110,7 @@ def _add_common_options(options: argparse.ArgumentParser, is_job: bool) -> None:
     add("--run-date", **_OPTIONS[date], default=today(), help="default: today in UTC")
     add("--save", metavar="FOLDER", help="write the whole result to this new folder as Parquet")
     add("--show", type=int, default=20, metavar="ROWS", help="else print this many rows")
+    add("--web-ui", action="store_true", help="serve Spark's web page while the command runs")
     if is_job:
         add("--dry-run", action="store_true", help="write beside the output folder, not into it")
 

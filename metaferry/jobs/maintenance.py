@@ -103,14 +103,19 @@ def validate_snapshot_rows(workspace: Workspace, run_date: date) -> DataFrame:
     return quarantined.select("kind", "resource_name", "managing_system", "created_at", "reasons")
 
 
-def compact_snapshots(workspace: Workspace) -> DataFrame:
-    """Rewrite the resource snapshots under ``compacted``, with one row per resource and day."""
+def compact_snapshots(workspace: Workspace, since: date | None = None) -> DataFrame:
+    """Rewrite the resource snapshots under ``compacted``, with one row per resource and day.
+
+    With ``since``, earlier dates stay as the last run left them. Returns all compacted dates.
+    """
 
     def store(kind: Kind) -> DataFrame:
         name = f"compacted/{folder_name(SNAPSHOTS[kind])}"
-        compacted = resources.compact(Inputs(workspace, kinds=[kind]).resource_rows)
+        compacted = resources.compact(Inputs(workspace, kinds=[kind], since=since).resource_rows)
         rows = to_snapshot_rows(compacted, kind)
-        workspace.write_partitions(name, clustered(rows, SNAPSHOT_DATE), [SNAPSHOT_DATE])
+        # Rows of one project repeat much of each other, so side by side they compress far better.
+        arranged = clustered(rows, SNAPSHOT_DATE).sortWithinPartitions(SNAPSHOT_DATE, "project_id")
+        workspace.write_partitions(name, arranged, [SNAPSHOT_DATE])
         stored = workspace.read_output(name, rows.schema)
         return to_resource_rows(stored, kind, keep=["rows_merged"]).select(*compacted.columns)
 
@@ -123,14 +128,18 @@ def resource_state_history(workspace: Workspace, run_date: date) -> DataFrame:
     return workspace.write("resource_state_history", periods)
 
 
-def approx_rolling_activity(workspace: Workspace, window_days: int = 7) -> DataFrame:
+def approx_rolling_activity(
+    workspace: Workspace, window_days: int = 7, since: date | None = None
+) -> DataFrame:
     """Store a sketch of each day's activity, and estimate each trailing window's from them.
 
-    New sketches are merged into the stored ones, so days stay after the log has dropped them.
+    New sketches are merged into the stored ones. So days stay after the log has dropped them,
+    and a regular run only needs to read the log ``since`` the last day that may have changed.
     """
     store = workspace.versioned(DAILY_SKETCHES)
-    sketches = store.read().union(estimates.daily_activity_sketches(Inputs(workspace).log))
-    return estimates.rolling_activity(store.replace(estimates.merge_days(sketches)), window_days)
+    new = estimates.daily_activity_sketches(Inputs(workspace, since=since).log)
+    stored = store.replace(estimates.merge_days(store.read().union(new)))
+    return estimates.rolling_activity(stored, window_days)
 
 
 def repair_policy_keys(workspace: Workspace) -> DataFrame:

@@ -146,4 +146,4 @@ def _view_names(workspace: Workspace, names: list[str]) -> DataFrame:
 
 def _register(name: str, rows: DataFrame) -> DataFrame:
     rows.createOrReplaceTempView(name)
-    return rows.sparkSession.table(name)
+    return rows

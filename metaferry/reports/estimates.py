@@ -23,23 +23,25 @@ _LEAST_HEAVY_SHARE = 0.001
 _MERGE_GROUPS = 256
 
 
-def _distinct_sketch(column: str, bits: int) -> Column:
+def _sketch(column: str, bits: int) -> Column:
     # Values are hashed first, because the sketch would skip an empty string.
     return F.hll_sketch_agg(F.when(F.isnotnull(column), F.xxhash64(column)), bits)
 
 
+def _estimate(sketch: Column) -> Column:
+    # A sketch that was never merged gives an estimate that depends on the order of its input.
+    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))
+
+
 def approx_principals_per_project(log: DataFrame) -> DataFrame:
     """Estimate how many different principals and object names each project's catalog serves."""
     fields = ("project_id", "principal", "resource_name", "event_time")
-    estimates = {"principal_estimate": "principal", "name_estimate": "resource_name"}
     return (
         access.flatten(access.tracked(log), *fields)
         .groupBy("project_id")
         .agg(
-            *(
-                F.hll_sketch_estimate(_distinct_sketch(column, _PROJECT_SKETCH_BITS)).alias(name)
-                for name, column in estimates.items()
-            ),
+            _estimate(_sketch("principal", _PROJECT_SKETCH_BITS)).alias("principal_estimate"),
+            _estimate(_sketch("resource_name", _PROJECT_SKETCH_BITS)).alias("name_estimate"),
             F.max("event_time").alias("last_call"),
         )
     )
@@ -51,8 +53,8 @@ def daily_activity_sketches(log: DataFrame) -> DataFrame:
         access.flatten(access.tracked(log), "log_date", "principal", "root")
         .groupBy("log_date")
         .agg(
-            _distinct_sketch("principal", _DAILY_SKETCH_BITS).alias("principals"),
-            _distinct_sketch("root", _DAILY_SKETCH_BITS).alias("resources"),
+            _sketch("principal", _DAILY_SKETCH_BITS).alias("principals"),
+            _sketch("root", _DAILY_SKETCH_BITS).alias("resources"),
         )
     )
 
@@ -66,8 +68,8 @@ def merge_days(daily_sketches: DataFrame) -> DataFrame:
 def activity_estimates() -> list[Column]:
     """Aggregates that estimate the activity in any group of daily sketches, without the log."""
     return [
-        F.hll_sketch_estimate(F.hll_union_agg("principals")).alias("principal_estimate"),
-        F.hll_sketch_estimate(F.hll_union_agg("resources")).alias("resource_estimate"),
+        _estimate(F.hll_union_agg("principals")).alias("principal_estimate"),
+        _estimate(F.hll_union_agg("resources")).alias("resource_estimate"),
     ]
 
 

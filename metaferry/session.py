@@ -18,9 +18,12 @@ PREFERRED_SETTINGS = {
 }
 
 
-def build_session(app_name: str = "metaferry") -> SparkSession:
-    """Get a session and fill in the preferred settings that the cluster leaves open."""
-    spark = SparkSession.builder.appName(app_name).getOrCreate()
+def build_session(app_name: str = "metaferry", web_ui: bool = False) -> SparkSession:
+    """Get a session and fill in the preferred settings that the cluster leaves open.
+
+    Spark's web page is served only on request, as a scheduled job needs no open port.
+    """
+    spark = SparkSession.builder.appName(app_name).config("spark.ui.enabled", web_ui).getOrCreate()
     for key, value in PREFERRED_SETTINGS.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)

@@ -6,7 +6,9 @@ from datetime import date, datetime, timezone
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from metaferry.functions.basics import utc_midnight
 from metaferry.model import KINDS, Kind
 from metaferry.runtime import in_parallel, union_all
 from metaferry.sources import snapshots, tables
@@ -31,11 +33,15 @@ class Inputs:
 
     The kinds have a snapshot and a mapping table each. They are stacked here under a ``kind``
     column, so that one join or aggregation serves all of them.
+
+    With ``since``, the log and the snapshot histories begin on that day, and scans skip what is
+    older. The latest snapshots are read whatever their date.
     """
 
     workspace: Workspace
     run_date: date = field(default_factory=today)
     kinds: Sequence[Kind] = KINDS
+    since: date | None = None
 
     def __post_init__(self):
         if not self.kinds or len(set(self.kinds)) < len(self.kinds):
@@ -69,7 +75,8 @@ class Inputs:
     @cached_property
     def log(self) -> DataFrame:
         """The raw audit log."""
-        return self.workspace.read(tables.AUDIT_LOG)
+        log = self.workspace.read(tables.AUDIT_LOG)
+        return log.where(F.col("event_time") >= utc_midnight(self.since)) if self.since else log
 
     @cached_property
     def messages(self) -> DataFrame:
@@ -79,7 +86,7 @@ class Inputs:
     @cached_property
     def project_rows(self) -> DataFrame:
         """The project snapshots of all dates."""
-        return self.workspace.read(tables.PROJECT_SNAPSHOTS)
+        return self._recent(self.workspace.read(tables.PROJECT_SNAPSHOTS))
 
     @cached_property
     def latest_projects(self) -> DataFrame:
@@ -89,7 +96,7 @@ class Inputs:
     @cached_property
     def resource_rows(self) -> DataFrame:
         """The resource snapshots of all dates."""
-        return self._stack(self.workspace.read)
+        return self._recent(self._stack(self.workspace.read))
 
     @cached_property
     def latest_rows(self) -> DataFrame:
@@ -108,6 +115,9 @@ class Inputs:
             to_mapping_rows(self.workspace.read(tables.MAPPINGS[kind]), kind) for kind in self.kinds
         )
 
+    def _recent(self, history: DataFrame) -> DataFrame:
+        return history.where(F.col(tables.SNAPSHOT_DATE) >= self.since) if self.since else history
+
     def _stack(self, read: Callable[[tables.Table], DataFrame]) -> DataFrame:
         reads = [partial(read, tables.SNAPSHOTS[kind]) for kind in self.kinds]
         per_kind = in_parallel(self.workspace.spark, *reads)

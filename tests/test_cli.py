@@ -1,6 +1,7 @@
 """The command line."""
 
 import inspect
+from datetime import timedelta
 
 import pytest
 from pyspark.sql import DataFrame
@@ -12,6 +13,7 @@ from metaferry.sources.tables import AUDIT_LOG, PROJECT_SNAPSHOTS
 from tests.support import (
     GROUP_MAPPINGS,
     GROUPS,
+    NOON,
     bag,
     call,
     group_name,
@@ -64,6 +66,12 @@ def test_a_report_can_be_saved(lake, run):
     assert lake.stored("top", "principal", "call_count") == bag(("user:ann", 2))
 
 
+def test_a_report_can_leave_out_old_entries(lake, run):
+    lake.add(AUDIT_LOG, call(), call(at=NOON - timedelta(hours=12, microseconds=1)))
+    run("access_summary", "--since", str(NOON.date()), "--save", str(lake.output / "recent"))
+    assert lake.stored("recent", "total_calls") == bag(1)
+
+
 def test_sql_sees_what_a_stream_stored(lake, run, capsys):
     lake.add(AUDIT_LOG, call(), call())
     run("stream_access_summary")

@@ -45,6 +45,13 @@ def test_distinct_counts_per_project(spark, folder):
         assert sum(error <= max(0.05 * true, 2) for error, true in errors) >= 0.95 * len(errors)
 
 
+def test_neither_repeats_nor_order_change_a_distinct_count(spark, test_data):
+    log = Workspace(spark, str(test_data / "sf0.1")).read(AUDIT_LOG)
+    mixed = log.union(log).repartition(5, "insert_id")
+    estimate = estimates.approx_principals_per_project
+    assert rows(estimate(mixed)) == rows(estimate(log))
+
+
 def test_rolling_distinct_counts(spark, folder):
     truth = exact(
         folder,

@@ -308,6 +308,15 @@ def test_validation_and_compaction_lose_no_row_and_can_be_repeated(lake):
     assert Inputs(Workspace(lake.spark, str(lake.output / "compacted"))).resource_rows.count() == 2
 
 
+def test_compacting_recent_dates_keeps_the_earlier_ones(lake):
+    lake.add(GROUPS, group_row("g"))
+    lake.add(TEMPLATES)
+    maintenance.compact_snapshots(lake.workspace)
+    lake.add(GROUPS, group_row("g"), group_row("g", day=TODAY), group_row("g", day=TODAY))
+    compacted = maintenance.compact_snapshots(lake.workspace, since=TODAY)
+    assert rows(compacted, "created_at", "rows_merged") == bag((YESTERDAY, 1), (TODAY, 2))
+
+
 def test_repair_undoes_legacy_policy_keys(company):
     schema = (
         "kind string, project_id string, location string, resource_id string, policy_system string"

@@ -1,5 +1,8 @@
 """Every ready-made query with an exact result gives the same rows as its SQL statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
+
 import pytest
 
 from metaferry.queries import governance, inventory, migration, planning, streams, traffic
@@ -18,21 +21,53 @@ QUERIES = {
 SLOW_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_on_sample_tables(spark, test_data, name):
-    folder = test_data / "sf0.001"
+def compare(spark, name: str, folder: Path) -> None:
     result = QUERIES[name](spark, str(folder))
     plan = result._jdf.queryExecution().executedPlan().toString()
     assert not [operator for operator in SLOW_OPERATORS if operator in plan]
     assert_matches_sql(result, folder, STATEMENTS[name])
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_on_awkward_tables(spark, awkward_dir, name):
-    assert_matches_sql(QUERIES[name](spark, str(awkward_dir)), awkward_dir, STATEMENTS[name])
+@pytest.fixture(scope="class")
+def comparisons(request, spark, folder):
+    """The selected comparisons of a class, run side by side; one alone leaves most cores idle."""
+    selected = [item for item in request.session.items if item.cls is request.cls]
+    names = [item.callspec.params["name"] for item in selected]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {name: pool.submit(compare, spark, name, folder) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
+class TestOnSampleTables:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def folder(cls, test_data):
+        return test_data / "sf0.001"
+
+    @pytest.mark.parametrize("name", STATEMENTS)
+    def test_query(self, comparisons, name):
+        comparisons[name].result()
+
+
+class TestOnAwkwardTables:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def folder(cls, awkward_dir):
+        return awkward_dir
+
+    @pytest.mark.parametrize("name", STATEMENTS)
+    def test_query(self, comparisons, name):
+        comparisons[name].result()
+
 
+class TestWithOneFilePerMicroBatch:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def folder(cls, awkward_dir):
+        with pytest.MonkeyPatch.context() as patch:
+            patch.setattr(Schedule, "open", lambda _, source, table: source.read_stream(table, 1))
+            yield awkward_dir
 
-@pytest.mark.parametrize("name", [name for name in STATEMENTS if hasattr(streams, name)])
-def test_streams_file_by_file(spark, awkward_dir, monkeypatch, name):
-    monkeypatch.setattr(Schedule, "open", lambda _, source, table: source.read_stream(table, 1))
-    assert_matches_sql(QUERIES[name](spark, str(awkward_dir)), awkward_dir, STATEMENTS[name])
+    @pytest.mark.parametrize("name", [name for name in STATEMENTS if hasattr(streams, name)])
+    def test_stream(self, comparisons, name):
+        comparisons[name].result()
