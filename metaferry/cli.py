@@ -7,6 +7,7 @@ import sys
 from collections.abc import Sequence
 from datetime import date, datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from metaferry.commands import COMMANDS, JOBS, Command
@@ -93,8 +94,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("metaferry").setLevel(logging.INFO)
     try:
         result = run(arguments)
-    except (MigrationError, ValueError) as error:
-        print(f"metaferry {arguments.command}: {error}", file=sys.stderr)
+    except (MigrationError, ValueError, AnalysisException) as error:
+        reason = str(error).strip().partition("\n")[0]
+        print(f"metaferry {arguments.command}: {reason}", file=sys.stderr)
         return 1
     if arguments.save:
         result.write.parquet(arguments.save)

@@ -1,4 +1,4 @@
-"""Hand a reviewed plan over to the consumers, by putting its messages on the task queue."""
+"""Hand a written plan over to the consumers, by putting its messages on the task queue."""
 
 from datetime import datetime, timezone
 

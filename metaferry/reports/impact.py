@@ -119,22 +119,7 @@ def project_transfer_impact(
             F.expr("count_if(loses) AS losing_count"),
         )
     )
-    # A name stored under both kinds is two resources, but each call on it is still one call.
-    owners = pending.groupBy("project_id", F.col("resource_name").alias("root")).agg(
-        F.count("*").alias("resources")
-    )
-    callers = access.resource_calls(log, "principal").groupBy("root", "principal").count()
-    use = (
-        lookup(callers, owners, "root", "inner")
-        .groupBy("project_id")
-        .agg(
-            F.expr(
-                "count(DISTINCT root) + count(DISTINCT root) FILTER (WHERE resources > 1)"
-            ).alias("active_count"),
-            F.expr("sum(count) AS call_count"),
-            F.expr("count(DISTINCT principal) AS principal_count"),
-        )
-    )
+    use = _use_by_project(pending, log)
     return (
         stock.join(use, "project_id", "left")
         .select("project_id", "pending_count", "unmapped_count", *use.columns[1:], "losing_count")
@@ -160,3 +145,24 @@ def broken_callers(resource_rows: DataFrame, log: DataFrame, run_date: date) ->
         )
         .where("try_divide(failed_after, calls_after) > try_divide(failed_before, calls_before)")
     )
+
+
+def _use_by_project(resources: DataFrame, log: DataFrame) -> DataFrame:
+    """Per project: how many of the resources are called, how often, and by how many principals."""
+    # A name stored under both kinds is two resources, but each call on it is still one call.
+    owners = resources.groupBy("project_id", F.col("resource_name").alias("root")).agg(
+        F.count("*").alias("resources")
+    )
+    callers = access.resource_calls(log, "principal").groupBy("root", "principal").count()
+    by_name, by_principal = ["project_id", "root", "resources"], ["project_id", "principal"]
+    return (
+        lookup(callers, owners, "root", "inner")
+        .groupingSets([by_name, by_principal], *by_name, "principal")
+        .agg(F.sum("count").alias("calls"))
+        .groupBy("project_id")
+        .agg(
+            F.expr("sum(resources) AS active_count"),
+            F.expr("sum(calls) FILTER (WHERE root IS NOT NULL) AS call_count"),
+            F.expr("count(principal) AS principal_count"),
+        )
+    )

@@ -76,14 +76,24 @@ def audit_log_coverage(
 
 
 def resource_usage(latest_rows: DataFrame, log: DataFrame, run_date: date) -> DataFrame:
-    """Show how actively each current resource, with its contents, is used; idle ones too."""
+    """Show how actively each current resource, with its contents, is used; idle ones too.
+
+    Calls are totalled per day and per principal, and those rows counted. That makes two copies
+    of each call, where two distinct counts beside the totals would make three.
+    """
+    calls = access.resource_calls(log, "principal", "is_write")
+    by_day, by_principal = ["root", "day"], ["root", "principal"]
     usage = (
-        access.resource_calls(log, "principal", "is_write")
+        calls.withColumn("day", utc_day("event_time"))
+        .groupingSets([by_day, by_principal], "root", "day", "principal")
+        .agg(*access.call_totals())
         .groupBy(F.col("root").alias("resource_name"))
         .agg(
-            *access.call_totals(),
-            F.count_distinct("principal").alias("principal_count"),
-            F.count_distinct(utc_day("event_time")).alias("active_days"),
+            F.expr("sum(call_count) FILTER (WHERE day IS NOT NULL) AS call_count"),
+            F.expr("sum(write_count) FILTER (WHERE day IS NOT NULL) AS write_count"),
+            F.expr("count(principal) AS principal_count"),
+            F.expr("count(day) AS active_days"),
+            F.expr("max(last_call) AS last_call"),
         )
     )
     counts = ["call_count", "write_count", "principal_count", "active_days"]

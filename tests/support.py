@@ -44,7 +44,9 @@ def add_file(folder: Path, table: tables.Table, rows) -> None:
     """Add one Parquet file to a table, as an export or a delivery would."""
     target = folder / f"{table.name}.parquet"
     target.mkdir(parents=True, exist_ok=True)
-    pq.write_table(to_arrow(rows, table.schema), target / f"part-{next(_serial):06d}.parquet")
+    # Spark ignores names with a leading underscore, so a stream never sees half a file.
+    pq.write_table(to_arrow(rows, table.schema), target / "_incoming")
+    (target / "_incoming").rename(target / f"part-{next(_serial):06d}.parquet")
 
 
 class Lake:

@@ -84,6 +84,11 @@ def test_a_refusal_is_one_line_and_a_failing_status(run, capsys):
     assert "scope must be" in capsys.readouterr().err
 
 
+def test_a_mistake_in_sql_is_reported_without_its_plan(run, capsys):
+    assert run("sql", "--query", "SELECT typo FROM access_summary") == 1
+    assert "`typo`" in capsys.readouterr().err.splitlines()[-1]
+
+
 def test_a_destructive_job_has_no_default_scope(run):
     with pytest.raises(SystemExit):
         run("clean_up_resources")

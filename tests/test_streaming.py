@@ -1,6 +1,8 @@
 """Streams give the same tables however their input is cut and wherever they are killed."""
 
 import os
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 
 import pytest
@@ -54,6 +56,28 @@ def test_appending_streams_take_each_file_once(lake, job):
     assert sorted(job(lake.workspace).inputFiles()) == sorted(stored.inputFiles())
 
 
+def test_a_scheduled_stream_takes_new_files_until_it_is_stopped(lake):
+    def running_query():
+        while not lake.spark.streams.active:
+            assert not job.done(), job.exception()
+            time.sleep(0.1)
+        return lake.spark.streams.active[0]
+
+    lake.add(LOG, call())
+    with ThreadPoolExecutor() as pool:
+        job = pool.submit(audit.stream_access_summary, lake.workspace, Schedule("0.2 seconds"))
+        query = running_query()
+        try:
+            query.processAllAvailable()
+            lake.add(LOG, call(), call())
+            # The first wait may end with a trigger that looked before the file was there.
+            query.processAllAvailable()
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert rows(job.result(), "total_calls") == bag(3)
+
+
 def test_a_backfilled_file_is_taken_however_old_it_looks(lake):
     lake.add(LOG, call())
     audit.export_audit_log(lake.workspace)
