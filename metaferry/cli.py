@@ -50,7 +50,7 @@ _HELP = {
 }
 
 # The inputs that grow with time, and so can be limited with --since.
-_HISTORIES = {"log", "project_rows", "resource_rows"}
+_HISTORIES = {"log", "calls", "project_rows", "resource_rows"}
 
 
 def build_parser() -> argparse.ArgumentParser:

@@ -59,6 +59,7 @@ JOBS = _by_name(
     consumers.consume_transfer_tasks,
     consumers.consume_clean_up_tasks,
     audit.export_audit_log,
+    audit.store_calls,
     audit.refresh_interactions,
     audit.stream_access_summary,
     audit.stream_hourly_calls,

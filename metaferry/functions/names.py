@@ -32,14 +32,9 @@ def parses_as(name: ColumnOrName, kind: ColumnOrName = "kind") -> Column:
     return is_true(F.when(as_column(kind) == ENTRY_GROUP.name, as_group).otherwise(as_template))
 
 
-def parses(name: ColumnOrName) -> Column:
-    """Whether the name parses as any kind; null for a null name."""
-    return as_column(name).rlike(_ANY_ROOT)
-
-
 def root(name: ColumnOrName) -> Column:
     """The name of the resource that a name is, or lies inside; null if it doesn't parse."""
-    return F.when(parses(name), leading_segments(name))
+    return F.when(as_column(name).rlike(_ANY_ROOT), leading_segments(name))
 
 
 def leading_segments(name: ColumnOrName) -> Column:

@@ -7,7 +7,6 @@ from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinear
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from metaferry.operators import access
 from metaferry.runtime import materialize
 from metaferry.sources.inputs import Inputs
 from metaferry.sources.workspace import Workspace
@@ -33,7 +32,7 @@ def predict_resource_activity(workspace: Workspace, cutoff: date) -> DataFrame:
     ``was_active`` tells what the log shows for that week, so that the forecast can be checked.
     No call on or after the cutoff has any influence on ``probability``.
     """
-    daily = materialize(daily_calls(Inputs(workspace).log))
+    daily = materialize(daily_calls(Inputs(workspace).calls))
     model = train(daily, cutoff)
     model.write().overwrite().save(workspace.path(MODEL_FOLDER))
     return score(model, daily, cutoff)
@@ -42,13 +41,13 @@ def predict_resource_activity(workspace: Workspace, cutoff: date) -> DataFrame:
 def score_resource_activity(workspace: Workspace, cutoff: date) -> DataFrame:
     """Score the week from ``cutoff`` with the model that an earlier run saved."""
     model = GeneralizedLinearRegressionModel.load(workspace.path(MODEL_FOLDER))
-    return score(model, materialize(daily_calls(Inputs(workspace).log)), cutoff)
+    return score(model, materialize(daily_calls(Inputs(workspace).calls)), cutoff)
 
 
-def daily_calls(log: DataFrame) -> DataFrame:
+def daily_calls(calls: DataFrame) -> DataFrame:
     """The calls on each resource per day: all that training and scoring need of the log."""
     return (
-        access.resource_calls(log, "log_date", "is_machine", "is_failure")
+        calls.where("root IS NOT NULL")
         .groupBy(F.col("root").alias("resource_name"), "log_date")
         .agg(
             F.expr("count(*) AS calls"),

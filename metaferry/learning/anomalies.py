@@ -18,7 +18,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from metaferry.functions.basics import first_match
-from metaferry.operators import access
 
 SIGNALS = ("volume", "failures", "writes")
 
@@ -32,12 +31,12 @@ _MAD_TO_DEVIATION = 1.4826
 _LEAST_SPREAD = 0.75
 
 
-def detect_unusual_access(log: DataFrame, threshold: float = 4.0) -> DataFrame:
+def detect_unusual_access(calls: DataFrame, threshold: float = 4.0) -> DataFrame:
     """List each principal's days with a score of at least ``threshold``, and what stands out."""
     scores = {signal: F.col(f"{signal}_score") for signal in SIGNALS}
     reason = first_match({signal: score == F.col("score") for signal, score in scores.items()})
     return (
-        score_days(log)
+        score_days(calls)
         .withColumn("score", F.greatest(*scores.values()))
         .where(F.col("score") >= threshold)
         .select(
@@ -55,14 +54,13 @@ def detect_unusual_access(log: DataFrame, threshold: float = 4.0) -> DataFrame:
     )
 
 
-def score_days(log: DataFrame) -> DataFrame:
+def score_days(calls: DataFrame) -> DataFrame:
     """Every principal's active days with their baselines and scores; null without a baseline.
 
     The windows run over daily totals, so none holds more rows than the log has days.
     """
     days = (
-        access.calls(log, "principal", "log_date", "is_failure", "is_write")
-        .where("principal IS NOT NULL")
+        calls.where("principal IS NOT NULL")
         .groupBy("principal", "log_date")
         .agg(
             F.expr("count(*) AS call_count"),

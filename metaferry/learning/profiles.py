@@ -7,7 +7,6 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from metaferry.operators import access
 from metaferry.runtime import in_parallel, materialize
 from metaferry.sources.inputs import Inputs
 from metaferry.sources.workspace import Workspace
@@ -27,7 +26,7 @@ _STARTS = 4
 
 def cluster_principals(workspace: Workspace, clusters: int = 5) -> DataFrame:
     """Assign each principal to a cluster of similar use, and store each one's centre and size."""
-    assigned = assign_clusters(materialize(usage_profiles(Inputs(workspace).log)), clusters)
+    assigned = assign_clusters(materialize(usage_profiles(Inputs(workspace).calls)), clusters)
     centres = assigned.groupBy("cluster_id").agg(
         F.count("*").alias("principal_count"), *(F.avg(share).alias(share) for share in SHARES)
     )
@@ -35,12 +34,11 @@ def cluster_principals(workspace: Workspace, clusters: int = 5) -> DataFrame:
     return assigned
 
 
-def usage_profiles(log: DataFrame) -> DataFrame:
+def usage_profiles(calls: DataFrame) -> DataFrame:
     """Each principal's number of calls, and their shares of writes and of each method class."""
     shares = [F.expr(f"count_if({rule}) / count(*) AS {name}") for name, rule in SHARES.items()]
     return (
-        access.calls(log, "principal", "resource_type", "is_write")
-        .where("principal IS NOT NULL")
+        calls.where("principal IS NOT NULL")
         .groupBy("principal")
         .agg(F.count("*").alias("call_count"), *shares)
     )

@@ -1,16 +1,18 @@
-"""Turn the nested audit log into flat entries, calls and permission checks."""
+"""Turn the nested audit log into flat rows, calls and permission checks.
 
-from collections.abc import Callable
+These functions offer every column. Spark reads, computes and shuffles only those that are used.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from metaferry.functions import audit, names
 from metaferry.functions.audit import DEFAULT_FILTER, AuditFilter
-from metaferry.functions.basics import ColumnOrName, utc_day
+from metaferry.functions.basics import is_true, utc_day
+from metaferry.sources.tables import CALLS
 
 # An insert id may be reused; only together with the event time does it identify an entry.
-ENTRY_KEY = ["insert_id", "event_time"]
+ENTRY_KEY = ["event_time", "insert_id"]
 
 INTERACTION_COLUMNS = [
     "resource_name",
@@ -30,74 +32,55 @@ SUMMARY_COUNTS = {
     "entry_calls": "count_if(resource_type = 'ENTRY')",
 }
 
-_NAME = "payload.resource_name"
 _SUBJECT = "payload.authentication_info.principal_subject"
 _EMAIL = "payload.authentication_info.principal_email"
 _PERMISSION_TYPES = "payload.authorization_info.permission_type"
 
-_PAYLOAD_FIELDS = ("service_name", "method_name", "resource_name", "user_agent", "status_code")
-
-_DERIVED_FIELDS: dict[str, Callable[[], Column]] = {
-    "log_date": lambda: utc_day("event_time"),
-    "principal": lambda: audit.principal(_SUBJECT, _EMAIL),
-    "principal_subject": lambda: F.col(_SUBJECT),
-    "principal_email": lambda: F.col(_EMAIL),
-    "resource_type": lambda: audit.method_class("payload.method_name"),
-    "root": lambda: names.root(_NAME),
-    "permission_types": lambda: F.col(_PERMISSION_TYPES),
-    "is_write": lambda: audit.is_write(_PERMISSION_TYPES),
-    "is_machine": lambda: F.col(_SUBJECT).startswith("serviceAccount:"),
-    "is_failure": lambda: audit.is_failure("payload.status_code"),
-}
-
-
-def field(name: str) -> Column:
-    """A top-level, payload or derived field of a log row.
-
-    Among the derived ones, ``root`` is the resource that the call is on and ``resource_type``
-    the class of its method.
-    """
-    if name in _DERIVED_FIELDS:
-        return _DERIVED_FIELDS[name]().alias(name)
-    return F.col(f"payload.{name}" if name in _PAYLOAD_FIELDS else name)
-
-
-def flatten(log: DataFrame, *fields: ColumnOrName) -> DataFrame:
-    """The given fields of each log row. Only the nested columns behind them are read."""
-    return log.select(*(field(name) if isinstance(name, str) else name for name in fields))
-
 
 def tracked(log: DataFrame, audit_filter: AuditFilter = DEFAULT_FILTER) -> DataFrame:
-    """The log rows that record use of the old catalog, redeliveries included."""
+    """The log rows that record use of the old catalog, still nested, redeliveries included."""
     return log.where(audit_filter.keeps("payload.service_name", "payload.method_name"))
 
 
-def entries(log: DataFrame, *fields: ColumnOrName) -> DataFrame:
-    """Each entry once, with its key and the given fields.
+def flatten(log: DataFrame) -> DataFrame:
+    """Each log row with its payload's fields, and what follows from them, as plain columns.
 
-    Redeliveries are exact copies, so a plain ``distinct`` removes them. It runs as a hash
-    aggregation that drops copies before the shuffle, and moves only the fields asked for.
+    ``root`` is the resource that the row is on, if any, and ``resource_type`` its method's class.
     """
-    return flatten(log, *ENTRY_KEY, *fields).distinct()
-
+    return log.select(
+        "insert_id",
+        "event_time",
+        "receive_time",
+        "project_id",
+        "payload.service_name",
+        "payload.method_name",
+        "payload.resource_name",
+        "payload.user_agent",
+        "payload.status_code",
+        F.col(_PERMISSION_TYPES).alias("permission_types"),
+        utc_day("event_time").alias("log_date"),
+        names.root("payload.resource_name").alias("root"),
+        audit.method_class("payload.method_name").alias("resource_type"),
+        audit.principal(_SUBJECT, _EMAIL).alias("principal"),
+        is_true(F.col(_SUBJECT).startswith("serviceAccount:")).alias("is_machine"),
+        audit.is_write(_PERMISSION_TYPES).alias("is_write"),
+        audit.is_failure("payload.status_code").alias("is_failure"),
+    )
 
-def calls(log: DataFrame, *fields: ColumnOrName) -> DataFrame:
-    """Each call of the old catalog once, failed or not, with the given fields."""
-    return entries(tracked(log), *fields)
 
+def deliveries(log: DataFrame) -> DataFrame:
+    """The tracked rows, flat. Where repeats don't matter, this saves the shuffle of ``calls``."""
+    return flatten(tracked(log))
 
-def on_resources(log: DataFrame, *fields: ColumnOrName) -> DataFrame:
-    """The tracked rows that are on a resource, redeliveries included.
 
-    Each has its entry's key, the resource's name as ``root``, and the given fields.
-    """
-    rows = tracked(log).where(names.parses(_NAME))
-    return flatten(rows, *ENTRY_KEY, names.leading_segments(_NAME).alias("root"), *fields)
+def once(flat_rows: DataFrame) -> DataFrame:
+    """Each entry once. Copies are dropped before the shuffle, however many there are."""
+    return flat_rows.dropDuplicates(ENTRY_KEY)
 
 
-def resource_calls(log: DataFrame, *fields: ColumnOrName) -> DataFrame:
-    """Each call on a resource once, with the resource's name as ``root`` and the given fields."""
-    return on_resources(log, *fields).distinct()
+def calls(log: DataFrame) -> DataFrame:
+    """Each call of the old catalog once, failed or not, in the columns of the ``calls`` table."""
+    return once(deliveries(log).selectExpr(*CALLS.schema.names))
 
 
 def call_totals() -> list[Column]:
@@ -109,15 +92,13 @@ def call_totals() -> list[Column]:
     ]
 
 
-def interactions(log: DataFrame, *extra_fields: str) -> DataFrame:
+def interactions(log: DataFrame, *extra_columns: str) -> DataFrame:
     """One row per permission check: who did what to which type of resource.
 
     Works on batches and streams alike. Nothing is filtered or deduplicated.
     """
-    fields = [*extra_fields, *INTERACTION_COLUMNS[:-1]]
-    return flatten(log, *fields, "permission_types").selectExpr(
-        *fields, "explode(permission_types) AS permission_type"
-    )
+    checks = flatten(log).selectExpr("*", "explode(permission_types) AS permission_type")
+    return checks.selectExpr(*extra_columns, *INTERACTION_COLUMNS)
 
 
 def access_summary(interaction_rows: DataFrame) -> DataFrame:

@@ -90,7 +90,8 @@ def scan_catalog(source_catalog: DataFrame) -> DataFrame:
 def resources_of(scanned: DataFrame, projects: DataFrame) -> DataFrame:
     """The distinct accepted rows of a catalog scan that lie in one of the projects."""
     known = projects_to_scan(projects)
-    return lookup(quality.accepted(scanned), known, "project_id", "left_semi").distinct()
+    # Spark would move a semi join below the parsing, and then parse each name several times.
+    return lookup(quality.accepted(scanned), known, "project_id", "inner").distinct()
 
 
 def run_searches(searches: DataFrame, source_catalog: DataFrame) -> DataFrame:

@@ -87,7 +87,7 @@ def clean_up_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     data = open_inputs(spark, data_dir)
     return impact.clean_up_risk(
-        data.latest_rows, data.mappings, data.latest_projects, data.log, ORGANIZATION, RUN_DATE
+        data.latest_rows, data.mappings, data.latest_projects, data.calls, ORGANIZATION, RUN_DATE
     )
 
 
@@ -99,7 +99,7 @@ def project_transfer_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     data = open_inputs(spark, data_dir)
     return impact.project_transfer_impact(
-        data.latest_rows, data.mappings, data.source_catalog, data.target_catalog, data.log
+        data.latest_rows, data.mappings, data.source_catalog, data.target_catalog, data.calls
     )
 
 
@@ -109,7 +109,7 @@ def broken_callers(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per transferred resource and principal whose calls fail more often than they did before.
     """
     data = open_inputs(spark, data_dir)
-    return impact.broken_callers(data.resource_rows, data.log, RUN_DATE)
+    return impact.broken_callers(data.resource_rows, data.calls, RUN_DATE)
 
 
 def role_translation(spark: SparkSession, data_dir: str) -> DataFrame:

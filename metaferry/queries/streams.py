@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from metaferry.operators.access import flatten
 from metaferry.queries.presets import RUN_DATE, with_ancestry_text, with_policy_text
 from metaferry.sources.workspace import Workspace
 from metaferry.streaming import audit, consumers, inventory
@@ -14,8 +13,16 @@ def export_audit_log(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per tracked log row, redeliveries included, with the main fields of its payload.
     """
     exported = audit.export_audit_log(Workspace(spark, data_dir))
-    payload = ("method_name", "resource_name", "principal_subject", "principal_email")
-    return flatten(exported, "insert_id", "event_time", "log_date", "project_id", *payload)
+    payload = ("payload.method_name", "payload.resource_name", "payload.authentication_info.*")
+    return exported.select("insert_id", "event_time", "log_date", "project_id", *payload)
+
+
+def store_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drop the log's redeliveries once, so that the usage reports needn't each do it again.
+
+    One row per call of the old catalog, with its caller, method, resource and result.
+    """
+    return audit.store_calls(Workspace(spark, data_dir))
 
 
 def stream_access_summary(spark: SparkSession, data_dir: str) -> DataFrame:

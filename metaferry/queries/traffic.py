@@ -49,7 +49,7 @@ def resource_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per resource, idle ones too, with the calls on it and on anything inside it.
     """
     data = open_inputs(spark, data_dir)
-    return usage.resource_usage(data.latest_rows, data.log, RUN_DATE)
+    return usage.resource_usage(data.latest_rows, data.calls, RUN_DATE)
 
 
 def top_callers_per_project(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +57,7 @@ def top_callers_per_project(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The five principals with the most calls in each project, with their share of its calls.
     """
-    return usage.top_callers_per_project(open_inputs(spark, data_dir).log)
+    return usage.top_callers_per_project(open_inputs(spark, data_dir).calls)
 
 
 def client_integrations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +65,7 @@ def client_integrations(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per client name and version in the user agents, with its users and the methods it calls.
     """
-    return usage.client_integrations(open_inputs(spark, data_dir).log)
+    return usage.client_integrations(open_inputs(spark, data_dir).calls)
 
 
 def api_adoption(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,7 +81,7 @@ def peak_request_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per project and location, with its busiest minute and the minutes above the quota.
     """
-    return usage.peak_request_rates(open_inputs(spark, data_dir).log)
+    return usage.peak_request_rates(open_inputs(spark, data_dir).calls)
 
 
 def transfer_windows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,7 +89,7 @@ def transfer_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per project with calls, with the four UTC hours in which it sees the fewest writes.
     """
-    return usage.transfer_windows(open_inputs(spark, data_dir).log)
+    return usage.transfer_windows(open_inputs(spark, data_dir).calls)
 
 
 def cross_project_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -170,4 +170,4 @@ def detect_unusual_access(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per principal and unusual day, with whether volume, failures or writes stand out.
     """
-    return anomalies.detect_unusual_access(open_inputs(spark, data_dir).log)
+    return anomalies.detect_unusual_access(open_inputs(spark, data_dir).calls)

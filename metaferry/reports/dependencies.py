@@ -13,10 +13,9 @@ from metaferry.runtime import materialize
 
 def cross_project_dependencies(log: DataFrame) -> DataFrame:
     """Show which projects' service accounts call the catalog resources of other projects."""
-    caller = home_project(access.field("principal"))
-    foreign = log.where(caller != F.col("project_id"))
+    foreign = access.deliveries(log).where(home_project("principal") != F.col("project_id"))
     return (
-        access.calls(foreign, "project_id", "principal", "root", "is_write")
+        access.once(foreign)
         .groupBy(
             home_project("principal").alias("caller_project"),
             F.col("project_id").alias("owner_project"),
@@ -37,9 +36,8 @@ def migration_waves(log: DataFrame) -> DataFrame:
     Each of a writer's projects is linked to the least of them only. That connects the same
     projects as linking all pairs would, with as many links as there are projects.
     """
-    rows = access.flatten(access.tracked(log), "project_id", "principal", "is_write")
     writer = "if(is_write AND principal != '', principal, NULL) AS writer"
-    activity = materialize(rows.selectExpr("project_id", writer).distinct())
+    activity = materialize(access.deliveries(log).selectExpr("project_id", writer).distinct())
     writes = activity.where("writer IS NOT NULL")
     hubs = writes.groupBy("writer").agg(F.min("project_id").alias("hub"))
     links = lookup(writes, hubs, "writer").selectExpr("project_id AS a", "hub AS b")
@@ -64,6 +62,6 @@ def migration_waves(log: DataFrame) -> DataFrame:
 def dependency_reach(log: DataFrame, latest_projects: DataFrame, scope: str) -> DataFrame:
     """Find every project that depends, directly or through others, on a project in a scope."""
     targets = projects_in_scope(latest_projects, Scope.parse(scope)).toDF("node")
-    rows = access.flatten(access.tracked(log), "principal", "project_id").distinct()
+    rows = access.deliveries(log).select("principal", "project_id").distinct()
     edges = rows.select(home_project("principal"), "project_id").toDF("node", "via")
     return graph.shortest_paths(edges, targets).toDF("project_id", "hops", "via_project")

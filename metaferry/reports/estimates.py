@@ -35,9 +35,8 @@ def _estimate(sketch: Column) -> Column:
 
 def approx_principals_per_project(log: DataFrame) -> DataFrame:
     """Estimate how many different principals and object names each project's catalog serves."""
-    fields = ("project_id", "principal", "resource_name", "event_time")
     return (
-        access.flatten(access.tracked(log), *fields)
+        access.deliveries(log)
         .groupBy("project_id")
         .agg(
             _estimate(_sketch("principal", _PROJECT_SKETCH_BITS)).alias("principal_estimate"),
@@ -50,7 +49,7 @@ def approx_principals_per_project(log: DataFrame) -> DataFrame:
 def daily_activity_sketches(log: DataFrame) -> DataFrame:
     """One mergeable sketch, of at most 16 KB, of each day's principals and of its resources."""
     return (
-        access.flatten(access.tracked(log), "log_date", "principal", "root")
+        access.deliveries(log)
         .groupBy("log_date")
         .agg(
             _sketch("principal", _DAILY_SKETCH_BITS).alias("principals"),
@@ -97,8 +96,8 @@ def approx_heavy_callers(log: DataFrame, share: float = 0.005) -> DataFrame:
     # Even with its overcounts, the sketch can't put this many principals above the share.
     candidates = ceil(2 / share)
     return (
-        access.flatten(access.tracked(log), "principal")
-        .dropna()
+        access.deliveries(log)
+        .where("principal IS NOT NULL")
         .withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS)
         .groupBy("merge_group")
         .agg(
@@ -122,7 +121,7 @@ def approx_log_delay(log: DataFrame, limit_hours: int = 24) -> DataFrame:
     """Estimate per day how late log entries arrive, and count those later than the limit."""
     delay = F.expr("unix_micros(receive_time) - unix_micros(event_time) AS delay")
     return (
-        access.entries(log, delay)
+        access.once(log.select(*access.ENTRY_KEY, delay))
         .groupBy(utc_day("event_time").alias("log_date"))
         .agg(
             F.count("*").alias("entry_count"),

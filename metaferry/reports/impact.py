@@ -13,7 +13,7 @@ from metaferry.operators.mapping import with_is_mapped
 from metaferry.operators.policies import explode_grants, paired_policies
 from metaferry.operators.resources import catalog_rows, resource_states, transfer_dates
 from metaferry.operators.scope import in_scope, managed_by
-from metaferry.operators.skew import having_keys, lookup
+from metaferry.operators.skew import lookup
 from metaferry.runtime import materialize
 
 # Members that are one identity, and so appear in the log under their own name.
@@ -37,8 +37,8 @@ def principals_losing_access(
         .toDF("root", "target_resource_name", "principal")
     )
     grant = ["root", "principal"]
-    successes = access.on_resources(log.where(~access.field("is_failure")), "principal", "is_write")
-    calls = having_keys(successes, losses.select(*grant)).distinct()
+    successes = access.deliveries(log).where("NOT is_failure")
+    calls = access.once(lookup(successes, losses.select(*grant).distinct(), grant, "inner"))
     use = calls.groupBy(*grant).agg(*access.call_totals())
     return lookup(losses, use, grant, "inner").withColumnRenamed("root", "source_resource_name")
 
@@ -56,7 +56,7 @@ def unused_grants(source_catalog: DataFrame, log: DataFrame) -> DataFrame:
     )
     # Only presence and the latest time matter here, so redeliveries needn't be removed.
     use = (
-        access.flatten(access.tracked(log), "root", "principal", "event_time")
+        access.deliveries(log)
         .groupBy(F.col("root").alias("resource_name"), "principal")
         .agg(ascii_lower("principal").alias("caller"), F.max("event_time").alias("last_call"))
     )
@@ -71,7 +71,7 @@ def clean_up_risk(
     latest_rows: DataFrame,
     mappings: DataFrame,
     latest_projects: DataFrame,
-    log: DataFrame,
+    calls: DataFrame,
     scope: str,
     run_date: date,
     recent_days: int = 7,
@@ -83,10 +83,9 @@ def clean_up_risk(
     )
     candidates = transferred.select(*RESOURCE_KEY).distinct().join(new_names, RESOURCE_KEY)
     start, end = utc_midnight(run_date - timedelta(days=recent_days)), utc_midnight(run_date)
-    recent = log.where((F.col("event_time") >= start) & (F.col("event_time") < end))
+    recent = calls.where((F.col("event_time") >= start) & (F.col("event_time") < end))
     use = (
-        access.resource_calls(recent, "principal", "is_write")
-        .where("principal IS NOT NULL")
+        recent.where("principal IS NOT NULL")
         .groupBy(F.col("root").alias("resource_name"), "principal")
         .agg(*access.call_totals())
     )
@@ -100,7 +99,7 @@ def project_transfer_impact(
     mappings: DataFrame,
     source_catalog: DataFrame,
     target_catalog: DataFrame,
-    log: DataFrame,
+    calls: DataFrame,
 ) -> DataFrame:
     """Give each project one sheet: resources left to transfer, their use, and lost members."""
     losing = (
@@ -119,7 +118,7 @@ def project_transfer_impact(
             F.expr("count_if(loses) AS losing_count"),
         )
     )
-    use = _use_by_project(pending, log)
+    use = _use_by_project(pending, calls)
     return (
         stock.join(use, "project_id", "left")
         .select("project_id", "pending_count", "unmapped_count", *use.columns[1:], "losing_count")
@@ -127,12 +126,11 @@ def project_transfer_impact(
     )
 
 
-def broken_callers(resource_rows: DataFrame, log: DataFrame, run_date: date) -> DataFrame:
+def broken_callers(resource_rows: DataFrame, calls: DataFrame, run_date: date) -> DataFrame:
     """Name the principals whose calls on a resource fail more often since it was transferred.
 
     Calls on the day of the transfer count on neither side, as snapshots don't tell its hour.
     """
-    calls = access.resource_calls(log, "principal", "log_date", "is_failure")
     named = calls.where("principal IS NOT NULL").withColumnRenamed("root", "resource_name")
     return (
         lookup(named, transfer_dates(resource_rows, run_date), "resource_name", "inner")
@@ -147,13 +145,13 @@ def broken_callers(resource_rows: DataFrame, log: DataFrame, run_date: date) ->
     )
 
 
-def _use_by_project(resources: DataFrame, log: DataFrame) -> DataFrame:
+def _use_by_project(resources: DataFrame, calls: DataFrame) -> DataFrame:
     """Per project: how many of the resources are called, how often, and by how many principals."""
     # A name stored under both kinds is two resources, but each call on it is still one call.
     owners = resources.groupBy("project_id", F.col("resource_name").alias("root")).agg(
         F.count("*").alias("resources")
     )
-    callers = access.resource_calls(log, "principal").groupBy("root", "principal").count()
+    callers = calls.where("root IS NOT NULL").groupBy("root", "principal").count()
     by_name, by_principal = ["project_id", "root", "resources"], ["project_id", "principal"]
     return (
         lookup(callers, owners, "root", "inner")

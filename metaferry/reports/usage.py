@@ -37,7 +37,7 @@ def audit_filter_coverage(log: DataFrame) -> DataFrame:
     """Show per service and method what the audit export keeps, and why it drops the rest."""
     method = ["service_name", "method_name"]
     return (
-        access.flatten(log, *access.ENTRY_KEY, *method)
+        access.flatten(log)
         .groupBy(*method)
         .agg(
             DEFAULT_FILTER.verdict(*method).alias("verdict"),
@@ -75,16 +75,16 @@ def audit_log_coverage(
     )
 
 
-def resource_usage(latest_rows: DataFrame, log: DataFrame, run_date: date) -> DataFrame:
+def resource_usage(latest_rows: DataFrame, calls: DataFrame, run_date: date) -> DataFrame:
     """Show how actively each current resource, with its contents, is used; idle ones too.
 
     Calls are totalled per day and per principal, and those rows counted. That makes two copies
     of each call, where two distinct counts beside the totals would make three.
     """
-    calls = access.resource_calls(log, "principal", "is_write")
     by_day, by_principal = ["root", "day"], ["root", "principal"]
     usage = (
-        calls.withColumn("day", utc_day("event_time"))
+        calls.where("root IS NOT NULL")
+        .withColumn("day", utc_day("event_time"))
         .groupingSets([by_day, by_principal], "root", "day", "principal")
         .agg(*access.call_totals())
         .groupBy(F.col("root").alias("resource_name"))
@@ -106,17 +106,18 @@ def resource_usage(latest_rows: DataFrame, log: DataFrame, run_date: date) -> Da
     )
 
 
-def top_callers_per_project(log: DataFrame, top: int = 5) -> DataFrame:
+def top_callers_per_project(calls: DataFrame, top: int = 5) -> DataFrame:
     """Name each project's heaviest callers: the people and accounts to warn before a transfer.
 
     A project's total is ranked along with its callers, ahead of them, so no join is needed to
     bring it back. Spark applies the limit on the rank before the shuffle, so a project with
     very many callers sends only ``top + 1`` rows per task.
     """
-    calls = access.calls(log, "project_id", "principal").where("principal IS NOT NULL")
-    counts = calls.groupingSets(
-        [["project_id", "principal"], ["project_id"]], "project_id", "principal"
-    ).agg(F.expr("count(*) AS call_count"), F.expr("max(event_time) AS last_call"))
+    counts = (
+        calls.where("principal IS NOT NULL")
+        .groupingSets([["project_id", "principal"], ["project_id"]], "project_id", "principal")
+        .agg(F.expr("count(*) AS call_count"), F.expr("max(event_time) AS last_call"))
+    )
     project = Window.partitionBy("project_id")
     heaviest_first = project.orderBy(F.desc("call_count"), F.asc_nulls_first("principal"))
     return (
@@ -135,18 +136,16 @@ def top_callers_per_project(log: DataFrame, top: int = 5) -> DataFrame:
     )
 
 
-def client_integrations(log: DataFrame) -> DataFrame:
+def client_integrations(calls: DataFrame) -> DataFrame:
     """List the client programs that still call the old API, and the methods each needs ported."""
     methods = sorted(DEFAULT_FILTER.methods)
     # One bit per tracked method lets a hash aggregation gather them; a set would need a sort.
-    position = F.find_in_set(
-        F.substring_index("payload.method_name", ".", -1), F.lit(",".join(methods))
-    )
-    product = F.expr("substring_index(coalesce(payload.user_agent, ''), ' ', 1) AS product")
-    calls = access.calls(log, "project_id", "principal", "is_write", product, position.alias("bit"))
+    position = F.find_in_set(F.substring_index("method_name", ".", -1), F.lit(",".join(methods)))
     used = F.filter(F.lit(methods), lambda _, index: F.bit_get("methods", index + 1) == 1)
     return (
-        calls.selectExpr("*", "substring_index(product, '/', 1) AS client_name")
+        calls.withColumn("bit", position)
+        .selectExpr("*", "substring_index(coalesce(user_agent, ''), ' ', 1) AS product")
+        .selectExpr("*", "substring_index(product, '/', 1) AS client_name")
         .selectExpr("*", "substring(product, length(client_name) + 2) AS client_version")
         .groupBy("client_name", "client_version")
         .agg(
@@ -166,8 +165,11 @@ def api_adoption(log: DataFrame, run_date: date, quiet_days: int = 7) -> DataFra
 
     One that has used both counts as switched after ``quiet_days`` without using the old one.
     """
-    on_either = log.where(F.col("payload.service_name").isin(SOURCE_SERVICE, TARGET_SERVICE))
-    is_old = (F.col("payload.service_name") == SOURCE_SERVICE).alias("is_old")
+    on_either = (
+        access.flatten(log)
+        .where(F.col("service_name").isin(SOURCE_SERVICE, TARGET_SERVICE))
+        .withColumn("is_old", F.col("service_name") == SOURCE_SERVICE)
+    )
     stage = first_match(
         {
             "old_only": F.expr("new_count = 0"),
@@ -177,7 +179,7 @@ def api_adoption(log: DataFrame, run_date: date, quiet_days: int = 7) -> DataFra
         otherwise="mixed",
     )
     return (
-        access.entries(on_either, "principal", is_old)
+        access.once(on_either)
         .where("principal IS NOT NULL")
         .groupBy("principal")
         .agg(
@@ -190,14 +192,12 @@ def api_adoption(log: DataFrame, run_date: date, quiet_days: int = 7) -> DataFra
     )
 
 
-def peak_request_rates(log: DataFrame, quota: int = 60) -> DataFrame:
+def peak_request_rates(calls: DataFrame, quota: int = 60) -> DataFrame:
     """Find each project's busiest minute per location, and the minutes above ``quota`` calls."""
     place = ["project_id", "location"]
     per_minute = (
-        access.on_resources(log)
+        calls.where("root IS NOT NULL")
         .withColumns(names.segments("root"))
-        .select(*access.ENTRY_KEY, *place)
-        .distinct()
         .groupBy(*place, utc_floor("event_time", MINUTE).alias("minute"))
         .count()
     )
@@ -210,7 +210,7 @@ def peak_request_rates(log: DataFrame, quota: int = 60) -> DataFrame:
     )
 
 
-def transfer_windows(log: DataFrame, window_hours: int = 4) -> DataFrame:
+def transfer_windows(calls: DataFrame, window_hours: int = 4) -> DataFrame:
     """Find the time of day at which making a project's resources read-only disturbs least.
 
     The UTC day is cut into windows of ``window_hours``. The one with the fewest writes wins,
@@ -228,8 +228,7 @@ def transfer_windows(log: DataFrame, window_hours: int = 4) -> DataFrame:
     ]
     hour = utc_hour("event_time")
     return (
-        access.calls(log, "project_id", "is_write")
-        .withColumn("start_hour", hour - hour % window_hours)
+        calls.withColumn("start_hour", hour - hour % window_hours)
         .groupBy("project_id")
         .agg(F.array_min(F.array(*windows)).alias("best"), F.count_if("is_write").alias("writes"))
         .selectExpr(

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from metaferry.functions.basics import utc_midnight
 from metaferry.model import KINDS, Kind
+from metaferry.operators import access
 from metaferry.runtime import in_parallel, union_all
 from metaferry.sources import snapshots, tables
 from metaferry.sources.workspace import Workspace
@@ -78,6 +79,13 @@ class Inputs:
         log = self.workspace.read(tables.AUDIT_LOG)
         return log.where(F.col("event_time") >= utc_midnight(self.since)) if self.since else log
 
+    @cached_property
+    def calls(self) -> DataFrame:
+        """Each call of the old catalog once: as ``store_calls`` keeps them, else from the log."""
+        if not self.workspace.exists(tables.CALLS):
+            return access.calls(self.log)
+        return self._recent(self.workspace.read(tables.CALLS), "log_date")
+
     @cached_property
     def messages(self) -> DataFrame:
         """All deliveries of queued tasks."""
@@ -115,8 +123,8 @@ class Inputs:
             to_mapping_rows(self.workspace.read(tables.MAPPINGS[kind]), kind) for kind in self.kinds
         )
 
-    def _recent(self, history: DataFrame) -> DataFrame:
-        return history.where(F.col(tables.SNAPSHOT_DATE) >= self.since) if self.since else history
+    def _recent(self, history: DataFrame, day: str = tables.SNAPSHOT_DATE) -> DataFrame:
+        return history.where(F.col(day) >= self.since) if self.since else history
 
     def _stack(self, read: Callable[[tables.Table], DataFrame]) -> DataFrame:
         reads = [partial(read, tables.SNAPSHOTS[kind]) for kind in self.kinds]

@@ -149,6 +149,24 @@ AUDIT_LOG = Table(
     required=("insert_id", "event_time", "receive_time", "project_id"),
 )
 
+CALLS = Table(
+    "calls",
+    struct(
+        insert_id=STRING,
+        event_time=TIMESTAMP,
+        project_id=STRING,
+        principal=STRING,
+        method_name=STRING,
+        resource_type=STRING,
+        root=STRING,
+        user_agent=STRING,
+        is_machine=BOOLEAN,
+        is_write=BOOLEAN,
+        is_failure=BOOLEAN,
+        log_date=DATE,
+    ),
+)
+
 TASK_MESSAGES = Table(
     "task_messages",
     struct(task_id=BIGINT, task_type=STRING, enqueued_at=TIMESTAMP, body=STRING),
@@ -165,5 +183,6 @@ ALL = (
     *MAPPINGS.values(),
     IAM_POLICIES,
     AUDIT_LOG,
+    CALLS,
     TASK_MESSAGES,
 )

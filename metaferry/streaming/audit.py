@@ -7,14 +7,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from metaferry.functions.audit import DEFAULT_FILTER, AuditFilter
-from metaferry.functions.basics import HOUR, utc_floor
+from metaferry.functions.basics import HOUR, utc_day, utc_floor
 from metaferry.operators import access
 from metaferry.operators.resources import transfer_dates
 from metaferry.operators.skew import lookup
 from metaferry.runtime import materialize
 from metaferry.sources.inputs import Inputs
-from metaferry.sources.tables import AUDIT_LOG, BIGINT, DATE, STRING, TIMESTAMP, Table, struct
-from metaferry.sources.workspace import Workspace
+from metaferry.sources.tables import (
+    AUDIT_LOG,
+    BIGINT,
+    CALLS,
+    DATE,
+    STRING,
+    TIMESTAMP,
+    Table,
+    struct,
+)
+from metaferry.sources.workspace import Workspace, folder_name
 from metaferry.streaming.journal import Journal
 from metaferry.streaming.runner import (
     CATCH_UP,
@@ -55,10 +64,22 @@ def export_audit_log(
 ) -> DataFrame:
     """Copy the old catalog's tracked entries, whole, into a table partitioned by their day."""
     kept = access.tracked(schedule.open(workspace, AUDIT_LOG), audit_filter)
-    dated = kept.select("*", access.field("log_date"))
+    dated = kept.withColumn("log_date", utc_day("event_time"))
     return _append_by_day(workspace, EXPORTED_LOG, dated, schedule, checkpoint_dir)
 
 
+def store_calls(workspace: Workspace, schedule: Schedule = CATCH_UP) -> DataFrame:
+    """Keep a flat table of the old catalog's calls, each once, partitioned by their day.
+
+    Dropping redeliveries shuffles the whole log, and is the larger part of most usage reports.
+    Once this table exists they read it instead, so it has to be kept current from then on.
+    """
+    deliveries = CALLS.conform(access.deliveries(schedule.open(workspace, AUDIT_LOG)))
+    calls = Journal(workspace, folder_name(CALLS), CALLS.schema, access.ENTRY_KEY, "log_date")
+    for_each_batch(workspace, CALLS.name, deliveries, calls.add, schedule)
+    return calls.read()
+
+
 def refresh_interactions(workspace: Workspace, schedule: Schedule = CATCH_UP) -> DataFrame:
     """Add the permission checks of newly arrived log files to the stored interactions."""
     kept = access.tracked(schedule.open(workspace, AUDIT_LOG))
@@ -79,10 +100,9 @@ def stream_access_summary(workspace: Workspace, schedule: Schedule = CATCH_UP) -
 
 def stream_hourly_calls(workspace: Workspace, schedule: Schedule = CATCH_UP) -> DataFrame:
     """Keep a table of calls per hour and method class, correcting past hours for late calls."""
-    kept = access.tracked(schedule.open(workspace, AUDIT_LOG))
-    fields = ("log_date", "resource_type", "is_write", "is_failure")
-    deliveries = access.flatten(kept, *access.ENTRY_KEY, *fields)
-    seen = Journal(workspace, "journals/calls", deliveries.schema, access.ENTRY_KEY, "log_date")
+    columns = (*access.ENTRY_KEY, "log_date", "resource_type", "is_write", "is_failure")
+    deliveries = access.deliveries(schedule.open(workspace, AUDIT_LOG)).select(*columns)
+    seen = Journal(workspace, "journals/hourly", deliveries.schema, access.ENTRY_KEY, "log_date")
     store = workspace.versioned(HOURLY_CALLS)
 
     def add_to_hours(batch: DataFrame, batch_id: int) -> None:
@@ -111,13 +131,16 @@ def stream_transferred_write_alerts(
     The day of the transfer itself is spared, as snapshots don't tell its hour.
     """
     transfers = materialize(transfer_dates(Inputs(workspace).resource_rows, run_date))
-    write_rows = schedule.open(workspace, AUDIT_LOG).where(access.field("is_write"))
     details = ("principal", "method_name", "status_code", "log_date")
-    writes = access.on_resources(write_rows, *details).withColumnRenamed("root", "resource_name")
+    writes = (
+        access.deliveries(schedule.open(workspace, AUDIT_LOG))
+        .where("is_write")
+        .selectExpr(*access.ENTRY_KEY, "root AS resource_name", *details)
+    )
 
     def to_alerts(rows: DataFrame) -> DataFrame:
         late = lookup(rows, transfers, "resource_name", "inner").where("log_date > transferred_on")
-        return late.selectExpr(*access.ENTRY_KEY, "resource_name", "transferred_on", *details)
+        return late.select("insert_id", "event_time", "resource_name", "transferred_on", *details)
 
     job = "transferred_write_alerts"
     alerts = Journal(workspace, job, to_alerts(writes).schema, access.ENTRY_KEY, "log_date")

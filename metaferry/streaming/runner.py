@@ -44,7 +44,7 @@ def for_each_batch(
     workspace: Workspace,
     job: str,
     stream: DataFrame,
-    handle: Callable[[DataFrame, int], None],
+    handle: Callable[[DataFrame, int], object],
     schedule: Schedule,
 ) -> None:
     """Pass each micro-batch to ``handle``, which may see the last one again after a restart."""

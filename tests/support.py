@@ -69,7 +69,8 @@ class Lake:
     def stored(self, name: str, *columns: str) -> Counter:
         """Columns of an output, read without the library."""
         source = f"read_parquet('{self.output / name}/**/*.parquet', hive_partitioning = true)"
-        return Counter(duckdb.sql(f"SELECT {', '.join(columns)} FROM {source}").fetchall())
+        with duckdb.connect() as database:
+            return Counter(database.sql(f"SELECT {', '.join(columns)} FROM {source}").fetchall())
 
     def messages(self, folder: str) -> list[dict]:
         files = sorted((self.output / "messages" / folder).rglob("*.json"))
@@ -182,7 +183,8 @@ def connect(folder: Path) -> duckdb.DuckDBPyConnection:
 
 def assert_matches_sql(result: DataFrame, folder: Path, sql: str) -> None:
     """The same columns and the same bag of rows; floats may differ in their last digits."""
-    expected = connect(folder).sql(sql).arrow().read_all()
+    with connect(folder) as database:
+        expected = database.sql(sql).arrow().read_all()
     assert result.columns == expected.column_names
 
     def exact_part(row):

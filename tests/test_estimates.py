@@ -102,7 +102,7 @@ def test_heavy_callers_stand_out_from_more_principals_than_the_sketch_holds(spar
             'oldcatalog.v1.Catalog.GetEntry' AS method_name,
             struct({subject} AS principal_subject, '' AS principal_email) AS authentication_info
         ) AS payload"""
-    )
+    ).to(AUDIT_LOG.schema)
     found = estimated(estimates.approx_heavy_callers(log))
     assert found == {"heavy": [pytest.approx(2000, abs=400), 400_000]}
     assert rows(estimates.approx_heavy_callers(log.where("payload IS NULL"))) == bag()

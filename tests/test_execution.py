@@ -10,8 +10,11 @@ from metaferry.jobs import views
 from metaferry.operators.policies import fetch_policies
 from metaferry.queries import governance, migration, traffic
 from metaferry.queries.presets import open_inputs
+from metaferry.reports import usage
 from metaferry.sources.snapshots import write_snapshot
-from tests.support import GROUP_MAPPINGS, GROUPS, TODAY, frame, group_row, settings
+from metaferry.sources.tables import AUDIT_LOG
+from metaferry.streaming import audit
+from tests.support import GROUP_MAPPINGS, GROUPS, TODAY, call, frame, group_row, settings
 
 NOTHING_FITS_A_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -40,14 +43,16 @@ def shuffle_count(plan: str) -> int:
     return len(re.findall(r"^\(\d+\) Exchange$", plan, re.MULTILINE))
 
 
-def test_a_log_report_reads_only_the_nested_fields_it_needs(spark, sample, plan_of):
-    read = detail(plan_of(traffic.access_summary(spark, sample)), "ReadSchema")
-    assert set(re.findall(r"(\w+):(?:string|int|boolean|timestamp)", read)) == {
-        "method_name",
-        "principal_subject",
-        "principal_email",
-        "permission_type",
-    }
+@pytest.mark.parametrize(
+    ("query", "fields"),
+    [
+        (traffic.access_summary, "method_name principal_subject principal_email permission_type"),
+        (traffic.peak_request_rates, "insert_id event_time service_name method_name resource_name"),
+    ],
+)
+def test_a_log_report_reads_only_the_nested_fields_it_needs(spark, sample, plan_of, query, fields):
+    read = detail(plan_of(query(spark, sample)), "ReadSchema")
+    assert re.findall(r"(\w+):(?:string|int|boolean|timestamp)", read) == fields.split()
 
 
 def test_the_audit_filter_and_the_time_range_reach_the_scan(spark, sample, plan_of):
@@ -94,3 +99,10 @@ def test_fetching_policies_takes_one_shuffle(spark, sample, plan_of):
     requests = data.latest_rows.withColumnRenamed("managing_system", "policy_system")
     fetched = fetch_policies(requests, data.source_catalog, data.target_catalog)
     assert shuffle_count(plan_of(fetched)) == 1
+
+
+def test_stored_calls_save_a_report_the_shuffle_of_the_log(lake, plan_of):
+    lake.add(AUDIT_LOG, call())
+    assert shuffle_count(plan_of(usage.transfer_windows(lake.inputs.calls))) == 2
+    audit.store_calls(lake.workspace)
+    assert shuffle_count(plan_of(usage.transfer_windows(lake.inputs.calls))) == 1

@@ -10,6 +10,7 @@ import pytest
 
 from metaferry import Workspace
 from metaferry.learning import activity, anomalies, profiles
+from metaferry.operators import access
 from metaferry.queries.presets import FORECAST_CUTOFF
 from metaferry.sources.tables import AUDIT_LOG
 from tests.support import NOON, TODAY, bag, call, frame, group_name, rows
@@ -109,7 +110,8 @@ def test_planted_departures_are_flagged_and_habits_are_not(spark):
                 log.append(call(principal=name, at=at, status=status, permissions=checks))
     redelivered = [call(principal="steady2")] * 200
 
-    flagged = anomalies.detect_unusual_access(frame(spark, log + redelivered, AUDIT_LOG.schema))
+    calls = access.calls(frame(spark, log + redelivered, AUDIT_LOG.schema))
+    flagged = anomalies.detect_unusual_access(calls)
     assert rows(flagged, "principal", "log_date", "reason") == bag(
         *(
             (name, NOON.date() + timedelta(days=day), reason)

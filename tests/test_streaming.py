@@ -7,7 +7,7 @@ from datetime import timedelta
 
 import pytest
 
-from metaferry import TARGET, Workspace
+from metaferry import TARGET, Inputs, Workspace
 from metaferry.sources import snapshots, tables
 from metaferry.sources.versioned import VersionedTable
 from metaferry.streaming import audit, consumers, inventory
@@ -94,6 +94,17 @@ def test_a_log_without_tracked_entries_exports_an_empty_table(lake, tmp_path):
     assert (tmp_path / "own" / "commits").exists()
 
 
+def test_stored_calls_take_the_place_of_those_from_the_log(lake):
+    repeated = call(resource=group_name("g") + "/entries/e")
+    lake.add(LOG, repeated, call("StarEntry"), call(at=LONG_AGO, principal=None))
+    lake.add(LOG, repeated)
+    from_log = rows(lake.inputs.calls)
+    audit.store_calls(lake.workspace, FILE_BY_FILE)
+    assert rows(lake.inputs.calls) == from_log and from_log.total() == 2
+    assert all("/calls.parquet/log_date=" in path for path in lake.inputs.calls.inputFiles())
+    assert Inputs(lake.workspace, since=NOON.date()).calls.count() == 1
+
+
 def test_the_access_summary_counts_a_replayed_batch_once(lake):
     lake.add(LOG, call(), call(principal=None), call(principal="user:bob"))
     with crash_in(VersionedTable, "upsert", after=True):
