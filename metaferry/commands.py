@@ -4,7 +4,17 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from metaferry.jobs import backlog, explore, gather, maintenance, migrate, views, workflows
+from metaferry.jobs import (
+    backlog,
+    explore,
+    gather,
+    imports,
+    maintenance,
+    migrate,
+    summaries,
+    views,
+    workflows,
+)
 from metaferry.learning import activity, anomalies, profiles
 from metaferry.operators import hierarchy
 from metaferry.plans import dispatch, queueing, steps
@@ -68,12 +78,12 @@ JOBS = _by_name(
     views.build_analytics_views,
     views.refresh_policy_comparison,
     views.view_freshness,
-    maintenance.import_stored_tables,
-    maintenance.reload_catalog,
+    imports.import_stored_tables,
+    imports.reload_catalog,
     maintenance.validate_snapshot_rows,
     maintenance.compact_snapshots,
-    maintenance.resource_state_history,
-    maintenance.approx_rolling_activity,
+    summaries.resource_state_history,
+    summaries.approx_rolling_activity,
     maintenance.repair_policy_keys,
     activity.predict_resource_activity,
     activity.score_resource_activity,

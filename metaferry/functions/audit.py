@@ -1,5 +1,6 @@
 """Classify the entries of the API audit log."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import reduce
 from operator import or_
@@ -99,7 +100,7 @@ class AuditFilter:
             otherwise="unlisted",
         )
 
-    def _qualify(self, methods) -> list[str]:
+    def _qualify(self, methods: Iterable[str]) -> list[str]:
         return [self.method_prefix + name for name in methods]
 
 

@@ -51,7 +51,9 @@ def segments(name: ColumnOrName) -> dict[str, Column]:
     }
 
 
-def _build(project: ColumnOrName, location: ColumnOrName, collection: Column, id_: ColumnOrName):
+def _build(
+    project: ColumnOrName, location: ColumnOrName, collection: Column, id_: ColumnOrName
+) -> Column:
     return F.concat(F.lit("projects/"), project, F.lit("/locations/"), location, collection, id_)
 
 

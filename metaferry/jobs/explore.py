@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from metaferry.jobs.maintenance import DAILY_SKETCHES
+from metaferry.jobs.summaries import DAILY_SKETCHES
 from metaferry.jobs.views import register_analytics_views, register_resource_view
 from metaferry.model import KINDS
 from metaferry.sources import tables

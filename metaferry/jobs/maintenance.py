@@ -1,7 +1,7 @@
-"""Jobs that import, check, tidy and condense the stored tables.
+"""Jobs that check and tidy the stored tables.
 
-None of them touches the table that it reads. Those that rewrite a table put it, under its usual
-name, in a folder of its own in the output folder, which can then be given as a first input folder.
+None of them touches the table that it reads. Each writes a folder of its own in the output
+folder, whose tables bear the usual names, so that it can be given as a first input folder.
 """
 
 from datetime import date
@@ -12,79 +12,13 @@ from pyspark.sql import DataFrame
 from metaferry.model import KINDS, Kind
 from metaferry.operators import quality, resources
 from metaferry.operators.policies import repair_keys
-from metaferry.operators.skew import clustered, lookup
-from metaferry.reports import estimates
-from metaferry.reports.history import state_periods
+from metaferry.operators.skew import clustered
 from metaferry.runtime import in_parallel, materialize, union_all
 from metaferry.sources.inputs import Inputs
-from metaferry.sources.snapshots import read_written, to_resource_rows, to_snapshot_rows
-from metaferry.sources.tables import (
-    BINARY,
-    DATE,
-    IAM_POLICIES,
-    MAPPINGS,
-    PROJECT_SNAPSHOTS,
-    SNAPSHOT_DATE,
-    SNAPSHOTS,
-    SOURCE_CATALOG,
-    Table,
-    struct,
-)
+from metaferry.sources.snapshots import to_resource_rows, to_snapshot_rows
+from metaferry.sources.tables import IAM_POLICIES, SNAPSHOT_DATE, SNAPSHOTS
 from metaferry.sources.workspace import Workspace, folder_name
 
-DAILY_SKETCHES = Table(
-    "daily_activity_sketches",
-    struct(log_date=DATE, principals=BINARY, resources=BINARY),
-    key=("log_date",),
-)
-
-
-def import_stored_tables(workspace: Workspace) -> DataFrame:
-    """Copy the snapshots, mappings and policies gathered so far into the output folder.
-
-    Jobs add to the output folder's tables, which then hide those of the inputs. Importing lets
-    them continue an existing history instead, and partitions the snapshots by date. Dates that
-    are stored already are kept, and a second import adds nothing. Returns each table's size.
-    """
-    given = Workspace(workspace.spark, workspace.input_dirs)
-
-    def import_snapshots(table: Table) -> DataFrame:
-        stored_dates = read_written(workspace, table).select(SNAPSHOT_DATE).distinct()
-        rows = lookup(table.conform(given.read(table)), stored_dates, SNAPSHOT_DATE, "left_anti")
-        by_date = clustered(rows, SNAPSHOT_DATE)
-        workspace.write_partitions(folder_name(table), by_date, [SNAPSHOT_DATE])
-        return read_written(workspace, table)
-
-    def import_mappings(table: Table) -> DataFrame:
-        store = workspace.versioned(table)
-        return store.replace(store.read().union(given.read_or_empty(table)).distinct())
-
-    def import_policies(table: Table) -> DataFrame:
-        store = workspace.versioned(table)
-        store.append(given.read_or_empty(table), "imported")
-        return store.read()
-
-    imports = [
-        *((import_snapshots, table) for table in (PROJECT_SNAPSHOTS, *SNAPSHOTS.values())),
-        *((import_mappings, table) for table in MAPPINGS.values()),
-        (import_policies, IAM_POLICIES),
-    ]
-    stored = in_parallel(workspace.spark, *(partial(step, table) for step, table in imports))
-    return union_all(
-        rows.selectExpr(f"'{table.name}' AS table_name", "count(*) AS row_count")
-        for (_, table), rows in zip(imports, stored)
-    )
-
-
-def reload_catalog(workspace: Workspace) -> DataFrame:
-    """Replace the output folder's state of the old catalog with the input's export of it.
-
-    After a job has changed the catalog, later jobs read the state that it stored. Reload once a
-    fresh export shows those changes, so that they also see what else has happened since.
-    """
-    export = Workspace(workspace.spark, workspace.input_dirs).read(SOURCE_CATALOG)
-    return workspace.versioned(SOURCE_CATALOG).replace(export.distinct())
-
 
 def validate_snapshot_rows(workspace: Workspace, run_date: date) -> DataFrame:
     """Split all stored resource rows into ``accepted`` tables and a quarantine; return that."""
@@ -122,26 +56,6 @@ def compact_snapshots(workspace: Workspace, since: date | None = None) -> DataFr
     return union_all(in_parallel(workspace.spark, *(partial(store, kind) for kind in KINDS)))
 
 
-def resource_state_history(workspace: Workspace, run_date: date) -> DataFrame:
-    """Store the periods in which each resource kept one state, to look up any day's state."""
-    periods = state_periods(Inputs(workspace).resource_rows, run_date)
-    return workspace.write("resource_state_history", periods)
-
-
-def approx_rolling_activity(
-    workspace: Workspace, window_days: int = 7, since: date | None = None
-) -> DataFrame:
-    """Store a sketch of each day's activity, and estimate each trailing window's from them.
-
-    New sketches are merged into the stored ones. So days stay after the log has dropped them,
-    and a regular run only needs to read the log ``since`` the last day that may have changed.
-    """
-    store = workspace.versioned(DAILY_SKETCHES)
-    new = estimates.daily_activity_sketches(Inputs(workspace, since=since).log)
-    stored = store.replace(estimates.merge_days(store.read().union(new)))
-    return estimates.rolling_activity(stored, window_days)
-
-
 def repair_policy_keys(workspace: Workspace) -> DataFrame:
     """Rewrite the policy table under ``repaired``, with the keys that the comparison joins on.
 

@@ -1,6 +1,7 @@
 """Publish, transfer and clean up: what each request does to the old catalog, and its outcome.
 
-A request is a row with a ``task_type``, a ``kind`` and a ``resource_name``.
+A request is a row with a ``kind`` and a ``resource_name``. The same rules apply in three ways:
+``decide`` for a job, ``settle`` for a batch of one task type, and ``replay`` for a mixed backlog.
 """
 
 from pyspark.sql import DataFrame
@@ -52,7 +53,7 @@ def to_requests(tasks: DataFrame) -> DataFrame:
 
 
 def decide(task_type: str, resources: DataFrame, source_catalog: DataFrame) -> DataFrame:
-    """The ``outcome`` and ``status`` of one request on each of the distinct ``resources``."""
+    """The ``outcome`` and ``status`` of asking once for each resource, however often listed."""
     return _first_outcomes(task_type, resources, source_catalog).drop("request_count")
 
 

@@ -2,7 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from metaferry.jobs import backlog, gather, maintenance, migrate, views, workflows
+from metaferry.jobs import (
+    backlog,
+    gather,
+    imports,
+    maintenance,
+    migrate,
+    summaries,
+    views,
+    workflows,
+)
 from metaferry.model import ENTRY_GROUP, TAG_TEMPLATE
 from metaferry.queries.presets import (
     FOLDER,
@@ -147,7 +156,7 @@ def import_stored_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per table, with its number of rows afterwards.
     """
-    return maintenance.import_stored_tables(Workspace(spark, data_dir))
+    return imports.import_stored_tables(Workspace(spark, data_dir))
 
 
 def validate_snapshot_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -172,7 +181,7 @@ def resource_state_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per resource and period. ``valid_to`` is exclusive, and null while the state holds.
     """
-    return maintenance.resource_state_history(Workspace(spark, data_dir), RUN_DATE)
+    return summaries.resource_state_history(Workspace(spark, data_dir), RUN_DATE)
 
 
 def repair_policy_keys(spark: SparkSession, data_dir: str) -> DataFrame:

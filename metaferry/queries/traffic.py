@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from metaferry.jobs import maintenance
+from metaferry.jobs import summaries
 from metaferry.learning import activity, anomalies, profiles
 from metaferry.queries.presets import FORECAST_CUTOFF, PROJECT, RUN_DATE, open_inputs
 from metaferry.reports import dependencies, estimates, usage
@@ -130,7 +130,7 @@ def approx_rolling_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per day with tracked entries, for the seven days that end on it.
     """
-    return maintenance.approx_rolling_activity(Workspace(spark, data_dir))
+    return summaries.approx_rolling_activity(Workspace(spark, data_dir))
 
 
 def approx_heavy_callers(spark: SparkSession, data_dir: str) -> DataFrame:

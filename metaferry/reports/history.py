@@ -6,7 +6,7 @@ than there are snapshot dates.
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from metaferry.functions.ancestry import ancestry_text, organization_of
@@ -44,7 +44,7 @@ def snapshot_health(project_rows: DataFrame, resource_rows: DataFrame, run_date:
     day = F.col("created_at")
     table = Window.partitionBy("table_name")
 
-    def is_last_where(condition):
+    def is_last_where(condition: Column) -> Column:
         return day.eqNullSafe(F.max(F.when(condition, day)).over(table))
 
     return (

@@ -1,10 +1,15 @@
 """The file formats in which tables can be delivered. The ending of a table's name tells which."""
 
-from pyspark.sql import DataFrame, SparkSession
+from typing import TypeVar
+
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from metaferry import files
 
+Reader = TypeVar("Reader", DataFrameReader, DataStreamReader)
+
 # A line that doesn't fit the schema fails the job; read as nulls, it would pass for real data.
 _STRICT_TEXT = {"mode": "FAILFAST", "timeZone": "UTC"}
 
@@ -39,6 +44,6 @@ def stream_files(
     return stream.selectExpr(*schema.names)
 
 
-def _configure(reader, path: str, schema: StructType):
+def _configure(reader: Reader, path: str, schema: StructType) -> Reader:
     file_format = path.rsplit(".", 1)[1]
     return reader.format(file_format).schema(schema).options(**FORMATS[file_format])

@@ -6,7 +6,7 @@ from datetime import timedelta
 import pytest
 
 from metaferry import Workspace
-from metaferry.jobs import maintenance
+from metaferry.jobs import summaries
 from metaferry.queries import traffic
 from metaferry.queries.statements import with_terms
 from metaferry.reports import estimates
@@ -68,17 +68,17 @@ def test_stored_sketches_answer_any_range_without_the_log(lake):
     calls = [call(principal=who, at=NOON + timedelta(n)) for n, who in callers.items()]
     lake.add(AUDIT_LOG, *calls)
     lake.add(AUDIT_LOG, call(principal=None, resource=group_name("g")))
-    maintenance.approx_rolling_activity(lake.workspace)
-    sketches = lake.workspace.read(maintenance.DAILY_SKETCHES)
+    summaries.approx_rolling_activity(lake.workspace)
+    sketches = lake.workspace.read(summaries.DAILY_SKETCHES)
     assert rows(sketches.agg(*estimates.activity_estimates())) == bag((2, 1))
 
 
 def test_stored_sketches_outlive_the_log(lake, tmp_path):
     lake.add(AUDIT_LOG, call(at=NOON - timedelta(1)), call(principal="user:bob"))
-    maintenance.approx_rolling_activity(lake.workspace)
+    summaries.approx_rolling_activity(lake.workspace)
     add_file(tmp_path / "later", AUDIT_LOG, [call(principal="user:cy")])
     later = Workspace(lake.spark, str(tmp_path / "later"), str(lake.output))
-    assert rows(maintenance.approx_rolling_activity(later), "principal_estimate") == bag(1, 3)
+    assert rows(summaries.approx_rolling_activity(later), "principal_estimate") == bag(1, 3)
 
 
 def test_heavy_callers(spark, folder):

@@ -7,7 +7,7 @@ import pytest
 
 from metaferry import ENTRY_GROUP, TARGET, Inputs, Workspace, files
 from metaferry.errors import MissingTablesError
-from metaferry.jobs import gather, maintenance, migrate, views, workflows
+from metaferry.jobs import gather, imports, maintenance, migrate, views, workflows
 from metaferry.operators.policies import fetch_policies, repair_keys
 from metaferry.sources import tables
 from metaferry.sources.versioned import VersionedTable
@@ -272,7 +272,7 @@ def test_imported_tables_are_continued_and_never_doubled(company):
     company.add(GROUP_MAPPINGS, (group_name("old"), "x"), (group_name("old"), "x"))
     company.add(tables.IAM_POLICIES, (group_name("old"), "SOURCE", []))
     gather.discover_resources(company.workspace, TODAY)
-    first, second = (rows(maintenance.import_stored_tables(company.workspace)) for _ in range(2))
+    first, second = (rows(imports.import_stored_tables(company.workspace)) for _ in range(2))
     assert first == second == bag(
         ("project_snapshots", 1),
         ("entry_group_snapshots", 4),
@@ -289,7 +289,7 @@ def test_a_reload_brings_in_what_the_export_gained(company):
     before = rows(company.workspace.adopt(tables.SOURCE_CATALOG).read(), "resource_name")
     company.add(tables.SOURCE_CATALOG, (group_name("new"), 3), (group_name("new"), 3))
     assert rows(company.inputs.source_catalog, "resource_name") == before
-    maintenance.reload_catalog(company.workspace)
+    imports.reload_catalog(company.workspace)
     assert rows(company.inputs.source_catalog, "resource_name") == before + bag(group_name("new"))
 
 
