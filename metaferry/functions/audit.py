@@ -67,6 +67,9 @@ METHOD_CLASSES = {
     "ENTRY": ("Entry",),
 }
 
+# The status with which the old catalog refuses a write to a transferred resource.
+READ_ONLY_STATUS = 9
+
 _SERVICE_ACCOUNT = r"^serviceAccount:[^@]+@([^@]+)\.iam\.example\z"
 
 

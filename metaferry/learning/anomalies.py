@@ -1,6 +1,6 @@
 """Flag the days on which a principal departs from its own normal use of the catalog.
 
-A principal's normal use is learned from its other active days, and each day gets three scores
+A principal's normal use is learned from its other active days, and each day gets four scores
 that read like standard deviations:
 
 ``volume``
@@ -8,18 +8,22 @@ that read like standard deviations:
     evens out counting noise, and in units of the principal's own day-to-day spread. This finds
     retry storms, crawls and runaway jobs.
 ``failures``
-    Failed calls against the failure rate of the earlier days. This finds clients that a
-    transfer or a clean-up broke.
+    Failed calls against the failure rate of the earlier days. This finds clients that lost
+    their access, or whose resources were cleaned up.
 ``writes``
     Writes against the write rate of the earlier days. This finds readers that turn to writing.
+``read_only``
+    Calls refused as read-only against their rate on the earlier days. This finds the day on
+    which a transfer broke a client.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from metaferry.functions.audit import READ_ONLY_STATUS
 from metaferry.functions.basics import first_match
 
-SIGNALS = ("volume", "failures", "writes")
+SIGNALS = ("volume", "failures", "writes", "read_only")
 
 # A baseline needs at least this many other active days.
 _LEAST_BASELINE_DAYS = 3
@@ -30,6 +34,11 @@ _MAD_TO_DEVIATION = 1.4826
 # The least spread of a count's square root: 0.5 for independent calls, more for calls in sessions.
 _LEAST_SPREAD = 0.75
 
+# Each rate starts from one imagined call, which keeps it from being exactly 0 or 1. That call may
+# as well have failed or written as not, but only a transfer makes a refusal as read-only likely.
+_EVEN_PRIOR = 0.5
+_READ_ONLY_PRIOR = 0.001
+
 
 def detect_unusual_access(calls: DataFrame, threshold: float = 4.0) -> DataFrame:
     """List each principal's days with a score of at least ``threshold``, and what stands out."""
@@ -50,6 +59,7 @@ def detect_unusual_access(calls: DataFrame, threshold: float = 4.0) -> DataFrame
             "usual_failure_rate",
             "write_count",
             "usual_write_rate",
+            "read_only_count",
         )
     )
 
@@ -66,6 +76,7 @@ def score_days(calls: DataFrame) -> DataFrame:
             F.expr("count(*) AS call_count"),
             F.expr("count_if(is_failure) AS failed_count"),
             F.expr("count_if(is_write) AS write_count"),
+            F.expr(f"count_if(status_code = {READ_ONLY_STATUS}) AS read_only_count"),
         )
     )
     all_days = Window.partitionBy("principal")
@@ -73,10 +84,9 @@ def score_days(calls: DataFrame) -> DataFrame:
     has_other_days = F.count("*").over(all_days) > _LEAST_BASELINE_DAYS
     has_earlier_days = F.count("*").over(earlier_days) >= _LEAST_BASELINE_DAYS
 
-    def earlier_rate(count: str) -> Column:
-        # Half a call on either side keeps the rate from being exactly 0 or 1.
+    def earlier_rate(count: str, prior: float = _EVEN_PRIOR) -> Column:
         hits, calls = F.sum(count).over(earlier_days), F.sum("call_count").over(earlier_days)
-        return F.when(has_earlier_days, (hits + 0.5) / (calls + 1))
+        return F.when(has_earlier_days, (hits + prior) / (calls + 1))
 
     spread = F.median(F.abs("excess")).over(all_days) * _MAD_TO_DEVIATION
     return (
@@ -85,6 +95,7 @@ def score_days(calls: DataFrame) -> DataFrame:
                 "usual_calls": F.when(has_other_days, F.median("call_count").over(all_days)),
                 "usual_failure_rate": earlier_rate("failed_count"),
                 "usual_write_rate": earlier_rate("write_count"),
+                "usual_read_only_rate": earlier_rate("read_only_count", _READ_ONLY_PRIOR),
             }
         )
         .withColumn("excess", F.expr("sqrt(call_count) - sqrt(usual_calls)"))
@@ -93,6 +104,7 @@ def score_days(calls: DataFrame) -> DataFrame:
                 "volume_score": F.col("excess") / F.greatest(spread, F.lit(_LEAST_SPREAD)),
                 "failures_score": F.expr(_surprise("failed_count", "usual_failure_rate")),
                 "writes_score": F.expr(_surprise("write_count", "usual_write_rate")),
+                "read_only_score": F.expr(_surprise("read_only_count", "usual_read_only_rate")),
             }
         )
         .drop("excess")

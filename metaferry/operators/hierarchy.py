@@ -36,7 +36,7 @@ def walk_up(nodes: DataFrame) -> DataFrame:
         "parent_id AS next_id",
     )
     parents = nodes.selectExpr("parent_id AS node_id").distinct()
-    under_way = materialize(starts.join(parents, "node_id", "left_semi"))
+    under_way = starts.join(parents, "node_id", "left_semi")
     finished: list[DataFrame] = []
     while True:
         known = union_all([under_way, *finished])

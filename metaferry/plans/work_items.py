@@ -14,6 +14,7 @@ from metaferry.model import SOURCE, SYSTEMS, TAG_TEMPLATE, TARGET, Scope
 from metaferry.operators.pacing import routing_location
 from metaferry.operators.quality import parse_names
 from metaferry.operators.scope import mapped_in_scope, private_templates_in_scope
+from metaferry.runtime import in_parallel
 from metaferry.sources.inputs import Inputs
 
 
@@ -26,8 +27,8 @@ def to_collect(inputs: Inputs, scope: Scope, systems: Sequence[str] = SYSTEMS) -
 
 def to_publish(inputs: Inputs, scope: Scope) -> DataFrame:
     """Private templates, which the new catalog copies only once they are public."""
-    templates = replace(inputs, kinds=[TAG_TEMPLATE]).latest_rows
-    return parse_names(private_templates_in_scope(templates, inputs.latest_projects, scope))
+    templates, projects = _latest_snapshots(replace(inputs, kinds=[TAG_TEMPLATE]))
+    return parse_names(private_templates_in_scope(templates, projects, scope))
 
 
 def to_transfer(inputs: Inputs, scope: Scope) -> DataFrame:
@@ -41,6 +42,11 @@ def to_clean_up(inputs: Inputs, scope: Scope) -> DataFrame:
 
 
 def _mapped(inputs: Inputs, scope: Scope, systems: Sequence[str]) -> DataFrame:
-    return mapped_in_scope(
-        inputs.latest_rows, inputs.mappings, inputs.latest_projects, scope, systems
-    )
+    resources, projects = _latest_snapshots(inputs)
+    return mapped_in_scope(resources, inputs.mappings, projects, scope, systems)
+
+
+def _latest_snapshots(inputs: Inputs) -> list[DataFrame]:
+    """The resources and the projects, whose latest dates are looked up side by side."""
+    spark = inputs.workspace.spark
+    return in_parallel(spark, lambda: inputs.latest_rows, lambda: inputs.latest_projects)

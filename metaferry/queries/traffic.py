@@ -168,6 +168,7 @@ def cluster_principals(spark: SparkSession, data_dir: str) -> DataFrame:
 def detect_unusual_access(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag the days on which a principal departs from its habits, as a broken client does.
 
-    One row per principal and unusual day, with whether volume, failures or writes stand out.
+    One row per principal and unusual day, with what stands out: its volume, its failures, its
+    writes, or writes refused as read-only.
     """
     return anomalies.detect_unusual_access(open_inputs(spark, data_dir).calls)

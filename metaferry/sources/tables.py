@@ -160,6 +160,7 @@ CALLS = Table(
         resource_type=STRING,
         root=STRING,
         user_agent=STRING,
+        status_code=INT,
         is_machine=BOOLEAN,
         is_write=BOOLEAN,
         is_failure=BOOLEAN,

@@ -98,13 +98,15 @@ def test_planted_departures_are_flagged_and_habits_are_not(spark):
         ("steady0", 9): (120, 0.03, 0.2),
         ("steady1", 12): (12, 1.0, 0.2),
         ("reader", 15): (12, 0.0, 1.0),
+        ("steady3", 10): habits["steady3"],
     }
     log = [call(principal="newcomer") for _ in range(90)]
+    log += [call(principal="steady3", at=NOON + timedelta(day), status=9) for day in (10, 10, 11)]
     for name, habit in habits.items():
         for day in range(20):
             calls, failures, writes = planted.get((name, day), habit)
             for _ in range(random.randint(calls * 2 // 3, calls * 4 // 3)):
-                status = 9 if random.random() < failures else None
+                status = 7 if random.random() < failures else None
                 checks = ["DATA_WRITE" if random.random() < writes else "DATA_READ"]
                 at = NOON + timedelta(days=day)
                 log.append(call(principal=name, at=at, status=status, permissions=checks))
