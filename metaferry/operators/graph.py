@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from metaferry.operators.skew import lookup
-from metaferry.runtime import materialize, union_all
+from metaferry.runtime import materialize
 
-# A search merges its finished levels into one table when it has this many, to keep plans short.
-_MAX_LEVEL_TABLES = 8
+# A search stores its progress, and checks whether it is done, after this many hops.
+_HOPS_PER_PASS = 6
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -35,7 +35,7 @@ def _least_neighbours(links: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Move each link's lower end on to that node's least neighbour."""
     onward = _least_neighbours(links).withColumnRenamed("high", "low")
-    return lookup(links, onward, "low").selectExpr("high", "coalesce(least, low) AS low").distinct()
+    return lookup(links, onward, "low").selectExpr("high", "coalesce(least, low) AS low")
 
 
 def _small_star(links: DataFrame) -> DataFrame:
@@ -54,23 +54,26 @@ def _are_stars(links: DataFrame) -> bool:
 def shortest_paths(edges: DataFrame, targets: DataFrame) -> DataFrame:
     """For every node that reaches a target: the least ``hops`` and the least next node ``via``.
 
-    ``edges`` lead from ``node`` to ``via``; ``targets`` has distinct values of ``node``. The
-    search is breadth-first and has no depth limit. Each level writes only the nodes it adds.
+    ``edges`` lead from ``node`` to ``via``; ``targets`` has values of ``node``. The search has no
+    depth limit, and each hop is one join and one aggregation.
     """
-    edges = materialize(edges.where("node != via").distinct())
-    frontier = materialize(targets.selectExpr("node", "0 AS hops", "string(NULL) AS via"))
-    levels = [frontier]
-    for hops in count(1):
-        newest = frontier.selectExpr("node AS via")
-        frontier = materialize(
-            lookup(edges, newest, "via", "left_semi")
-            .groupBy("node")
-            .agg(F.lit(hops).alias("hops"), F.min("via").alias("via"))
-            .join(union_all(levels).select("node"), "node", "left_anti")
-        )
-        if frontier.isEmpty():
-            break
-        levels.append(frontier)
-        if len(levels) >= _MAX_LEVEL_TABLES:
-            levels = [materialize(union_all(levels))]
-    return union_all(levels)
+    # An edge from each target to itself keeps it in the search; all others are found again from it.
+    stay = targets.selectExpr("node", "node AS via")
+    edges = materialize(edges.where("node != via").unionByName(stay).distinct())
+    reached = edges.where("node = via").selectExpr("node", "0 AS hops")
+    for radius in count(_HOPS_PER_PASS, _HOPS_PER_PASS):
+        for _ in range(_HOPS_PER_PASS):
+            reached = _one_hop_further(reached, edges)
+        reached = materialize(reached)
+        if reached.where(F.col("hops") == radius).isEmpty():
+            return reached
+
+
+def _one_hop_further(reached: DataFrame, edges: DataFrame) -> DataFrame:
+    """Give each node with an edge to a reached one the best way through any of those."""
+    return (
+        lookup(edges, reached.selectExpr("node AS via", "hops"), "via", "inner")
+        .selectExpr("node", "if(node = via, 0, hops + 1) AS hops", "nullif(via, node) AS via")
+        .groupBy("node")
+        .agg(F.expr("min(hops) AS hops"), F.expr("min(struct(hops, via)).via AS via"))
+    )

@@ -11,6 +11,9 @@ the smaller set fewer still. Call that number a set's slack.
 * A large set has too many such subsets. Its signatures are its ``slack + 1`` rarest members,
   one of which any similar set must have among its own (prefix filtering; Xiao et al.,
   "Efficient Similarity Joins for Near Duplicate Detection", 2008).
+
+Where even the rarest members are common, many unlike sets share a signature. A 64-bit fingerprint
+of each set rules nearly all of those pairs out inside the join, before they become rows.
 """
 
 from fractions import Fraction
@@ -25,6 +28,12 @@ from metaferry.runtime import materialize
 # Subsets are listed only for sets whose slack is at most this.
 _MAX_DROPPED = 2
 
+# Each member flips one bit, so two fingerprints differ in no more bits than their sets in members.
+_FINGERPRINT = "reduce(members, 0L, (bits, member) -> bits ^ shiftleft(1L, hash(member) & 63))"
+
+# What a signature carries of its set.
+_SET = ("id", "size", "fingerprint")
+
 
 def similar_sets(sets: DataFrame, threshold: float) -> DataFrame:
     """The pairs of sets whose Jaccard similarity is at least ``threshold``.
@@ -37,7 +46,11 @@ def similar_sets(sets: DataFrame, threshold: float) -> DataFrame:
     bound = Fraction(str(threshold))
     sets = materialize(
         sets.selectExpr(
-            "monotonically_increasing_id() AS id", "name", "members", "size(members) AS size"
+            "monotonically_increasing_id() AS id",
+            "name",
+            "members",
+            "size(members) AS size",
+            f"{_FINGERPRINT} AS fingerprint",
         )
     )
     pairs = _candidates(sets, bound)
@@ -68,7 +81,7 @@ def _candidates(sets: DataFrame, bound: Fraction) -> DataFrame:
     def signatures(side: str, share: Fraction) -> DataFrame:
         slack = f"bigint(size) * {share.numerator} div {share.denominator}"
         both = _subsets(small, slack).unionByName(by_rarity.where(f"dropped <= {slack}"))
-        return both.select("signature", F.struct("size", "id", "dropped").alias(side))
+        return both.select("signature", F.struct(*_SET, "dropped").alias(side))
 
     most_shared = "least(larger.size - larger.dropped, smaller.size - smaller.dropped)"
     return (
@@ -79,6 +92,10 @@ def _candidates(sets: DataFrame, bound: Fraction) -> DataFrame:
             f"bigint({most_shared}) * {bound.denominator + bound.numerator}"
             f" >= bigint(larger.size + smaller.size) * {bound.numerator}"
         )
+        .where(
+            f"bit_count(larger.fingerprint ^ smaller.fingerprint) * {smaller_share.denominator}L"
+            f" <= bigint(larger.size + smaller.size) * {smaller_share.numerator}"
+        )
         .selectExpr("larger.id AS larger_id", "smaller.id AS smaller_id")
         .distinct()
     )
@@ -86,7 +103,7 @@ def _candidates(sets: DataFrame, bound: Fraction) -> DataFrame:
 
 def _subsets(sets: DataFrame, slack: str) -> DataFrame:
     """A hash of every subset that lacks at most ``slack`` members: the XOR of what is left."""
-    rows = sets.selectExpr("id", "size", "transform(members, m -> xxhash64(m)) AS hashes")
+    rows = sets.selectExpr(*_SET, "transform(members, m -> xxhash64(m)) AS hashes")
     rows = rows.selectExpr(
         "*", "reduce(hashes, 0L, (all, one) -> all ^ one) AS signature", "0 AS dropped", "0 AS at"
     )
@@ -95,23 +112,22 @@ def _subsets(sets: DataFrame, slack: str) -> DataFrame:
         # Staying at the same position drops nothing; a later position drops the member there.
         choices = rows.selectExpr("*", f"explode(sequence(at, if({may_drop}, size, at))) AS next")
         rows = choices.selectExpr(
-            "id",
-            "size",
+            *_SET,
             "hashes",
             "if(next > at, signature ^ hashes[next - 1], signature) AS signature",
             "dropped + int(next > at) AS dropped",
             "next AS at",
         )
-    return rows.select("id", "size", "signature", "dropped")
+    return rows.select(*_SET, "signature", "dropped")
 
 
 def _members_by_rarity(sets: DataFrame) -> DataFrame:
     """A hash of every member, with the number of rarer members in its set as ``dropped``."""
-    members = sets.selectExpr("id", "size", "explode(members) AS member").selectExpr(
-        "id", "size", "xxhash64(member) AS signature"
+    members = sets.selectExpr(*_SET, "explode(members) AS member").selectExpr(
+        *_SET, "xxhash64(member) AS signature"
     )
     rarest_first = Window.partitionBy("id").orderBy("count", "signature")
     counted = lookup(members, members.groupBy("signature").count(), "signature")
     return counted.select(
-        "id", "size", "signature", (F.row_number().over(rarest_first) - 1).alias("dropped")
+        *_SET, "signature", (F.row_number().over(rarest_first) - 1).alias("dropped")
     )

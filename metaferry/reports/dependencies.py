@@ -42,21 +42,14 @@ def migration_waves(log: DataFrame) -> DataFrame:
     hubs = writes.groupBy("writer").agg(F.min("project_id").alias("hub"))
     links = lookup(writes, hubs, "writer").selectExpr("project_id AS a", "hub AS b")
     components = graph.connected_components(links).withColumnRenamed("node", "project_id")
-
-    # Counting each writer at its hub counts it once per wave.
-    writers = hubs.groupBy(F.col("hub").alias("project_id")).agg(F.count("*").alias("writers"))
-    projects = (
-        activity.select("project_id")
-        .distinct()
-        .join(components, "project_id", "left")
-        .selectExpr("project_id", "coalesce(component, project_id) AS wave_id")
+    in_waves = lookup(activity, components, "project_id").withColumn(
+        "wave_id", F.coalesce("component", "project_id")
     )
-    waves = (
-        projects.join(writers, "project_id", "left")
-        .groupBy("wave_id")
-        .agg(F.expr("count(*) AS wave_size"), F.expr("coalesce(sum(writers), 0) AS wave_writers"))
+    waves = in_waves.groupBy("wave_id").agg(
+        F.count_distinct("project_id").alias("wave_size"),
+        F.count_distinct("writer").alias("wave_writers"),
     )
-    return lookup(projects, waves, "wave_id")
+    return lookup(in_waves.select("project_id", "wave_id").distinct(), waves, "wave_id")
 
 
 def dependency_reach(log: DataFrame, latest_projects: DataFrame, scope: str) -> DataFrame:

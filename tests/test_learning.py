@@ -82,11 +82,14 @@ def test_clusters_are_about_as_tight_as_the_best_of_ten_runs(spark, test_data, t
     assert centres.principal_count.to_dict() == result.cluster_id.value_counts().to_dict()
 
 
-def test_clustering_copes_with_no_or_one_profile(lake):
+def test_clustering_copes_with_fewer_profiles_than_clusters(lake):
     lake.add(AUDIT_LOG, call(principal=None))
     assert rows(profiles.cluster_principals(lake.workspace)) == bag()
     lake.add(AUDIT_LOG, call(principal="user:ann"), call(principal="user:bob"))
     assert rows(profiles.cluster_principals(lake.workspace), "cluster_id") == bag(0, 0)
+    lake.add(AUDIT_LOG, call("CreateTag", "user:cy", permissions=["DATA_WRITE"]))
+    sizes = rows(profiles.cluster_principals(lake.workspace), "cluster_id").values()
+    assert sorted(sizes) == [1, 2]
 
 
 def test_planted_departures_are_flagged_and_habits_are_not(spark):

@@ -6,7 +6,7 @@ from metaferry.learning import anomalies
 from metaferry.queries import planning, traffic
 from metaferry.queries.presets import open_inputs
 from metaferry.queries.statements import with_terms
-from tests.support import assert_matches_sql, bag, connect, rows
+from tests.support import assert_matches_sql, bag, rows
 
 
 def test_the_forecast_covers_every_resource_called_before_the_cutoff(spark, awkward_dir):
