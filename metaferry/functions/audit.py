@@ -2,8 +2,6 @@
 
 from collections.abc import Iterable
 from dataclasses import dataclass
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -115,16 +113,14 @@ def principal(subject: ColumnOrName, email: ColumnOrName) -> Column:
     return F.coalesce(subject, F.concat(F.lit("user:"), email))
 
 
-def method_class(method: ColumnOrName) -> Column:
-    """The type of object that a method acts on; ``''`` if it is unknown."""
-    method = as_column(method)
-    return first_match(
-        {
-            label: reduce(or_, map(method.endswith, endings))
-            for label, endings in METHOD_CLASSES.items()
-        },
-        otherwise="",
+def method_class(method: str) -> Column:
+    """The type of object that the method in the named column acts on; ``''`` if it is unknown."""
+    cases = " ".join(
+        f"WHEN endswith({method}, '{ending}') THEN '{label}'"
+        for label, endings in METHOD_CLASSES.items()
+        for ending in endings
     )
+    return F.expr(f"CASE {cases} ELSE '' END")
 
 
 def is_write(permission_types: ColumnOrName) -> Column:

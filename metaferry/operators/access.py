@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from metaferry.functions import audit, names
 from metaferry.functions.audit import DEFAULT_FILTER, AuditFilter
-from metaferry.functions.basics import is_true, utc_day
+from metaferry.functions.basics import utc_day
 from metaferry.sources.tables import CALLS
 
 # An insert id may be reused; only together with the event time does it identify an entry.
@@ -32,10 +32,6 @@ SUMMARY_COUNTS = {
     "entry_calls": "count_if(resource_type = 'ENTRY')",
 }
 
-_SUBJECT = "payload.authentication_info.principal_subject"
-_EMAIL = "payload.authentication_info.principal_email"
-_PERMISSION_TYPES = "payload.authorization_info.permission_type"
-
 
 def tracked(log: DataFrame, audit_filter: AuditFilter = DEFAULT_FILTER) -> DataFrame:
     """The log rows that record use of the old catalog, still nested, redeliveries included."""
@@ -47,24 +43,22 @@ def flatten(log: DataFrame) -> DataFrame:
 
     ``root`` is the resource that the row is on, if any, and ``resource_type`` its method's class.
     """
-    return log.select(
-        "insert_id",
-        "event_time",
-        "receive_time",
-        "project_id",
-        "payload.service_name",
-        "payload.method_name",
-        "payload.resource_name",
-        "payload.user_agent",
-        "payload.status_code",
-        F.col(_PERMISSION_TYPES).alias("permission_types"),
-        utc_day("event_time").alias("log_date"),
-        names.root("payload.resource_name").alias("root"),
-        audit.method_class("payload.method_name").alias("resource_type"),
-        audit.principal(_SUBJECT, _EMAIL).alias("principal"),
-        is_true(F.col(_SUBJECT).startswith("serviceAccount:")).alias("is_machine"),
-        audit.is_write(_PERMISSION_TYPES).alias("is_write"),
-        audit.is_failure("payload.status_code").alias("is_failure"),
+    fields = log.selectExpr(
+        "* EXCEPT (payload)",
+        "payload.* EXCEPT (authentication_info, authorization_info)",
+        "payload.authentication_info.*",
+        "payload.authorization_info.permission_type AS permission_types",
+    )
+    return fields.withColumns(
+        {
+            "log_date": utc_day("event_time"),
+            "root": names.root("resource_name"),
+            "resource_type": audit.method_class("method_name"),
+            "principal": audit.principal("principal_subject", "principal_email"),
+            "is_machine": F.expr("startswith(principal_subject, 'serviceAccount:') IS TRUE"),
+            "is_write": audit.is_write("permission_types"),
+            "is_failure": audit.is_failure("status_code"),
+        }
     )
 
 

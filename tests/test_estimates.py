@@ -22,7 +22,8 @@ def folder(request, test_data, awkward_dir):
 def exact(folder, sql):
     """The statement's rows by their first column."""
     statement = with_terms(f"-- uses: tracked_rows\n{sql}")
-    return {key: values for key, *values in connect(folder).sql(statement).fetchall()}
+    with connect(folder) as database:
+        return {key: values for key, *values in database.sql(statement).fetchall()}
 
 
 def estimated(result, *columns):
