@@ -58,3 +58,10 @@ def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file, and the folders above it."""
     system, hadoop_path = _resolve(spark, path)
     system.create(hadoop_path).close()
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file another name on the same file system."""
+    system, hadoop_path = _resolve(spark, path)
+    if not system.rename(hadoop_path, _resolve(spark, new_path)[1]):
+        raise OSError(f"can't rename {path} to {new_path}")
