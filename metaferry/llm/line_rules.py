@@ -4,13 +4,13 @@ Everything is a column expression over one row, so nothing is shuffled and no Py
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from metaferry.llm.frames import WORD, let, named, or_empty, total, unused_name, words_of
+from metaferry.llm.frames import let, named, or_empty, total, unused_name, words_of
 
 RULES = ("boilerplate", "navigation", "punctuation")
 
@@ -154,23 +154,40 @@ def _facts(text: Column, lines: Column) -> Column:
 
 
 def _words_in_repeated_runs(words: Column) -> Column:
-    """How many words lie in a run of three that occurs twice. Sorting brings equal runs together."""
-    runs = F.transform(
-        F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0))),
-        lambda word, at: F.struct(
-            F.concat_ws(" ", word, words[at + 1], words[at + 2]).alias("run"), at.alias("at")
-        ),
-    )
+    """How many words lie in a run of three that occurs twice.
+
+    Sorting brings equal runs together. Numbers sort much faster than strings, so each run's hash
+    and place are packed into one, and only the runs that share a hash are compared as text.
+    """
 
-    def repeated_places(ordered):
-        def has_twin(run, rank):
-            before, after = F.get(ordered, rank - 1), F.get(ordered, rank + 1)
-            return (run["run"] == before["run"]) | (run["run"] == after["run"])
+    def run_at(at):
+        return [words[at], words[at + 1], words[at + 2]]
 
-        return F.sort_array(F.filter(ordered, has_twin)["at"])
+    def packed(_, at):
+        return F.shiftleft(F.hash(*run_at(at)).cast("long"), 32) + at
+
+    def spelled(at):
+        return F.struct(F.concat_ws(" ", *run_at(at)).alias("run"), at.alias("at"))
 
     def covered(places):
         gaps = F.transform(places, lambda at, n: F.least(F.get(places, n + 1) - at, F.lit(3)))
         return total(gaps, lambda gap: gap)
 
-    return let(let(F.sort_array(runs), repeated_places), covered)
+    firsts = F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0)))
+    suspects = _with_twins(F.transform(firsts, packed), lambda key: F.shiftright(key, 32))
+    places = F.transform(suspects, lambda key: key.bitwiseAND(2**32 - 1).cast("int"))
+    repeated = _with_twins(F.transform(places, spelled), lambda entry: entry["run"])
+    return let(F.sort_array(repeated["at"]), covered)
+
+
+def _with_twins(values: Column, key: Callable[[Column], Column]) -> Column:
+    """The values that share their key with another. The key must lead their sort order."""
+
+    def twins(ordered):
+        def has_twin(value, rank):
+            before, after = key(F.get(ordered, rank - 1)), key(F.get(ordered, rank + 1))
+            return (key(value) == before) | (key(value) == after)
+
+        return F.filter(ordered, has_twin)
+
+    return let(F.sort_array(values), twins)
