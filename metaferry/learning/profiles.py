@@ -23,9 +23,6 @@ SHARES = {
 # K-means can settle in a poor optimum, so the best of several seeded starts is kept.
 _STARTS = 4
 
-# Among this few points, k-means|| may pick fewer centres than asked for, on which the fit fails.
-_FEW_PROFILES = 50
-
 
 def cluster_principals(workspace: Workspace, clusters: int = 5) -> DataFrame:
     """Assign each principal to a cluster of similar use, and store each one's centre and size."""
@@ -52,15 +49,14 @@ def assign_clusters(profiles: DataFrame, clusters: int) -> DataFrame:
     features = array_to_vector(F.array(*SHARES))
     # Light users share few profiles, so each distinct one is fitted once, with a weight.
     distinct = materialize(profiles.groupBy(*SHARES).count())
-    profile_count = distinct.limit(_FEW_PROFILES + clusters).count()
-    if min(clusters, profile_count) < 2:
+    k = min(clusters, distinct.count())
+    if k < 2:
         return profiles.withColumn("cluster_id", F.lit(0))
     points = distinct.select(features.alias("features"), "count")
 
     def fit(seed: int) -> KMeansModel:
-        kmeans = KMeans(k=min(clusters, profile_count), seed=seed, tol=1e-3, weightCol="count")
-        if profile_count <= _FEW_PROFILES:
-            kmeans.setInitMode("random")
+        # Seeding can gain as little as one centre per step, and the fit needs all k of them.
+        kmeans = KMeans(k=k, initSteps=k, seed=seed, tol=1e-3, weightCol="count")
         return kmeans.setPredictionCol("cluster_id").fit(points)
 
     models = in_parallel(profiles.sparkSession, *(partial(fit, seed) for seed in range(_STARTS)))

@@ -7,9 +7,17 @@ from pyspark.sql import functions as F
 
 from metaferry.functions import names, policies
 from metaferry.model import GLOBAL_LOCATION, RESOURCE_KEY, SOURCE, TARGET
-from metaferry.operators.mapping import with_target_names
 from metaferry.operators.resources import live_resources
-from metaferry.operators.skew import KEY_HASH, expand, fetch, hash_first, lookup
+from metaferry.operators.skew import (
+    KEY_HASH,
+    fetch,
+    hash_first,
+    having_keys,
+    lookup,
+    match_counted,
+    restore_repeats,
+)
+from metaferry.runtime import materialize
 
 POLICY_KEY = ["resource_name", "policy_system"]
 
@@ -51,9 +59,12 @@ def fetch_policies(
     A request has a ``kind``, name segments and a ``policy_system``. ``legacy_keys`` files aspect
     types' policies as if they were templates', as older collections did. The policy comparison
     can't find them under those keys; see ``repair_keys``.
+
+    The catalogs are cut down to the requested names before any of their policies is shuffled.
     """
     wanted = requests.select(policy_name().alias("resource_name"), "policy_system")
-    fetched = fetch(wanted, live_policies(source_catalog, target_catalog), POLICY_KEY)
+    live = having_keys(live_policies(source_catalog, target_catalog), wanted)
+    fetched = fetch(wanted, live, POLICY_KEY)
     if legacy_keys:
         legacy_name = F.regexp_replace("resource_name", _ASPECT_TYPES, "$1/tagTemplates/")
         fetched = fetched.withColumn("resource_name", legacy_name)
@@ -79,18 +90,15 @@ def compare_policies(
         "policy_name": F.coalesce("target_resource_name", "resource_name"),
         "is_mapped": F.isnotnull("target_resource_name"),
     }
-    return (
-        with_target_names(resource_rows.select(*RESOURCE_KEY), mappings)
-        .transform(expand, source, ["resource_name"])
-        .withColumns(target_key)
-        .transform(expand, target, list(target_key))
-        .select(
-            F.col("kind").alias("resource_type"),
-            "resource_name",
-            "target_resource_name",
-            policies.or_empty("source_bindings").alias("source_bindings"),
-            policies.or_empty("target_bindings").alias("target_bindings"),
-        )
+    named = match_counted(resource_rows.select(*RESOURCE_KEY), mappings, RESOURCE_KEY)
+    with_source = materialize(match_counted(named, source, ["resource_name"]))
+    with_both = match_counted(with_source.withColumns(target_key), target, list(target_key))
+    return restore_repeats(with_both).select(
+        F.col("kind").alias("resource_type"),
+        "resource_name",
+        "target_resource_name",
+        policies.or_empty("source_bindings").alias("source_bindings"),
+        policies.or_empty("target_bindings").alias("target_bindings"),
     )
 
 

@@ -2,18 +2,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metaferry.runtime import estimated_bytes
-
 KEY_HASH = "_key_hash"
 
-# A key with more rows than this is worth spreading over several tasks.
-HOT_KEY_ROWS = 100_000
+# How many equal rows one row stands for, until ``restore_repeats``.
+REPEATS = "_repeats"
 
-# One task can handle a table of this size, so it isn't searched for hot keys.
-SMALL_TABLE_BYTES = 32 * 1024 * 1024
+# One task makes at most this many copies of a row in one go.
+SLICE_ROWS = 10_000
 
 
 def hash_first(*keys: str) -> list[Column | str]:
@@ -47,16 +45,77 @@ def lookup(
     return rows.join(table.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
-def expand(rows: DataFrame, table: DataFrame, on: list[str]) -> DataFrame:
-    """Each row once per matching row of ``table``, or once without. Either side may be skewed.
+def expand(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Each row once per matching row of ``table``, or once without. Either side may be skewed."""
+    return restore_repeats(match_counted(rows, table, on))
+
+
+def match_counted(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
+    """A left join in which equal rows of ``table`` match once, and multiply ``REPEATS`` instead."""
+    if REPEATS not in rows.columns:
+        rows = rows.withColumn(REPEATS, F.lit(1))
+    kept = [name for name in rows.columns if name != REPEATS]
+    values = [name for name in table.columns if name not in on]
+    text = match_counted_sql("{rows}", "{table}", on, kept, values)
+    return rows.sparkSession.sql(text, rows=rows, table=table)
+
+
+def match_counted_sql(
+    rows: str, table: str, on: Sequence[str], kept: Sequence[str], values: Sequence[str]
+) -> str:
+    """``match_counted`` as SQL, for the ``kept`` columns of one relation and another's ``values``.
 
-    Adaptive execution splits both sides of an inner join, but only the left side of a left join.
-    If ``table`` has a hot key, the rows with and without a match are therefore joined apart.
+    Adaptive execution splits both sides of an inner join, but only the left side of a left join,
+    so the rows with and without a match are joined apart; both joins share one shuffle of
+    ``rows``. Nothing is broadcast, as repeats compress so well that no file tells their size.
     """
-    if not _has_hot_key(table, on):
-        return rows.join(table, on, "left")
-    unmatched = lookup(rows, table.select(*on).dropna().distinct(), on, "left_anti")
-    return rows.join(table, on).unionByName(unmatched, allowMissingColumns=True)
+    keyed = f"{table} WHERE {' AND '.join(f'{key} IS NOT NULL' for key in on)}"
+    same_key = " AND ".join(f"l.{key} <=> r.{key}" for key in on)
+    left, keys = ", ".join(f"l.{name}" for name in kept), ", ".join(on)
+    return f"""
+        SELECT /*+ MERGE(r) */ {left}, {", ".join(values)}, {REPEATS} * r._count AS {REPEATS}
+        FROM {rows} l JOIN (SELECT *, count(*) AS _count FROM {keyed} GROUP BY ALL) r ON {same_key}
+        UNION ALL
+        SELECT /*+ MERGE(r) */ {left}, {", ".join("NULL" for _ in values)}, {REPEATS}
+        FROM {rows} l ANTI JOIN (SELECT DISTINCT {keys} FROM {keyed}) r ON {same_key}"""
+
+
+def restore_repeats(rows: DataFrame) -> DataFrame:
+    """Each row as often as its ``REPEATS`` say, without that column."""
+    return rows.sparkSession.sql(restore_repeats_sql(rows.sparkSession, "{rows}"), rows=rows)
+
+
+def restore_repeats_sql(spark: SparkSession, rows: str) -> str:
+    """``restore_repeats`` as SQL. Rows with very many repeats are dealt out in slices first."""
+    # Slices take few bytes, so adaptive execution would merge all of them into one task.
+    tasks = spark.conf.get("spark.sql.shuffle.partitions")
+    return f"""
+        SELECT * EXCEPT ({REPEATS}, _skipped, _copy) FROM (
+            SELECT *, 0L AS _skipped FROM {rows} WHERE {REPEATS} <= {SLICE_ROWS}
+            UNION ALL (
+                SELECT /*+ REPARTITION({tasks}) */ *,
+                       explode(sequence(0L, {REPEATS} - 1, {SLICE_ROWS}L)) AS _skipped
+                FROM {rows} WHERE {REPEATS} > {SLICE_ROWS}
+            )
+        )
+        LATERAL VIEW explode(sequence(1L, least({REPEATS} - _skipped, {SLICE_ROWS}))) AS _copy"""
+
+
+def tiled(rows: DataFrame, key: str, member: str, bands: dict[str, Column], own: str) -> DataFrame:
+    """Deal one side of a self-join over the tiles of each bucket, so that no task gets it whole.
+
+    ``bands`` names the two axes of a bucket's grid and gives the number of bands on each. A row
+    goes to one band of its ``own`` axis, by a hash of ``member``, and to every tile in that band.
+    Joined on ``key`` and both axes, two rows of a bucket meet in exactly one tile.
+    """
+    (other,) = bands.keys() - {own}
+    # Tiles are small but slow, so adaptive execution must not merge their partitions by size.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (
+        rows.withColumn(own, F.pmod(F.xxhash64(member), bands[own]))
+        .withColumn(other, F.explode(F.sequence(F.lit(0), bands[other] - 1)))
+        .repartition(tasks, key, *bands)
+    )
 
 
 def fetch(requests: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -93,11 +152,5 @@ def clustered(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.hint("rebalance", *columns)
 
 
-def _has_hot_key(table: DataFrame, keys: Sequence[str]) -> bool:
-    if estimated_bytes(table) <= SMALL_TABLE_BYTES:
-        return False
-    return not table.groupBy(*keys).count().where(F.col("count") > HOT_KEY_ROWS).isEmpty()
-
-
 def _hash(keys: Sequence[str]) -> str:
     return f"xxhash64({', '.join(keys)})"

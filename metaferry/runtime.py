@@ -2,8 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import reduce
 from typing import TypeVar
 
@@ -53,9 +54,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """The optimizer's estimate of a DataFrame's size, which takes no job to get."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` on the executors for the length of a block. Lost parts are computed again.
+
+    Unlike ``materialize`` this leaves no files behind, which suits a stream's micro-batches.
+    """
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
 
 
 def in_parallel(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
