@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from metaferry.operators.skew import lookup
-from metaferry.runtime import materialize
+from metaferry.runtime import materialize, union_all
 
-# A search stores its progress, and checks whether it is done, after this many hops.
-_HOPS_PER_PASS = 6
+# A search keeps each hop's nodes in a table, and merges these once there are this many.
+_TABLES_BEFORE_MERGE = 16
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -55,25 +55,20 @@ def shortest_paths(edges: DataFrame, targets: DataFrame) -> DataFrame:
     """For every node that reaches a target: the least ``hops`` and the least next node ``via``.
 
     ``edges`` lead from ``node`` to ``via``; ``targets`` has values of ``node``. The search has no
-    depth limit, and each hop is one join and one aggregation.
+    depth limit. Each hop follows only the edges into the nodes that the hop before found, and the
+    search ends with the first hop that finds none.
     """
-    # An edge from each target to itself keeps it in the search; all others are found again from it.
-    stay = targets.selectExpr("node", "node AS via")
-    edges = materialize(edges.where("node != via").unionByName(stay).distinct())
-    reached = edges.where("node = via").selectExpr("node", "0 AS hops")
-    for radius in count(_HOPS_PER_PASS, _HOPS_PER_PASS):
-        for _ in range(_HOPS_PER_PASS):
-            reached = _one_hop_further(reached, edges)
-        reached = materialize(reached)
-        if reached.where(F.col("hops") == radius).isEmpty():
-            return reached
-
-
-def _one_hop_further(reached: DataFrame, edges: DataFrame) -> DataFrame:
-    """Give each node with an edge to a reached one the best way through any of those."""
-    return (
-        lookup(edges, reached.selectExpr("node AS via", "hops"), "via", "inner")
-        .selectExpr("node", "if(node = via, 0, hops + 1) AS hops", "nullif(via, node) AS via")
-        .groupBy("node")
-        .agg(F.expr("min(hops) AS hops"), F.expr("min(struct(hops, via)).via AS via"))
-    )
+    edges = materialize(edges.where("node != via").distinct())
+    start = targets.where("node IS NOT NULL").distinct()
+    frontier = materialize(start.selectExpr("node", "0 AS hops", "nullif(node, node) AS via"))
+    reached = [frontier]
+    for hops in count(1):
+        steps = lookup(edges, frontier.selectExpr("node AS via"), "via", "left_semi")
+        nearest = steps.groupBy("node").agg(F.lit(hops).alias("hops"), F.min("via").alias("via"))
+        seen = union_all(reached).select("node")
+        frontier = materialize(lookup(nearest, seen, "node", "left_anti"))
+        if frontier.isEmpty():
+            return union_all(reached)
+        reached.append(frontier)
+        if len(reached) >= _TABLES_BEFORE_MERGE:
+            reached = [materialize(union_all(reached))]

@@ -1,33 +1,36 @@
-"""Find all pairs of nearly equal sets without comparing every set with every other.
+"""Find pairs of nearly equal sets without comparing every set with every other.
 
-Each set yields signatures such that two sets that are similar enough are certain to share one.
-Only sets that share a signature are compared, so the result is exact.
+Each set yields signatures made of several members, so that unlike sets hardly ever share one,
+however popular their members are. Only sets that share a signature are compared, exactly.
 
-A set that is similar to a smaller one can have only a few members that the other lacks, and
-the smaller set fewer still. Call that number a set's slack.
+* A small set's signatures are its subsets after dropping as many members as a similar set may
+  lack. No pair of small sets is missed.
+* A large set has too many such subsets. Its signatures are bands of MinHash values (Broder, "On
+  the Resemblance and Containment of Documents", 1997). A pair right at the threshold is missed
+  with a chance of ``_MISS_CHANCE``, and a more similar one with far less.
 
-* A small set's signatures are its subsets after dropping up to its slack. Sets that share a
-  subset are almost always a result, so popular members cause no wasted comparisons.
-* A large set has too many such subsets. Its signatures are its ``slack + 1`` rarest members,
-  one of which any similar set must have among its own (prefix filtering; Xiao et al.,
-  "Efficient Similarity Joins for Near Duplicate Detection", 2008).
-
-Where even the rarest members are common, many unlike sets share a signature. A 64-bit fingerprint
-of each set rules nearly all of those pairs out inside the join, before they become rows.
+A signature that many sets share is cut into tiles, which go to different tasks. None is dropped.
 """
 
 from fractions import Fraction
-from math import ceil
+from math import ceil, log
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from metaferry.operators.skew import lookup
+from metaferry.operators.skew import lookup, tiled
 from metaferry.runtime import materialize
 
-# Subsets are listed only for sets whose slack is at most this.
+# Subsets are listed only for sets that may lack at most this many members.
 _MAX_DROPPED = 2
 
+# A band is made so long that sets at the threshold agree on it about this often.
+_BAND_CHANCE = 0.17
+_LONGEST_BAND = 16
+_MISS_CHANCE = 1e-4
+
+TILE_SETS = 2048
+
 # Each member flips one bit, so two fingerprints differ in no more bits than their sets in members.
 _FINGERPRINT = "reduce(members, 0L, (bits, member) -> bits ^ shiftleft(1L, hash(member) & 63))"
 
@@ -76,17 +79,22 @@ def _candidates(sets: DataFrame, bound: Fraction) -> DataFrame:
     least_large = ceil((_MAX_DROPPED + 1) / larger_share)
     small = sets.where(f"size > 0 AND size < {least_large}")
     # The partner of a large set may itself be just below the size of a large set.
-    by_rarity = _members_by_rarity(sets.where(f"size >= {ceil(least_large * bound)}"))
+    large = sets.where(f"size >= {ceil(least_large * bound)}")
+    index = _subsets(small, _slack(larger_share)).unionByName(_bands(large, float(bound)))
+    index = materialize(index)
+    shared = index.groupBy("signature").count().where("count > 1")
+    index = materialize(lookup(index, shared, "signature", "inner"))
+    grid = dict.fromkeys(["larger_band", "smaller_band"], F.ceil(F.col("count") / TILE_SETS))
 
     def signatures(side: str, share: Fraction) -> DataFrame:
-        slack = f"bigint(size) * {share.numerator} div {share.denominator}"
-        both = _subsets(small, slack).unionByName(by_rarity.where(f"dropped <= {slack}"))
-        return both.select("signature", F.struct(*_SET, "dropped").alias(side))
+        rows = index.where(f"dropped <= {_slack(share)}")
+        rows = tiled(rows, "signature", "id", grid, f"{side}_band")
+        return rows.select("signature", *grid, F.struct(*_SET, "dropped").alias(side))
 
     most_shared = "least(larger.size - larger.dropped, smaller.size - smaller.dropped)"
     return (
         signatures("larger", larger_share)
-        .join(signatures("smaller", smaller_share), "signature")
+        .join(signatures("smaller", smaller_share), ["signature", *grid])
         .where("(smaller.size, smaller.id) < (larger.size, larger.id)")
         .where(
             f"bigint({most_shared}) * {bound.denominator + bound.numerator}"
@@ -101,6 +109,11 @@ def _candidates(sets: DataFrame, bound: Fraction) -> DataFrame:
     )
 
 
+def _slack(share: Fraction) -> str:
+    """SQL for how many of its members a set may have that a similar set lacks."""
+    return f"bigint(size) * {share.numerator} div {share.denominator}"
+
+
 def _subsets(sets: DataFrame, slack: str) -> DataFrame:
     """A hash of every subset that lacks at most ``slack`` members: the XOR of what is left."""
     rows = sets.selectExpr(*_SET, "transform(members, m -> xxhash64(m)) AS hashes")
@@ -121,13 +134,14 @@ def _subsets(sets: DataFrame, slack: str) -> DataFrame:
     return rows.select(*_SET, "signature", "dropped")
 
 
-def _members_by_rarity(sets: DataFrame) -> DataFrame:
-    """A hash of every member, with the number of rarer members in its set as ``dropped``."""
-    members = sets.selectExpr(*_SET, "explode(members) AS member").selectExpr(
-        *_SET, "xxhash64(member) AS signature"
-    )
-    rarest_first = Window.partitionBy("id").orderBy("count", "signature")
-    counted = lookup(members, members.groupBy("signature").count(), "signature")
-    return counted.select(
-        *_SET, "signature", (F.row_number().over(rarest_first) - 1).alias("dropped")
+def _bands(sets: DataFrame, threshold: float) -> DataFrame:
+    """A hash of each band of a set's MinHash values."""
+    length = min(max(1, round(log(_BAND_CHANCE, threshold))), _LONGEST_BAND)
+    count = ceil(log(_MISS_CHANCE, 1 - threshold**length))
+    least = [f"array_min(transform(seeded, h -> xxhash64(h + {n})))" for n in range(length)]
+    return (
+        sets.selectExpr(*_SET, "transform(members, m -> xxhash64(m)) AS hashes")
+        .selectExpr("*", f"explode(sequence(1, {count})) AS band")
+        .selectExpr(*_SET, "transform(hashes, h -> shiftright(xxhash64(h, band), 1)) AS seeded")
+        .selectExpr(*_SET, f"xxhash64({', '.join(least)}) AS signature", "0 AS dropped")
     )
