@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import json
 import logging
 import sys
 from collections.abc import Sequence
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame
 
 from metaferry.commands import COMMANDS, JOBS, Command
 from metaferry.errors import MigrationError
+from metaferry.functions.audit import DEFAULT_FILTER, AuditFilter
 from metaferry.model import KINDS, SYSTEMS, Kind
 from metaferry.session import build_session
 from metaferry.sources.inputs import Inputs, today
@@ -26,6 +28,11 @@ def _kind(slug: str) -> Kind:
     return by_slug[slug]
 
 
+def _audit_filter(text: str) -> AuditFilter:
+    fields = dict(json.loads(text))
+    return AuditFilter(**{k: tuple(v) if isinstance(v, list) else v for k, v in fields.items()})
+
+
 # How a parameter of each type is given. Parameters of other types keep their default.
 _OPTIONS = {
     bool: {"action": "store_true"},
@@ -39,6 +46,7 @@ _OPTIONS = {
     Sequence[str]: {"nargs": "+"},
     Sequence[Kind]: {"nargs": "+", "type": _kind},
     Schedule: {"type": Schedule, "metavar": "INTERVAL"},
+    AuditFilter: {"type": _audit_filter, "metavar": "JSON"},
 }
 
 _HELP = {
@@ -47,10 +55,14 @@ _HELP = {
     "systems": f"any of {', '.join(SYSTEMS)} (default: all)",
     "schedule": "keep running, e.g. every '5 minutes' (default: catch up and stop)",
     "since": "leave out log entries and snapshot history before this day (default: read all)",
+    "audit_filter": 'which log entries count, e.g. {"methods": ["GetEntry"]} (default: all tracked)',
+    "from_export": "read the log from the table that export_audit_log keeps",
+    "append": "name a further run of the day, which adds to that day's snapshot rows",
 }
 
 # The inputs that grow with time, and so can be limited with --since.
-_HISTORIES = {"log", "calls", "project_rows", "resource_rows"}
+_LOGS = {"log", "calls"}
+_HISTORIES = {*_LOGS, "project_rows", "resource_rows"}
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -64,8 +76,7 @@ def build_parser() -> argparse.ArgumentParser:
         _add_common_options(options, is_job=name in JOBS)
         for parameter in _option_parameters(command):
             _add_option(options, parameter)
-        if _HISTORIES & inspect.signature(command).parameters.keys():
-            options.add_argument("--since", **_OPTIONS[date], help=_HELP["since"])
+        _add_input_options(options, set(inspect.signature(command).parameters))
     return parser
 
 
@@ -77,7 +88,13 @@ def run(arguments: argparse.Namespace) -> DataFrame:
     workspace = Workspace(spark, arguments.input, arguments.output)
     if given.pop("dry_run", False):
         workspace = workspace.dry_run()
-    inputs = Inputs(workspace, arguments.run_date, since=given.get("since"))
+    inputs = Inputs(
+        workspace,
+        arguments.run_date,
+        since=given.get("since"),
+        audit_filter=given.get("audit_filter") or DEFAULT_FILTER,
+        from_export=given.get("from_export", False),
+    )
     values = {}
     for name, parameter in inspect.signature(command).parameters.items():
         if parameter.annotation in (DataFrame, Workspace):
@@ -117,6 +134,16 @@ def _add_common_options(options: argparse.ArgumentParser, is_job: bool) -> None:
         add("--dry-run", action="store_true", help="write beside the output folder, not into it")
 
 
+def _add_input_options(options: argparse.ArgumentParser, parameters: set[str]) -> None:
+    """Offer the choices of ``Inputs`` that bear on the tables which a report takes."""
+    if _HISTORIES & parameters:
+        options.add_argument("--since", **_OPTIONS[date], help=_HELP["since"])
+    if _LOGS & parameters:
+        options.add_argument("--from-export", **_OPTIONS[bool], help=_HELP["from_export"])
+    if "calls" in parameters and "audit_filter" not in parameters:
+        options.add_argument("--audit-filter", **_OPTIONS[AuditFilter], help=_HELP["audit_filter"])
+
+
 def _option_parameters(command: Command) -> list[inspect.Parameter]:
     """The parameters that need an option of their own."""
     return [

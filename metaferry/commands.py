@@ -11,10 +11,13 @@ from metaferry.jobs import (
     imports,
     maintenance,
     migrate,
+    retries,
     summaries,
+    sweep,
     views,
     workflows,
 )
+from metaferry.jobs.history import extend_stored_history
 from metaferry.learning import activity, anomalies, profiles
 from metaferry.operators import hierarchy
 from metaferry.plans import dispatch, queueing, steps
@@ -31,6 +34,7 @@ from metaferry.reports import (
     usage,
 )
 from metaferry.streaming import audit, consumers, inventory
+from metaferry.streaming.usage import daily_usage_from_export
 
 Command = Callable[..., DataFrame]
 
@@ -42,6 +46,7 @@ def _by_name(*commands: Command) -> dict[str, Command]:
 # These keep their results in an output folder, and so must be given one.
 JOBS = _by_name(
     workflows.daily_gather_run,
+    extend_stored_history,
     workflows.migrate_scope_end_to_end,
     gather.discover_projects,
     gather.discover_resources,
@@ -61,6 +66,8 @@ JOBS = _by_name(
     queueing.enqueue_plan,
     backlog.validate_task_messages,
     backlog.replay_state_tasks,
+    retries.requeue_lost_tasks,
+    sweep.sweep_orphaned_contents,
     consumers.consume_project_tasks,
     consumers.consume_resource_tasks,
     consumers.consume_name_tasks,
@@ -69,6 +76,7 @@ JOBS = _by_name(
     consumers.consume_transfer_tasks,
     consumers.consume_clean_up_tasks,
     audit.export_audit_log,
+    daily_usage_from_export,
     audit.store_calls,
     audit.refresh_interactions,
     audit.stream_access_summary,

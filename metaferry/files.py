@@ -2,6 +2,7 @@
 
 import re
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -60,6 +61,29 @@ def touch(spark: SparkSession, path: str) -> None:
     system.create(hadoop_path).close()
 
 
+def create(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small text file. Of two writers of one path, the later gets ``FileExistsError``."""
+    system, hadoop_path = _resolve(spark, path)
+    try:
+        stream = system.create(hadoop_path, False)
+        stream.write(text.encode())
+        stream.close()
+    except Py4JJavaError as error:
+        if system.exists(hadoop_path):
+            raise FileExistsError(path) from error
+        raise
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small text file."""
+    system, hadoop_path = _resolve(spark, path)
+    stream = system.open(hadoop_path)
+    try:
+        return stream.readAllBytes().decode()
+    finally:
+        stream.close()
+
+
 def rename(spark: SparkSession, path: str, new_path: str) -> None:
     """Give a file another name on the same file system."""
     system, hadoop_path = _resolve(spark, path)

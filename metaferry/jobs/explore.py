@@ -1,26 +1,33 @@
 """Ask questions of a workspace in Spark SQL."""
 
+from contextlib import suppress
+
 from pyspark.sql import DataFrame
 
+from metaferry.errors import MissingTablesError
 from metaferry.jobs.summaries import DAILY_SKETCHES
 from metaferry.jobs.views import register_analytics_views, register_resource_view
 from metaferry.model import KINDS
 from metaferry.sources import tables
+from metaferry.sources.inputs import Inputs
 from metaferry.sources.workspace import Workspace
 from metaferry.streaming.audit import HOURLY_CALLS, PRINCIPAL_SUMMARY
 from metaferry.streaming.inventory import RESOURCE_INVENTORY
+from metaferry.streaming.usage import DAILY_USAGE
 
-_TABLES = (*tables.ALL, HOURLY_CALLS, PRINCIPAL_SUMMARY, RESOURCE_INVENTORY, DAILY_SKETCHES)
+_SUMMARIES = (HOURLY_CALLS, PRINCIPAL_SUMMARY, RESOURCE_INVENTORY, DAILY_SKETCHES, DAILY_USAGE)
 
 
 def register_all(workspace: Workspace) -> None:
     """Offer each of the workspace's tables and views that exists under its name."""
-    present = [table for table in _TABLES if workspace.exists(table)]
+    present = [table for table in (*tables.ALL, *_SUMMARIES) if workspace.exists(table)]
     for table in present:
         workspace.read(table).createOrReplaceTempView(table.name)
     for kind in KINDS:
         if tables.SNAPSHOTS[kind] in present and tables.MAPPINGS[kind] in present:
             register_resource_view(workspace, kind)
+    with suppress(MissingTablesError):
+        Inputs(workspace).exported_log.createOrReplaceTempView(tables.EXPORTED_LOG.name)
     register_analytics_views(workspace)
 
 

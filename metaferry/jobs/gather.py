@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from metaferry.functions.names import SEGMENTS
-from metaferry.jobs.views import register_resource_view
+from metaferry.jobs.views import refresh_resource_views, register_resource_view
 from metaferry.model import KINDS, SYSTEMS, Kind, Scope
 from metaferry.operators import discovery, hierarchy, mapping
 from metaferry.operators.policies import fetch_policies
@@ -17,7 +17,7 @@ from metaferry.runtime import in_parallel, materialize, union_all
 from metaferry.sources import tables
 from metaferry.sources.inputs import Inputs, to_mapping_rows
 from metaferry.sources.snapshots import to_resource_rows, to_snapshot_rows, write_snapshot
-from metaferry.sources.workspace import Workspace
+from metaferry.sources.workspace import ADOPTED, Workspace
 
 
 def quarantine(workspace: Workspace, name: str, run: object, checked: DataFrame) -> None:
@@ -25,31 +25,40 @@ def quarantine(workspace: Workspace, name: str, run: object, checked: DataFrame)
     workspace.write(f"rejects/{name}/run={run}", rejected(checked))
 
 
-def discover_projects(workspace: Workspace, run_date: date) -> DataFrame:
-    """Store the day's snapshot of the projects that use either catalog, with their ancestry."""
+def discover_projects(workspace: Workspace, run_date: date, append: str | None = None) -> DataFrame:
+    """Store the day's snapshot of the projects that use either catalog, with their ancestry.
+
+    It replaces the day's earlier rows, unless ``append`` names a run that is to add to them.
+    """
     inputs = Inputs(workspace, run_date)
     records = discovery.read_service_records(inputs.service_records)
     merged = discovery.merge_projects(accepted(records))
-    projects = materialize(hierarchy.with_ancestry(merged, inputs.nodes))
+    projects = materialize(hierarchy.with_ancestry(merged, hierarchy.placements(inputs.nodes)))
+    table = tables.PROJECT_SNAPSHOTS
     snapshot, _, _ = in_parallel(
         workspace.spark,
-        partial(write_snapshot, workspace, tables.PROJECT_SNAPSHOTS, accepted(projects), run_date),
+        partial(write_snapshot, workspace, table, accepted(projects), run_date, append),
         partial(quarantine, workspace, "service_records", run_date, records),
         partial(quarantine, workspace, "projects", run_date, projects),
     )
     return snapshot
 
 
-def discover_resources(workspace: Workspace, run_date: date) -> DataFrame:
-    """Store the day's snapshots of the entry groups and tag templates of all known projects."""
+def discover_resources(
+    workspace: Workspace, run_date: date, append: str | None = None
+) -> DataFrame:
+    """Store the day's snapshots of the entry groups and tag templates of all known projects.
+
+    They replace the day's earlier rows, unless ``append`` names a run that is to add to them.
+    """
     inputs = Inputs(workspace, run_date)
     projects = inputs.latest_projects
-    scanned = discovery.scan_catalog(inputs.source_catalog)
+    scanned = materialize(discovery.scan_catalog(inputs.source_catalog))
     resources = discovery.resources_of(scanned, projects)
 
     def store(kind: Kind) -> DataFrame:
         rows = to_snapshot_rows(resources, kind)
-        snapshot = write_snapshot(workspace, tables.SNAPSHOTS[kind], rows, run_date)
+        snapshot = write_snapshot(workspace, tables.SNAPSHOTS[kind], rows, run_date, append)
         return to_resource_rows(snapshot, kind)
 
     *snapshots, _ = in_parallel(
@@ -57,6 +66,7 @@ def discover_resources(workspace: Workspace, run_date: date) -> DataFrame:
         *(partial(store, kind) for kind in KINDS),
         partial(quarantine, workspace, "resources", run_date, scanned),
     )
+    refresh_resource_views(workspace)
     return union_all(snapshots)
 
 
@@ -73,10 +83,16 @@ def map_resource_names(workspace: Workspace, run_date: date) -> DataFrame:
     unmapped = mapping.awaiting_names(inputs.latest_rows, known).select("kind", *SEGMENTS)
     resolved = materialize(mapping.resolve_names(unmapped.distinct(), inputs.target_catalog))
     not_found = resolved.where("target_resource_name IS NULL").drop("target_resource_name")
-    merged = mapping.merge_pairs(known, resolved.where("target_resource_name IS NOT NULL"))
+    found = resolved.where("target_resource_name IS NOT NULL")
+    merged = materialize(mapping.merge_pairs(known, found))
 
     def store(kind: Kind) -> None:
-        workspace.versioned(tables.MAPPINGS[kind]).replace(mapping.to_pairs(merged, kind))
+        table = workspace.versioned(tables.MAPPINGS[kind])
+        new_pairs = mapping.to_pairs(merged.where("is_new"), kind)
+        if table.has(ADOPTED):
+            table.append(new_pairs)
+        else:
+            table.replace(mapping.to_pairs(known, kind).union(new_pairs), ADOPTED)
         register_resource_view(workspace, kind)
 
     in_parallel(
@@ -93,20 +109,23 @@ def collect_policies(
     run_date: date,
     kinds: Sequence[Kind] = KINDS,
     systems: Sequence[str] = SYSTEMS,
+    include_orphans: bool = False,
+    legacy_keys: bool = False,
 ) -> DataFrame:
     """Append the live policy of each mapped resource in a scope to the policy table.
 
     A policy comes from the system that manages the resource, so both sides of the comparison
-    fill up over runs before and after the transfer. A run is known by its arguments: repeating
-    one stores nothing more, and returns what it stored.
+    fill up over runs before and after the transfer. A run is known by its date, scope, kinds and
+    systems: repeating one stores nothing more, and returns what it stored. ``legacy_keys`` files
+    the policies of aspect types under template names, as older collections did.
     """
     within = Scope.parse(scope)
     run = "-".join([str(run_date), within.slug, *sorted({*systems, *(k.slug for k in kinds)})])
     store = workspace.versioned(tables.IAM_POLICIES)
     if store.has(run):
         return store.change(run)
-    inputs = Inputs(workspace, run_date, kinds)
+    inputs = Inputs(workspace, run_date, kinds, include_orphans=include_orphans)
     items = materialize(work_items.to_collect(inputs, within, systems))
     quarantine(workspace, "policies", run, items)
-    fetched = fetch_policies(accepted(items), inputs.source_catalog, inputs.target_catalog)
-    return store.append(fetched, run)
+    catalogs = inputs.source_catalog, inputs.target_catalog
+    return store.append(fetch_policies(accepted(items), *catalogs, legacy_keys), run)

@@ -3,21 +3,22 @@
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from metaferry.operators.skew import clustered, lookup
 from metaferry.runtime import in_parallel, union_all
 from metaferry.sources import tables
 from metaferry.sources.snapshots import read_written
 from metaferry.sources.tables import SNAPSHOT_DATE, Table
-from metaferry.sources.workspace import Workspace, folder_name
+from metaferry.sources.workspace import ADOPTED, Workspace
 
 
 def import_stored_tables(workspace: Workspace) -> DataFrame:
     """Copy the snapshots, mappings and policies gathered so far into the output folder.
 
-    Jobs add to the output folder's tables, which then hide those of the inputs. Importing lets
-    them continue an existing history instead, and partitions the snapshots by date. Dates that
-    are stored already are kept, and a second import adds nothing. Returns each table's size.
+    Jobs read these from the input folders anyway. Importing frees the history from those, and
+    partitions the snapshots by date, so that the latest is found without a scan. Dates that are
+    stored already are kept, and a second import adds nothing. Returns each table's size.
     """
     given = _inputs_only(workspace)
     merges = {
@@ -49,19 +50,26 @@ def _inputs_only(workspace: Workspace) -> Workspace:
 
 
 def _add_new_dates(workspace: Workspace, table: Table, rows: DataFrame) -> DataFrame:
-    stored_dates = read_written(workspace, table).select(SNAPSHOT_DATE).distinct()
-    new = lookup(table.conform(rows), stored_dates, SNAPSHOT_DATE, "left_anti")
-    workspace.write_partitions(folder_name(table), clustered(new, SNAPSHOT_DATE), [SNAPSHOT_DATE])
+    """Take over each date that isn't stored whole, with the rows that consumers added to it."""
+    name = workspace.continued(table)
+    new = table.conform(rows).where(~F.col(SNAPSHOT_DATE).isin(workspace.claimed_dates(table)))
+    stored = workspace.read_days(name, table.schema, SNAPSHOT_DATE, new)
+    merged = new.union(lookup(stored, new, new.columns, "left_anti"))
+    workspace.write_partitions(name, clustered(merged, SNAPSHOT_DATE), [SNAPSHOT_DATE])
+    # One value per calendar day, however many rows there are.
+    for (day,) in new.select(SNAPSHOT_DATE).distinct().collect():
+        workspace.claim_date(table, day)
     return read_written(workspace, table)
 
 
 def _add_new_rows(workspace: Workspace, table: Table, rows: DataFrame) -> DataFrame:
     store = workspace.versioned(table)
-    return store.replace(store.read().union(rows).distinct())
+    label = None if store.has(ADOPTED) else ADOPTED
+    return store.replace(store.read().union(rows).distinct(), label)
 
 
 def _append_once(workspace: Workspace, table: Table, rows: DataFrame) -> DataFrame:
     store = workspace.versioned(table)
     if not rows.isEmpty():
-        store.append(rows, "imported")
+        store.append(rows, ADOPTED)
     return store.read()

@@ -5,7 +5,8 @@ catalog state. A run that stops before that commit has changed nothing and is si
 again. Later jobs in the same workspace read the new state.
 
 ``run_id`` names a run. Repeating a finished run under its id returns its recorded outcomes.
-Without an id, each run on a new catalog state is a run of its own.
+Without an id, each run on a new catalog state is a run of its own. ``include_orphans`` lets a
+scope name a project that lies outside any organization.
 """
 
 from collections.abc import Callable, Sequence
@@ -37,10 +38,14 @@ OUTCOME_SCHEMAS = {
 
 
 def publish_private_templates(
-    workspace: Workspace, scope: str, run_date: date, run_id: str | None = None
+    workspace: Workspace,
+    scope: str,
+    run_date: date,
+    run_id: str | None = None,
+    include_orphans: bool = False,
 ) -> DataFrame:
     """Make the private tag templates in a scope public, so that the new catalog copies them."""
-    inputs = Inputs(workspace, run_date)
+    inputs = Inputs(workspace, run_date, include_orphans=include_orphans)
     outcomes = _change_catalog(PUBLISH, work_items.to_publish, inputs, scope, run_id)
     return outcomes.selectExpr(
         "resource_name", "outcome", "status", "flag_after AS is_public_after"
@@ -53,9 +58,10 @@ def transfer_resources(
     run_date: date,
     kinds: Sequence[Kind] = KINDS,
     run_id: str | None = None,
+    include_orphans: bool = False,
 ) -> DataFrame:
     """Hand the mapped, source-managed resources in a scope over to the new catalog."""
-    inputs = Inputs(workspace, run_date, kinds)
+    inputs = Inputs(workspace, run_date, kinds, include_orphans=include_orphans)
     outcomes = _change_catalog(TRANSFER, work_items.to_transfer, inputs, scope, run_id)
     return outcomes.selectExpr(
         *RESOURCE_KEY, "outcome", "status", "flag_after AS transferred_after"
@@ -68,12 +74,13 @@ def clean_up_resources(
     run_date: date,
     kinds: Sequence[Kind] = KINDS,
     run_id: str | None = None,
+    include_orphans: bool = False,
 ) -> DataFrame:
     """Delete the transferred resources in a scope, with their contents, from the old catalog.
 
     The snapshot only nominates a resource. It is deleted if its live state says transferred too.
     """
-    inputs = Inputs(workspace, run_date, kinds)
+    inputs = Inputs(workspace, run_date, kinds, include_orphans=include_orphans)
     outcomes = _change_catalog(CLEAN_UP, work_items.to_clean_up, inputs, scope, run_id)
     return outcomes.select(*RESOURCE_KEY, "outcome", "status", "names_removed")
 

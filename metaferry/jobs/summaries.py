@@ -4,6 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
+from metaferry.functions.audit import DEFAULT_FILTER, AuditFilter
 from metaferry.reports import estimates
 from metaferry.reports.history import state_periods
 from metaferry.sources.inputs import Inputs
@@ -24,7 +25,10 @@ def resource_state_history(workspace: Workspace, run_date: date) -> DataFrame:
 
 
 def approx_rolling_activity(
-    workspace: Workspace, window_days: int = 7, since: date | None = None
+    workspace: Workspace,
+    window_days: int = 7,
+    since: date | None = None,
+    audit_filter: AuditFilter = DEFAULT_FILTER,
 ) -> DataFrame:
     """Store a sketch of each day's activity, and estimate each trailing window's from them.
 
@@ -32,6 +36,6 @@ def approx_rolling_activity(
     and a regular run only needs to read the log ``since`` the last day that may have changed.
     """
     store = workspace.versioned(DAILY_SKETCHES)
-    new = estimates.daily_activity_sketches(Inputs(workspace, since=since).log)
+    new = estimates.daily_activity_sketches(Inputs(workspace, since=since).log, audit_filter)
     stored = store.replace(estimates.merge_days(store.read().union(new)))
     return estimates.rolling_activity(stored, window_days)

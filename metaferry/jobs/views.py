@@ -1,5 +1,6 @@
 """The named views behind the impact-analysis dashboard, and keeping them fresh."""
 
+from collections.abc import Callable
 from datetime import datetime, timedelta, timezone
 from functools import partial
 
@@ -11,9 +12,10 @@ from metaferry.functions.policies import policy_text
 from metaferry.model import KINDS, Kind
 from metaferry.operators import access
 from metaferry.operators.policies import compare_policies
-from metaferry.operators.skew import expand
+from metaferry.operators.skew import REPEATS, match_counted_sql, restore_repeats_sql
 from metaferry.runtime import in_parallel, union_all
 from metaferry.sources import tables
+from metaferry.sources.catalog import is_published, publish_view
 from metaferry.sources.inputs import Inputs
 from metaferry.sources.tables import BINDINGS, STRING, TIMESTAMP, Table, struct
 from metaferry.sources.workspace import Workspace
@@ -49,16 +51,29 @@ def resource_view_name(kind: Kind) -> str:
 
 
 def register_resource_view(workspace: Workspace, kind: Kind) -> DataFrame:
-    """Offer a kind's snapshot rows, each beside its new names, as a named view.
+    """Offer a kind's snapshot rows, each beside its new names, as a view in Spark's catalog.
 
-    The view holds all dates; a filter on ``created_at`` reaches the snapshot table's scan.
+    The view holds all dates; a filter on ``created_at`` reaches the snapshot table's scan. From
+    then on, every job that writes this workspace's snapshots or mappings keeps it current.
     """
-    snapshots = workspace.read(tables.SNAPSHOTS[kind])
-    pairs = workspace.read(tables.MAPPINGS[kind])
-    name, *others = snapshots.columns
-    joined = expand(snapshots, pairs.withColumnRenamed("source_resource_name", name), [name])
-    view = joined.selectExpr(name, "target_resource_name", *others)
-    return _register(resource_view_name(kind), view)
+    name, *others = columns = tables.SNAPSHOTS[kind].schema.names
+    target = "target_resource_name"
+
+    def query(select: Callable[[Table], str]) -> str:
+        rows = f"(SELECT *, 1L AS {REPEATS} FROM {select(tables.SNAPSHOTS[kind])})"
+        pairs = f"(SELECT * FROM {select(tables.MAPPINGS[kind])} AS pair({name}, {target}))"
+        matched = match_counted_sql(rows, pairs, [name], columns, [target])
+        expanded = restore_repeats_sql(workspace.spark, f"({matched})")
+        return f"SELECT {', '.join([name, target, *others])} FROM ({expanded})"
+
+    return publish_view(workspace, resource_view_name(kind), query)
+
+
+def refresh_resource_views(workspace: Workspace) -> None:
+    """Let the resource views that were defined over this workspace show what it holds now."""
+    for kind in KINDS:
+        if is_published(workspace, resource_view_name(kind)):
+            register_resource_view(workspace, kind)
 
 
 def refresh_policy_comparison(workspace: Workspace) -> DataFrame:

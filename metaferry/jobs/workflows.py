@@ -18,11 +18,12 @@ from metaferry.functions.policies import policy_text
 from metaferry.jobs import gather, migrate
 from metaferry.model import RESOURCE_KEY, Scope
 from metaferry.operators.mapping import with_target_names
-from metaferry.operators.policies import policy_name
+from metaferry.operators.policies import policy_name, repair_keys
 from metaferry.operators.quality import REASON, parse_names
 from metaferry.operators.scope import in_scope, projects_in_scope
 from metaferry.operators.skew import lookup
 from metaferry.operators.transitions import processed_names
+from metaferry.sources import tables
 from metaferry.sources.inputs import Inputs
 from metaferry.sources.workspace import Workspace
 
@@ -30,26 +31,41 @@ logger = logging.getLogger(__name__)
 
 
 def daily_gather_run(
-    workspace: Workspace, scope: str, run_date: date, dry_run: bool = False
+    workspace: Workspace,
+    scope: str,
+    run_date: date,
+    dry_run: bool = False,
+    append: str | None = None,
+    legacy_keys: bool = False,
 ) -> DataFrame:
     """Discover projects and resources, map names, and collect a scope's policies.
 
     Returns the day's resources with their mapped names and the text of the policy collected for
     each, null if none was. A dry run reads the same tables but writes beside the output folder.
+    ``append`` names a further run of the day, whose snapshot rows add to the day's earlier ones.
+    ``legacy_keys`` files the policies of aspect types under template names.
     """
     within = Scope.parse(scope)
-    run = f"gather-{run_date}-{within.slug}"
+    run = gather_run_name(within, run_date, append)
     if dry_run:
         workspace = workspace.dry_run()
-    collect_policies = partial(gather.collect_policies, workspace, scope, run_date)
+    workspace = workspace.pinned(tables.PROJECT_SNAPSHOTS, *tables.SNAPSHOTS.values())
+    appended = append and run
+    collect = partial(gather.collect_policies, workspace, scope, run_date, legacy_keys=legacy_keys)
     stages = {
-        "discover_projects": partial(gather.discover_projects, workspace, run_date),
-        "discover_resources": partial(gather.discover_resources, workspace, run_date),
+        "discover_projects": partial(gather.discover_projects, workspace, run_date, appended),
+        "discover_resources": partial(gather.discover_resources, workspace, run_date, appended),
         "map_resource_names": partial(gather.map_resource_names, workspace, run_date),
-        "collect_policies": collect_policies,
+        "collect_policies": collect,
     }
     _run_stages(workspace, run, stages)
-    return _gathered(Inputs(workspace, run_date), within, collect_policies())
+    collected = tables.IAM_POLICIES.conform(repair_keys(collect())) if legacy_keys else collect()
+    return _gathered(Inputs(workspace, run_date), within, collected)
+
+
+def gather_run_name(scope: Scope, run_date: date, append: str | None) -> str:
+    """What a daily run's folder under ``runs`` is called."""
+    return files.checked_name("-".join(filter(None, ["gather", str(run_date), scope.slug, append])))
 
 
 def migrate_scope_end_to_end(workspace: Workspace, scope: str, run_date: date) -> DataFrame:
@@ -60,6 +76,7 @@ def migrate_scope_end_to_end(workspace: Workspace, scope: str, run_date: date) -
     """
     within = Scope.parse(scope)
     run = f"migration-{run_date}-{within.slug}"
+    workspace = workspace.pinned(*tables.SNAPSHOTS.values())
     first, second, third = (run_date + timedelta(days=days) for days in range(3))
     publish = partial(migrate.publish_private_templates, workspace, scope, first, run_id=run)
     transfer = partial(migrate.transfer_resources, workspace, scope, second, run_id=run)
@@ -101,7 +118,8 @@ def _gathered(inputs: Inputs, scope: Scope, collected: DataFrame) -> DataFrame:
     key = [*RESOURCE_KEY, "managing_system"]
     covered = projects_in_scope(inputs.latest_projects, scope).withColumn("in_scope", F.lit(True))
     resources = lookup(inputs.latest_rows, covered, "project_id").select(*key, "in_scope")
-    named = parse_names(with_target_names(resources.distinct(), inputs.mappings), name_in_system())
+    mapped = with_target_names(resources.distinct(), inputs.mappings.distinct())
+    named = parse_names(mapped, name_in_system())
     # A row without a fetch is shuffled by its own name; null keys would share one partition.
     addressed = named.withColumns(
         {

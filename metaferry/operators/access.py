@@ -62,9 +62,9 @@ def flatten(log: DataFrame) -> DataFrame:
     )
 
 
-def deliveries(log: DataFrame) -> DataFrame:
+def deliveries(log: DataFrame, audit_filter: AuditFilter = DEFAULT_FILTER) -> DataFrame:
     """The tracked rows, flat. Where repeats don't matter, this saves the shuffle of ``calls``."""
-    return flatten(tracked(log))
+    return flatten(tracked(log, audit_filter))
 
 
 def once(flat_rows: DataFrame) -> DataFrame:
@@ -72,9 +72,9 @@ def once(flat_rows: DataFrame) -> DataFrame:
     return flat_rows.dropDuplicates(ENTRY_KEY)
 
 
-def calls(log: DataFrame) -> DataFrame:
+def calls(log: DataFrame, audit_filter: AuditFilter = DEFAULT_FILTER) -> DataFrame:
     """Each call of the old catalog once, failed or not, in the columns of the ``calls`` table."""
-    return once(deliveries(log).selectExpr(*CALLS.schema.names))
+    return once(deliveries(log, audit_filter).selectExpr(*CALLS.schema.names))
 
 
 def call_totals() -> list[Column]:

@@ -16,7 +16,7 @@ _PROJECT_ID = r"projects/([^/]+)\z"
 _PROJECT_NUMBER = r"projects/([0-9]{1,18})\z"
 
 # The columns of a catalog scan that a search selects by.
-_CRITERIA = ["kind", "project_id", "managing_system", "is_publicly_readable"]
+CRITERIA = ["kind", "project_id", "managing_system", "is_publicly_readable"]
 
 
 def read_service_records(service_records: DataFrame) -> DataFrame:
@@ -94,27 +94,31 @@ def resources_of(scanned: DataFrame, projects: DataFrame) -> DataFrame:
     return lookup(quality.accepted(scanned), known, "project_id", "inner").distinct()
 
 
-def run_searches(searches: DataFrame, source_catalog: DataFrame) -> DataFrame:
-    """The distinct hits of many catalog searches, each under its search's ``created_at``.
+def searchable(source_catalog: DataFrame) -> DataFrame:
+    """The rows of a catalog scan that a search can find."""
+    return quality.accepted(scan_catalog(source_catalog))
+
+
+def run_searches(searches: DataFrame, resources: DataFrame) -> DataFrame:
+    """The distinct hits among ``searchable`` resources, each under its search's ``created_at``.
 
     A search names a ``resource_type``, a project (``scope``), ``is_transferred`` and, for
     templates, ``is_public``. All searches together are one equi-join with the catalog.
     """
-    wanted = _with_criteria(searches).select(*_CRITERIA, "created_at").distinct()
-    resources = quality.accepted(scan_catalog(source_catalog))
-    return lookup(resources, wanted, _CRITERIA, "inner").distinct()
+    wanted = with_criteria(searches).select(*CRITERIA, "created_at").distinct()
+    return lookup(resources, wanted, CRITERIA, "inner").distinct()
 
 
 def count_hits(searches: DataFrame, source_catalog: DataFrame) -> DataFrame:
     """Add to each catalog search the ``hit_count`` of distinct catalog rows that it finds."""
     columns = ("resource_name", "search_result_type", "transferred", "is_publicly_readable")
-    resources = quality.accepted(scan_catalog(source_catalog.dropDuplicates(list(columns))))
-    hits = resources.groupBy(*_CRITERIA).agg(F.count("*").alias("hit_count"))
-    counted = lookup(_with_criteria(searches), hits, _CRITERIA)
+    resources = searchable(source_catalog.dropDuplicates(list(columns)))
+    hits = resources.groupBy(*CRITERIA).agg(F.count("*").alias("hit_count"))
+    counted = lookup(with_criteria(searches), hits, CRITERIA)
     return counted.selectExpr(*searches.columns, "coalesce(hit_count, 0) AS hit_count")
 
 
-def _with_criteria(searches: DataFrame) -> DataFrame:
+def with_criteria(searches: DataFrame) -> DataFrame:
     """Spell what each search asks for in the columns of a catalog scan."""
     is_template = F.col("resource_type") == TAG_TEMPLATE.slug
     return searches.withColumns(

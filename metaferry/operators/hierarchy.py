@@ -1,5 +1,8 @@
 """Follow parent links through a hierarchy of any depth, broken links and loops included."""
 
+from functools import reduce
+from math import inf
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,7 +13,7 @@ from metaferry.runtime import materialize, union_all
 NODE_TYPES = ("project", "folder", "organization")
 
 # How a walk ends. Its ``ending`` is null while it is still under way.
-ROOT, MISSING_PARENT, LOOP = "root", "missing_parent", "loop"
+ROOT, MISSING_PARENT, LOOP, UNKNOWN_TYPE = "root", "missing_parent", "loop", "unknown_type"
 
 # Each pass appends this many walks of the previous pass, so their length grows fourfold.
 _JOINS_PER_PASS = 3
@@ -93,36 +96,74 @@ def faults(nodes: DataFrame) -> DataFrame:
     """The nodes whose ancestry can't be resolved, with the first fault above each.
 
     The culprit is the node of unknown type, the absent parent, or the least id on the loop.
+
+    This jumps pointers like ``walk_up``, but keeps no path. A walk is only its ``ending``, the
+    node ``at`` which it stands or ends, and the ``least`` id that it has passed.
     """
-    on_loop = "slice(path.id, int(array_position(path.id, next_id)), size(path))"
+    starts = nodes.selectExpr(
+        "node_id",
+        "node_type",
+        f"""CASE
+            WHEN node_type NOT IN {NODE_TYPES} THEN '{UNKNOWN_TYPE}'
+            WHEN parent_id IS NULL THEN '{ROOT}'
+        END AS ending""",
+        f"if(node_type IN {NODE_TYPES}, parent_id, node_id) AS at",
+        "node_id AS least",
+    )
+    parents = nodes.selectExpr("parent_id AS node_id").distinct()
+    walks = materialize(starts.join(parents, "node_id", "left_semi"))
+    # Once the open walks have taken more steps than there were open walks, all of them go round.
+    length, enough = 1, inf
+    while length < enough and (still_open := walks.where("ending IS NULL").count()):
+        enough = min(enough, length + still_open)
+        walks = materialize(reduce(_jump, [walks] * _JOINS_PER_PASS, walks))
+        length *= _JOINS_PER_PASS + 1
+    # An open walk stands on its loop after the first jump, and passes all of it in the second.
+    on_loop = _jump(starts, walks).withColumn("least", F.col("at"))
     return (
-        walk_up(nodes)
-        .withColumn("stranger", F.expr(f"get(filter(path, {_IS_UNKNOWN}), 0).id"))
-        .where(f"stranger IS NOT NULL OR ending != '{ROOT}'")
+        _jump(on_loop, walks)
+        .where(f"ending IS DISTINCT FROM '{ROOT}'")
         .selectExpr(
             "node_id",
-            "path[0].type AS node_type",
-            "if(stranger IS NULL, ending, 'unknown_type') AS fault",
-            f"coalesce(stranger, if(ending = '{LOOP}', array_min({on_loop}), next_id))"
-            " AS culprit_id",
+            "node_type",
+            f"coalesce(ending, '{LOOP}') AS fault",
+            "if(ending IS NULL, least, at) AS culprit_id",
         )
     )
 
 
-def with_ancestry(projects: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Add the folders and organizations above each ``project_id``, nearest first.
+def _jump(walks: DataFrame, known: DataFrame) -> DataFrame:
+    """Continue each open walk of ``faults`` with the known walk of the node at which it stands."""
+    keyed = walks.selectExpr("*", "if(ending IS NULL, at, node_id) AS via")
+    onward = known.selectExpr("node_id AS via", "struct(ending, at, least) AS onward")
+    return lookup(keyed, onward, "via").selectExpr(
+        "node_id",
+        "node_type",
+        f"coalesce(ending, if(onward IS NULL, '{MISSING_PARENT}', onward.ending)) AS ending",
+        "if(ending IS NULL AND onward IS NOT NULL, onward.at, at) AS at",
+        "least(least, onward.least) AS least",
+    )
 
-    A project that can't be placed is rejected: its node is missing, or the way up is broken,
-    loops, or passes a node of unknown type.
-    """
+
+def placements(nodes: DataFrame) -> DataFrame:
+    """For every node as a ``project_id``: its ``ancestry``, or the reason why it has none."""
     above = "slice(path, 2, size(path))"
-    placed = walk_up(nodes).selectExpr(
+    reason = f"if(exists({above}, {_IS_UNKNOWN}), '{UNKNOWN_TYPE}', nullif(ending, '{ROOT}'))"
+    return walk_up(nodes).selectExpr(
         "node_id AS project_id",
         f"""transform(
             filter({above}, node -> node.type IN ('folder', 'organization')),
             node -> struct(if(node.type = 'folder', 'FOLDER', 'ORGANIZATION') AS type, node.id)
         ) AS ancestry""",
-        f"if(exists({above}, {_IS_UNKNOWN}), 'unknown_type', nullif(ending, '{ROOT}')) AS {REASON}",
+        f"{reason} AS {REASON}",
     )
+
+
+def with_ancestry(projects: DataFrame, placed: DataFrame) -> DataFrame:
+    """Add the folders and organizations above each ``project_id``, nearest first.
+
+    ``placed`` comes from ``placements``. A project that can't be placed is rejected: its node is
+    missing, or the way up is broken, loops, or passes a node of unknown type.
+    """
     reason = F.expr(f"if(ancestry IS NULL, 'missing_node', {REASON})")
     return lookup(projects, placed, "project_id").withColumn(REASON, reason)

@@ -19,8 +19,6 @@ VALID = "valid"
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-_RESOURCE_IS_NO_OBJECT = "(startswith(resource_json_type, 'OBJECT') IS FALSE)"
-
 
 @dataclass(frozen=True)
 class FieldType:
@@ -124,7 +122,7 @@ def check_messages(messages: DataFrame, task_types: Sequence[str] = tuple(BODIES
     raw = _parse(messages, applies).selectExpr(
         *messages.columns,
         "doc IS NOT NULL AS is_object",
-        f"{_json_type('doc.resource')} AS resource_json_type",
+        "doc.resource IS NOT NULL AND nested IS NULL AS resource_is_no_object",
         *(f"{_raw_value(column, applies)} AS {column}" for column in fields),
     )
     with_types = raw.selectExpr("*", *(f"{_json_type(c)} AS {c}_json_type" for c in fields))
@@ -182,24 +180,35 @@ def _parse(messages: DataFrame, fields: Iterable[Field]) -> DataFrame:
 
     Spark's parser ignores whatever follows the first JSON value. The body is therefore parsed
     as the first element of an array, and counts only if the second is the seal put after it.
+
+    Also adds ``nested``, the declared fields of ``resource``; null unless that is an object.
+    Fields that aren't declared are skipped at both levels, so nothing in them matters.
     """
     top = {field.name for field in fields if not field.in_resource}
-    declared = ", ".join(f"{name} VARIANT" for name in sorted({*top, "resource"}))
+    inner = {field.name for field in fields if field.in_resource}
+    declared = f"{_variants(top)}, resource STRING"
+    nested = F.lit(None)
+    if inner:
+        nested = F.from_json("body", f"resource STRUCT<{_variants(inner)}>", _STRICT_JSON).resource
     sealed = F.expr("""concat('[', body, ',{"_seal":"', seal, '"}]')""")
     parsed = F.from_json(sealed, f"ARRAY<STRUCT<{declared}, _seal STRING>>", _STRICT_JSON)
     return (
         messages.withColumn("seal", F.expr("string(xxhash64(body))"))
-        .withColumn("parsed", parsed)
-        .selectExpr(*messages.columns, "if(get(parsed, 1)._seal = seal, parsed[0], NULL) AS doc")
+        .withColumns({"parsed": parsed, "nested": nested})
+        .selectExpr(
+            *messages.columns, "nested", "if(get(parsed, 1)._seal = seal, parsed[0], NULL) AS doc"
+        )
     )
 
 
+def _variants(names: Iterable[str]) -> str:
+    return ", ".join(f"{name} VARIANT" for name in sorted(names))
+
+
 def _raw_value(column: str, applies: Mapping[Field, str]) -> str:
     """SQL for a column's VARIANT, from wherever the row's task type keeps it."""
     places = " ".join(
-        f"WHEN {rule} THEN try_variant_get(doc.resource, '$.{field.name}')"
-        if field.in_resource
-        else f"WHEN {rule} THEN doc.{field.name}"
+        f"WHEN {rule} THEN {'nested' if field.in_resource else 'doc'}.{field.name}"
         for field, rule in applies.items()
         if field.column == column
     )
@@ -224,7 +233,7 @@ def _any_field(applies: Mapping[Field, str], has_fault: Callable[[Field], str])
 
 def _is_missing(field: Field) -> str:
     absent = f"{field.required} AND {field.column}_json_type IS NULL"
-    return f"{absent} AND NOT {_RESOURCE_IS_NO_OBJECT}" if field.in_resource else absent
+    return f"{absent} AND NOT resource_is_no_object" if field.in_resource else absent
 
 
 def _is_bad(field: Field) -> str:
@@ -232,7 +241,7 @@ def _is_bad(field: Field) -> str:
     if field.choices:
         is_good += f" AND {_is_one_of(field.column, field.choices)}"
     malformed = f"{field.column}_json_type IS NOT NULL AND NOT ({is_good})"
-    return f"{malformed} OR {_RESOURCE_IS_NO_OBJECT}" if field.in_resource else malformed
+    return f"{malformed} OR resource_is_no_object" if field.in_resource else malformed
 
 
 def _is_one_of(column: str, values: Sequence[str]) -> str:

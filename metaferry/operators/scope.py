@@ -50,22 +50,24 @@ def mapped_in_scope(
     latest_projects: DataFrame,
     scope: Scope,
     systems: Sequence[str] = SYSTEMS,
+    include_orphans: bool = False,
 ) -> DataFrame:
     """Each distinct state of a resource in the scope, once for each of its mapped names.
 
     Unmapped resources drop out: nothing is done to a resource before its copy was found.
     """
-    rows = in_scope(managed_by(latest_rows, systems), latest_projects, scope)
+    rows = in_scope(managed_by(latest_rows, systems), latest_projects, scope, include_orphans)
     states = rows.select(*RESOURCE_KEY, "managing_system", "is_publicly_readable", "created_at")
     return lookup(mappings.distinct(), states.distinct(), RESOURCE_KEY, "inner")
 
 
 def private_templates_in_scope(
-    latest_rows: DataFrame, latest_projects: DataFrame, scope: Scope
+    latest_rows: DataFrame, latest_projects: DataFrame, scope: Scope, include_orphans: bool = False
 ) -> DataFrame:
     """The distinct templates in the scope that are known to be private, mapped or not."""
     private = latest_rows.where(f"kind = '{TAG_TEMPLATE.name}' AND NOT is_publicly_readable")
-    return in_scope(private, latest_projects, scope).select(*RESOURCE_KEY).distinct()
+    scoped = in_scope(private, latest_projects, scope, include_orphans)
+    return scoped.select(*RESOURCE_KEY).distinct()
 
 
 def project_ancestors(projects: DataFrame) -> DataFrame:

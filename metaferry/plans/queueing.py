@@ -11,7 +11,10 @@ from metaferry.operators.messages import BODIES
 from metaferry.operators.ranking import number_within
 from metaferry.operators.skew import lookup
 from metaferry.sources.tables import TASK_MESSAGES
-from metaferry.sources.workspace import Workspace, folder_name
+from metaferry.sources.workspace import Workspace
+
+# Plans number their tasks from here on, and other producers must stay below.
+FIRST_PLANNED_ID = 2**62
 
 
 def enqueue_plan(
@@ -19,9 +22,10 @@ def enqueue_plan(
 ) -> DataFrame:
     """Append a plan's distinct messages to the output folder's queue, and return them as tasks.
 
-    Tasks get the ids after the queue's greatest. Those of one route are dated ``rate`` to the
-    second from ``start``, by default now. Enqueuing a plan twice is harmless, as the consumers
-    find the work of the repeated tasks done.
+    The tasks in the input folders stay queued. New ones get ids from a range of their own, which
+    no later delivery can collide with, and are stored with their ``route``. Those of one route are
+    dated ``rate`` to the second from ``start``, by default now. Enqueuing a plan twice is
+    harmless, as the consumers find the work of the repeated tasks done.
     """
     if task_type not in BODIES:
         raise ValueError(f"task type must be one of {', '.join(BODIES)}, not {task_type!r}")
@@ -33,13 +37,13 @@ def enqueue_plan(
     routes = numbered.groupBy("route").agg(F.min("position").alias("route_start"))
     delay = F.make_dt_interval(secs=F.expr(f"(position - route_start) div {rate}"))
     tasks = lookup(numbered, routes, "route").select(
-        (F.col("position") + (last_id or 0) + 1).alias("task_id"),
+        (F.col("position") + max(FIRST_PLANNED_ID, (last_id or 0) + 1)).alias("task_id"),
         "task_type",
         "route",
         (F.lit(start or datetime.now(timezone.utc)) + delay).alias("enqueued_at"),
         "body",
     )
-    workspace.append(folder_name(TASK_MESSAGES), TASK_MESSAGES.conform(tasks))
+    workspace.append(workspace.continued(TASK_MESSAGES), tasks)
     return tasks
 
 

@@ -51,9 +51,10 @@ def policy_collection_plan(
     run_date: date,
     kinds: Sequence[Kind] = KINDS,
     systems: Sequence[str] = SYSTEMS,
+    include_orphans: bool = False,
 ) -> DataFrame:
     """List the policy fetches for a scope, one folder per region whose quota they use."""
-    inputs = Inputs(workspace, run_date, kinds)
+    inputs = Inputs(workspace, run_date, kinds, include_orphans=include_orphans)
     checked = materialize(work_items.to_collect(inputs, Scope.parse(scope), systems))
     items = accepted(checked).select(
         _resource_type(), *SEGMENTS, "policy_system", "routing_location", "created_at"
@@ -61,28 +62,39 @@ def policy_collection_plan(
     return _write_plan(workspace, messages.POLICIES, items, checked, route_by="routing_location")
 
 
-def publish_plan(workspace: Workspace, scope: str, run_date: date) -> DataFrame:
+def publish_plan(
+    workspace: Workspace, scope: str, run_date: date, include_orphans: bool = False
+) -> DataFrame:
     """List the private tag templates in a scope, before they are made public."""
-    checked = materialize(work_items.to_publish(Inputs(workspace, run_date), Scope.parse(scope)))
+    inputs = Inputs(workspace, run_date, include_orphans=include_orphans)
+    checked = materialize(work_items.to_publish(inputs, Scope.parse(scope)))
     items = accepted(checked).select("resource_name", *SEGMENTS)
     return _write_plan(workspace, messages.PUBLISH, items, checked)
 
 
 def transfer_plan(
-    workspace: Workspace, scope: str, run_date: date, kinds: Sequence[Kind] = KINDS
+    workspace: Workspace,
+    scope: str,
+    run_date: date,
+    kinds: Sequence[Kind] = KINDS,
+    include_orphans: bool = False,
 ) -> DataFrame:
     """List what a transfer of a scope would move, before that irreversible step."""
-    inputs = Inputs(workspace, run_date, kinds)
+    inputs = Inputs(workspace, run_date, kinds, include_orphans=include_orphans)
     checked = materialize(work_items.to_transfer(inputs, Scope.parse(scope)))
     items = accepted(checked).select(_resource_type(), *SEGMENTS, "target_resource_name")
     return _write_plan(workspace, messages.TRANSFER, items, checked)
 
 
 def clean_up_plan(
-    workspace: Workspace, scope: str, run_date: date, kinds: Sequence[Kind] = KINDS
+    workspace: Workspace,
+    scope: str,
+    run_date: date,
+    kinds: Sequence[Kind] = KINDS,
+    include_orphans: bool = False,
 ) -> DataFrame:
     """List what a clean-up of a scope would delete from the old catalog."""
-    inputs = Inputs(workspace, run_date, kinds)
+    inputs = Inputs(workspace, run_date, kinds, include_orphans=include_orphans)
     checked = materialize(work_items.to_clean_up(inputs, Scope.parse(scope)))
     items = accepted(checked).select(_resource_type(), *SEGMENTS, "target_resource_name")
     return _write_plan(workspace, messages.CLEAN_UP, items, checked)

@@ -28,7 +28,8 @@ def to_collect(inputs: Inputs, scope: Scope, systems: Sequence[str] = SYSTEMS) -
 def to_publish(inputs: Inputs, scope: Scope) -> DataFrame:
     """Private templates, which the new catalog copies only once they are public."""
     templates, projects = _latest_snapshots(replace(inputs, kinds=[TAG_TEMPLATE]))
-    return parse_names(private_templates_in_scope(templates, projects, scope))
+    private = private_templates_in_scope(templates, projects, scope, inputs.include_orphans)
+    return parse_names(private)
 
 
 def to_transfer(inputs: Inputs, scope: Scope) -> DataFrame:
@@ -43,7 +44,9 @@ def to_clean_up(inputs: Inputs, scope: Scope) -> DataFrame:
 
 def _mapped(inputs: Inputs, scope: Scope, systems: Sequence[str]) -> DataFrame:
     resources, projects = _latest_snapshots(inputs)
-    return mapped_in_scope(resources, inputs.mappings, projects, scope, systems)
+    return mapped_in_scope(
+        resources, inputs.mappings, projects, scope, systems, inputs.include_orphans
+    )
 
 
 def _latest_snapshots(inputs: Inputs) -> list[DataFrame]:

@@ -124,7 +124,8 @@ def role_translation(spark: SparkSession, data_dir: str) -> DataFrame:
 def grants_to_restore(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the grants to add in the new catalog so that nobody loses direct access.
 
-    One row per copy, missing member and old role, with the role to give instead.
+    One row per copy, missing member and old role, with the role to give instead and, if a person
+    should decide first, the reason.
     """
     data = open_inputs(spark, data_dir)
     return roles.grants_to_restore(data.mappings, data.source_catalog, data.target_catalog)

@@ -159,9 +159,10 @@ def task_error_tally(spark: SparkSession, data_dir: str) -> DataFrame:
 def premature_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find template transfers queued before the template's copy can be complete.
 
-    One row per such task, with the first publish task's time and the time from which it is safe.
+    One row per such task, with the time of the publishing and the time from which it is safe.
     """
-    return queues.premature_transfers(open_inputs(spark, data_dir).messages)
+    data = open_inputs(spark, data_dir)
+    return queues.premature_transfers(data.messages, data.source_catalog)
 
 
 def unplanned_tasks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,10 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from metaferry.jobs import (
     backlog,
     gather,
+    history,
     imports,
     maintenance,
     migrate,
+    retries,
     summaries,
+    sweep,
     views,
     workflows,
 )
@@ -94,6 +97,14 @@ def daily_gather_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return workflows.daily_gather_run(Workspace(spark, data_dir), ORGANIZATION, RUN_DATE)
 
 
+def extend_stored_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add the day's gathering to the stored tables, with all earlier rows and the views intact.
+
+    One row per table or view and date, with its rows before and after and a view's unmapped rows.
+    """
+    return history.extend_stored_history(Workspace(spark, data_dir), ORGANIZATION, RUN_DATE)
+
+
 def migrate_scope_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish, map, transfer and clean up one folder, taking stock between the steps.
 
@@ -118,6 +129,22 @@ def replay_state_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
     return backlog.replay_state_tasks(Workspace(spark, data_dir))
 
 
+def sweep_orphaned_contents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Work off the clean-up queue and remove what it leaves inside the deleted resources.
+
+    One row per name whose resource is missing; ``removed`` if a task deleted that resource.
+    """
+    return sweep.sweep_orphaned_contents(Workspace(spark, data_dir))
+
+
+def requeue_lost_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Queue the gathering tasks again whose results are missing from the stored tables.
+
+    One row per such task, with the number of keys it should have stored and the number absent.
+    """
+    return retries.requeue_lost_tasks(Workspace(spark, data_dir))
+
+
 def entry_groups_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register and return ``entry_groups``: every stored row beside its name in the new catalog.
 

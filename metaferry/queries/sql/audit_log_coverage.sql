@@ -6,5 +6,7 @@ SELECT project_id, resource_count, coalesce(logged_days, 0) AS logged_days, last
 FROM (SELECT project_id, count(*) AS resource_count FROM current_resources GROUP BY ALL)
 LEFT JOIN (
     SELECT project_id, count(DISTINCT log_date) AS logged_days, max(event_time) AS last_entry
-    FROM log_rows GROUP BY ALL
+    FROM log_rows
+    WHERE service_name = 'oldcatalog.api.example' AND log_date <= DATE '2025-03-31'
+    GROUP BY ALL
 ) USING (project_id)

@@ -1,26 +1,4 @@
--- uses: merged_projects placements resolved_hits mappings live_policies
-WITH found AS (
-    SELECT *, list_contains(elements, 'ORGANIZATION:410000000001') AS in_scope
-    FROM resolved_hits JOIN merged_projects USING (project_id) JOIN placements USING (project_id)
-), pairs AS (
-    SELECT kind, source_resource_name AS resource_name, target_resource_name FROM mappings
-    UNION
-    SELECT f.kind, resource_name, copy_name
-    FROM found f ANTI JOIN mappings m ON m.kind = f.kind AND source_resource_name = resource_name
-    WHERE is_publicly_readable IS NOT FALSE AND copy_name IS NOT NULL
-), named AS (
-    SELECT DISTINCT kind, resource_name, managing_system, target_resource_name,
-           CASE WHEN in_scope IS NOT TRUE OR target_resource_name IS NULL THEN NULL
-                WHEN managing_system = 'SOURCE' THEN resource_name
-                WHEN kind = 'ENTRY_GROUP' THEN regexp_extract(
-                    target_resource_name, '^projects/[^/]+/locations/[^/]+/entryGroups/[^/]+')
-                ELSE regexp_replace(
-                    regexp_extract(target_resource_name,
-                        '^projects/[^/]+/locations/[^/]+/(tagTemplates|aspectTypes)/[^/]+'),
-                    '^(projects/[^/]+/locations/)[^/]+/[^/]+', '\1global/aspectTypes')
-           END AS fetched
-    FROM found LEFT JOIN pairs USING (kind, resource_name)
-)
+-- uses: gathered_fetches live_policies
 SELECT n.* EXCLUDE (fetched), if(fetched <> '', coalesce(policy_text, ''), NULL) AS grants
-FROM named n
+FROM gathered_fetches n
 LEFT JOIN live_policies p ON p.resource_name = fetched AND p.policy_system = managing_system

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from metaferry.functions.audit import home_project
+from metaferry.functions.audit import DEFAULT_FILTER, AuditFilter, home_project
 from metaferry.model import Scope
 from metaferry.operators import access, graph
 from metaferry.operators.scope import projects_in_scope
@@ -11,9 +11,12 @@ from metaferry.operators.skew import lookup
 from metaferry.runtime import materialize
 
 
-def cross_project_dependencies(log: DataFrame) -> DataFrame:
+def cross_project_dependencies(
+    log: DataFrame, audit_filter: AuditFilter = DEFAULT_FILTER
+) -> DataFrame:
     """Show which projects' service accounts call the catalog resources of other projects."""
-    foreign = access.deliveries(log).where(home_project("principal") != F.col("project_id"))
+    deliveries = access.deliveries(log, audit_filter)
+    foreign = deliveries.where(home_project("principal") != F.col("project_id"))
     return (
         access.once(foreign)
         .groupBy(
@@ -30,14 +33,15 @@ def cross_project_dependencies(log: DataFrame) -> DataFrame:
     )
 
 
-def migration_waves(log: DataFrame) -> DataFrame:
+def migration_waves(log: DataFrame, audit_filter: AuditFilter = DEFAULT_FILTER) -> DataFrame:
     """Group projects that share a writer into waves, so that no writer faces both systems.
 
     Each of a writer's projects is linked to the least of them only. That connects the same
     projects as linking all pairs would, with as many links as there are projects.
     """
     writer = "if(is_write AND principal != '', principal, NULL) AS writer"
-    activity = materialize(access.deliveries(log).selectExpr("project_id", writer).distinct())
+    deliveries = access.deliveries(log, audit_filter)
+    activity = materialize(deliveries.selectExpr("project_id", writer).distinct())
     writes = activity.where("writer IS NOT NULL")
     hubs = writes.groupBy("writer").agg(F.min("project_id").alias("hub"))
     links = lookup(writes, hubs, "writer").selectExpr("project_id AS a", "hub AS b")
@@ -52,9 +56,14 @@ def migration_waves(log: DataFrame) -> DataFrame:
     return lookup(in_waves.select("project_id", "wave_id").distinct(), waves, "wave_id")
 
 
-def dependency_reach(log: DataFrame, latest_projects: DataFrame, scope: str) -> DataFrame:
+def dependency_reach(
+    log: DataFrame,
+    latest_projects: DataFrame,
+    scope: str,
+    audit_filter: AuditFilter = DEFAULT_FILTER,
+) -> DataFrame:
     """Find every project that depends, directly or through others, on a project in a scope."""
     targets = projects_in_scope(latest_projects, Scope.parse(scope)).toDF("node")
-    rows = access.deliveries(log).select("principal", "project_id").distinct()
+    rows = access.deliveries(log, audit_filter).select("principal", "project_id").distinct()
     edges = rows.select(home_project("principal"), "project_id").toDF("node", "via")
     return graph.shortest_paths(edges, targets).toDF("project_id", "hops", "via_project")

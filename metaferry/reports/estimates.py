@@ -5,6 +5,7 @@ from math import ceil
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from metaferry.functions.audit import DEFAULT_FILTER, AuditFilter
 from metaferry.functions.basics import HOUR, utc_day
 from metaferry.operators import access
 
@@ -33,10 +34,12 @@ def _estimate(sketch: Column) -> Column:
     return F.hll_sketch_estimate(F.hll_union(sketch, sketch))
 
 
-def approx_principals_per_project(log: DataFrame) -> DataFrame:
+def approx_principals_per_project(
+    log: DataFrame, audit_filter: AuditFilter = DEFAULT_FILTER
+) -> DataFrame:
     """Estimate how many different principals and object names each project's catalog serves."""
     return (
-        access.deliveries(log)
+        access.deliveries(log, audit_filter)
         .groupBy("project_id")
         .agg(
             _estimate(_sketch("principal", _PROJECT_SKETCH_BITS)).alias("principal_estimate"),
@@ -46,10 +49,12 @@ def approx_principals_per_project(log: DataFrame) -> DataFrame:
     )
 
 
-def daily_activity_sketches(log: DataFrame) -> DataFrame:
+def daily_activity_sketches(
+    log: DataFrame, audit_filter: AuditFilter = DEFAULT_FILTER
+) -> DataFrame:
     """One mergeable sketch, of at most 16 KB, of each day's principals and of its resources."""
     return (
-        access.deliveries(log)
+        access.deliveries(log, audit_filter)
         .groupBy("log_date")
         .agg(
             _sketch("principal", _DAILY_SKETCH_BITS).alias("principals"),
@@ -85,7 +90,9 @@ def rolling_activity(daily_sketches: DataFrame, window_days: int = 7) -> DataFra
     )
 
 
-def approx_heavy_callers(log: DataFrame, share: float = 0.005) -> DataFrame:
+def approx_heavy_callers(
+    log: DataFrame, share: float = 0.005, audit_filter: AuditFilter = DEFAULT_FILTER
+) -> DataFrame:
     """Find the principals behind at least ``share`` of all tracked rows, in one pass.
 
     Nothing is shuffled per principal. Estimates are never too low, so no heavy caller is missed.
@@ -96,7 +103,7 @@ def approx_heavy_callers(log: DataFrame, share: float = 0.005) -> DataFrame:
     # Even with its overcounts, the sketch can't put this many principals above the share.
     candidates = ceil(2 / share)
     return (
-        access.deliveries(log)
+        access.deliveries(log, audit_filter)
         .where("principal IS NOT NULL")
         .withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS)
         .groupBy("merge_group")

@@ -5,6 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from metaferry.functions.audit import DEFAULT_FILTER, AuditFilter
 from metaferry.functions.basics import ascii_lower, utc_midnight
 from metaferry.functions.policies import PUBLIC_MEMBERS
 from metaferry.model import RESOURCE_KEY, TARGET, Scope
@@ -21,7 +22,11 @@ _DIRECT_MEMBER = "member LIKE ANY ('user:%', 'serviceAccount:%', 'principal://%'
 
 
 def principals_losing_access(
-    log: DataFrame, mappings: DataFrame, source_catalog: DataFrame, target_catalog: DataFrame
+    log: DataFrame,
+    mappings: DataFrame,
+    source_catalog: DataFrame,
+    target_catalog: DataFrame,
+    audit_filter: AuditFilter = DEFAULT_FILTER,
 ) -> DataFrame:
     """Name the principals who use a pending resource through a grant that its copy lacks.
 
@@ -37,13 +42,15 @@ def principals_losing_access(
         .toDF("root", "target_resource_name", "principal")
     )
     grant = ["root", "principal"]
-    successes = access.deliveries(log).where("NOT is_failure")
+    successes = access.deliveries(log, audit_filter).where("NOT is_failure")
     calls = access.once(lookup(successes, losses.select(*grant).distinct(), grant, "inner"))
     use = calls.groupBy(*grant).agg(*access.call_totals())
     return lookup(losses, use, grant, "inner").withColumnRenamed("root", "source_resource_name")
 
 
-def unused_grants(source_catalog: DataFrame, log: DataFrame) -> DataFrame:
+def unused_grants(
+    source_catalog: DataFrame, log: DataFrame, audit_filter: AuditFilter = DEFAULT_FILTER
+) -> DataFrame:
     """Find direct grants whose member never called the resource, so they needn't be carried over.
 
     The log capitalizes some addresses, so members are matched regardless of ASCII case.
@@ -56,7 +63,7 @@ def unused_grants(source_catalog: DataFrame, log: DataFrame) -> DataFrame:
     )
     # Only presence and the latest time matter here, so redeliveries needn't be removed.
     use = (
-        access.deliveries(log)
+        access.deliveries(log, audit_filter)
         .groupBy(F.col("root").alias("resource_name"), "principal")
         .agg(ascii_lower("principal").alias("caller"), F.max("event_time").alias("last_call"))
     )

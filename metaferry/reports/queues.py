@@ -15,7 +15,7 @@ from metaferry.operators.messages import (
     valid_tasks,
 )
 from metaferry.operators.skew import lookup
-from metaferry.operators.transitions import to_requests
+from metaferry.operators.transitions import PROCESSED, STATE_TASKS, replay, to_requests
 from metaferry.runtime import materialize
 
 
@@ -43,18 +43,21 @@ def task_error_tally(messages: DataFrame) -> DataFrame:
     )
 
 
-def premature_transfers(messages: DataFrame, wait_hours: int = 24) -> DataFrame:
+def premature_transfers(
+    messages: DataFrame, source_catalog: DataFrame, wait_hours: int = 24
+) -> DataFrame:
     """List template transfers queued too soon after, or even before, the template's publishing.
 
     The new catalog takes up to ``wait_hours`` to copy a template that was made public. A transfer
-    within that time may hand over a template whose copy isn't complete.
+    within that time may hand over a template whose copy isn't complete. The wait starts only with
+    a publish task that changes something when the backlog is worked off in order.
     """
-    requests = _queued_requests(messages, PUBLISH, TRANSFER)
+    requests = _queued_requests(messages, *STATE_TASKS)
     tasks = materialize(requests.where(F.col("kind") == TAG_TEMPLATE.name).distinct())
     published = (
-        tasks.where(F.col("task_type") == PUBLISH)
-        .groupBy("resource_name")
-        .agg(F.min("enqueued_at").alias("published_at"))
+        replay(tasks, source_catalog)
+        .where((F.col("task_type") == PUBLISH) & (F.col("outcome") == PROCESSED))
+        .selectExpr("resource_name", "enqueued_at AS published_at")
     )
     safe_from = F.timestamp_micros(F.unix_micros("published_at") + wait_hours * HOUR * 1_000_000)
     return (

@@ -3,11 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from metaferry.functions.basics import first_match
+from metaferry.functions.policies import PUBLIC_MEMBERS
 from metaferry.model import RESOURCE_KEY
 from metaferry.operators.policies import bindings_only_in, explode_grants, paired_policies
 from metaferry.operators.skew import lookup
 
 _PAIR = [*RESOURCE_KEY, "target_resource_name"]
+_TARGET = ["kind", "target_resource_name"]
 
 
 def role_translation(
@@ -44,17 +47,40 @@ def grants_to_restore(
 ) -> DataFrame:
     """List the grants to add in the new catalog so that nobody loses direct access.
 
-    Deleted accounts are left out. ``target_role`` is null if no translation of the role is known.
+    Deleted accounts are left out, and so are objects that were created in the new catalog and
+    only bear a mapped name. A grant is safe to add if its ``hold_reason`` is null. Otherwise a
+    person must look at it: the copy's mapping isn't one to one (``ambiguous_mapping``), it would
+    open the copy to everyone (``public_access``), or the role has no known successor
+    (``unknown_role``).
     """
-    paired = paired_policies(mappings, source_catalog, target_catalog)
+    copies = target_catalog.where("transfer_status IS NOT NULL")
+    paired = paired_policies(mappings, source_catalog, copies)
     lost = paired.withColumn("bindings", bindings_only_in("source", "target"))
     grants = (
-        explode_grants(lost, ["kind", "target_resource_name"])
+        explode_grants(lost, _TARGET)
         .where("NOT startswith(member, 'deleted:')")
         .withColumnRenamed("role_name", "source_role")
         .distinct()
     )
     roles = role_translation(mappings, source_catalog, target_catalog)
-    return lookup(grants, roles, ["kind", "source_role"]).select(
-        "kind", "target_resource_name", "member", "source_role", "target_role"
+    hold_reason = first_match(
+        {
+            "ambiguous_mapping": F.isnotnull("is_ambiguous"),
+            "public_access": F.col("member").isin(*PUBLIC_MEMBERS),
+            "unknown_role": F.isnull("target_role"),
+        }
+    )
+    translated = lookup(grants, roles, ["kind", "source_role"])
+    return lookup(translated, _ambiguous_targets(mappings), _TARGET).select(
+        *_TARGET, "member", "source_role", "target_role", hold_reason.alias("hold_reason")
     )
+
+
+def _ambiguous_targets(mappings: DataFrame) -> DataFrame:
+    """The mapped names that several resources share, or whose resource has several of them."""
+    pairs = mappings.distinct()
+    shared = pairs.groupBy(*_TARGET).count().where("count > 1")
+    undecided = pairs.groupBy(*RESOURCE_KEY).count().where("count > 1")
+    rivals = lookup(pairs, undecided, RESOURCE_KEY, "left_semi")
+    both = shared.select(*_TARGET).union(rivals.select(*_TARGET))
+    return both.distinct().withColumn("is_ambiguous", F.lit(True))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from metaferry.functions import names
-from metaferry.functions.audit import DEFAULT_FILTER
+from metaferry.functions.audit import DEFAULT_FILTER, AuditFilter
 from metaferry.functions.basics import (
     MINUTE,
     first_match,
@@ -33,14 +33,14 @@ def access_summary(log: DataFrame) -> DataFrame:
     return access.access_summary(access.interactions(log))
 
 
-def audit_filter_coverage(log: DataFrame) -> DataFrame:
+def audit_filter_coverage(log: DataFrame, audit_filter: AuditFilter = DEFAULT_FILTER) -> DataFrame:
     """Show per service and method what the audit export keeps, and why it drops the rest."""
     method = ["service_name", "method_name"]
     return (
         access.flatten(log)
         .groupBy(*method)
         .agg(
-            DEFAULT_FILTER.verdict(*method).alias("verdict"),
+            audit_filter.verdict(*method).alias("verdict"),
             F.count("*").alias("row_count"),
             F.count_distinct(*access.ENTRY_KEY).alias("entry_count"),
         )
@@ -48,15 +48,22 @@ def audit_filter_coverage(log: DataFrame) -> DataFrame:
 
 
 def audit_log_coverage(
-    latest_rows: DataFrame, log: DataFrame, run_date: date, quiet_days: int = 7
+    latest_rows: DataFrame,
+    log: DataFrame,
+    run_date: date,
+    quiet_days: int = 7,
+    audit_filter: AuditFilter = DEFAULT_FILTER,
 ) -> DataFrame:
-    """Tell for each project with resources whether the log has entries of it, of any service.
+    """Tell for each project with resources whether the log shows calls of its old catalog.
 
-    Access logging is switched on per project. Where it is off, resources only look idle. A log
-    counts as stopped after ``quiet_days`` without an entry.
+    Access logging is switched on per project and service. Where it is off, resources only look
+    idle. A log counts as stopped after ``quiet_days`` without an entry. Entries of other services,
+    and those dated after the run date, prove nothing.
     """
     projects = resource_states(latest_rows).groupBy("project_id").count()
-    logged = log.groupBy("project_id").agg(
+    so_far = F.col("event_time") < utc_midnight(run_date + timedelta(days=1))
+    entries = log.where(so_far & (F.col("payload.service_name") == audit_filter.service))
+    logged = entries.groupBy("project_id").agg(
         F.count_distinct(utc_day("event_time")).alias("logged_days"),
         F.max("event_time").alias("last_entry"),
     )
@@ -136,9 +143,11 @@ def top_callers_per_project(calls: DataFrame, top: int = 5) -> DataFrame:
     )
 
 
-def client_integrations(calls: DataFrame) -> DataFrame:
+def client_integrations(calls: DataFrame, audit_filter: AuditFilter = DEFAULT_FILTER) -> DataFrame:
     """List the client programs that still call the old API, and the methods each needs ported."""
-    methods = sorted(DEFAULT_FILTER.methods)
+    methods = sorted(audit_filter.methods)
+    if len(methods) > 63:
+        raise ValueError(f"this report tells at most 63 methods apart, not {len(methods)}")
     # One bit per tracked method lets a hash aggregation gather them; a set would need a sort.
     position = F.find_in_set(F.substring_index("method_name", ".", -1), F.lit(",".join(methods)))
     used = F.filter(F.lit(methods), lambda _, index: F.bit_get("methods", index + 1) == 1)
@@ -213,29 +222,27 @@ def peak_request_rates(calls: DataFrame, quota: int = 60) -> DataFrame:
 def transfer_windows(calls: DataFrame, window_hours: int = 4) -> DataFrame:
     """Find the time of day at which making a project's resources read-only disturbs least.
 
-    The UTC day is cut into windows of ``window_hours``. The one with the fewest writes wins,
-    then the one with the fewest calls, then the earliest.
+    A window of ``window_hours`` may start at any UTC hour and run past midnight. The one with the
+    fewest writes wins, then the one with the fewest calls, then the one that starts earliest.
     """
-    if window_hours < 1 or 24 % window_hours:
-        raise ValueError(f"the window must divide a day into whole hours, not {window_hours}")
-    windows = [
-        F.struct(
-            F.expr(f"count_if(start_hour = {start} AND is_write) AS window_writes"),
-            F.expr(f"count_if(start_hour = {start}) AS window_calls"),
-            F.lit(start).alias("start_hour"),
-        )
-        for start in range(0, 24, window_hours)
-    ]
-    hour = utc_hour("event_time")
+    if not 1 <= window_hours <= 24:
+        raise ValueError(f"the window must be from 1 to 24 hours, not {window_hours}")
+
+    def inside(count: str) -> str:
+        hours = f"filter(hours, one -> pmod(one.hour - start, 24) < {window_hours})"
+        return f"reduce({hours}, 0L, (total, one) -> total + one.{count}) AS window_{count}"
+
+    window = f"struct({inside('writes')}, {inside('calls')}, start AS start_hour)"
     return (
-        calls.withColumn("start_hour", hour - hour % window_hours)
+        calls.groupBy("project_id", utc_hour("event_time").alias("hour"))
+        .agg(F.count_if("is_write").alias("writes"), F.count("*").alias("calls"))
         .groupBy("project_id")
-        .agg(F.array_min(F.array(*windows)).alias("best"), F.count_if("is_write").alias("writes"))
-        .selectExpr(
-            "project_id",
-            "best.start_hour",
-            "best.window_writes",
-            "best.window_calls",
-            "writes AS write_count",
+        .agg(
+            F.expr("collect_list(struct(hour, writes, calls)) AS hours"),
+            F.expr("sum(writes) AS write_count"),
+        )
+        .withColumn("best", F.expr(f"array_min(transform(sequence(0, 23), start -> {window}))"))
+        .select(
+            "project_id", "best.start_hour", "best.window_writes", "best.window_calls", "write_count"
         )
     )

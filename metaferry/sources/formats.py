@@ -36,7 +36,7 @@ def stream_files(
     """The rows of a table's files, present and future, as a stream."""
     reader = _configure(spark.readStream, path, schema)
     if not files.is_folder(spark, path):
-        # A file stream takes a folder or a pattern, so a single file is named by a pattern.
+        # A file stream takes a folder or a pattern, so a file, or what isn't there yet, needs one.
         folder, name = path.rsplit("/", 1)
         path = f"{folder}/{{{name}}}"
     # By default Spark skips files a week older than the newest, as a late backfill's may be.

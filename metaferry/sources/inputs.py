@@ -4,15 +4,21 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from datetime import date, datetime, timezone
 from functools import cached_property, partial
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from metaferry import files
+from metaferry.errors import MissingTablesError
+from metaferry.functions.audit import DEFAULT_FILTER, AuditFilter
 from metaferry.functions.basics import utc_midnight
 from metaferry.model import KINDS, Kind
 from metaferry.operators import access
+from metaferry.operators.skew import having_keys, lookup
 from metaferry.runtime import in_parallel, union_all
 from metaferry.sources import snapshots, tables
+from metaferry.sources.formats import read_files
 from metaferry.sources.workspace import Workspace
 
 
@@ -36,13 +42,18 @@ class Inputs:
     column, so that one join or aggregation serves all of them.
 
     With ``since``, the log and the snapshot histories begin on that day, and scans skip what is
-    older. The latest snapshots are read whatever their date.
+    older. The latest snapshots are read whatever their date. ``audit_filter`` says which entries
+    are calls. With ``from_export``, the log is read from its filtered export. With
+    ``include_orphans``, a scope that names a project covers it even outside any organization.
     """
 
     workspace: Workspace
     run_date: date = field(default_factory=today)
     kinds: Sequence[Kind] = KINDS
     since: date | None = None
+    audit_filter: AuditFilter = DEFAULT_FILTER
+    from_export: bool = False
+    include_orphans: bool = False
 
     def __post_init__(self):
         if not self.kinds or len(set(self.kinds)) < len(self.kinds):
@@ -75,16 +86,44 @@ class Inputs:
 
     @cached_property
     def log(self) -> DataFrame:
-        """The raw audit log."""
-        log = self.workspace.read(tables.AUDIT_LOG)
-        return log.where(F.col("event_time") >= utc_midnight(self.since)) if self.since else log
+        """The raw audit log, or its export."""
+        if self.from_export:
+            return self.exported_log.drop("log_date")
+        return self._since_midnight(self.workspace.read(tables.AUDIT_LOG))
+
+    @cached_property
+    def exported_log(self) -> DataFrame:
+        """The entries that ``export_audit_log`` kept. A filter on ``log_date`` prunes folders."""
+        spark, table = self.workspace.spark, tables.EXPORTED_LOG
+        for folder in (self.workspace.output_dir, *self.workspace.input_dirs):
+            if files.exists(spark, path := files.join(folder, table.name)):
+                return self._recent(spark.read.schema(table.schema).parquet(path), "log_date")
+        raise MissingTablesError([table.name])
 
     @cached_property
     def calls(self) -> DataFrame:
-        """Each call of the old catalog once: as ``store_calls`` keeps them, else from the log."""
-        if not self.workspace.exists(tables.CALLS):
+        """Each call of the old catalog once.
+
+        The calls that ``store_calls`` has kept are read from its table, and only the log files
+        that it hasn't seen are searched for more. So the rows don't depend on that table's age.
+        """
+        is_stored = self.audit_filter == DEFAULT_FILTER and self.workspace.exists(tables.CALL_FILES)
+        if self.from_export or not is_stored:
+            return access.calls(self.log, self.audit_filter)
+        # One value per log file, as in the listing that Spark itself holds.
+        seen = {name for (name,) in self.workspace.read(tables.CALL_FILES).collect()}
+        present = set(self.workspace.read(tables.AUDIT_LOG).inputFiles())
+        if not seen & present:
             return access.calls(self.log)
-        return self._recent(self.workspace.read(tables.CALLS), "log_date")
+        stored = self._recent(self.workspace.read(tables.CALLS), "log_date")
+        if present <= seen:
+            return stored
+        ((path, _),) = self.workspace.layers(tables.AUDIT_LOG)
+        unseen = map(unquote, sorted(present - seen))
+        log = read_files(self.workspace.spark, path, tables.AUDIT_LOG.schema, *unseen)
+        later = access.calls(self._since_midnight(log))
+        repeats = having_keys(stored.select(*access.ENTRY_KEY), later.select(*access.ENTRY_KEY))
+        return stored.union(lookup(later, repeats, access.ENTRY_KEY, "left_anti"))
 
     @cached_property
     def messages(self) -> DataFrame:
@@ -123,6 +162,9 @@ class Inputs:
             to_mapping_rows(self.workspace.read(tables.MAPPINGS[kind]), kind) for kind in self.kinds
         )
 
+    def _since_midnight(self, log: DataFrame) -> DataFrame:
+        return log.where(F.col("event_time") >= utc_midnight(self.since)) if self.since else log
+
     def _recent(self, history: DataFrame, day: str = tables.SNAPSHOT_DATE) -> DataFrame:
         return history.where(F.col(day) >= self.since) if self.since else history
 

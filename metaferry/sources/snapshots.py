@@ -1,7 +1,8 @@
 """Read and write the dated snapshot tables, one date at a time."""
 
+from collections import defaultdict
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,8 +10,8 @@ from pyspark.sql import functions as F
 from metaferry import files
 from metaferry.errors import MissingSnapshotError
 from metaferry.model import Kind
-from metaferry.operators.skew import clustered, lookup
-from metaferry.runtime import empty_frame
+from metaferry.operators.skew import clustered, having_keys, lookup
+from metaferry.runtime import cached, empty_frame
 from metaferry.sources.formats import read_files
 from metaferry.sources.tables import SNAPSHOT_DATE, Table
 from metaferry.sources.workspace import Workspace, folder_name
@@ -20,7 +21,7 @@ FIRST_PLAUSIBLE_DATE = date(1990, 1, 2)
 
 
 def read_latest(workspace: Workspace, table: Table, run_date: date) -> DataFrame:
-    """The snapshot that jobs work from: the last one not dated after ``run_date``."""
+    """The snapshot that jobs work from: the last one with rows not dated after ``run_date``."""
     rows = _last_between(workspace, table, date.min, run_date)
     if rows is None:
         raise MissingSnapshotError(table.name, run_date)
@@ -34,24 +35,27 @@ def read_newest(workspace: Workspace, table: Table) -> DataFrame:
 
 
 def write_snapshot(
-    workspace: Workspace, table: Table, rows: DataFrame, created_at: date, append: bool = False
+    workspace: Workspace, table: Table, rows: DataFrame, created_at: date, append: str | None = None
 ) -> DataFrame:
     """Store ``rows`` as the snapshot of a date, creating the table if needed, and return it.
 
-    The date's earlier rows are replaced, unless ``append`` is set. Other dates are untouched. A
-    snapshot without rows counts too, so that jobs don't fall back on resources that are gone.
+    They replace the date's earlier rows, even if there are no new ones; other dates are untouched.
+    With the name of a run as ``append``, the rows that the date had before that run stay too, so
+    a restarted run adds nothing twice.
     """
-    name = folder_name(table)
     partition = f"{SNAPSHOT_DATE}={created_at}"
     rows = table.conform(rows.withColumn(SNAPSHOT_DATE, _literal(created_at)))
     if append:
-        workspace.append(name, rows, [SNAPSHOT_DATE])
-    else:
-        old_files = files.children(workspace.spark, workspace.path(name, partition))
-        workspace.write_partitions(name, rows, [SNAPSHOT_DATE])
-        # Without rows Spark neither creates the partition nor replaces an earlier run's.
-        if files.children(workspace.spark, workspace.path(name, partition)) == old_files:
-            workspace.write(f"{name}/{partition}", rows.drop(SNAPSHOT_DATE).limit(0))
+        earlier = workspace.read_or_empty(table).where(_dated_between(created_at, created_at))
+        kept = f"runs/{files.checked_name(append)}/before/{table.name}-{created_at}"
+        rows = rows.union(workspace.write_once(kept, earlier))
+    name = workspace.continued(table)
+    old_files = files.children(workspace.spark, workspace.path(name, partition))
+    workspace.write_partitions(name, rows, [SNAPSHOT_DATE])
+    # Without rows Spark neither creates the partition nor replaces an earlier run's.
+    if files.children(workspace.spark, workspace.path(name, partition)) == old_files:
+        workspace.write(f"{name}/{partition}", rows.drop(SNAPSHOT_DATE).limit(0))
+    workspace.claim_date(table, created_at)
     return workspace.read_partitions(name, table.schema, partition)
 
 
@@ -62,18 +66,27 @@ def read_written(workspace: Workspace, table: Table) -> DataFrame:
 
 def add_missing_rows(workspace: Workspace, table: Table, rows: DataFrame) -> None:
     """Append those of the distinct, dated ``rows`` that aren't stored yet. Safe to repeat."""
-    name = folder_name(table)
-    stored = workspace.read_days(name, table.schema, SNAPSHOT_DATE, rows)
-    missing = lookup(table.conform(rows), stored, table.schema.names, "left_anti")
+    name, rows = workspace.continued(table), table.conform(rows)
+    stored = having_keys(workspace.read_days(name, table.schema, SNAPSHOT_DATE, rows), rows)
+    missing = lookup(rows, stored, table.schema.names, "left_anti")
     workspace.append(name, clustered(missing, SNAPSHOT_DATE), [SNAPSHOT_DATE])
 
 
 def upsert_rows(workspace: Workspace, table: Table, rows: DataFrame, key: Sequence[str]) -> None:
-    """Store dated ``rows`` in place of those with the same key. Only their dates are rewritten."""
-    name = folder_name(table)
-    stored = workspace.read_days(name, table.schema, SNAPSHOT_DATE, rows)
-    merged = table.conform(rows).unionByName(lookup(stored, rows.select(*key), key, "left_anti"))
-    workspace.write_partitions(name, clustered(merged, SNAPSHOT_DATE), [SNAPSHOT_DATE])
+    """Store dated ``rows`` in place of those with the same key. Safe to repeat.
+
+    A date is rewritten only if one of its rows changes. To other dates new rows are appended.
+    """
+    name = workspace.continued(table)
+    with cached(table.conform(rows)) as rows:
+        stored = workspace.read_days(name, table.schema, SNAPSHOT_DATE, rows)
+        outdated = lookup(having_keys(stored, rows.select(*key)), rows, rows.columns, "left_anti")
+        rewritten = workspace.read_days(name, table.schema, SNAPSHOT_DATE, outdated)
+        if rewritten.inputFiles():
+            others = lookup(rewritten, rows.select(*key), key, "left_anti")
+            merged = having_keys(rows, outdated.select(SNAPSHOT_DATE)).union(others)
+            workspace.write_partitions(name, clustered(merged, SNAPSHOT_DATE), [SNAPSHOT_DATE])
+        add_missing_rows(workspace, table, rows)
 
 
 def to_resource_rows(snapshot: DataFrame, kind: Kind, keep: Sequence[str] = ()) -> DataFrame:
@@ -100,18 +113,30 @@ def to_snapshot_rows(resource_rows: DataFrame, kind: Kind) -> DataFrame:
 
 
 def _last_between(workspace: Workspace, table: Table, first: date, last: date) -> DataFrame | None:
-    """The rows of the greatest date in a range. A partitioned table's history is never read."""
-    path = workspace.locate(table)
-    partitions = files.matching(workspace.spark, files.join(path, f"{SNAPSHOT_DATE}=????-??-??"))
+    """The rows of the greatest date in a range, from all copies of the table that have it."""
+    by_date = defaultdict(list)
+    for path, visible in workspace.layers(table):
+        if found := _last_in(workspace, table, path, visible, first, last):
+            first, rows = found
+            by_date[first].append(rows)
+    return union_all(by_date[first]) if by_date else None
+
+
+def _last_in(
+    workspace: Workspace, table: Table, path: str, visible: str, first: date, last: date
+) -> tuple[date, DataFrame] | None:
+    """One copy's greatest date and its rows. A partitioned copy's history is never read."""
+    folders = files.matching(workspace.spark, files.join(path, f"{SNAPSHOT_DATE}=????-??-??"))
+    partitions = {date.fromisoformat(folder.rsplit("=", 1)[1]): folder for folder in folders}
     if not partitions:
-        rows = workspace.read(table)
-        (greatest,) = rows.where(_dated_between(first, last)).agg(F.max(SNAPSHOT_DATE)).first()
-        return None if greatest is None else rows.where(F.col(SNAPSHOT_DATE) == _literal(greatest))
-    for partition in reversed(partitions):
-        if first <= date.fromisoformat(partition.rsplit("=", 1)[1]) <= last:
-            rows = read_files(workspace.spark, path, table.schema, partition)
-            if rows.inputFiles():
-                return rows
+        rows = read_files(workspace.spark, path, table.schema).where(visible)
+        (day,) = rows.where(_dated_between(first, last)).agg(F.max(SNAPSHOT_DATE)).first()
+        return day and (day, rows.where(F.col(SNAPSHOT_DATE) == _literal(day)))
+    for day, folder in reversed(partitions.items()):
+        if first <= day <= last:
+            rows = read_files(workspace.spark, path, table.schema, folder).where(visible)
+            if (table in workspace.pinned_tables and day == last) or not rows.isEmpty():
+                return day, rows
     return None
 
 

@@ -40,13 +40,15 @@ class Table:
     """A table's name and schema.
 
     ``required`` columns may not be null in written rows. A table with a ``key`` is one that
-    jobs change in place, by that key; it is stored as a ``VersionedTable``.
+    jobs change in place, by that key; it is stored as a ``VersionedTable``. What jobs write to
+    a table that ``is_history`` adds to the rows of the input folders instead of hiding them.
     """
 
     name: str
     schema: StructType
     required: tuple[str, ...] = ()
     key: tuple[str, ...] = ()
+    is_history: bool = False
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """Select the table's columns in its types; a null in a required one fails the job."""
@@ -102,21 +104,20 @@ _PROJECT = struct(
     ancestry=ANCESTRY,
     created_at=DATE,
 )
-PROJECT_SNAPSHOTS = Table("project_snapshots", _PROJECT, required=tuple(_PROJECT.names))
+PROJECT_SNAPSHOTS = Table("project_snapshots", _PROJECT, tuple(_PROJECT.names), is_history=True)
 
 
 def _snapshot_table(kind: Kind) -> Table:
     text_columns = ("resource_name", "project_id", "location", kind.id_column, "managing_system")
     visibility = {"is_publicly_readable": BOOLEAN} if kind.has_visibility else {}
     schema = struct(**dict.fromkeys(text_columns, STRING), **visibility, created_at=DATE)
-    return Table(f"{kind.slug}_snapshots", schema, required=(*text_columns, SNAPSHOT_DATE))
+    return Table(f"{kind.slug}_snapshots", schema, (*text_columns, SNAPSHOT_DATE), is_history=True)
 
 
 def _mapping_table(kind: Kind) -> Table:
     schema = struct(source_resource_name=STRING, target_resource_name=STRING)
-    return Table(
-        f"{kind.slug}_mappings", schema, required=tuple(schema.names), key=("source_resource_name",)
-    )
+    key = ("source_resource_name",)
+    return Table(f"{kind.slug}_mappings", schema, tuple(schema.names), key, is_history=True)
 
 
 SNAPSHOTS = {kind: _snapshot_table(kind) for kind in KINDS}
@@ -127,6 +128,7 @@ IAM_POLICIES = Table(
     struct(resource_name=STRING, policy_system=STRING, bindings=BINDINGS),
     required=("resource_name", "policy_system", "bindings"),
     key=("resource_name", "policy_system"),
+    is_history=True,
 )
 
 AUDIT_LOG = Table(
@@ -149,6 +151,10 @@ AUDIT_LOG = Table(
     required=("insert_id", "event_time", "receive_time", "project_id"),
 )
 
+EXPORTED_LOG = Table(
+    "exported_audit_log", StructType([*AUDIT_LOG.schema.fields, StructField("log_date", DATE)])
+)
+
 CALLS = Table(
     "calls",
     struct(
@@ -168,10 +174,14 @@ CALLS = Table(
     ),
 )
 
+# The log files whose calls are in the table above.
+CALL_FILES = Table("call_files", struct(log_file=STRING))
+
 TASK_MESSAGES = Table(
     "task_messages",
     struct(task_id=BIGINT, task_type=STRING, enqueued_at=TIMESTAMP, body=STRING),
     required=("task_id", "task_type", "enqueued_at"),
+    is_history=True,
 )
 
 ALL = (

@@ -1,10 +1,12 @@
 """All-or-nothing changes to a table of plain Parquet files.
 
 Overwriting a Parquet table destroys its old rows before the new ones are complete. Tables that
-jobs change in place therefore get a new folder per change, which counts only once its marker
-file exists. A job that stops halfway leaves the earlier contents readable.
+jobs change in place therefore get a new folder per attempt at a change, which counts only once a
+numbered marker file names it. A job that stops halfway leaves the earlier contents readable.
 """
 
+import uuid
+from bisect import bisect_left
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,58 +24,67 @@ MAX_LIVE_VERSIONS = 8
 
 
 class Version(NamedTuple):
-    """One committed change. Its folder and its marker are both named after it."""
+    """One attempt at a change."""
 
+    label: str
     number: int
     mode: str
-    label: str
+    attempt: str
 
     @classmethod
-    def of_folder(cls, name: str) -> "Version":
-        """The change that a folder or marker name stands for."""
-        number, mode, label = name.split("-", 2)
-        return cls(int(number), mode, label)
+    def of_folder(cls, folder: str) -> "Version":
+        """The attempt that a folder stands for."""
+        label, name = folder.split("/")
+        number, mode, attempt = name.split("-")
+        return cls(label, int(number), mode, attempt)
 
     @property
     def folder(self) -> str:
-        """The name of the change's folder; names sort in the order of the changes."""
-        return f"{self.number:08d}-{self.mode}-{self.label}"
+        """Where the attempt's rows are, within the table's folder."""
+        return f"{self.label}/{self.number:08d}-{self.mode}-{self.attempt}"
 
 
 class VersionedTable:
     """A table with one writer at a time, whose changes cost as much as the rows they touch.
 
     A change may carry a label. Committing a label again does nothing, which is what makes
-    restarted jobs and replayed micro-batches safe.
+    restarted jobs and replayed micro-batches safe. Each marker lists all the folders that are
+    live after its change, so neither reads nor changes get slower as the history grows.
     """
 
     def __init__(self, spark: SparkSession, folder: str, table: Table):
         self.spark = spark
         self.table = table
         self.path = files.join(folder, table.name)
-        self._markers = files.join(self.path, "_commits")
-
-    def versions(self) -> list[Version]:
-        """The committed changes, oldest first."""
-        return [Version.of_folder(name) for name in files.children(self.spark, self._markers)]
 
     def last_number(self) -> int:
         """The number of the newest change; 0 if there is none yet."""
-        return max((version.number for version in self.versions()), default=0)
+
+        def is_free(number: int) -> bool:
+            return not files.exists(self.spark, self._marker(number))
+
+        beyond = 1
+        while not is_free(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_free) - 1
+
+    def live_versions(self) -> list[Version]:
+        """The changes that make up the current rows, oldest first."""
+        return self._live_at(self.last_number())
 
     def has(self, label: str) -> bool:
         """Whether a change was committed under the label."""
-        return any(version.label == label for version in self.versions())
+        return self._committed(label) is not None
 
     def read(self) -> DataFrame:
         """The current rows. The DataFrame keeps showing them after later changes."""
         added, masks = [], []
-        for version in self._live_versions():
+        for version in self.live_versions():
             rows = self._rows(version).withColumn("_version", F.lit(version.number))
+            if version.mode in (UPSERT, DELETE) and added:
+                masks.append(rows.select(*self.table.key, "_version"))
             if version.mode != DELETE:
                 added.append(rows)
-            if version.mode in (UPSERT, DELETE) and version.number > 1:
-                masks.append(rows.select(*self.table.key, "_version"))
         if not added:
             return empty_frame(self.spark, self.table.schema)
         rows = union_all(added)
@@ -85,13 +96,16 @@ class VersionedTable:
 
     def change(self, label: str) -> DataFrame:
         """The rows that were committed under a label."""
-        by_label = {version.label: version for version in self.versions()}
-        return self._rows(by_label[label])
+        return self._rows(self._committed(label))
+
+    def folder_of(self, version: Version) -> str:
+        """The path of a change's rows."""
+        return files.join(self.path, version.folder)
 
     def superseded_folders(self) -> list[str]:
         """Folders that new reads no longer need and a retention policy may expire."""
-        live = self._live_versions()
-        return [self._folder(version) for version in self.versions() if version not in live]
+        oldest = min((version.number for version in self.live_versions()), default=1)
+        return [self.folder_of(v) for number in range(1, oldest) for v in self._listed(number)[-1:]]
 
     def replace(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Make ``rows`` the whole table. Like every change, returns the rows as written."""
@@ -110,26 +124,38 @@ class VersionedTable:
         return self._commit(DELETE, keys.select(*self.table.key), label)
 
     def _commit(self, mode: str, rows: DataFrame, label: str | None) -> DataFrame:
-        before = self.versions()
-        if any(version.label == label for version in before):
+        if label and self.has(label):
             return self.change(label)
-        number = before[-1].number + 1 if before else 1
-        version = Version(number, mode, files.checked_name(label or f"v{number}"))
-        rows.write.mode("overwrite").parquet(self._folder(version))
-        if self.versions() != before:
-            raise ConcurrentWriteError(f"table {self.table.name} was changed by another job")
-        files.touch(self.spark, files.join(self._markers, version.folder))
-        if len(self._live_versions()) > MAX_LIVE_VERSIONS:
+        number = self.last_number() + 1
+        version = Version(label or f"v{number}", number, mode, uuid.uuid4().hex)
+        live = [version] if mode == REPLACE else [*self._live_at(number - 1), version]
+        rows.write.parquet(self.folder_of(version))
+        try:
+            files.create(self.spark, self._marker(number), "\n".join(v.folder for v in live))
+        except FileExistsError as error:
+            message = f"table {self.table.name} was changed by another job"
+            raise ConcurrentWriteError(message) from error
+        if len(live) > MAX_LIVE_VERSIONS:
             self.replace(self.read())
         return self._rows(version)
 
-    def _live_versions(self) -> list[Version]:
-        versions = self.versions()
-        start = max((version.number for version in versions if version.mode == REPLACE), default=1)
-        return [version for version in versions if version.number >= start]
+    def _committed(self, label: str) -> Version | None:
+        names = files.children(self.spark, files.join(self.path, files.checked_name(label)))
+        attempts = (Version.of_folder(f"{label}/{name}") for name in names)
+        return next((tried for tried in attempts if tried in self._listed(tried.number)), None)
 
-    def _folder(self, version: Version) -> str:
-        return files.join(self.path, version.folder)
+    def _live_at(self, number: int) -> list[Version]:
+        # A writer that died while it created its marker left that empty, and changed nothing.
+        return next(filter(None, map(self._listed, range(number, 0, -1))), [])
+
+    def _listed(self, number: int) -> list[Version]:
+        if not files.exists(self.spark, self._marker(number)):
+            return []
+        folders = files.read_text(self.spark, self._marker(number)).split()
+        return [Version.of_folder(folder) for folder in folders]
+
+    def _marker(self, number: int) -> str:
+        return files.join(self.path, "_commits", f"{number:08d}")
 
     def _rows(self, version: Version) -> DataFrame:
-        return self.spark.read.schema(self.table.schema).parquet(self._folder(version))
+        return self.spark.read.schema(self.table.schema).parquet(self.folder_of(version))

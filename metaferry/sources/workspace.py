@@ -1,22 +1,39 @@
 """Where a job finds its tables and where it puts its results."""
 
+import copy
 import logging
 import secrets
-from collections.abc import Sequence
-from datetime import datetime, timezone
+from collections.abc import Callable, Iterator, Sequence
+from datetime import date, datetime, timezone
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from metaferry import files
 from metaferry.errors import MissingTablesError
-from metaferry.runtime import empty_frame, fresh_folder
+from metaferry.runtime import empty_frame, fresh_folder, union_all
 from metaferry.sources.formats import FORMATS, read_files, stream_files
-from metaferry.sources.tables import Table
+from metaferry.sources.tables import SNAPSHOT_DATE, Table
 from metaferry.sources.versioned import VersionedTable
 
 logger = logging.getLogger(__name__)
 
+# The label of the change with which a versioned table took over the rows of the inputs.
+ADOPTED = "adopted"
+
+# A file by this name says that a plain table adds to the copies in later folders.
+_CONTINUES = "_CONTINUES"
+
+# A folder by this name has a file for each date whose rows in later folders no longer count.
+_WHOLE_DATES = "_whole_dates"
+
+# A file by this name says that an output is complete.
+_WRITTEN = "_WRITTEN"
+
+Copy = str | VersionedTable
+
 
 def folder_name(table: Table) -> str:
     """What the file or folder of a plain Parquet table is called."""
@@ -27,8 +44,10 @@ class Workspace:
     """Read-only input folders and one output folder.
 
     A table is looked for in the output folder first, so each job sees what earlier jobs wrote,
-    and then in the input folders in order. Without an output folder, results go to a new folder
-    under ``spark.checkpoint.dir``.
+    and then in the input folders in order. The nearest copy hides the others, except that what
+    jobs add to a history is read together with the rows before it; only a whole snapshot hides
+    the earlier rows of its date. Without an output folder, results go to a new folder under
+    ``spark.checkpoint.dir``.
     """
 
     def __init__(
@@ -37,6 +56,7 @@ class Workspace:
         self.spark = spark
         self.input_dirs = (input_dir,) if isinstance(input_dir, str) else tuple(input_dir)
         self.output_dir = (output_dir or fresh_folder(spark, "output")).rstrip("/")
+        self.pinned_tables: frozenset[Table] = frozenset()
         if output_dir is not None:
             inputs = {files.qualified(spark, folder) for folder in self.input_dirs}
             if files.qualified(spark, output_dir) in inputs:
@@ -49,6 +69,15 @@ class Workspace:
         logger.info("dry run: writing to %s", elsewhere)
         return Workspace(self.spark, (self.output_dir, *self.input_dirs), elsewhere)
 
+    def pinned(self, *snapshot_tables: Table) -> "Workspace":
+        """This workspace for a run that takes these snapshots itself, and must work from them.
+
+        They count as the latest even if they are empty, where other jobs use an earlier date.
+        """
+        run = copy.copy(self)
+        run.pinned_tables = frozenset(snapshot_tables)
+        return run
+
     def path(self, *parts: str) -> str:
         """A path inside the output folder."""
         return files.join(self.output_dir, *parts)
@@ -59,36 +88,83 @@ class Workspace:
 
     def adopt(self, table: Table) -> VersionedTable:
         """Like ``versioned``, but at first it holds the distinct rows of the input's table."""
-        copy = self.versioned(table)
-        if not copy.versions():
-            copy.replace(self.read(table).distinct(), "adopted")
-        return copy
+        store = self.versioned(table)
+        if not store.live_versions():
+            store.replace(self.read(table).distinct(), ADOPTED)
+        return store
+
+    def continued(self, table: Table) -> str:
+        """The name of the output that adds to a plain history; it is created if need be."""
+        marker = self.path(folder_name(table), _CONTINUES)
+        if not files.exists(self.spark, marker):
+            files.touch(self.spark, marker)
+        return folder_name(table)
+
+    def claim_date(self, table: Table, day: date) -> None:
+        """Let the output folder's rows of a snapshot date take the place of the inputs' rows."""
+        files.touch(self.spark, self.path(folder_name(table), _WHOLE_DATES, day.isoformat()))
+
+    def claimed_dates(self, table: Table) -> list[date]:
+        """The dates for which ``claim_date`` was called."""
+        names = files.children(self.spark, self.path(folder_name(table), _WHOLE_DATES))
+        return [date.fromisoformat(name) for name in names]
 
     def exists(self, table: Table) -> bool:
         """Whether any of the folders holds the table."""
-        return self._find(table) is not None
+        return any(self._copies(table))
 
-    def locate(self, table: Table) -> str | VersionedTable:
-        """The nearest copy of a table: its path, or the table itself if it is versioned."""
-        found = self._find(table)
-        if found is None:
+    def layers(self, table: Table) -> list[tuple[Copy, str]]:
+        """The copies that make up a table, nearest first, each with a SQL filter for its rows."""
+        copies = list(self._copies(table))
+        if not copies:
             raise MissingTablesError([table.name])
-        return found
+        filters, replaced = ["true"], []
+        for nearer in copies[:-1]:
+            if isinstance(nearer, str):
+                replaced += files.children(self.spark, files.join(nearer, _WHOLE_DATES))
+            days = ", ".join(f"DATE '{day}'" for day in replaced)
+            filters.append(f"{SNAPSHOT_DATE} NOT IN ({days})" if days else "true")
+        return list(zip(copies, filters))
 
     def read(self, table: Table) -> DataFrame:
-        """The rows of a table's nearest copy, in its declared schema."""
-        found = self.locate(table)
-        if isinstance(found, VersionedTable):
-            return found.read()
-        return read_files(self.spark, found, table.schema)
+        """A table's rows, in its declared schema."""
+
+        def rows_of(found: Copy) -> DataFrame:
+            is_versioned = isinstance(found, VersionedTable)
+            return found.read() if is_versioned else read_files(self.spark, found, table.schema)
+
+        return union_all(rows_of(found).where(visible) for found, visible in self.layers(table))
 
     def read_or_empty(self, table: Table) -> DataFrame:
         """Like ``read``, for a table that a first run has yet to create."""
         return self.read(table) if self.exists(table) else empty_frame(self.spark, table.schema)
 
     def read_stream(self, table: Table, max_files_per_batch: int) -> DataFrame:
-        """The rows of a plain table's files, present and future, as a stream."""
-        return stream_files(self.spark, self.locate(table), table.schema, max_files_per_batch)
+        """The rows of a plain table's files, present and future, as a stream.
+
+        A checkpoint fixes a stream's sources, so a history is watched from the start in all the
+        folders that may add to it, also where it has yet to appear.
+        """
+        paths = [found for found, _ in self.layers(table)]
+        if table.is_history:
+            folders, last = (self.output_dir, *self.input_dirs), paths[-1]
+            paths = [self._copy_in(f, table) or files.join(f, folder_name(table)) for f in folders]
+            paths = paths if self._continues(last) else paths[: paths.index(last) + 1]
+        return union_all(
+            stream_files(self.spark, path, table.schema, max_files_per_batch) for path in paths
+        )
+
+    def prepared(
+        self, name: str, table: Table, prepare: Callable[[DataFrame], DataFrame]
+    ) -> DataFrame:
+        """What ``prepare`` makes of a table, computed once for each state of the table's files."""
+        rows = self.read(table)
+        listing = self.spark.read.format("binaryFile").load([*map(unquote, rows.inputFiles())])
+        (state,) = listing.agg(F.expr("bit_xor(xxhash64(path, length, modificationTime))")).first()
+        folder = self.path("prepared", name, f"state{state}")
+        if not files.exists(self.spark, files.join(folder, _WRITTEN)):
+            self.write_once(f"prepared/{name}/state{state}", prepare(rows))
+        return self.spark.read.parquet(folder)
 
     def read_output(self, name: str, schema: StructType) -> DataFrame:
         """Rows that were written under ``name``; none if nothing was."""
@@ -117,6 +193,14 @@ class Workspace:
         _replacing(rows, partition_by, "static").parquet(self.path(name))
         return self.read_output(name, rows.schema)
 
+    def write_once(self, name: str, rows: DataFrame) -> DataFrame:
+        """Like ``write``, but if an earlier attempt has finished, return what that one wrote."""
+        marker = self.path(name, _WRITTEN)
+        if not files.exists(self.spark, marker):
+            self.write(name, rows)
+            files.touch(self.spark, marker)
+        return self.read_output(name, rows.schema)
+
     def write_json(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Replace the output ``name`` with one JSON object per line."""
         _replacing(rows, partition_by, "static").json(self.path(name))
@@ -132,17 +216,26 @@ class Workspace:
         writer = rows.write.option("mapreduce.job.application.attempt.id", attempt)
         writer.partitionBy(*partition_by).mode("append").parquet(self.path(name))
 
-    def _find(self, table: Table) -> str | VersionedTable | None:
+    def _copies(self, table: Table) -> Iterator[Copy]:
         for folder in (self.output_dir, *self.input_dirs):
-            found = files.matching(self.spark, files.join(folder, f"{table.name}*"))
-            names = {path.rsplit("/", 1)[1] for path in found}
-            versioned = VersionedTable(self.spark, folder, table)
-            if table.name in names and versioned.versions():
-                return versioned
-            for file_format in FORMATS:
-                if f"{table.name}.{file_format}" in names:
-                    return files.join(folder, f"{table.name}.{file_format}")
-        return None
+            if found := self._copy_in(folder, table):
+                yield found
+                if not (table.is_history and self._continues(found)):
+                    return
+
+    def _continues(self, found: Copy) -> bool:
+        if isinstance(found, VersionedTable):
+            return not found.has(ADOPTED)
+        return files.exists(self.spark, files.join(found, _CONTINUES))
+
+    def _copy_in(self, folder: str, table: Table) -> Copy | None:
+        found = files.matching(self.spark, files.join(folder, f"{table.name}*"))
+        names = {path.rsplit("/", 1)[1] for path in found}
+        versioned = VersionedTable(self.spark, folder, table)
+        if table.name in names and versioned.live_versions():
+            return versioned
+        endings = (ending for ending in FORMATS if f"{table.name}.{ending}" in names)
+        return next((files.join(folder, f"{table.name}.{ending}") for ending in endings), None)
 
     def _folders(self, name: str, pattern: str) -> list[str]:
         return files.matching(self.spark, self.path(name, pattern))

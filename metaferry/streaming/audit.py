@@ -4,7 +4,6 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
 
 from metaferry.functions.audit import DEFAULT_FILTER, AuditFilter
 from metaferry.functions.basics import HOUR, utc_day, utc_floor
@@ -16,15 +15,17 @@ from metaferry.sources.inputs import Inputs
 from metaferry.sources.tables import (
     AUDIT_LOG,
     BIGINT,
+    CALL_FILES,
     CALLS,
     DATE,
+    EXPORTED_LOG,
     STRING,
     TIMESTAMP,
     Table,
     struct,
 )
 from metaferry.sources.workspace import Workspace, folder_name
-from metaferry.streaming.journal import Journal
+from metaferry.streaming.journal import BATCH_ID, Journal
 from metaferry.streaming.runner import (
     CATCH_UP,
     Schedule,
@@ -33,10 +34,6 @@ from metaferry.streaming.runner import (
     keep_aggregate,
 )
 
-EXPORTED_LOG = Table(
-    "exported_audit_log", StructType([*AUDIT_LOG.schema.fields, StructField("log_date", DATE)])
-)
-
 INTERACTIONS = Table(
     "resource_interactions",
     struct(log_date=DATE, **dict.fromkeys(access.INTERACTION_COLUMNS, STRING)),
@@ -72,17 +69,26 @@ def store_calls(workspace: Workspace, schedule: Schedule = CATCH_UP) -> DataFram
     """Keep a flat table of the old catalog's calls, each once, partitioned by their day.
 
     Dropping redeliveries shuffles the whole log, and is the larger part of most usage reports.
-    Once this table exists they read it instead, so it has to be kept current from then on.
+    Once this table exists they read it, and only the log files that have arrived since.
     """
     deliveries = CALLS.conform(access.deliveries(schedule.open(workspace, AUDIT_LOG)))
     calls = Journal(workspace, folder_name(CALLS), CALLS.schema, access.ENTRY_KEY, "log_date")
-    for_each_batch(workspace, CALLS.name, deliveries, calls.add, schedule)
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        calls.add(batch.drop("log_file"), batch_id)
+        seen = batch.select("log_file").distinct()
+        workspace.write(f"{folder_name(CALL_FILES)}/{BATCH_ID}={batch_id}", seen)
+
+    stream = deliveries.withColumn("log_file", F.input_file_name())
+    for_each_batch(workspace, CALLS.name, stream, store, schedule)
     return calls.read()
 
 
-def refresh_interactions(workspace: Workspace, schedule: Schedule = CATCH_UP) -> DataFrame:
+def refresh_interactions(
+    workspace: Workspace, schedule: Schedule = CATCH_UP, audit_filter: AuditFilter = DEFAULT_FILTER
+) -> DataFrame:
     """Add the permission checks of newly arrived log files to the stored interactions."""
-    kept = access.tracked(schedule.open(workspace, AUDIT_LOG))
+    kept = access.tracked(schedule.open(workspace, AUDIT_LOG), audit_filter)
     return _append_by_day(workspace, INTERACTIONS, access.interactions(kept, "log_date"), schedule)
 
 
@@ -91,17 +97,22 @@ def read_interactions(workspace: Workspace) -> DataFrame:
     return workspace.read_output(INTERACTIONS.name, INTERACTIONS.schema)
 
 
-def stream_access_summary(workspace: Workspace, schedule: Schedule = CATCH_UP) -> DataFrame:
+def stream_access_summary(
+    workspace: Workspace, schedule: Schedule = CATCH_UP, audit_filter: AuditFilter = DEFAULT_FILTER
+) -> DataFrame:
     """Keep a table of each principal's interaction counts current as the log grows."""
-    kept = access.tracked(schedule.open(workspace, AUDIT_LOG))
+    kept = access.tracked(schedule.open(workspace, AUDIT_LOG), audit_filter)
     summary = access.access_summary(access.interactions(kept))
     return keep_aggregate(workspace, PRINCIPAL_SUMMARY, summary, schedule)
 
 
-def stream_hourly_calls(workspace: Workspace, schedule: Schedule = CATCH_UP) -> DataFrame:
+def stream_hourly_calls(
+    workspace: Workspace, schedule: Schedule = CATCH_UP, audit_filter: AuditFilter = DEFAULT_FILTER
+) -> DataFrame:
     """Keep a table of calls per hour and method class, correcting past hours for late calls."""
     columns = (*access.ENTRY_KEY, "log_date", "resource_type", "is_write", "is_failure")
-    deliveries = access.deliveries(schedule.open(workspace, AUDIT_LOG)).select(*columns)
+    log = schedule.open(workspace, AUDIT_LOG)
+    deliveries = access.deliveries(log, audit_filter).select(*columns)
     seen = Journal(workspace, "journals/hourly", deliveries.schema, access.ENTRY_KEY, "log_date")
     store = workspace.versioned(HOURLY_CALLS)
 
@@ -123,7 +134,10 @@ def stream_hourly_calls(workspace: Workspace, schedule: Schedule = CATCH_UP) ->
 
 
 def stream_transferred_write_alerts(
-    workspace: Workspace, run_date: date, schedule: Schedule = CATCH_UP
+    workspace: Workspace,
+    run_date: date,
+    schedule: Schedule = CATCH_UP,
+    audit_filter: AuditFilter = DEFAULT_FILTER,
 ) -> DataFrame:
     """Store one alert per write that reaches the old catalog after its resource was transferred.
 
@@ -133,7 +147,7 @@ def stream_transferred_write_alerts(
     transfers = materialize(transfer_dates(Inputs(workspace).resource_rows, run_date))
     details = ("principal", "method_name", "status_code", "log_date")
     writes = (
-        access.deliveries(schedule.open(workspace, AUDIT_LOG))
+        access.deliveries(schedule.open(workspace, AUDIT_LOG), audit_filter)
         .where("is_write")
         .selectExpr(*access.ENTRY_KEY, "root AS resource_name", *details)
     )

@@ -1,7 +1,8 @@
 """One consumer per type of work message. Each handles a whole micro-batch of tasks by joins.
 
 A batch is usually tiny next to the catalogs. These are therefore cut down to the names that it
-asks for before anything of them is shuffled.
+asks for before anything of them is shuffled. The hierarchy is resolved, and the catalog's names
+are parsed, once for each export of them. A batch leaves no scratch files behind.
 """
 
 from functools import partial
@@ -10,12 +11,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from metaferry.functions.names import SEGMENTS, source_name
+from metaferry.jobs.views import refresh_resource_views
 from metaferry.model import KINDS, RESOURCE_KEY, Kind
 from metaferry.operators import discovery, hierarchy, mapping, messages, transitions
 from metaferry.operators.policies import POLICY_KEY, fetch_policies, policy_name
 from metaferry.operators.quality import REASON, accepted, rejected
 from metaferry.operators.skew import having_keys, lookup
-from metaferry.runtime import in_parallel, materialize, union_all
+from metaferry.runtime import cached, in_parallel, union_all
 from metaferry.sources import snapshots, tables
 from metaferry.sources.inputs import Inputs
 from metaferry.sources.tables import BIGINT, SNAPSHOT_DATE, STRING, struct
@@ -37,7 +39,7 @@ def consume_project_tasks(workspace: Workspace, schedule: Schedule = CATCH_UP) -
     """Upsert a dated project row, with its ancestry, for each project message.
 
     Of several tasks for one project and date, the one enqueued last wins, whenever it arrives.
-    The dates that a batch touches are rebuilt from all tasks placed on them so far.
+    A date is rewritten only if a batch changes one of its rows.
     """
     table = tables.PROJECT_SNAPSHOTS
     key = ["project_id", SNAPSHOT_DATE]
@@ -45,10 +47,13 @@ def consume_project_tasks(workspace: Workspace, schedule: Schedule = CATCH_UP) -
     last_enqueued = f"max_by(struct({', '.join(values)}), struct(enqueued_at, task_id)) AS winner"
 
     def store_projects(batch: TaskBatch) -> None:
-        checked = hierarchy.with_ancestry(batch.tasks, Inputs(workspace).nodes)
+        known = workspace.prepared("placements", tables.HIERARCHY_NODES, hierarchy.placements)
+        asked_for = having_keys(known, batch.tasks.select("project_id"))
+        checked = hierarchy.with_ancestry(batch.tasks, asked_for)
         placed = Journal(workspace, "journals/placed", checked.schema, ["task_id"], SNAPSHOT_DATE)
         new = placed.store(checked, batch.id)
-        winners = accepted(placed.on_days_of(new)).groupBy(*key).agg(F.expr(last_enqueued))
+        rivals = having_keys(accepted(placed.on_days_of(new)), new.select(*key))
+        winners = rivals.groupBy(*key).agg(F.expr(last_enqueued))
         in_parallel(
             workspace.spark,
             partial(snapshots.upsert_rows, workspace, table, winners.select(*key, "winner.*"), key),
@@ -63,13 +68,15 @@ def consume_resource_tasks(workspace: Workspace, schedule: Schedule = CATCH_UP)
     """Run each search message on the old catalog and merge the hits into its date's snapshot."""
 
     def store_hits(batch: TaskBatch) -> None:
-        hits = materialize(discovery.run_searches(batch.tasks, Inputs(workspace).source_catalog))
+        resources = workspace.prepared("searchable", tables.SOURCE_CATALOG, discovery.searchable)
 
-        def merge(kind: Kind) -> None:
+        def merge(hits: DataFrame, kind: Kind) -> None:
             rows = snapshots.to_snapshot_rows(hits, kind)
             snapshots.add_missing_rows(workspace, tables.SNAPSHOTS[kind], rows)
 
-        in_parallel(workspace.spark, *(partial(merge, kind) for kind in KINDS))
+        with cached(discovery.run_searches(batch.tasks, resources)) as hits:
+            in_parallel(workspace.spark, *(partial(merge, hits, kind) for kind in KINDS))
+        refresh_resource_views(workspace)
 
     TaskQueue(workspace, messages.RESOURCES, schedule).consume(store_hits)
     written = [snapshots.read_written(workspace, tables.SNAPSHOTS[kind]) for kind in KINDS]
@@ -98,6 +105,7 @@ def consume_name_tasks(workspace: Workspace, schedule: Schedule = CATCH_UP) -> D
             store.upsert(mapping.to_pairs(found, kind), batch.label)
 
         in_parallel(workspace.spark, *(partial(upsert, kind) for kind in KINDS))
+        refresh_resource_views(workspace)
 
     queue = TaskQueue(workspace, messages.NAMES, schedule)
     queue.consume(store_names)
@@ -127,10 +135,8 @@ def consume_policy_tasks(workspace: Workspace, schedule: Schedule = CATCH_UP) ->
 
     def store_policies(batch: TaskBatch) -> None:
         inputs, requests = Inputs(workspace), messages.with_kind(batch.tasks)
-        names = requests.select(policy_name().alias("resource_name"))
-        source = having_keys(inputs.source_catalog, names)
-        target = having_keys(inputs.target_catalog, names)
-        store.upsert(fetch_policies(requests, source, target), batch.label)
+        fetched = fetch_policies(requests, inputs.source_catalog, inputs.target_catalog)
+        store.upsert(fetched, batch.label)
 
     queue = TaskQueue(workspace, messages.POLICIES, schedule)
     queue.consume(store_policies)

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from metaferry.operators.skew import clustered, having_keys
+from metaferry.runtime import cached
 from metaferry.sources.workspace import Workspace
 
 BATCH_ID = "batch_id"
@@ -30,13 +32,19 @@ class Journal:
         self.day = day
 
     def add(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """Store the rows of a micro-batch that no earlier one delivered, and return them."""
-        earlier = self.on_days_of(batch).where(F.col(BATCH_ID) < batch_id).select(*self.key)
-        return self.store(batch.distinct().join(earlier, self.key, "left_anti"), batch_id)
+        """Store the rows of a micro-batch that no earlier one delivered, and return them.
+
+        The journal is cut down to the batch's keys as it is scanned, so that a small batch
+        doesn't shuffle it.
+        """
+        with cached(batch.distinct()) as rows:
+            earlier = self.on_days_of(rows).where(F.col(BATCH_ID) < batch_id).select(*self.key)
+            repeats = having_keys(earlier, rows.select(*self.key))
+            return self.store(rows.join(repeats, self.key, "left_anti"), batch_id)
 
     def store(self, new_rows: DataFrame, batch_id: int) -> DataFrame:
         """Store rows that are known to be new and distinct, and return them as stored."""
-        stamped = new_rows.withColumn(BATCH_ID, F.lit(batch_id))
+        stamped = clustered(new_rows, self.day).withColumn(BATCH_ID, F.lit(batch_id))
         self.workspace.write_partitions(self.name, stamped, [self.day, BATCH_ID])
         of_batch = f"{self.day}=*/{BATCH_ID}={batch_id}"
         return self.workspace.read_partitions(self.name, self.schema, of_batch).drop(BATCH_ID)
