@@ -26,7 +26,7 @@ from metaferry.llm import words
 from metaferry.llm.frames import attach
 from metaferry.llm.signatures import CLASS_LIMITS, prefix_signatures
 from metaferry.operators.graph import connected_components
-from metaferry.operators.skew import lookup
+from metaferry.operators.skew import lookup, tiled
 from metaferry.runtime import materialize
 
 # Step 4 tries this many pivots per set, and leaves the rest to step 5.
@@ -266,15 +266,17 @@ def _open_pairs(
 ) -> DataFrame:
     """The pairs ``(a, b)`` from different groups that neither reach nor sketch rules out."""
     members = materialize(_open_members(index, sets, groups))
-    strays = _tiled(members.where("group != lead"), "strays", "members").alias("one")
-    others = _tiled(members, "members", "strays").alias("two")
+    grid = {f"{side}_band": F.ceil(F.col(side) / TILE_SETS) for side in ("strays", "members")}
+    strays = tiled(members.where("group != lead"), "signature", "doc_id", grid, "strays_band")
+    others = tiled(members, "signature", "doc_id", grid, "members_band")
     sizes = F.col("one.size") + F.col("two.size")
     differing = reduce(
         add,
         [F.expr(f"bit_count(one.sketch[{n}] ^ two.sketch[{n}])") for n in range(_SKETCH_WORDS)],
     )
     return (
-        strays.join(others, ["signature", "strays_tile", "members_tile"])
+        strays.alias("one")
+        .join(others.alias("two"), ["signature", *grid])
         .where("two.group = two.lead OR two.group > one.group")
         .where(similarity.reached(F.least("one.reach", "two.reach"), sizes))
         .where(similarity.reached(F.shiftright(sizes - differing, 1), sizes))
@@ -286,18 +288,6 @@ def _open_pairs(
     )
 
 
-def _tiled(members: DataFrame, own_side: str, other_side: str) -> DataFrame:
-    """Put each member into one band of its bucket's grid, and into every tile of that band."""
-    own_bands, other_bands = (F.ceil(F.col(side) / TILE_SETS) for side in (own_side, other_side))
-    # Tiles are small but slow, so adaptive execution must not merge their partitions by size.
-    partitions = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return (
-        members.withColumn(f"{own_side}_tile", F.pmod(F.xxhash64("doc_id"), own_bands))
-        .withColumn(f"{other_side}_tile", F.explode(F.sequence(F.lit(0), other_bands - 1)))
-        .repartition(partitions, "signature", "strays_tile", "members_tile")
-    )
-
-
 def _verified(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     """The pairs ``(a, b)`` whose sets are linked."""
     for side in ("a", "b"):
