@@ -4,8 +4,9 @@ The idea is that of Wu et al., "Web News Extraction via Path Ratios" (2013): the
 article share a few root-to-leaf tag paths, with much text and punctuation per block.
 
 1. Aggregate: sum up text length, link length, punctuation and blocks per path.
-2. Fuse: take the geometric mean of these totals and their ratios per block. Links weaken a path,
-   and so does distance from the headline. A path through page furniture scores nothing.
+2. Fuse: take the geometric mean of their ratios per block and per box of blocks, which sets one
+   article apart from many comments. Links weaken a path, and so does distance from the headline.
+   A path through page furniture scores nothing.
 3. Smooth: the best path lends its score to the paths beside it, less and less the further up the
    tree they branch off. That keeps the headings, lists and tables between the paragraphs.
 4. Threshold: keep the blocks of all paths that reach a share of the best score.
@@ -13,6 +14,7 @@ article share a few root-to-leaf tag paths, with much text and punctuation per b
 Paths are scored within their page, so nothing is shuffled and no site can be a hot key.
 """
 
+import math
 import re
 from collections import Counter, defaultdict
 
@@ -65,20 +67,21 @@ def main_text(page: str, threshold: float = 0.8) -> str:
     elements, blocks = parse_blocks(page)
     furniture = _furniture(elements, blocks)
     blocks = [block for block in blocks if block.element not in furniture]
-    path_of = _paths(elements, blocks)
+    sizes = _totals(elements, Counter(block.element for block in blocks))
+    path_of, box_of = _paths(elements, sizes), _boxes(elements, sizes)
     by_path = defaultdict(list)
     for block in blocks:
         by_path[path_of[block.element]].append(block)
-    scores = {path: score for path, own in by_path.items() if (score := _fused_ratios(own))}
+    scores = {path: score for path, own in by_path.items() if (score := _fused(own, box_of))}
     if not scores:
         return ""
 
-    headline = next((block.element for block in blocks if block.element.tag == "h1"), elements[0])
-    from_headline = _levels_apart(elements, _container([headline], elements, blocks))
+    headline = _headline(blocks) or elements[0]
+    from_headline = _levels_apart(elements, _container([headline], elements, sizes))
     for path in scores:
         scores[path] *= _HEADLINE_DECAY ** min(2, from_headline[by_path[path][0].element])
     best = max(scores, key=lambda path: (by_path[path][0].element is not headline, scores[path]))
-    home = _container([block.element for block in by_path[best]], elements, blocks)
+    home = _container([block.element for block in by_path[best]], elements, sizes)
     from_best = _levels_apart(elements, home)
     from_best[headline] = 0
 
@@ -90,14 +93,21 @@ def main_text(page: str, threshold: float = 0.8) -> str:
     return "\n".join(block.text for block in blocks if path_of[block.element] in kept)
 
 
-def _fused_ratios(blocks: list[Block]) -> float:
+def _fused(blocks: list[Block], box_of: dict[Element, Element]) -> float:
     text = "".join(block.text for block in blocks)
     linked = sum(block.link_chars for block in blocks) / len(text)
     if linked > _MOST_LINKED_SHARE:
         return 0.0
     length, marks = len(text), 1 + sum(map(text.count, _PUNCTUATION))
-    features = length * marks * (length / len(blocks)) * (marks / len(blocks))
-    return (1 - linked) * features**0.25
+    counts = len(blocks), len({box_of[block.element] for block in blocks})
+    ratios = [amount / count for amount in (length, marks) for count in counts]
+    return (1 - linked) * math.prod(ratios) ** (1 / len(ratios))
+
+
+def _headline(blocks: list[Block]) -> Element | None:
+    titles = [block for block in blocks if block.element.tag == "h1"]
+    longest = max(titles, key=lambda block: len(block.text) - block.link_chars, default=None)
+    return longest and longest.element
 
 
 def _names(element: Element, *attributes: str) -> list[str]:
@@ -143,27 +153,33 @@ def _furniture(elements: list[Element], blocks: list[Block]) -> set[Element]:
     return furniture
 
 
-def _paths(elements: list[Element], blocks: list[Block]) -> dict[Element, int]:
+def _boxes(elements: list[Element], sizes: Counter) -> dict[Element, Element]:
+    """Per element, the lowest one at or above it that holds more than one block."""
+    box_of = {elements[0]: elements[0]}
+    for element in elements[1:]:
+        box_of[element] = element if sizes[element] > 1 else box_of[element.parent]
+    return box_of
+
+
+def _paths(elements: list[Element], sizes: Counter) -> dict[Element, int]:
     """A number per root-to-leaf path.
 
-    A step is a tag with its classes and id. A nameless box that holds several blocks is known by
+    A step is a tag with its classes. A nameless box that holds several blocks is known by
     its place instead, or all the columns of a page would share one path.
     """
-    sizes = _totals(elements, Counter(block.element for block in blocks))
     numbers: dict[tuple, int] = {}
     path_of = {elements[0]: -1}
     for element in elements[1:]:
-        is_box = element.tag in ("div", "td") and sizes[element] > 1
-        label = _names(element, "class", "id") or [element.order if is_box else None]
-        step = (path_of[element.parent], element.tag, *label)
+        is_box = element.tag in ("div", "td", "ul", "ol") and sizes[element] > 1
+        label = element.attributes.get("class") or (element.order if is_box else None)
+        step = (path_of[element.parent], element.tag, label, *_names(element, "id"))
         path_of[element] = numbers.setdefault(step, len(numbers))
     return path_of
 
 
-def _container(members: list[Element], elements: list[Element], blocks: list[Block]) -> Element:
+def _container(members: list[Element], elements: list[Element], sizes: Counter) -> Element:
     """The article around some elements, or else the lowest box with them and a second block."""
     held = _totals(elements, Counter(members))
-    sizes = _totals(elements, Counter(block.element for block in blocks))
     above = [element for element in reversed(elements) if held[element] == len(members)]
     boxes = (e for e in above if sizes[e] > 1 and e.tag not in ("ul", "ol", "li", "section"))
     return next((e for e in above if e.tag == "article"), None) or next(boxes, elements[0])
