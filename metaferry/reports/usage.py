@@ -5,7 +5,7 @@ A call is a tracked log entry, counted once however often it was delivered, fail
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from metaferry.functions import names
@@ -228,21 +228,24 @@ def transfer_windows(calls: DataFrame, window_hours: int = 4) -> DataFrame:
     if not 1 <= window_hours <= 24:
         raise ValueError(f"the window must be from 1 to 24 hours, not {window_hours}")
 
-    def inside(count: str) -> str:
-        hours = f"filter(hours, one -> pmod(one.hour - start, 24) < {window_hours})"
-        return f"reduce({hours}, 0L, (total, one) -> total + one.{count}) AS window_{count}"
+    def per_hour(condition: str) -> Column:
+        counts = (f"count_if(hour = {hour} AND {condition})" for hour in range(24))
+        return F.expr(f"array({', '.join(counts)})")
+
+    def inside(counts: str) -> str:
+        hours = f"slice(concat({counts}, {counts}), start + 1, {window_hours})"
+        return f"reduce({hours}, 0L, (total, one) -> total + one) AS window_{counts}"
 
     window = f"struct({inside('writes')}, {inside('calls')}, start AS start_hour)"
     return (
-        calls.groupBy("project_id", utc_hour("event_time").alias("hour"))
-        .agg(F.count_if("is_write").alias("writes"), F.count("*").alias("calls"))
+        calls.withColumn("hour", utc_hour("event_time"))
         .groupBy("project_id")
         .agg(
-            F.expr("collect_list(struct(hour, writes, calls)) AS hours"),
-            F.expr("sum(writes) AS write_count"),
+            per_hour("is_write").alias("writes"),
+            per_hour("true").alias("calls"),
+            F.count_if("is_write").alias("write_count"),
         )
         .withColumn("best", F.expr(f"array_min(transform(sequence(0, 23), start -> {window}))"))
-        .select(
-            "project_id", "best.start_hour", "best.window_writes", "best.window_calls", "write_count"
-        )
+        .select("project_id", "best.*", "write_count")
+        .select("project_id", "start_hour", "window_writes", "window_calls", "write_count")
     )

@@ -2,7 +2,7 @@
 
 from collections import defaultdict
 from collections.abc import Sequence
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +11,7 @@ from metaferry import files
 from metaferry.errors import MissingSnapshotError
 from metaferry.model import Kind
 from metaferry.operators.skew import clustered, having_keys, lookup
-from metaferry.runtime import cached, empty_frame
+from metaferry.runtime import cached, empty_frame, union_all
 from metaferry.sources.formats import read_files
 from metaferry.sources.tables import SNAPSHOT_DATE, Table
 from metaferry.sources.workspace import Workspace, folder_name

@@ -17,6 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from metaferry import ENTRY_GROUP, TAG_TEMPLATE, Inputs, Workspace
+from metaferry.queries.presets import FOLDER, ORGANIZATION
 from metaferry.sources import tables
 
 TODAY = date(2025, 3, 31)
@@ -26,6 +27,10 @@ NOON = datetime(2025, 3, 28, 12, tzinfo=timezone.utc)
 GROUPS, TEMPLATES = tables.SNAPSHOTS[ENTRY_GROUP], tables.SNAPSHOTS[TAG_TEMPLATE]
 GROUP_MAPPINGS, TEMPLATE_MAPPINGS = tables.MAPPINGS[ENTRY_GROUP], tables.MAPPINGS[TAG_TEMPLATE]
 
+# The ancestors that put a project into the scopes of the ready-made queries.
+IN_ORGANIZATION = ("ORGANIZATION", ORGANIZATION.split("/")[1])
+IN_FOLDER = ("FOLDER", FOLDER.split("/")[1])
+
 _serial = count(1)
 
 
@@ -66,6 +71,13 @@ class Lake:
     def inputs(self) -> Inputs:
         return Inputs(self.workspace, TODAY)
 
+    def answer(self, query) -> Counter:
+        """The rows of a ready-made query. The tables that the test left out are empty."""
+        for table in tables.ALL:
+            if not (self.input / f"{table.name}.parquet").exists():
+                self.add(table)
+        return rows(query(self.spark, str(self.input)))
+
     def stored(self, name: str, *columns: str) -> Counter:
         """Columns of an output, read without the library."""
         source = f"read_parquet('{self.output / name}/**/*.parquet', hive_partitioning = true)"
@@ -182,9 +194,10 @@ def connect(folder: Path) -> duckdb.DuckDBPyConnection:
 
 
 def assert_matches_sql(result: DataFrame, folder: Path, sql: str) -> None:
-    """The same columns and the same bag of rows; floats may differ in their last digits."""
+    """The same columns and the same bag of rows, not empty; floats may differ a little."""
     with connect(folder) as database:
         expected = database.sql(sql).arrow().read_all()
+    assert expected.num_rows, "two empty results prove nothing"
     assert result.columns == expected.column_names
 
     def exact_part(row):

@@ -43,9 +43,7 @@ def test_a_lookup_next_to_aggregations_splits_its_hot_key(spark):
         assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
 
 
-def test_an_expansion_splits_a_hot_key_of_its_table(spark, monkeypatch):
-    monkeypatch.setattr(skew, "SMALL_TABLE_BYTES", 0)
-    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 1000)
+def test_an_expansion_splits_a_hot_key_of_its_table(spark):
     table = spark.range(30_000, numPartitions=8).selectExpr("if(id % 2 = 0, 0, id) AS key", "id")
     keys = frame(spark, [(0,), (1,), (2,), (2,), (None,)], "key long")
     with settings(spark, MANY_SMALL_TASKS | TINY_SKEW_THRESHOLDS):
@@ -54,6 +52,16 @@ def test_an_expansion_splits_a_hot_key_of_its_table(spark, monkeypatch):
         assert "skew=true" in expanded._jdf.queryExecution().executedPlan().toString()
 
 
+def test_millions_of_equal_rows_are_neither_broadcast_nor_expanded_in_one_task(spark, tmp_path):
+    spark.range(3_000_000).selectExpr("'a' AS key", "'b' AS value").write.parquet(f"{tmp_path}/t")
+    keys = frame(spark, [("a",), ("other",)], "key string")
+    expanded = skew.expand(keys, spark.read.parquet(f"{tmp_path}/t"), ["key"])
+    per_task = expanded.groupBy(F.spark_partition_id()).count()
+    counts = [row["count"] for row in per_task.collect()]
+    assert sum(counts) == 3_000_001 and max(counts) < 500_000
+    assert "Broadcast" not in per_task._jdf.queryExecution().executedPlan().toString()
+
+
 def test_chunks_count_through_a_group_that_spans_many_tasks(spark):
     random = Random(1)
     items = [(random.choice(["hot"] * 8 + ["a", None]), f"{random.random()}") for _ in range(900)]
@@ -106,6 +114,15 @@ def test_walks_end_at_roots_gaps_and_loops_of_any_length(spark):
     assert rows(hierarchy.faults(nodes), "node_id", "fault", "culprit_id") == bag(*faults)
 
 
+def test_a_very_long_loop_is_found_without_any_path(spark):
+    ring = spark.range(30_000).selectExpr(
+        "string(id) AS node_id", "'folder' AS node_type", "string((id + 1) % 30000) AS parent_id"
+    )
+    found = hierarchy.faults(ring)
+    assert "array" not in found._jdf.queryExecution().analyzed().toString()
+    assert rows(found, "fault", "culprit_id") == {("loop", "0"): 30_000}
+
+
 def test_components_span_long_shuffled_chains(spark):
     random = Random(3)
     chain = random.sample(range(200), 200)
@@ -129,8 +146,17 @@ def test_shortest_paths_take_the_least_of_equal_ways(spark):
     assert rows(found) == bag(("t", 0, None), ("a", 1, "t"), ("b", 1, "t"), ("c0", 2, "a"), *far)
 
 
+def test_a_search_stores_each_node_once_and_stops_when_none_is_new(spark, monkeypatch):
+    stored, materialize = [], graph.materialize
+    monkeypatch.setattr(graph, "materialize", lambda t: stored.append(t.count()) or materialize(t))
+    edges = frame(spark, [("a", "t"), ("b", "t"), ("c", "a"), ("t", "c")], "node string, via string")
+    graph.shortest_paths(edges, frame(spark, [("t",)], "node string"))
+    assert stored[1:] == [1, 2, 1, 0]
+
+
 @pytest.mark.parametrize("threshold", [0.8, 0.55, 0.9])
-def test_similar_sets_are_exactly_those_of_all_pairs(spark, threshold):
+def test_similar_sets_are_those_of_all_pairs(spark, monkeypatch, threshold):
+    monkeypatch.setattr(similarity, "TILE_SETS", 4)
     random = Random(4)
     family = set()
     for size in [*range(22), 30, 45, 120]:
@@ -161,6 +187,15 @@ def test_members_that_every_set_has_cause_no_comparisons(spark):
     assert similarity.similar_sets(sets, 0.8).isEmpty()
 
 
+def test_unlike_sets_of_popular_members_hardly_ever_meet(spark, monkeypatch):
+    met, tiled = [], similarity.tiled
+    monkeypatch.setattr(similarity, "tiled", lambda t, *how: met.append(t.count()) or tiled(t, *how))
+    members = "array_distinct(transform(sequence(1, 21), n -> pmod(xxhash64(id, n), 200)))"
+    sets = spark.range(5000).selectExpr("string(id) AS name", f"{members} AS members")
+    assert similarity.similar_sets(sets, 0.8).isEmpty()
+    assert max(met) < 500
+
+
 def test_a_replay_equals_running_the_tasks_one_by_one(spark):
     random = Random(5)
     flags = [True, False, None]

@@ -72,6 +72,17 @@ def test_a_report_can_leave_out_old_entries(lake, run):
     assert lake.stored("recent", "total_calls") == bag(1)
 
 
+def test_a_report_can_read_the_export_through_a_filter_of_its_own(lake, run):
+    lake.add(AUDIT_LOG, call(), call("ListTags"), call("ListTags"))
+    run("export_audit_log")
+    lake.add(AUDIT_LOG, call("ListTags"))
+    options = ["--from-export", "--audit-filter", '{"methods": ["ListTags"]}']
+    run("transfer_windows", *options, "--window-hours", "24", "--save", str(lake.output / "calls"))
+    assert lake.stored("calls", "window_calls") == bag(2)
+    run("sql", "--query", "FROM exported_audit_log SELECT 1 AS n", "--save", str(lake.output / "n"))
+    assert lake.stored("n", "sum(n)") == bag(3)
+
+
 def test_sql_sees_what_a_stream_stored(lake, run, capsys):
     lake.add(AUDIT_LOG, call(), call())
     run("stream_access_summary")

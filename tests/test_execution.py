@@ -5,15 +5,17 @@ import re
 import pytest
 from pyspark.sql import DataFrame
 
-from metaferry import ENTRY_GROUP
+from metaferry import ENTRY_GROUP, Inputs
 from metaferry.jobs import views
 from metaferry.operators.policies import fetch_policies
 from metaferry.queries import governance, migration, traffic
 from metaferry.queries.presets import open_inputs
 from metaferry.reports import usage
+from metaferry.runtime import materialize
 from metaferry.sources.snapshots import write_snapshot
 from metaferry.sources.tables import AUDIT_LOG
 from metaferry.streaming import audit
+from metaferry.streaming.journal import Journal
 from tests.support import GROUP_MAPPINGS, GROUPS, TODAY, call, frame, group_row, settings
 
 NOTHING_FITS_A_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -43,6 +45,21 @@ def shuffle_count(plan: str) -> int:
     return len(re.findall(r"^\(\d+\) Exchange$", plan, re.MULTILINE))
 
 
+def rows_shuffled(spark, action) -> int:
+    """The rows that all stages of an action write to shuffles."""
+    tag, context = f"measured-{id(action)}", spark.sparkContext
+    context.addJobTag(tag)
+    try:
+        action()
+    finally:
+        context.removeJobTag(tag)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, context._jsc.sc().statusTracker().getJobIdsForTag(tag))
+    stages = {stage for job in jobs for stage in job.stageIds}
+    return sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+
+
 @pytest.mark.parametrize(
     ("query", "fields"),
     [
@@ -72,6 +89,13 @@ def test_a_date_filter_on_a_view_prunes_partitions(lake, plan_of):
     assert str(TODAY) in detail(plan_of(one_day), "PartitionFilters")
 
 
+def test_recent_calls_from_the_export_prune_its_days(lake, plan_of):
+    lake.add(AUDIT_LOG, call())
+    audit.export_audit_log(lake.workspace)
+    recent = Inputs(lake.workspace, since=TODAY, from_export=True).calls
+    assert re.search(rf"log_date#\d+ >= {TODAY}", detail(plan_of(recent), "PartitionFilters"))
+
+
 def test_top_callers_are_cut_before_the_shuffle_by_project(spark, sample, plan_of):
     plan = plan_of(traffic.top_callers_per_project(spark, sample))
     assert "row_number(), 6, Partial" in detail(plan, "Arguments")
@@ -84,7 +108,6 @@ def test_top_callers_are_cut_before_the_shuffle_by_project(spark, sample, plan_o
         (traffic.access_summary, 1),
         (traffic.approx_principals_per_project, 1),
         (traffic.api_adoption, 2),
-        (migration.entry_groups_view, 2),
     ],
 )
 def test_shuffles_when_nothing_can_be_broadcast(spark, sample, plan_of, query, shuffles):
@@ -94,11 +117,35 @@ def test_shuffles_when_nothing_can_be_broadcast(spark, sample, plan_of, query, s
     assert shuffle_count(plan) == shuffles
 
 
-def test_fetching_policies_takes_one_shuffle(spark, sample, plan_of):
+def test_a_resource_view_shuffles_its_snapshots_once(spark, sample):
+    view = migration.entry_groups_view(spark, sample)
+    view.collect()
+    final_plan = view._jdf.queryExecution().executedPlan().toString().split("== Initial Plan")[0]
+    scans = [line for line in final_plan.splitlines() if "FileScan" in line]
+    assert sum("managing_system" in scan for scan in scans) == 1
+
+
+def test_fetching_few_policies_shuffles_only_those(spark, sample):
     data = open_inputs(spark, sample)
-    requests = data.latest_rows.withColumnRenamed("managing_system", "policy_system")
-    fetched = fetch_policies(requests, data.source_catalog, data.target_catalog)
-    assert shuffle_count(plan_of(fetched)) == 1
+    requests = data.latest_rows.withColumnRenamed("managing_system", "policy_system").limit(3)
+    fetched = fetch_policies(materialize(requests), data.source_catalog, data.target_catalog)
+    assert rows_shuffled(spark, fetched.collect) <= 12
+
+
+def test_a_small_batch_does_not_shuffle_the_journal(lake):
+    keys = lake.spark.range(100_000).selectExpr("id", f"DATE '{TODAY}' - int(id % 2) AS day")
+    journal = Journal(lake.workspace, "journal", keys.schema, ["id"], "day")
+    many_tasks = {
+        "spark.sql.shuffle.partitions": "32",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "20k",
+    }
+    with settings(lake.spark, many_tasks):
+        journal.add(keys, 0)
+        assert len(journal.read().inputFiles()) == 2
+        batch = frame(lake.spark, [(0, TODAY), (-1, TODAY)], keys.schema)
+        assert rows_shuffled(lake.spark, lambda: journal.add(batch, 1)) < 20
+    assert journal.read().count() == 100_001
 
 
 def test_stored_calls_save_a_report_the_shuffle_of_the_log(lake, plan_of):

@@ -7,7 +7,7 @@ import pytest
 
 from metaferry import ENTRY_GROUP, TARGET, Inputs, Workspace, files
 from metaferry.errors import MissingTablesError
-from metaferry.jobs import gather, imports, maintenance, migrate, views, workflows
+from metaferry.jobs import gather, history, imports, maintenance, migrate, views, workflows
 from metaferry.operators.policies import fetch_policies, repair_keys
 from metaferry.sources import tables
 from metaferry.sources.versioned import VersionedTable
@@ -19,6 +19,7 @@ from tests.support import (
     TEMPLATES,
     TODAY,
     YESTERDAY,
+    add_file,
     aspect_name,
     bag,
     bindings,
@@ -110,7 +111,7 @@ def test_name_mapping_survives_a_crash_between_its_tables(company):
     add_public_template(company)
     gather.discover_resources(company.workspace, TODAY)
     assert company.stored("rejects/resources", "resource_name") == bag("nonsense")
-    with crash_in(VersionedTable, "replace", lambda store, _: store.table == TEMPLATE_MAPPINGS):
+    with crash_in(VersionedTable, "replace", lambda store, *_: store.table == TEMPLATE_MAPPINGS):
         gather.map_resource_names(company.workspace, TODAY)
 
     merged = gather.map_resource_names(company.workspace, TODAY)
@@ -150,6 +151,71 @@ def test_the_daily_run_resumes_and_stores_no_policy_twice(company, monkeypatch):
     assert company.inputs.policies.count() == 4
 
 
+def test_an_empty_export_gives_the_daily_run_nothing_to_gather(company, tmp_path):
+    add_file(tmp_path / "empty", tables.SERVICE_RECORDS, [])
+    workspace = Workspace(company.spark, [str(tmp_path / "empty"), str(company.input)])
+    assert rows(workflows.daily_gather_run(workspace, SCOPE, TODAY)) == bag()
+    assert rows(Inputs(workspace, TODAY).latest_projects, "created_at") == bag(YESTERDAY)
+
+
+def test_the_history_grows_and_another_session_sees_it_through_the_views(company):
+    company.add(GROUPS, group_row("pending"), group_row("replaced", day=TODAY))
+    company.add(GROUP_MAPPINGS, *[(group_name("old"), "x")] * 2)
+    company.add(tables.IAM_POLICIES, (group_name("pending"), "SOURCE", bindings(reader=["ann"])))
+    company.add(TEMPLATES)
+    company.add(TEMPLATE_MAPPINGS)
+    other = company.spark.newSession()
+
+    def seen_elsewhere():
+        return tuple(other.sql("SELECT count(*), count(target_resource_name) FROM entry_groups").first())
+
+    with crash_in(gather, "discover_resources"):
+        history.extend_stored_history(company.workspace, SCOPE, TODAY)
+    assert seen_elsewhere() == (2, 0)
+    assert rows(history.extend_stored_history(company.workspace, SCOPE, TODAY)) == bag(
+        ("project_snapshots", YESTERDAY, 1, 1, None),
+        ("project_snapshots", TODAY, 0, 1, None),
+        ("entry_group_snapshots", YESTERDAY, 1, 1, None),
+        ("entry_group_snapshots", TODAY, 1, 3, None),
+        ("tag_template_snapshots", TODAY, 0, 1, None),
+        ("entry_group_mappings", None, 2, 4, None),
+        ("iam_policies", None, 1, 3, None),
+        ("entry_groups_view", YESTERDAY, 1, 1, 0),
+        ("entry_groups_view", TODAY, 1, 3, 1),
+        ("tag_templates_view", TODAY, 0, 1, 1),
+    )
+    assert seen_elsewhere() == (4, 3)
+    gather.discover_resources(company.workspace, TODAY)
+    assert seen_elsewhere() == (4, 3)
+    gather.discover_resources(company.workspace, TODAY + timedelta(days=1))
+    assert seen_elsewhere() == (7, 5)
+
+
+def test_a_further_run_of_the_day_appends_once_and_can_use_the_old_keys(company):
+    company.add(tables.SOURCE_CATALOG, (template_name("t"), 2, True, True))
+    company.add(tables.TARGET_CATALOG, (aspect_name("t"), "TRANSFERRED", bindings(owner=["cy"])))
+    company.add(GROUPS, group_row("given", day=TODAY))
+    options = {"append": "second", "legacy_keys": True}
+    with crash_in(files, "touch", finishing("discover_resources")):
+        workflows.daily_gather_run(company.workspace, SCOPE, TODAY, **options)
+    gathered = workflows.daily_gather_run(company.workspace, SCOPE, TODAY, **options)
+    assert (template_name("t"), "owner=cy") in rows(gathered, "resource_name", "grants")
+    assert (template_name("t", location="global"),) in rows(company.inputs.policies, "resource_name")
+    stored = rows(company.workspace.read(GROUPS), "entry_group_id")
+    assert stored == bag("given", "pending", "moved", "moved2")
+
+
+def test_a_job_can_be_asked_to_include_a_project_without_ancestry(lake):
+    lake.add(tables.PROJECT_SNAPSHOTS, project_row(ancestry=[]))
+    lake.add(TEMPLATES, template_row("t", public=False))
+    lake.add(tables.SOURCE_CATALOG, (template_name("t"), 2))
+    for include, outcomes in ((False, bag()), (True, bag("processed"))):
+        done = migrate.publish_private_templates(
+            lake.workspace, "projects/1", TODAY, include_orphans=include
+        )
+        assert rows(done, "outcome") == outcomes
+
+
 def test_a_dry_run_leaves_the_output_folder_alone(company):
     workflows.daily_gather_run(company.workspace, SCOPE, TODAY, dry_run=True)
     assert not company.output.exists()
@@ -162,7 +228,7 @@ def test_a_migration_killed_around_its_commits_applies_each_change_once(company)
 
     with crash_in(files, "touch", finishing("publish")):
         migrate_scope()
-    with crash_in(files, "touch", lambda spark, path: "-replace-transfer-" in path):
+    with crash_in(files, "create", lambda spark, path, listing: listing.startswith("transfer-")):
         migrate_scope()
 
     assert rows(migrate_scope().drop("kind")) == bag(
@@ -260,7 +326,7 @@ def test_a_stopped_refresh_leaves_the_old_comparison(dashboard):
     both_sides = ("source_bindings[1].role", "len(target_bindings)")
     assert dashboard.stored("policy_comparison", *both_sides) == bag(("reader", 0))
     dashboard.add(GROUPS, group_row("h"))
-    with crash_in(files, "touch"):
+    with crash_in(files, "create"):
         views.refresh_policy_comparison(dashboard.workspace)
     comparison = views.register_analytics_views(dashboard.workspace)["policy_comparison"]
     assert rows(comparison, "source_grants", "target_grants") == bag(("reader=ann", ""))

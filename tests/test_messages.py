@@ -7,7 +7,7 @@ from metaferry.jobs import backlog
 from metaferry.operators import messages
 from metaferry.reports import queues
 from metaferry.sources.tables import SOURCE_CATALOG, TASK_MESSAGES
-from tests.support import about, bag, frame, group_name, rows, task
+from tests.support import about, bag, frame, group_name, rows, task, template_name
 
 PROJECT = {"project_id": "p1", "project_number": 12, "created_at": "2024-02-29"}
 SEARCH = {"scope": "p1", "resource_type": "entry_group", "created_at": "2025-03-28"}
@@ -23,6 +23,7 @@ CASES = {
         ("resources", SEARCH | {"resource_type": "tag_template", "is_public": False}),
         ("publish", about("t", None) | {"resource": 1}),
         ("transfer", about("g", system=4)),
+        ("transfer", json.dumps(about("g", extra=0)).replace("0", '{"a": 1, "a": 2}')),
         ("policies", about("g", system="TARGET") | {"created_at": "2025-03-28"}),
     ],
     "unknown_type": [("Projects", PROJECT), ("", None)],
@@ -96,7 +97,7 @@ def test_a_replay_follows_enqueue_order_not_arrival_order(lake):
     assert lake.stored("rejects/replay", "task_id") == bag(4)
 
 
-def test_a_transfer_is_premature_until_a_day_after_the_first_publish(spark):
+def test_a_transfer_is_premature_until_a_day_after_the_publish_that_took_effect(spark):
     template = about("t", "TagTemplate")
     queue = [
         task(1, "publish", about("t", None)),
@@ -105,6 +106,12 @@ def test_a_transfer_is_premature_until_a_day_after_the_first_publish(spark):
         task(4, "transfer", template, minute=24 * 60 - 1),
         task(5, "transfer", template, minute=24 * 60),
         task(6, "transfer", about("always public", "TagTemplate")),
+        task(7, "publish", about("always public", None)),
+        task(8, "transfer", about("absent", "TagTemplate")),
+        task(9, "publish", about("absent", None)),
     ]
-    early = queues.premature_transfers(frame(spark, queue * 2, TASK_MESSAGES.schema))
+    live = [(template_name("t"), 2, False, False), (template_name("always public"), 2, False, True)]
+    early = queues.premature_transfers(
+        frame(spark, queue * 2, TASK_MESSAGES.schema), frame(spark, live, SOURCE_CATALOG.schema)
+    )
     assert rows(early, "task_id") == bag(3, 4)

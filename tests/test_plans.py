@@ -25,6 +25,7 @@ from tests.support import (
     TEMPLATE_MAPPINGS,
     TEMPLATES,
     TODAY,
+    about,
     aspect_name,
     bag,
     frame,
@@ -154,10 +155,12 @@ def test_enqueued_tasks_follow_the_queue_and_keep_each_route_to_its_rate(estate)
     tasks = queueing.enqueue_plan(estate.workspace, "names", rate=2, start=NOON)
 
     planned = estate.messages("names")
-    queued = [json.loads(body) for (body,) in rows(estate.inputs.messages, "body").elements()]
+    queued = [json.loads(body) for (body,) in rows(tasks, "body").elements()]
     assert sorted(queued, key=str) == sorted(planned, key=str)
-    assert rows(tasks.drop("route")) == rows(estate.inputs.messages)
-    assert rows(tasks, "task_id") == bag(*range(41, 41 + len(planned)))
+    assert rows(estate.inputs.messages) == rows(tasks.drop("route")) + bag(task(40, "names", None))
+    assert estate.stored("task_messages.parquet", "route") == rows(tasks, "route")
+    first = queueing.FIRST_PLANNED_ID
+    assert rows(tasks, "task_id") == bag(*range(first, first + len(planned)))
     for route, seconds in {"eu": (0, 0, 1, 1, 2), "us": (0,)}.items():
         times = rows(tasks.where(tasks.route == route), "enqueued_at")
         assert times == bag(*(NOON + timedelta(seconds=second) for second in seconds))
@@ -173,6 +176,18 @@ def test_a_plan_that_is_enqueued_twice_is_carried_out_once(estate):
     assert rows(counts, "resource_name", "processed", "already_transferred") == bag((waiting, 1, 1))
 
 
+def test_a_consumer_works_off_the_given_and_the_planned_tasks(estate):
+    waiting = group_name("waiting", "p2")
+    estate.add(SOURCE_CATALOG, (waiting, 3), (group_name("early"), 3), (group_name("late"), 3))
+    estate.add(TASK_MESSAGES, task(1, "transfer", about("early")))
+    consumers.consume_transfer_tasks(estate.workspace)
+    steps.transfer_plan(estate.workspace, "folders/2", TODAY, [ENTRY_GROUP])
+    queueing.enqueue_plan(estate.workspace, "transfer", rate=2)
+    estate.add(TASK_MESSAGES, task(2, "transfer", about("late")))
+    counts = consumers.consume_transfer_tasks(estate.workspace).where("processed = 1")
+    assert rows(counts, "resource_name") == bag(group_name("early"), waiting, group_name("late"))
+
+
 def test_only_an_existing_plan_can_be_enqueued(estate):
     with pytest.raises(MissingTablesError, match="messages/clean_up"):
         queueing.enqueue_plan(estate.workspace, "clean_up", rate=2)

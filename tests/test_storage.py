@@ -17,7 +17,7 @@ from metaferry.errors import (
 )
 from metaferry.sources import snapshots, versioned
 from metaferry.sources.tables import BIGINT, STRING, Table, struct
-from tests.support import GROUPS, TODAY, YESTERDAY, bag, crash_in, frame, group_row, rows
+from tests.support import GROUPS, TODAY, YESTERDAY, add_file, bag, crash_in, frame, group_row, rows
 
 COUNTS = Table("counts", struct(name=STRING, total=BIGINT), required=("total",), key=("name",))
 FUTURE = date(2052, 3, 28)
@@ -58,14 +58,15 @@ def test_a_null_in_a_required_column_fails_the_write(lake):
     table = lake.workspace.versioned(COUNTS)
     with pytest.raises(Exception, match="counts.total is required"):
         table.append(counts(lake, ("a", None)))
-    assert table.versions() == []
+    assert table.last_number() == 0
 
 
 def test_a_snapshot_replaces_its_date_and_keeps_the_others(lake):
     store_groups(lake, YESTERDAY, "old")
     store_groups(lake, TODAY, "first try")
     store_groups(lake, TODAY, "new")
-    store_groups(lake, TODAY, "extra", append=True)
+    for _ in range(2):
+        store_groups(lake, TODAY, "extra", append="second-run")
     store_groups(lake, FUTURE, "misdated")
     assert latest_ids(lake) == bag("new", "extra")
     assert latest_ids(lake, YESTERDAY) == bag("old")
@@ -74,20 +75,49 @@ def test_a_snapshot_replaces_its_date_and_keeps_the_others(lake):
     assert all(f"created_at={TODAY}" in path for path in latest_files)
 
 
-def test_an_empty_rerun_clears_its_date(lake):
-    store_groups(lake, YESTERDAY, "old")
+def test_an_empty_run_clears_its_date_and_is_not_the_latest_snapshot(lake):
+    lake.add(GROUPS, group_row("given", day=TODAY))
     store_groups(lake, TODAY, "gone")
     assert rows(store_groups(lake, TODAY)) == bag()
-    assert latest_ids(lake) == bag()
-    assert latest_ids(lake, YESTERDAY) == bag("old")
+    with pytest.raises(MissingSnapshotError, match="entry_group_snapshots"):
+        latest_ids(lake)
+    store_groups(lake, YESTERDAY, "old")
+    assert latest_ids(lake) == bag("old")
 
 
-def test_finding_nothing_is_a_snapshot_but_an_empty_folder_is_not(lake):
+def test_a_run_works_from_its_own_snapshot_even_if_that_is_empty(lake):
     store_groups(lake, YESTERDAY, "old")
-    (lake.output / f"{GROUPS.name}.parquet" / f"created_at={TODAY}").mkdir()
-    assert latest_ids(lake) == bag("old")
     store_groups(lake, TODAY)
-    assert latest_ids(lake) == bag()
+    assert rows(snapshots.read_latest(lake.workspace.pinned(GROUPS), GROUPS, TODAY)) == bag()
+
+
+def test_new_snapshots_continue_the_given_history(lake):
+    lake.add(GROUPS, group_row("old"), group_row("replaced", day=TODAY), group_row("kept", day=FUTURE))
+    store_groups(lake, TODAY, "new")
+    store_groups(lake, FUTURE, "added", append="rerun")
+    for workspace in (lake.workspace, lake.workspace.dry_run()):
+        assert rows(workspace.read(GROUPS), "entry_group_id") == bag("old", "new", "kept", "added")
+    assert latest_ids(lake) == bag("new")
+    assert latest_ids(lake, YESTERDAY) == bag("old")
+
+
+def test_a_delivered_table_hides_the_folders_after_it(lake, tmp_path):
+    lake.add(GROUPS, group_row("original"))
+    add_file(tmp_path / "repaired", GROUPS, [group_row("repaired", day=TODAY)])
+    workspace = Workspace(lake.spark, [str(tmp_path / "repaired"), str(lake.input)])
+    assert rows(workspace.read(GROUPS), "entry_group_id") == bag("repaired")
+
+
+def test_a_table_is_prepared_once_for_each_state_of_its_files(lake):
+    calls = []
+
+    def names():
+        return rows(lake.workspace.prepared("names", COUNTS, lambda t: calls.append(t) or t), "name")
+
+    lake.add(COUNTS, ("a", 1))
+    assert names() == names() == bag("a") and len(calls) == 1
+    lake.add(COUNTS, ("b", 1))
+    assert names() == bag("a", "b") and len(calls) == 2
 
 
 def test_the_two_meanings_of_latest_on_an_unpartitioned_table(lake):
@@ -133,19 +163,34 @@ def test_a_label_cannot_leave_the_table_folder(lake):
 def test_an_unfinished_change_stays_invisible(lake):
     table = lake.workspace.versioned(COUNTS)
     table.replace(counts(lake, ("old", 1)))
-    with crash_in(files, "touch"):
+    with crash_in(files, "create"):
         table.replace(counts(lake, ("lost", 1)))
     assert rows(table.read()) == bag(("old", 1))
-    table.replace(counts(lake, ("new", 1)))
-    assert rows(table.read()) == bag(("new", 1))
+    (lake.output / "counts" / "_commits" / "00000002").touch()
+    table.append(counts(lake, ("new", 1)))
+    assert rows(table.read()) == bag(("old", 1), ("new", 1))
 
 
-def test_a_second_writer_is_noticed(lake, monkeypatch):
-    table = lake.workspace.versioned(COUNTS)
-    listings = iter([[], [versioned.Version(1, versioned.APPEND, "theirs")]])
-    monkeypatch.setattr(table, "versions", lambda: next(listings))
+def test_the_later_of_two_writers_is_refused_and_harms_nothing(lake, monkeypatch):
+    winner, loser = (lake.workspace.versioned(COUNTS) for _ in range(2))
+    monkeypatch.setattr(loser, "last_number", lambda: 0)
+    winner.append(counts(lake, ("theirs", 1)))
     with pytest.raises(ConcurrentWriteError):
-        table.append(counts(lake, ("mine", 1)))
+        loser.append(counts(lake, ("mine", 1)))
+    assert rows(winner.read()) == bag(("theirs", 1))
+
+
+def test_a_commit_looks_at_few_of_the_old_markers(lake, monkeypatch):
+    table = lake.workspace.versioned(COUNTS)
+    table.replace(counts(lake, ("a", 1)))
+    markers = lake.output / "counts" / "_commits"
+    for number in range(2, 3001):
+        (markers / f"{number:08d}").write_text((markers / "00000001").read_text())
+    touched, resolve = [], files._resolve
+    monkeypatch.setattr(files, "_resolve", lambda s, path: touched.append(path) or resolve(s, path))
+    table.append(counts(lake, ("b", 1)), "batch-1")
+    assert len(touched) < 40 and str(markers) not in touched
+    assert table.last_number() == 3001 and rows(table.read(), "name") == bag("a", "b")
 
 
 def test_many_changes_are_merged_into_one(lake, monkeypatch):

@@ -8,9 +8,11 @@ from datetime import timedelta
 import pytest
 
 from metaferry import TARGET, Inputs, Workspace
+from metaferry.functions.audit import AuditFilter
+from metaferry.operators import hierarchy
 from metaferry.sources import snapshots, tables
 from metaferry.sources.versioned import VersionedTable
-from metaferry.streaming import audit, consumers, inventory
+from metaferry.streaming import audit, consumers, inventory, usage
 from metaferry.streaming.journal import Journal
 from metaferry.streaming.runner import Schedule
 from tests.support import (
@@ -105,6 +107,34 @@ def test_stored_calls_take_the_place_of_those_from_the_log(lake):
     assert Inputs(lake.workspace, since=NOON.date()).calls.count() == 1
 
 
+def test_calls_that_arrive_after_they_were_last_stored_are_not_hidden(lake):
+    repeated = call(principal="user:early")
+    lake.add(LOG, repeated)
+    audit.store_calls(lake.workspace)
+    lake.add(LOG, repeated, call(principal="user:late"))
+    assert rows(lake.inputs.calls, "principal") == bag("user:early", "user:late")
+    assert sum("/audit_log.parquet/" in path for path in lake.inputs.calls.inputFiles()) == 1
+
+
+def test_daily_usage_redoes_only_the_days_that_gained_rows(lake):
+    def update():
+        only_reads = AuditFilter(methods=("GetEntry", "Ping"))
+        return usage.daily_usage_from_export(lake.workspace, audit_filter=only_reads)
+
+    repeated = call(at=LONG_AGO, resource=group_name("g"), status=7, permissions=["DATA_WRITE"])
+    lake.add(LOG, repeated, call("Ping"), call("ListTags"))
+    (untouched,) = [path for path in update().inputFiles() if str(NOON.date()) in path]
+    lake.add(LOG, repeated, call(at=LONG_AGO, principal=None))
+    with crash_in(Workspace, "write_partitions", after=True):
+        update()
+    report = update()
+    assert rows(report) == bag(
+        (LONG_AGO.date(), "p1", "ENTRY", 2, 1, 1, 1, 1), (NOON.date(), "p1", "", 1, 0, 0, 1, 0)
+    )
+    assert untouched in report.inputFiles()
+    assert sorted(update().inputFiles()) == sorted(report.inputFiles())
+
+
 def test_the_access_summary_counts_a_replayed_batch_once(lake):
     lake.add(LOG, call(), call(principal=None), call(principal="user:bob"))
     with crash_in(VersionedTable, "upsert", after=True):
@@ -171,6 +201,20 @@ def test_the_project_task_enqueued_last_wins(lake):
     assert dead_letters(lake) == bag((2, "missing_node"), (3, "bad_value"))
 
 
+def test_project_batches_share_one_walk_and_leave_earlier_files_alone(lake, monkeypatch):
+    walks, walk_up = [], hierarchy.walk_up
+    monkeypatch.setattr(hierarchy, "walk_up", lambda nodes: walks.append(nodes) or walk_up(nodes))
+    lake.add(tables.HIERARCHY_NODES, ("p1", "project"), ("p2", "project"))
+    files_so_far = set()
+    for number in (1, 2):
+        body = {"project_id": f"p{number}", "project_number": number, "created_at": str(TODAY)}
+        lake.add(QUEUE, task(number, "projects", body))
+        stored = consumers.consume_project_tasks(lake.workspace)
+        assert stored.count() == number and files_so_far < set(stored.inputFiles())
+        files_so_far = set(stored.inputFiles())
+    assert len(walks) == 1
+
+
 def test_project_tasks_keep_the_other_projects_of_their_date(lake):
     table = tables.PROJECT_SNAPSHOTS
     discovered = frame(lake.spark, [project_row("p1", 1), project_row("p2", 2)], table.schema)
