@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from metaferry.llm.frames import attach, let, named, or_empty
+from metaferry.llm.frames import attach, let, named, or_empty, total
 from metaferry.operators.ranking import number_within
 
 SYSTEM, ASSISTANT = "system", "assistant"
@@ -213,7 +213,7 @@ def _rendered(spans: DataFrame, budget: Budget) -> DataFrame:
     columns = {
         "first_turn": F.when(is_first, 0).otherwise(position),
         "n_repeated": F.when(is_first, 0).otherwise(pinned + start - recall),
-        "n_tokens": F.col("pinned_tokens") + _before(stop, "tokens_to") - _before(recall, "tokens_to"),
+        "n_tokens": total(shown, lambda turn: turn["tokens"]),
         "text": F.array_join(shown["chunk"], ""),
         "loss_spans": F.transform(targets, loss_span),
     }

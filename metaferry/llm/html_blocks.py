@@ -74,6 +74,14 @@ def parse_blocks(page: str) -> tuple[list[Element], list[Block]]:
     return builder.elements, builder.blocks
 
 
+def subtree_totals(elements: list[Element], amounts: Counter) -> Counter:
+    """Add to each element's amount those of all elements below it."""
+    for element in reversed(elements[1:]):
+        if element in amounts:
+            amounts[element.parent] += amounts[element]
+    return amounts
+
+
 def _tokens(page: str) -> Iterator[tuple[str, bool, str, str]]:
     """Each text and the tag after it. Comments and raw-text elements give an empty tag."""
     position = 0

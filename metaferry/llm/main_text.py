@@ -3,19 +3,20 @@
 The idea is that of Wu et al., "Web News Extraction via Path Ratios" (2013): the blocks of an
 article share a few root-to-leaf tag paths, with much text and punctuation per block.
 
-1. Aggregate: sum up text length, link length, punctuation and blocks per path.
+1. Aggregate: sum up text length, link length and punctuation per path. Paths through elements
+   that are marked as page furniture are left out.
 2. Fuse: take the geometric mean of their ratios per block and per box of blocks, which sets one
-   article apart from many comments. Links weaken a path, and so does distance from the headline.
-   A path through page furniture scores nothing.
-3. Smooth: the best path lends its score to the paths beside it, less and less the further up the
-   tree they branch off. That keeps the headings, lists and tables between the paragraphs.
+   article apart from many comments. Links in or beside a path weaken it, and so does distance
+   from the headline.
+3. Smooth: the best path lends its score to the others, the more the nearer they branch off, and
+   the paths of one branch share their best score. That keeps the headings, lists and tables
+   between the paragraphs.
 4. Threshold: keep the blocks of all paths that reach a share of the best score.
 
 Paths are scored within their page, so nothing is shuffled and no site can be a hot key.
 """
 
 import math
-import re
 from collections import Counter, defaultdict
 
 import pyarrow as pa
@@ -23,28 +24,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from metaferry.llm.frames import or_empty
-from metaferry.llm.html_blocks import Block, Element, parse_blocks
-
-# Tags, and words in a class, id or role, that mark what surrounds an article.
-_FURNITURE_TAGS = frozenset("aside footer form header menu nav".split())
-_FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies copyright dialog disclaimer discussion foot "
-    "footer gdpr header masthead menu modal nav navbar navigation newsletter notice pager "
-    "pagination popup promo recommended related replies reply respond share side sidebar social "
-    "sponsor sponsored subscribe teaser toolbar topbar widget".split()
-)
-
-# Classes such as has-sidebar or tag-cookies don't say what their own element is.
-_INCIDENTAL_CLASS = re.compile(r"(?<!\S)(?:has|no|with|without|category|tag)[-_]\S*")
-_NAME_WORD = re.compile("[a-z]+")
+from metaferry.llm.furniture import without_furniture
+from metaferry.llm.html_blocks import Block, Element, parse_blocks, subtree_totals
+
 _PUNCTUATION = ".,;:!?。，、！？"
 
-# What is left of a score per level between a path and the headline, or the best path.
-_HEADLINE_DECAY, _NEIGHBOUR_DECAY = 0.3, 0.1
+# Boxes that say nothing about their content, and blocks that occur in articles almost only.
+_GENERIC_TAGS = ("div", "section")
+_EXHIBIT_TAGS = ("blockquote", "figcaption", "pre", "td", "th")
 
+# A path with more of its text in links is a menu.
 _MOST_LINKED_SHARE = 0.6
 
+# What is left of a score per level, up to two, between a path and the headline.
+_HEADLINE_DECAY = 0.3
+
+# The share of the best score that goes to a side branch within the article.
+_LENT_TO_BRANCH = 0.5
+
+# About the score of one paragraph, which any notice reaches. Far from the best path, only what a
+# path has beyond that counts.
+_STRAY_SCORE = 30
+
 
 def extract_main_text(pages: DataFrame, threshold: float = 0.8) -> DataFrame:
     """Add ``text``, the main text of each whole ``html``, and its length ``n_chars``.
@@ -62,135 +63,134 @@ def extract_main_text(pages: DataFrame, threshold: float = 0.8) -> DataFrame:
     return extracted.withColumn("n_chars", F.length("text").cast("long"))
 
 
-def main_text(page: str, threshold: float = 0.8) -> str:
+def main_text(html: str, threshold: float = 0.8) -> str:
     """The blocks whose path has ``threshold`` times the best path's score, or more."""
-    elements, blocks = parse_blocks(page)
-    furniture = _furniture(elements, blocks)
-    blocks = [block for block in blocks if block.element not in furniture]
-    sizes = _totals(elements, Counter(block.element for block in blocks))
-    path_of, box_of = _paths(elements, sizes), _boxes(elements, sizes)
-    by_path = defaultdict(list)
-    for block in blocks:
-        by_path[path_of[block.element]].append(block)
-    scores = {path: score for path, own in by_path.items() if (score := _fused(own, box_of))}
+    page = _Page(html)
+    scores = page.fused_scores()
     if not scores:
         return ""
-
-    headline = _headline(blocks) or elements[0]
-    from_headline = _levels_apart(elements, _container([headline], elements, sizes))
-    for path in scores:
-        scores[path] *= _HEADLINE_DECAY ** min(2, from_headline[by_path[path][0].element])
-    best = max(scores, key=lambda path: (by_path[path][0].element is not headline, scores[path]))
-    home = _container([block.element for block in by_path[best]], elements, sizes)
-    from_best = _levels_apart(elements, home)
-    from_best[headline] = 0
-
-    def smoothed(path):
-        levels = min(from_best[block.element] for block in by_path[path])
-        return scores[path] + scores[best] * _NEIGHBOUR_DECAY**levels
-
-    kept = {path for path in scores if smoothed(path) >= threshold * scores[best]}
-    return "\n".join(block.text for block in blocks if path_of[block.element] in kept)
-
-
-def _fused(blocks: list[Block], box_of: dict[Element, Element]) -> float:
-    text = "".join(block.text for block in blocks)
-    linked = sum(block.link_chars for block in blocks) / len(text)
-    if linked > _MOST_LINKED_SHARE:
-        return 0.0
-    length, marks = len(text), 1 + sum(map(text.count, _PUNCTUATION))
-    counts = len(blocks), len({box_of[block.element] for block in blocks})
-    ratios = [amount / count for amount in (length, marks) for count in counts]
-    return (1 - linked) * math.prod(ratios) ** (1 / len(ratios))
-
-
-def _headline(blocks: list[Block]) -> Element | None:
-    titles = [block for block in blocks if block.element.tag == "h1"]
-    longest = max(titles, key=lambda block: len(block.text) - block.link_chars, default=None)
-    return longest and longest.element
-
-
-def _names(element: Element, *attributes: str) -> list[str]:
-    if not element.attributes:
-        return []
-    names = " ".join(element.attributes.get(attribute, "") for attribute in attributes)
-    return _NAME_WORD.findall(_INCIDENTAL_CLASS.sub("", names))
-
-
-def _totals(elements: list[Element], amounts: Counter) -> Counter:
-    """Per element, the amounts of itself and everything below it."""
-    for element in reversed(elements[1:]):
-        if element in amounts:
-            amounts[element.parent] += amounts[element]
-    return amounts
-
-
-def _furniture(elements: list[Element], blocks: list[Block]) -> set[Element]:
-    """The elements that are marked as furniture, or lie in one that is.
-
-    A mark doesn't count on a wrapper, which holds the headline and most of the page's text. And
-    the headline in an article's own header belongs to the article.
-    """
-    chars = Counter()
-    for block in blocks:
-        chars[block.element] += len(block.text) - block.link_chars
-    chars = _totals(elements, chars)
-    landmarks = _totals(elements, Counter(e for e in elements if e.tag in ("h1", "main")))
-    furniture, in_article = set(), set()
-    for element in elements[1:]:
-        parent = element.parent
-        is_wrapper = element.tag in ("html", "body", "main") or (
-            landmarks[element] and 2 * chars[element] > chars[elements[0]]
-        )
-        words = _names(element, "class", "id", "role")
-        is_marked = element.tag in _FURNITURE_TAGS or not _FURNITURE_WORDS.isdisjoint(words)
-        if element.tag == "h1" and parent.parent in in_article:
-            continue
-        if parent in furniture or (is_marked and not is_wrapper):
-            furniture.add(element)
-        elif element.tag in ("article", "main") or parent in in_article:
-            in_article.add(element)
-    return furniture
-
-
-def _boxes(elements: list[Element], sizes: Counter) -> dict[Element, Element]:
-    """Per element, the lowest one at or above it that holds more than one block."""
-    box_of = {elements[0]: elements[0]}
-    for element in elements[1:]:
-        box_of[element] = element if sizes[element] > 1 else box_of[element.parent]
-    return box_of
-
-
-def _paths(elements: list[Element], sizes: Counter) -> dict[Element, int]:
-    """A number per root-to-leaf path.
-
-    A step is a tag with its classes. A nameless box that holds several blocks is known by
-    its place instead, or all the columns of a page would share one path.
-    """
-    numbers: dict[tuple, int] = {}
-    path_of = {elements[0]: -1}
-    for element in elements[1:]:
-        is_box = element.tag in ("div", "td", "ul", "ol") and sizes[element] > 1
-        label = element.attributes.get("class") or (element.order if is_box else None)
-        step = (path_of[element.parent], element.tag, label, *_names(element, "id"))
-        path_of[element] = numbers.setdefault(step, len(numbers))
-    return path_of
-
-
-def _container(members: list[Element], elements: list[Element], sizes: Counter) -> Element:
-    """The article around some elements, or else the lowest box with them and a second block."""
-    held = _totals(elements, Counter(members))
-    above = [element for element in reversed(elements) if held[element] == len(members)]
-    boxes = (e for e in above if sizes[e] > 1 and e.tag not in ("ul", "ol", "li", "section"))
-    return next((e for e in above if e.tag == "article"), None) or next(boxes, elements[0])
-
-
-def _levels_apart(elements: list[Element], container: Element) -> dict[Element, int]:
-    """Per element, how far above ``container`` its path branches off; 0 inside it."""
-    levels = {}
-    while container:
-        levels[container] = len(levels)
-        container = container.parent
-    for element in elements[1:]:
-        levels.setdefault(element, levels[element.parent])
-    return levels
+    kept = {path for path, share in page.smoothed(scores).items() if share >= threshold}
+    return "\n".join(block.text for block in page.blocks if page.path_of[block.element] in kept)
+
+
+class _Page:
+    """A page's blocks outside its furniture, by the number of their tag path."""
+
+    def __init__(self, html: str):
+        self.elements, everything = parse_blocks(html)
+        self.blocks = without_furniture(self.elements, everything)
+        self._sizes = self._counts([block.element for block in self.blocks])
+        self._whole_page = self._above([block.element for block in everything])
+        self.path_of = self._number_paths()
+        self._by_path: dict[int, list[Block]] = defaultdict(list)
+        for block in self.blocks:
+            self._by_path[self.path_of[block.element]].append(block)
+        titles = [block for block in self.blocks if block.element.tag == "h1"]
+        longest = max(titles, key=lambda title: len(title.text) - title.link_chars, default=None)
+        self._headline = longest.element if longest else self.elements[0]
+        self._headline_box = self._container([self._headline])
+
+    def fused_scores(self) -> dict[int, float]:
+        """The score of each path that isn't a menu."""
+        box_of = {self.elements[0]: self.elements[0]}
+        for element in self.elements[1:]:
+            box_of[element] = element if self._sizes[element] > 1 else box_of[element.parent]
+        in_box = defaultdict(list)
+        for block in self.blocks:
+            in_box[box_of[block.element]].append(block.element.tag)
+        likeness = {box: (box.parent, box.tag, *tags) for box, tags in in_box.items()}
+        alike = Counter(likeness.values())
+        weights, scores = self._box_weights(), {}
+        for path, blocks in self._by_path.items():
+            text = "".join(block.text for block in blocks)
+            if sum(block.link_chars for block in blocks) <= _MOST_LINKED_SHARE * len(text):
+                boxes = [box_of[block.element] for block in blocks]
+                amounts = len(text), 1 + sum(map(text.count, _PUNCTUATION))
+                counts = len(blocks), max(len(set(boxes)), alike[likeness[boxes[0]]] ** 2)
+                ratios = [amount / count for amount in amounts for count in counts]
+                scores[path] = weights[boxes[0]] * math.prod(ratios) ** (1 / len(ratios))
+        return scores
+
+    def smoothed(self, scores: dict[int, float]) -> dict[int, float]:
+        """Each path's smoothed score, as a share of the best path's own."""
+        best = max(scores, key=lambda path: (path != self.path_of[self._headline], scores[path]))
+        leaves = [block.element for block in self._by_path[best]]
+        home = self._container(leaves)
+        branch_of = self._branches(leaves[0])
+        strengths = Counter()
+        for path, score in scores.items():
+            branch = branch_of[self._by_path[path][0].element] or path
+            strengths[branch] = max(strengths[branch], score)
+        around = {home, self._headline_box}.intersection(self._above(leaves))
+        nearby = [self._levels_from(box) for box in around.difference(self._whole_page)]
+        from_home = self._levels_from(home)
+
+        def share(leaf: Element) -> float:
+            is_woven_in = home.tag == "article" or leaf.tag in _EXHIBIT_TAGS or not branch_of[leaf]
+            if leaf is self._headline or (from_home[leaf] == 0 and is_woven_in):
+                return 1.0
+            strength = strengths[branch_of[leaf] or self.path_of[leaf]]
+            if any(levels[leaf] == 0 for levels in nearby):
+                return (_LENT_TO_BRANCH if branch_of[leaf] else 1.0) + strength / scores[best]
+            return (strength - _STRAY_SCORE) / scores[best]
+
+        return {path: max(share(b.element) for b in self._by_path[path]) for path in scores}
+
+    def _box_weights(self) -> dict[Element, float]:
+        """Per element with text, what its links and its distance from the headline leave of it."""
+        chars, linked = Counter(), Counter()
+        for block in self.blocks:
+            chars[block.element] += 1 + len(block.text)
+            linked[block.element] += block.link_chars
+        chars, linked = (subtree_totals(self.elements, amounts) for amounts in (chars, linked))
+        levels = self._levels_from(self._headline_box)
+        return {
+            box: (1 - linked[box] / size) ** 4 * _HEADLINE_DECAY ** min(2, levels[box])
+            for box, size in chars.items()
+        }
+
+    def _number_paths(self) -> dict[Element, int]:
+        """A step of a path is a tag with its classes.
+
+        A box without classes that holds several blocks is known by its place instead, or all the
+        columns of a page would share one path.
+        """
+        numbers: dict[tuple, int] = {}
+        path_of = {self.elements[0]: -1}
+        for element in self.elements[1:]:
+            is_box = element.tag in ("div", "td", "ul", "ol") and self._sizes[element] > 1
+            label = element.attributes.get("class") or (element.order if is_box else None)
+            step = (path_of[element.parent], element.tag, label)
+            path_of[element] = numbers.setdefault(step, len(numbers))
+        return path_of
+
+    def _branches(self, leaf: Element) -> dict[Element, Element | None]:
+        """Per element, the generic box at which it has left the path to ``leaf``, if any."""
+        trunk = {self.path_of[element] for element in self._above([leaf])}
+        branch_of = {self.elements[0]: None}
+        for element in self.elements[1:]:
+            leaves_trunk = element.tag in _GENERIC_TAGS and self.path_of[element] not in trunk
+            branch_of[element] = branch_of[element.parent] or (element if leaves_trunk else None)
+        return branch_of
+
+    def _container(self, members: list[Element]) -> Element:
+        """The article around some elements, or else the lowest box with them and a second block."""
+        above = self._above(members)
+        boxes = [e for e in above if e.tag == "article"]
+        boxes += [e for e in above if self._sizes[e] > 1 and e.tag not in ("ul", "ol", "li", "p")]
+        return boxes[0] if boxes else self.elements[0]
+
+    def _levels_from(self, box: Element) -> dict[Element, int]:
+        """Per element, how far above a box its path branches off; 0 inside it."""
+        levels = {element: level for level, element in enumerate(self._above([box]))}
+        for element in self.elements[1:]:
+            levels.setdefault(element, levels[element.parent])
+        return levels
+
+    def _above(self, members: list[Element]) -> list[Element]:
+        """The elements that hold all of some elements, lowest first."""
+        held = self._counts(members)
+        return [element for element in reversed(self.elements) if held[element] == len(members)]
+
+    def _counts(self, members: list[Element]) -> Counter:
+        return subtree_totals(self.elements, Counter(members))

@@ -57,23 +57,28 @@ def read_back(windows):
     return conversations
 
 
-@pytest.mark.parametrize("budget", [Budget(90, 2, 45, 256), Budget(120, 3, 60, 5), Budget(60, 0, 0, 4)])
+@pytest.mark.parametrize(
+    "budget", [Budget(90, 2, 45, 256), Budget(120, 3, 60, 5), Budget(60, 0, 0, 4)]
+)
 def test_windows_equal_those_of_a_plain_formatter_and_read_back(spark, budget):
     random = Random(1)
     parts = ["hi ", "é😀", "\n", "<|", "<\\|", "\\", "<", "|>", "$1", OPEN, CLOSE]
     conversations = {}
     for conv_id in range(40):
-        roles = random.choices(["user", "assistant", "assistant", "system", "a\nb<|"], k=conv_id + 1)
+        roles = random.choices(
+            ["user", "assistant", "assistant", "system", "a\nb<|"], k=conv_id + 1
+        )
         roles[0] = random.choice([roles[0], "system"])
         texts = ["".join(random.choices(parts, k=random.choice([0, 2, 5, 9, 30]))) for _ in roles]
         conversations[conv_id] = list(zip(roles, texts))
-    table = [(c, 1000 * n, *turn) for c, turns in conversations.items() for n, turn in enumerate(turns)]
+    table = [
+        (c, 1000 * n, *turn) for c, turns in conversations.items() for n, turn in enumerate(turns)
+    ]
     random.shuffle(table)
 
     windows = format_chats(frame(spark, table, TURNS), budget, F.length("text"))
-    assert rows(windows) == bag(
-        *((c, *window) for c, turns in conversations.items() for window in plain_windows(turns, budget))
-    )
+    expected = {c: plain_windows(turns, budget) for c, turns in conversations.items()}
+    assert rows(windows) == bag(*((c, *window) for c in expected for window in expected[c]))
     assert read_back(windows) == {
         conv_id: (turns, [text for role, text in turns if role == "assistant"])
         for conv_id, turns in conversations.items()
@@ -104,7 +109,9 @@ def test_odd_rows_have_a_fixed_place(spark):
 
 def test_an_endless_conversation_keeps_to_the_budget_and_teaches_each_text_once(spark):
     role = "CASE WHEN id = 0 THEN 'system' WHEN id % 2 = 1 THEN 'user' ELSE 'assistant' END AS role"
-    turns = spark.range(20_001).selectExpr("7L AS conv_id", "id AS turn", role, "string(id) AS text")
+    turns = spark.range(20_001).selectExpr(
+        "7L AS conv_id", "id AS turn", role, "string(id) AS text"
+    )
     windows = format_chats(turns, Budget(tokens=100))
     opener = F.startswith("text", F.lit(f"{OPEN}system\n0{CLOSE}"))
     summary = windows.agg(F.max("n_tokens") <= 100, F.bool_and(opener), F.sum(F.size("loss_spans")))

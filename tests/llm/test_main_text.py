@@ -22,10 +22,15 @@ LAYOUTS = {
     "nameless": """<div>{menu}</div><div><p>{short}</p></div><div><div><h1>{title}</h1>{paragraphs}
         </div><div><h3>More</h3><p>{short}</p>{menu}</div></div><div><div><b>Ann</b><p>{long}</p>
         </div><div><b>Bo</b><p>{short}</p></div></div><div>{short}</div>""",
-    "generated classes": """<div class="x1">{menu}</div><div class="x2"><h1>{title}</h1>{boxes}</div>
-        <div class="x3"><div>{short}</div><div>{short}</div></div><div class="x4">{short}</div>""",
-    "table": """<table><tr><td>{menu}<td><h1>{title}</h1>{lines}<td>{short}<tr><td>{short}</table>""",
+    "generated classes": """<div class="x1">{menu}</div><div class="x2"><h1>{title}</h1>{boxes}
+        </div><div class="x3"><div>{short}</div><div>{short}</div></div>
+        <div class="x4">{short}</div>""",
+    "table": """<table><tr><td>{menu}<td><h1>{title}</h1>{lines}<td>{short}
+        <tr><td>{short}</table>""",
     "wrapped in a form": """<form><nav>{menu}</nav><div><h1>{title}</h1>{sections}</div></form>""",
+    "flat": """<div>{menu}</div><div>{short}</div><h1>{title}</h1>{paragraphs}<div>{short}</div>""",
+    "own header": """<div class="header"><h1>The Site</h1></div><div class="post">
+        <div class="post-header"><h1>{title}</h1>Today</div>{paragraphs}</div>""",
     "split by an advert": """<div class="a"><h1>{title}</h1></div><div class="b">{first}</div>
         <div class="promo">{short}</div><div class="b">{rest}</div><footer>{short}</footer>""",
 }
@@ -71,9 +76,10 @@ def test_short_blocks_between_the_paragraphs_are_kept():
         ("<p>a &amp;amp; b &lt;i&gt; &#233;&#x1F600; &copy</p>", "a &amp; b <i> é😀 ©"),
         ("<p> one\n\ttwo&nbsp; <b>th</b>ree </p><P>four</P>", "one two three\nfour"),
         ('<script>var t="</p><p>no";</script><style>p{}</style><p>yes<!-- <p>no --></p>', "yes"),
-        ('<p title="a > b">1 < 2<span hidden>no</span><svg><text>no</text></svg> ok</p>', "1 < 2 ok"),
+        ('<p title="a > b">1 < 2<span hidden>no</span><svg><g>no</g></svg> ok</p>', "1 < 2 ok"),
         ('<div style="DISPLAY: none"><p>no</p></div><p><b>open<br><p>next</b></i>', "open\nnext"),
         ("<p>cut off <a href='x", "cut off"),
+        ('<div class="left-sidebar"><div class="menu">no</div><p>Text.</p></div>', "Text."),
         ("<![weird]>plain text", "plain text"),
         (f"<nav>{MENU}</nav><article></article><footer>Only furniture.</footer>", ""),
     ],
@@ -82,7 +88,9 @@ def test_markup_and_references(page, text):
     assert main_text(page) == text
 
 
-@pytest.mark.parametrize("junk", ["<a ", "<!--", "<", "<div>x", "</p>", "<a b='", "<p>x<b hidden>", "9"])
+@pytest.mark.parametrize(
+    "junk", ["<a ", "<!--", "<", "<div>x", "</p>", "<a b='", "<p>x<b hidden>", "9"]
+)
 def test_broken_markup_takes_linear_time(junk):
     assert main_text("<p>Fine, so far.</p>&#" + junk * 30_000) is not None
 
