@@ -55,7 +55,7 @@ _HELP = {
     "systems": f"any of {', '.join(SYSTEMS)} (default: all)",
     "schedule": "keep running, e.g. every '5 minutes' (default: catch up and stop)",
     "since": "leave out log entries and snapshot history before this day (default: read all)",
-    "audit_filter": 'which log entries count, e.g. {"methods": ["GetEntry"]} (default: all tracked)',
+    "audit_filter": 'which log entries count, e.g. {"methods": ["GetEntry"]} (default: tracked)',
     "from_export": "read the log from the table that export_audit_log keeps",
     "append": "name a further run of the day, which adds to that day's snapshot rows",
 }

@@ -49,7 +49,7 @@ def _audit_projects(tasks: DataFrame, inputs: Inputs) -> DataFrame:
 
 
 def _audit_searches(tasks: DataFrame, inputs: Inputs) -> DataFrame:
-    """Hits are counted per distinct search, so repeated tasks on a large project multiply nothing."""
+    """Hits are counted per distinct search, so that repeated tasks multiply nothing."""
     search = [*discovery.CRITERIA, SNAPSHOT_DATE]
     hits = discovery.run_searches(tasks, discovery.searchable(inputs.source_catalog))
     stored = having_keys(inputs.resource_rows, tasks.select(SNAPSHOT_DATE))

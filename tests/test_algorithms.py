@@ -149,7 +149,9 @@ def test_shortest_paths_take_the_least_of_equal_ways(spark):
 def test_a_search_stores_each_node_once_and_stops_when_none_is_new(spark, monkeypatch):
     stored, materialize = [], graph.materialize
     monkeypatch.setattr(graph, "materialize", lambda t: stored.append(t.count()) or materialize(t))
-    edges = frame(spark, [("a", "t"), ("b", "t"), ("c", "a"), ("t", "c")], "node string, via string")
+    edges = frame(
+        spark, [("a", "t"), ("b", "t"), ("c", "a"), ("t", "c")], "node string, via string"
+    )
     graph.shortest_paths(edges, frame(spark, [("t",)], "node string"))
     assert stored[1:] == [1, 2, 1, 0]
 
@@ -189,7 +191,9 @@ def test_members_that_every_set_has_cause_no_comparisons(spark):
 
 def test_unlike_sets_of_popular_members_hardly_ever_meet(spark, monkeypatch):
     met, tiled = [], similarity.tiled
-    monkeypatch.setattr(similarity, "tiled", lambda t, *how: met.append(t.count()) or tiled(t, *how))
+    monkeypatch.setattr(
+        similarity, "tiled", lambda t, *how: met.append(t.count()) or tiled(t, *how)
+    )
     members = "array_distinct(transform(sequence(1, 21), n -> pmod(xxhash64(id, n), 200)))"
     sets = spark.range(5000).selectExpr("string(id) AS name", f"{members} AS members")
     assert similarity.similar_sets(sets, 0.8).isEmpty()

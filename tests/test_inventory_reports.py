@@ -205,7 +205,9 @@ def test_transfer_blockers(lake):
 
 
 def test_completion_forecast(lake):
-    lake.add(PROJECTS, *(project_row(name, 1, [("FOLDER", name)]) for name in ("p1", "stuck", "done")))
+    lake.add(
+        PROJECTS, *(project_row(name, 1, [("FOLDER", name)]) for name in ("p1", "stuck", "done"))
+    )
     lake.add(GROUPS, *(group_row(name, day=EARLIER) for name in "abc"), group_row("a", day=TODAY))
     lake.add(GROUPS, *(group_row("s", day=day, project="stuck") for day in (EARLIER, TODAY)))
     lake.add(GROUPS, group_row("d", day=EARLIER, project="done"))

@@ -167,7 +167,8 @@ def test_the_history_grows_and_another_session_sees_it_through_the_views(company
     other = company.spark.newSession()
 
     def seen_elsewhere():
-        return tuple(other.sql("SELECT count(*), count(target_resource_name) FROM entry_groups").first())
+        counts = other.sql("SELECT count(*), count(target_resource_name) FROM entry_groups")
+        return tuple(counts.first())
 
     with crash_in(gather, "discover_resources"):
         history.extend_stored_history(company.workspace, SCOPE, TODAY)
@@ -200,7 +201,8 @@ def test_a_further_run_of_the_day_appends_once_and_can_use_the_old_keys(company)
         workflows.daily_gather_run(company.workspace, SCOPE, TODAY, **options)
     gathered = workflows.daily_gather_run(company.workspace, SCOPE, TODAY, **options)
     assert (template_name("t"), "owner=cy") in rows(gathered, "resource_name", "grants")
-    assert (template_name("t", location="global"),) in rows(company.inputs.policies, "resource_name")
+    old_key = template_name("t", location="global")
+    assert (old_key,) in rows(company.inputs.policies, "resource_name")
     stored = rows(company.workspace.read(GROUPS), "entry_group_id")
     assert stored == bag("given", "pending", "moved", "moved2")
 

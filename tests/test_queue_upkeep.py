@@ -32,7 +32,9 @@ def test_a_sweep_removes_only_the_contents_of_deleted_resources(lake, after_the_
     lake.add(SOURCE_CATALOG, (deleted, 3, True), *[(f"{deleted}/entries/e", 1)] * 2)
     survivors = [(kept, 3), (f"{kept}/entries/e", 1), (f"{unknown}/x", 1), ("nonsense/x", 1)]
     lake.add(SOURCE_CATALOG, (f"{deleted}/", 3, False), *survivors)
-    lake.add(TASK_MESSAGES, *(task(n, "clean_up", about(i)) for n, i in enumerate(["a", "a_1", "never"])))
+    lake.add(
+        TASK_MESSAGES, *(task(n, "clean_up", about(i)) for n, i in enumerate(["a", "a_1", "never"]))
+    )
 
     def is_the_sweep(store, new_rows, label=None):
         return store.table is SOURCE_CATALOG and label is None
@@ -44,8 +46,12 @@ def test_a_sweep_removes_only_the_contents_of_deleted_resources(lake, after_the_
         (f"{deleted}/", 3, deleted, True),
         (f"{unknown}/x", 1, unknown, False),
     )
-    assert rows(lake.inputs.source_catalog, "resource_name", "search_result_type") == bag(*survivors)
-    assert lake.stored("task_outcomes", "outcome") == bag("processed", "not_transferred", "not_found")
+    assert rows(lake.inputs.source_catalog, "resource_name", "search_result_type") == bag(
+        *survivors
+    )
+    assert lake.stored("task_outcomes", "outcome") == bag(
+        "processed", "not_transferred", "not_found"
+    )
 
 
 def test_lost_tasks_go_to_a_queue_that_a_consumer_can_work_off(lake):
@@ -53,13 +59,17 @@ def test_lost_tasks_go_to_a_queue_that_a_consumer_can_work_off(lake):
     lake.add(tables.HIERARCHY_NODES, ("p1", "project"), ("p2", "project"))
     lake.add(tables.PROJECT_SNAPSHOTS, project_row("p1"))
     lake.add(SOURCE_CATALOG, *((group_name(name), 3) for name in ("stored", "lost", "lost/")))
-    lake.add(tables.TARGET_CATALOG, *((group_name(name), "MIGRATED") for name in ("stored", "lost")))
+    lake.add(
+        tables.TARGET_CATALOG, *((group_name(name), "MIGRATED") for name in ("stored", "lost"))
+    )
     lake.add(GROUPS, group_row("stored"))
     lake.add(GROUP_MAPPINGS, (group_name("stored"), "x"))
     lake.add(tables.IAM_POLICIES, (group_name("stored"), "SOURCE", []))
     lake.add(TEMPLATES)
     lake.add(TEMPLATE_MAPPINGS)
-    projects = [dated | {"project_id": name, "project_number": 1} for name in ("p1", "p2", "adrift")]
+    projects = [
+        dated | {"project_id": name, "project_number": 1} for name in ("p1", "p2", "adrift")
+    ]
     searches = [dated | {"scope": name, "resource_type": "entry_group"} for name in ("p1", "p2")]
     lookups = [about(name) for name in ("stored", "lost", "uncopied")]
     fetches = [dated | about("stored", system=system) for system in ("SOURCE", "TARGET", "BOTH")]
@@ -75,8 +85,12 @@ def test_lost_tasks_go_to_a_queue_that_a_consumer_can_work_off(lake):
         (11, "projects", 1, 1), (20, "resources", 2, 1), (31, "names", 1, 1), (41, "policies", 1, 1)
     )
     assert lake.stored("rejects/requeue", "task_id") == bag(42)
-    retrying = Workspace(lake.spark, [str(lake.output / RETRY_FOLDER), str(lake.input)], str(lake.output))
-    assert rows(retrying.read(TASK_MESSAGES)) == bag(*(t for t in queue if t[0] in (11, 20, 31, 41)))
+    retrying = Workspace(
+        lake.spark, [str(lake.output / RETRY_FOLDER), str(lake.input)], str(lake.output)
+    )
+    assert rows(retrying.read(TASK_MESSAGES)) == bag(
+        *(t for t in queue if t[0] in (11, 20, 31, 41))
+    )
 
     consumers.consume_name_tasks(retrying)
     consumers.consume_resource_tasks(retrying)

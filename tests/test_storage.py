@@ -92,7 +92,9 @@ def test_a_run_works_from_its_own_snapshot_even_if_that_is_empty(lake):
 
 
 def test_new_snapshots_continue_the_given_history(lake):
-    lake.add(GROUPS, group_row("old"), group_row("replaced", day=TODAY), group_row("kept", day=FUTURE))
+    lake.add(
+        GROUPS, group_row("old"), group_row("replaced", day=TODAY), group_row("kept", day=FUTURE)
+    )
     store_groups(lake, TODAY, "new")
     store_groups(lake, FUTURE, "added", append="rerun")
     for workspace in (lake.workspace, lake.workspace.dry_run()):
@@ -112,7 +114,9 @@ def test_a_table_is_prepared_once_for_each_state_of_its_files(lake):
     calls = []
 
     def names():
-        return rows(lake.workspace.prepared("names", COUNTS, lambda t: calls.append(t) or t), "name")
+        return rows(
+            lake.workspace.prepared("names", COUNTS, lambda t: calls.append(t) or t), "name"
+        )
 
     lake.add(COUNTS, ("a", 1))
     assert names() == names() == bag("a") and len(calls) == 1

@@ -28,7 +28,9 @@ def changed(entry, **payload):
 
 def test_audit_filter_coverage(lake):
     lake.add(AUDIT_LOG, *[call()] * 2, call(), call("StarEntry"), call("Ping"))
-    lake.add(AUDIT_LOG, *(changed(call(), method_name=name) for name in (None, "oldcatalog.v2.Get")))
+    lake.add(
+        AUDIT_LOG, *(changed(call(), method_name=name) for name in (None, "oldcatalog.v2.Get"))
+    )
     lake.add(AUDIT_LOG, changed(call(), service_name=NEW), call() | {"payload": None})
     assert lake.answer(traffic.audit_filter_coverage) == bag(
         (OLD, f"{V1}GetEntry", "tracked", 3, 2),
@@ -108,7 +110,9 @@ def test_transfer_windows(lake):
 
 def test_cross_project_dependencies(lake):
     one, two, own = (f"serviceAccount:{name}.iam.example" for name in ("a@p2", "b@p2", "c@p1"))
-    lake.add(AUDIT_LOG, *[call(principal=one, resource=G, **WRITE)] * 2, call(principal=own), call())
+    lake.add(
+        AUDIT_LOG, *[call(principal=one, resource=G, **WRITE)] * 2, call(principal=own), call()
+    )
     lake.add(AUDIT_LOG, call(principal=two, resource=f"{G}/entries/e"))
     lake.add(AUDIT_LOG, call(principal=two, at=NOON + HOUR), call(principal=own, project="p2"))
     assert lake.answer(traffic.cross_project_dependencies) == bag(
