@@ -46,7 +46,7 @@ class DomainModel(NamedTuple):
 def train_domain_model(labelled: DataFrame, max_rows: int = 20_000) -> DomainModel:
     """Fit a model to a table of ``text`` and ``domain``. Rows without a domain are ignored.
 
-    Each domain contributes a sample, picked by a hash of the text, of about its even share of
+    Each domain contributes distinct texts, picked by their hash, up to about its even share of
     ``max_rows``; the priors count all rows. More than ``MAX_DOMAINS`` domains are refused.
     """
     rows = labelled.select(F.col("domain").cast("string"), "text").where("domain IS NOT NULL")
@@ -56,6 +56,7 @@ def train_domain_model(labelled: DataFrame, max_rows: int = 20_000) -> DomainMod
     chances = {domain: max_rows / len(sizes) / size for domain, size in sizes.items()}
     counted = (
         rows.where(uniform("text") < constant(chances, "map<string, double>")[F.col("domain")])
+        .distinct()
         .select("domain", F.explode(words_of("text")).alias("word"))
         .groupBy("domain", _slot(F.col("word")))
         .count()

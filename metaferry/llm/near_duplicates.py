@@ -7,7 +7,8 @@
    near copies with work in proportion to its size, however large it is.
 5. In buckets that still span several groups, all remaining candidates are verified.
 
-No link is missed; only pairs that are connected already go unverified.
+No link is missed; only pairs that are connected already go unverified. ``linked_pairs`` skips
+step 4 and so returns every link, at a cost that grows with their number.
 """
 
 from collections.abc import Iterator, Sequence
@@ -65,14 +66,10 @@ def duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) ->
     same shingles. The ``n_rows`` rows of one id are one document; if their texts differ, a hash
     picks the one that counts. Rows without an id are left out. Other columns are ignored.
     """
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    texts = texts.where("doc_id IS NOT NULL")
-    profiles = materialize(_profiles(texts, similarity))
-    sets = materialize(_linkable_sets(texts, profiles, similarity))
-    index = materialize(_index(sets, similarity))
+    profiles, sets, index = _indexed(docs, similarity)
     groups = connected_components(_verified(_pivot_pairs(index, similarity), sets, similarity))
     bridges = _verified(_open_pairs(index, sets, groups, similarity), sets, similarity)
-    groups = connected_components(bridges.union(groups))
+    groups = connected_components(bridges.select("a", "b").union(groups))
     return lookup(profiles, groups.withColumnRenamed("node", "copy_of"), "copy_of").select(
         "doc_id",
         F.col("size").alias("n_shingles"),
@@ -82,6 +79,16 @@ def duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) ->
     )
 
 
+def linked_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """Every link between different sets: ids ``a`` > ``b``, their ``overlap`` and ``union``.
+
+    Equal sets are represented by the ``copy_of`` of ``duplicate_groups``, whose rules apply.
+    """
+    _, sets, index = _indexed(docs, similarity)
+    no_groups = sets.selectExpr("doc_id AS node", "doc_id AS component").limit(0)
+    return _verified(_open_pairs(index, sets, no_groups, similarity), sets, similarity)
+
+
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Keep the document with the least id of each group, with all its columns.
 
@@ -95,6 +102,15 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return attach(docs, unsettled, key, "left_anti").union(once)
 
 
+def _indexed(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The stored results of steps 1, 2 and 3."""
+    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    texts = texts.where("doc_id IS NOT NULL")
+    profiles = materialize(_profiles(texts, similarity))
+    sets = materialize(_linkable_sets(texts, profiles, similarity))
+    return profiles, sets, materialize(_index(sets, similarity))
+
+
 def _shingled(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tuple]:
     for batch in batches:
         for part in words.slices(batch["text"]):
@@ -120,7 +136,8 @@ def _profiles(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
     def measure(batches):
         for ids, sets in _shingled(batches, similarity.shingle_words):
-            yield pa.record_batch({"doc_id": ids, "size": sets.sizes(), "print": _fingerprints(sets)})
+            prints = _fingerprints(sets)
+            yield pa.record_batch({"doc_id": ids, "size": sets.sizes(), "print": prints})
 
     measured = materialize(
         texts.mapInArrow(measure, "doc_id long, size long, print binary")
@@ -218,7 +235,7 @@ def _pivot_pairs(index: DataFrame, similarity: Similarity) -> DataFrame:
 
     A bucket's pivot is the member with the smallest share of shingles rarer than the signature.
     """
-    standing = F.struct((1 - F.col("reach") / F.col("size")).alias("rare"), "doc_id", "size", "reach")
+    standing = F.expr("struct(1 - reach / size AS rare, doc_id, size, reach)")
     pivots = (
         index.groupBy("signature")
         .agg(F.min(standing).alias("pivot"), F.count("*").alias("members"))
@@ -252,7 +269,7 @@ def _open_members(index: DataFrame, sets: DataFrame, groups: DataFrame) -> DataF
         .count()
         .groupBy("signature")
         .agg(
-            F.max_by("group", "count").alias("lead"),
+            F.max(F.struct("count", "group"))["group"].alias("lead"),
             F.sum("count").alias("members"),
             (F.sum("count") - F.max("count")).alias("strays"),
         )
@@ -289,10 +306,14 @@ def _open_pairs(
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs ``(a, b)`` whose sets are linked."""
+    """The pairs ``(a, b)`` whose sets are linked, with their ``overlap`` and ``union``."""
     for side in ("a", "b"):
         shingles = sets.selectExpr(f"doc_id AS {side}", f"shingles AS {side}_set")
         pairs = lookup(pairs, shingles, side, "inner")
-    overlap = F.size(F.array_intersect("a_set", "b_set"))
-    linked = similarity.reached(overlap, F.size("a_set") + F.size("b_set"))
-    return pairs.where(linked).select("a", "b")
+    # No filter is pushed through a generator, so the sets are intersected only once.
+    measures = "size(array_intersect(a_set, b_set)) AS overlap, size(a_set) + size(b_set) AS sizes"
+    return (
+        pairs.selectExpr("a", "b", f"inline(array(struct({measures})))")
+        .where(similarity.reached(F.col("overlap"), F.col("sizes")))
+        .selectExpr("a", "b", "overlap", "sizes - overlap AS `union`")
+    )

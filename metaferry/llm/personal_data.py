@@ -138,7 +138,8 @@ def _mentions(docs: DataFrame) -> DataFrame:
 
 def _known_instances(mentions: DataFrame, bootstrap: Bootstrap) -> DataFrame:
     """The seeds and what they lead to: ``instance`` and ``confidence``."""
-    edges = materialize(mentions.select("instance", F.explode("patterns").alias("pattern")).distinct())
+    occurrences = mentions.select("instance", F.explode("patterns").alias("pattern"))
+    edges = materialize(occurrences.distinct())
     seeds = mentions.where("kind IS NOT NULL").select("instance").distinct()
     known = materialize(seeds.withColumn("confidence", F.lit(1.0)))
     for _ in range(bootstrap.iterations):

@@ -16,7 +16,7 @@ from pyspark.sql.types import NumericType
 
 from metaferry.llm import words
 from metaferry.llm.factorization import Machine, SparseRows, fit
-from metaferry.llm.frames import attach
+from metaferry.llm.frames import attach, or_empty
 
 # Words and metadata share this many features, which bounds the model's size.
 HASHED_FEATURES = 1 << 15
@@ -61,8 +61,9 @@ def train_quality_model(
 
     The fit sees a bounded sample, taken in the order of a hash of the id: ``max_rows``
     documents at most, with ``max_entries`` non-zero features in all. Null ids and labels are
-    ignored, and several labels of one id are averaged. Without any, every score is one half.
-    Numeric ``metadata`` columns enter by their order of magnitude, others by their value.
+    ignored, several labels of one id are averaged, and of its rows one counts. Without any
+    label, every score is one half. Numeric ``metadata`` columns enter by their order of
+    magnitude, others by their value.
     """
     order = [F.xxhash64("doc_id"), F.col("doc_id")]
     sample = (
@@ -73,13 +74,15 @@ def train_quality_model(
         .orderBy(*order)
         .limit(max_rows)
     )
-    inputs = docs.select("doc_id", "text", _metadata_hashes(docs, metadata).alias("metadata"))
+    given = F.struct(or_empty("text").alias("text"), _metadata_hashes(docs, metadata).alias("tags"))
+    inputs = docs.select("doc_id", given.alias("given"))
     encode = F.arrow_udf(_encoded, "features array<int>, values array<float>")
-    so_far = Window.orderBy(*order, "row").rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     table = (
         attach(inputs, sample, {"doc_id": F.col("doc_id")}, "inner")
-        .dropDuplicates(["doc_id"])
-        .select("doc_id", "label", encode(F.col("text").cast("string"), "metadata").alias("row"))
+        .groupBy("doc_id", "label")
+        .agg(F.max("given").alias("given"))
+        .select("doc_id", "label", encode("given.text", "given.tags").alias("row"))
         .withColumn("entries", F.sum(F.size("row.features")).over(so_far))
         .where(F.col("entries") <= max_entries)
         .select("label", "row.*")
@@ -107,7 +110,7 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
         parts = (_features(texts[part], metadata[part]) for part in words.slices(texts))
         return pa.array(np.concatenate([fitted.probabilities(rows) for rows in parts]))
 
-    scores = score(F.col("text").cast("string"), _metadata_hashes(docs, model.metadata))
+    scores = score(or_empty("text"), _metadata_hashes(docs, model.metadata))
     return docs.withColumn("score", scores).withColumn("predicted", F.expr("int(score >= 0.5)"))
 
 
@@ -163,6 +166,6 @@ def _statistics(texts: pa.Array, hashes: words.Hashes, vocabulary: np.ndarray) -
     stutters = hashes.where(~hashes.changes()).sizes()
     repeated_runs = np.maximum(n_words - 2 - words.shingle_sets(hashes, 3).sizes(), 0)
     repetitions = np.column_stack([stutters, repeated_runs, n_words - vocabulary])
-    shares = np.hstack([characters / np.diff(offsets)[:, None], repetitions / (n_words[:, None] + 1)])
+    shares = [characters / np.diff(offsets)[:, None], repetitions / (n_words[:, None] + 1)]
     sizes = [np.ones(len(texts)), np.log1p(n_words) / 5, 1 / np.sqrt(1 + n_words)]
-    return np.column_stack([*sizes, 4 * np.sqrt(shares)])
+    return np.column_stack([*sizes, 4 * np.sqrt(np.hstack(shares))])

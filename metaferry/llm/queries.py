@@ -47,7 +47,7 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def line_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document: its word and repetition counts, the verdict, and what the line rules removed."""
+    """Per document: its word and repetition counts, the verdict, and what was removed."""
     return clean_lines(read_table(spark, data_dir, "documents")).select(
         "doc_id",
         "n_words",

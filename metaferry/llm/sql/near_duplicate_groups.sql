@@ -15,7 +15,7 @@ WITH RECURSIVE split AS (
     SELECT doc_id, count(shingle) AS n_shingles
     FROM split LEFT JOIN shingles USING (doc_id) GROUP BY doc_id
 ), links AS (
-    SELECT a, b
+    SELECT a, b, 2 * shared = x.n_shingles + y.n_shingles AS are_equal
     FROM (
         SELECT x.doc_id AS a, y.doc_id AS b, count(*) AS shared
         FROM shingles x JOIN shingles y USING (shingle) GROUP BY ALL
@@ -27,5 +27,7 @@ WITH RECURSIVE split AS (
     UNION
     SELECT doc_id, b FROM reachable JOIN links ON a = other
 )
-SELECT doc_id, n_shingles, min(other) AS component_id
-FROM sizes JOIN reachable USING (doc_id) GROUP BY ALL
+SELECT doc_id, n_shingles, component_id, coalesce(copy_of, doc_id) AS copy_of
+FROM sizes
+JOIN (SELECT doc_id, min(other) AS component_id FROM reachable GROUP BY ALL) USING (doc_id)
+LEFT JOIN (SELECT a, min(b) AS copy_of FROM links WHERE are_equal GROUP BY ALL) ON a = doc_id

@@ -56,7 +56,9 @@ def test_expected_domain_tokens_meet_the_targets(model, corpus):
     targets = {"law": size / 2, "sea": size / 4, "web": size / 4}
     assert domain_tokens(rates) == pytest.approx(targets, rel=1e-3)
     assert domain_tokens(rates, lambda row: row["copies"]) == pytest.approx(targets, rel=0.25)
-    assert all(0 <= row["rate"] <= 4 and abs(row["copies"] - row["rate"]) < 1 for row in rates.values())
+    assert all(
+        0 <= row["rate"] <= 4 and abs(row["copies"] - row["rate"]) < 1 for row in rates.values()
+    )
 
 
 def test_targets_out_of_reach_end_at_the_bounds(model, corpus):

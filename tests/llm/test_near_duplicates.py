@@ -7,7 +7,12 @@ from random import Random
 import pytest
 
 from metaferry.llm import near_duplicates, queries
-from metaferry.llm.near_duplicates import Similarity, drop_near_duplicates, duplicate_groups
+from metaferry.llm.near_duplicates import (
+    Similarity,
+    drop_near_duplicates,
+    duplicate_groups,
+    linked_pairs,
+)
 from metaferry.llm.signatures import prefix_signatures
 from tests.llm.corpus import (
     DOCS,
@@ -26,14 +31,17 @@ def shingles(text, width):
 
 
 def brute_force(texts, similarity):
+    """The groups, and the links between the first texts of different sets."""
     sets = [shingles(text, similarity.shingle_words) for text in texts]
-    groups = [{n} for n in range(len(texts))]
+    groups, links = [{n} for n in range(len(texts))], []
     for a, b in combinations(range(len(texts)), 2):
         if sets[a] and 100 * len(sets[a] & sets[b]) >= similarity.percent * len(sets[a] | sets[b]):
             united = groups[a] | groups[b]
             for member in united:
                 groups[member] = united
-    return bag(*((n, len(sets[n]), min(groups[n])) for n in range(len(texts))))
+            if (sets.index(sets[a]), sets.index(sets[b])) == (a, b):
+                links.append((b, a, len(sets[a] & sets[b]), len(sets[a] | sets[b])))
+    return bag(*((n, len(sets[n]), min(groups[n])) for n in range(len(texts)))), bag(*links)
 
 
 def mutated(random, words, changes):
@@ -55,7 +63,9 @@ def test_similar_sets_share_a_signature_whose_reach_admits_them(percent):
             family.append({*kept, *random.sample(range(400), random.randint(0, 2))})
     hashes = [random.getrandbits(63) for _ in range(400)]
     counts = Counter(token for members in family for token in members)
-    shared = [sorted((counts[t], hashes[t]) for t in members if counts[t] > 1) for members in family]
+    shared = [
+        sorted((counts[t], hashes[t]) for t in members if counts[t] > 1) for members in family
+    ]
     signed = [prefix_signatures(s, len(m), percent, (6, 12)) for s, m in zip(shared, family)]
     links = 0
     for (a, of_a), (b, of_b) in combinations(zip(family, signed), 2):
@@ -73,7 +83,7 @@ def test_frequent_shingles_are_combined_and_rare_ones_are_not():
 
 
 @pytest.mark.parametrize("similarity", [Similarity(4, 85), Similarity(2, 70, (3, 12))])
-def test_groups_are_those_of_all_pairs(spark, monkeypatch, similarity):
+def test_groups_and_links_are_those_of_all_pairs(spark, monkeypatch, similarity):
     monkeypatch.setattr(near_duplicates, "TILE_SETS", 8)
     random = Random(2)
     texts = [None, "", " \n\t", "One", "ONE ", "one two", "É", "é"]
@@ -86,7 +96,9 @@ def test_groups_are_those_of_all_pairs(spark, monkeypatch, similarity):
             texts += [" ".join(copy), " ".join(copy[:2] + footer)][: random.randint(1, 2)]
     random.shuffle(texts)
     found = duplicate_groups(documents(spark, texts), similarity)
-    assert rows(found, "doc_id", "n_shingles", "component_id") == brute_force(texts, similarity)
+    groups, links = brute_force(texts, similarity)
+    assert rows(found, "doc_id", "n_shingles", "component_id") == groups
+    assert rows(linked_pairs(documents(spark, texts), similarity)) == links
 
 
 def test_a_large_group_of_near_copies_is_verified_in_linear_work(spark, monkeypatch):

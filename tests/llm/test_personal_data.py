@@ -85,7 +85,8 @@ def test_trusted_patterns_discover_identifiers_step_by_step(spark):
 
 def test_copies_of_one_seed_and_common_words_earn_no_trust(spark):
     texts = ["Write to boss@mail.example"] * 50 + ["Write to SKU-100200"]
-    texts += [f"see the 10.0.0.{n}" for n in range(20)] + [f"see the 2024-01-{n}" for n in range(20)]
+    texts += [f"see the 10.0.0.{n}" for n in range(20)]
+    texts += [f"see the 2024-01-{n}" for n in range(20)]
     assert discovered(spark, texts) == set()
 
 

@@ -19,7 +19,9 @@ def folder(spark, tmp_path_factory):
     random, path = Random(1), tmp_path_factory.mktemp("corpus")
     question = prose(random, 2)
     texts = {n: prose(random, 12) for n in range(80)}
-    texts |= {n: prose(random, 12, "sch ei ung ver ach keit lich zu".split()) for n in range(80, 100)}
+    texts |= {
+        n: prose(random, 12, "sch ei ung ver ach keit lich zu".split()) for n in range(80, 100)
+    }
     texts |= {n: " | ".join(made_up_words(random, 90)) for n in JUNK}
     texts |= {COPY: texts[3], NEAR_COPY: texts[4] + " More.", LONG: prose(random, 3000)}
     texts |= {LEAK: f"{prose(random)}\n{question}", PRIVATE: f"{prose(random)} me@mail.example"}

@@ -13,7 +13,9 @@ from tests.llm.corpus import DOCS, documents, made_up_words, prose, with_clashin
 from tests.support import bag, frame, rows
 
 LABELS = "doc_id long, quality int"
-SAMPLE = SparseRows(np.array([0, 2, 3, 1, 1, 4]), np.array([1, 2, -1, 3, 0.5, 2]), np.array([0, 3, 4, 6]))
+SAMPLE = SparseRows(
+    np.array([0, 2, 3, 1, 1, 4]), np.array([1, 2, -1, 3, 0.5, 2]), np.array([0, 3, 4, 6])
+)
 
 
 @pytest.fixture
@@ -55,7 +57,9 @@ def test_the_gradient_is_the_slope_of_the_loss(machine):
 
 
 def test_pairs_of_features_learn_what_no_single_feature_tells():
-    exclusive_or = SparseRows(np.array([0, 2, 0, 3, 1, 2, 1, 3] * 50), np.ones(400), np.arange(201) * 2)
+    exclusive_or = SparseRows(
+        np.array([0, 2, 0, 3, 1, 2, 1, 3] * 50), np.ones(400), np.arange(201) * 2
+    )
     labels = np.array([0, 1, 1, 0] * 50)
     assert np.abs(fit(exclusive_or, labels, 4, 4).probabilities(exclusive_or) - labels).max() < 0.2
 
@@ -64,7 +68,9 @@ def test_held_out_junk_is_told_from_prose_on_any_partitioning(spark):
     texts, truth = zip(*labelled_texts(300))
     docs, labels = documents(spark, texts), frame(spark, enumerate(truth[:150]), LABELS)
     scored = score_quality(docs, train_quality_model(docs, labels))
-    right = sum(row.predicted == truth[row.doc_id] for row in scored.where("doc_id >= 150").collect())
+    right = sum(
+        row.predicted == truth[row.doc_id] for row in scored.where("doc_id >= 150").collect()
+    )
     assert right >= 147
     shuffled = docs.repartition(3)
     assert rows(score_quality(shuffled, train_quality_model(shuffled, labels))) == rows(scored)
@@ -81,7 +87,9 @@ def test_the_sample_keeps_to_both_bounds(spark, monkeypatch):
 
 
 def test_odd_rows_and_missing_labels(spark):
-    table = [*[(1, "Twice.", 6, "a")] * 2, (None, "No id.", -1), (2, None), (3, ""), (4, "w " * 300_000)]
+    table = [
+        *[(1, "Twice.", 6, "a")] * 2, (None, "No id.", -1), (2, None), (3, ""), (4, "w " * 300_000)
+    ]
     docs = with_clashing_columns(frame(spark, table, f"{DOCS}, n_chars long, site string"))
     labels = frame(spark, [(1, 1), (1, 0), (None, 1), (2, 0), (3, None), (4, 0), (99, 1)], LABELS)
     scored = score_quality(docs, train_quality_model(docs, labels, ["n_chars", "site"])).collect()
@@ -99,6 +107,8 @@ def test_the_query_is_accurate_on_labels_that_it_never_saw(spark, test_data):
     outcomes = rows(scores.where("held_out").join(labels, "doc_id"), "quality", "predicted")
     assert outcomes[0, 0] >= 9 * outcomes[0, 1] + 10 and outcomes[1, 1] >= 50 * outcomes[1, 0] + 50
 
-    flipped = labels.withColumn("quality", labels.quality.bitwiseXOR(presets.is_held_out().cast("int")))
+    flipped = labels.withColumn(
+        "quality", labels.quality.bitwiseXOR(presets.is_held_out().cast("int"))
+    )
     blind = score_quality(docs.drop("lang", "source"), presets.quality_classifier(docs, flipped))
     assert rows(blind, "doc_id", "score") == rows(scores, "doc_id", "score")

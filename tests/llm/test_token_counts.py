@@ -18,7 +18,7 @@ from tests.llm.corpus import DOCS, by_id, prose, with_clashing_columns
 from tests.support import bag, frame, rows
 
 EDITS = f"{DOCS}, edits array<struct<start: long, end: long, text: string>>"
-PARTS = [" ", " ", "\n", "\t", "\xa0", "\x1c", "'", "s", "ll", "the", "é", "😀", "水", "。", "42", ".", ","]
+PARTS = [*"  \n\t\xa0\x1c'sé😀水。.,", "ll", "the", "42"]
 
 
 @pytest.fixture(scope="module")
@@ -29,7 +29,9 @@ def tokenizer(spark):
 @pytest.fixture(scope="module")
 def whole_count():
     """The same vocabulary in another library."""
-    other = tokenizers.Tokenizer.from_file(str(Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")))
+    other = tokenizers.Tokenizer.from_file(
+        str(Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    )
     other.encode_special_tokens = True
     return lambda text: len(other.encode(text or "", add_special_tokens=False).ids)
 
@@ -75,7 +77,7 @@ def test_very_long_runs_are_counted_exactly(tokenizer, whole_count):
         assert TokenTree.of(text, tokenizer.counter(), 256).tokens[1] == whole_count(text)
 
 
-def test_stored_trees_take_edits_whatever_the_rows_look_like(spark, tmp_path, tokenizer, whole_count):
+def test_stored_trees_of_odd_rows_take_edits(spark, tmp_path, tokenizer, whole_count):
     table = [
         *[(1, "Say <|endoftext|> twice", [(0, 3, "Never say"), (17, 23, None)])] * 2,
         (None, "left alone", None),
