@@ -1,13 +1,16 @@
 """Find pairs of nearly equal sets without comparing every set with every other.
 
-Each set yields signatures made of several members, so that unlike sets hardly ever share one,
-however popular their members are. Only sets that share a signature are compared, exactly.
+Each set yields signatures that unlike sets hardly ever share, however popular their members are.
+Only sets that share a signature are compared, exactly.
 
 * A small set's signatures are its subsets after dropping as many members as a similar set may
   lack. No pair of small sets is missed.
-* A large set has too many such subsets. Its signatures are bands of MinHash values (Broder, "On
-  the Resemblance and Containment of Documents", 1997). A pair right at the threshold is missed
-  with a chance of ``_MISS_CHANCE``, and a more similar one with far less.
+* A large set has too many such subsets. Its signatures are its rarest members, one of which any
+  similar set has among its own (prefix filtering; Xiao et al., "Efficient Similarity Joins for
+  Near Duplicate Detection", 2008).
+* Where even those are popular, each is combined with the set's bands of MinHash values. A pair
+  that only they can find is missed with a chance of ``_MISS_CHANCE`` right at the threshold, and
+  far less above it.
 
 A signature that many sets share is cut into tiles, which go to different tasks. None is dropped.
 """
@@ -15,17 +18,20 @@ A signature that many sets share is cut into tiles, which go to different tasks.
 from fractions import Fraction
 from math import ceil, log
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from metaferry.operators.skew import lookup, tiled
+from metaferry.operators.skew import having_keys, lookup, tiled
 from metaferry.runtime import materialize
 
 # Subsets are listed only for sets that may lack at most this many members.
 _MAX_DROPPED = 2
 
+# A member of more sets than this is no signature by itself.
+POPULAR_SETS = 32
+
 # A band is made so long that sets at the threshold agree on it about this often.
-_BAND_CHANCE = 0.17
+_BAND_CHANCE = 0.26
 _LONGEST_BAND = 16
 _MISS_CHANCE = 1e-4
 
@@ -80,8 +86,9 @@ def _candidates(sets: DataFrame, bound: Fraction) -> DataFrame:
     small = sets.where(f"size > 0 AND size < {least_large}")
     # The partner of a large set may itself be just below the size of a large set.
     large = sets.where(f"size >= {ceil(least_large * bound)}")
-    index = _subsets(small, _slack(larger_share)).unionByName(_bands(large, float(bound)))
-    index = materialize(index)
+    subsets = _subsets(small, _slack(larger_share))
+    prefixes = materialize(_members_by_rarity(large).where(f"dropped <= {_slack(larger_share)}"))
+    index = materialize(subsets.unionByName(_sharpened(prefixes, large, float(bound))))
     shared = index.groupBy("signature").count().where("count > 1")
     index = materialize(lookup(index, shared, "signature", "inner"))
     grid = dict.fromkeys(["larger_band", "smaller_band"], F.ceil(F.col("count") / TILE_SETS))
@@ -134,14 +141,33 @@ def _subsets(sets: DataFrame, slack: str) -> DataFrame:
     return rows.select(*_SET, "signature", "dropped")
 
 
+def _members_by_rarity(sets: DataFrame) -> DataFrame:
+    """Each member's hash and ``count``, with the number of rarer ones in its set as ``dropped``."""
+    members = sets.selectExpr(*_SET, "explode(members) AS member").selectExpr(
+        *_SET, "xxhash64(member) AS signature"
+    )
+    rarest_first = Window.partitionBy("id").orderBy("count", "signature")
+    counted = lookup(members, members.groupBy("signature").count(), "signature")
+    return counted.withColumn("dropped", F.row_number().over(rarest_first) - 1)
+
+
+def _sharpened(prefixes: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """The signatures of rare members as they are, and of popular ones once per band."""
+    popular = prefixes.where(F.col("count") > POPULAR_SETS)
+    bands = _bands(having_keys(sets, popular.select("id")), threshold)
+    combined = popular.join(bands, "id").withColumn("signature", F.xxhash64("signature", "band"))
+    rare = prefixes.where(F.col("count") <= POPULAR_SETS)
+    return rare.unionByName(combined.drop("band")).drop("count")
+
+
 def _bands(sets: DataFrame, threshold: float) -> DataFrame:
     """A hash of each band of a set's MinHash values."""
     length = min(max(1, round(log(_BAND_CHANCE, threshold))), _LONGEST_BAND)
     count = ceil(log(_MISS_CHANCE, 1 - threshold**length))
     least = [f"array_min(transform(seeded, h -> xxhash64(h + {n})))" for n in range(length)]
     return (
-        sets.selectExpr(*_SET, "transform(members, m -> xxhash64(m)) AS hashes")
-        .selectExpr("*", f"explode(sequence(1, {count})) AS band")
-        .selectExpr(*_SET, "transform(hashes, h -> shiftright(xxhash64(h, band), 1)) AS seeded")
-        .selectExpr(*_SET, f"xxhash64({', '.join(least)}) AS signature", "0 AS dropped")
+        sets.selectExpr("id", "transform(members, m -> xxhash64(m)) AS hashes")
+        .selectExpr("*", f"explode(sequence(1, {count})) AS number")
+        .selectExpr("id", "transform(hashes, h -> shiftright(xxhash64(h, number), 1)) AS seeded")
+        .selectExpr("id", f"xxhash64({', '.join(least)}) AS band")
     )

@@ -25,7 +25,7 @@ def publish_view(
     files behind these become external tables. Sessions remember a table's files, so a table
     whose files have changed gets a new name, and no session needs to refresh anything.
     """
-    spark, parts = workspace.spark, _Parts(workspace, f"{name}_part_")
+    spark, parts = workspace.spark, _Parts(workspace, f"metaferry_part_of_{name}_")
     text = query(parts.select)
     with _DEFINING:
         listing = spark.sql(f"SHOW TABLES LIKE '{parts.prefix}*'").collect()

@@ -159,6 +159,7 @@ def test_a_search_stores_each_node_once_and_stops_when_none_is_new(spark, monkey
 @pytest.mark.parametrize("threshold", [0.8, 0.55, 0.9])
 def test_similar_sets_are_those_of_all_pairs(spark, monkeypatch, threshold):
     monkeypatch.setattr(similarity, "TILE_SETS", 4)
+    monkeypatch.setattr(similarity, "POPULAR_SETS", 20)
     random = Random(4)
     family = set()
     for size in [*range(22), 30, 45, 120]:
@@ -190,14 +191,17 @@ def test_members_that_every_set_has_cause_no_comparisons(spark):
 
 
 def test_unlike_sets_of_popular_members_hardly_ever_meet(spark, monkeypatch):
-    met, tiled = [], similarity.tiled
-    monkeypatch.setattr(
-        similarity, "tiled", lambda t, *how: met.append(t.count()) or tiled(t, *how)
-    )
+    meetings, tiled = [], similarity.tiled
+
+    def counting(signed, *grid):
+        meetings.append(signed.agg(F.sum(F.col("count") - 1)).first()[0])
+        return tiled(signed, *grid)
+
+    monkeypatch.setattr(similarity, "tiled", counting)
     members = "array_distinct(transform(sequence(1, 21), n -> pmod(xxhash64(id, n), 200)))"
     sets = spark.range(5000).selectExpr("string(id) AS name", f"{members} AS members")
     assert similarity.similar_sets(sets, 0.8).isEmpty()
-    assert max(met) < 500
+    assert max(meetings) < 5000
 
 
 def test_a_replay_equals_running_the_tasks_one_by_one(spark):

@@ -64,7 +64,8 @@ def test_ancestry_lists_the_nearest_ancestor_first(spark):
         ("alone", "project"),
     ]
     projects = frame(spark, [("nested",), ("direct",), ("alone",)], "project_id string")
-    placed = hierarchy.with_ancestry(projects, frame(spark, nodes, tables.HIERARCHY_NODES.schema))
+    known = hierarchy.placements(frame(spark, nodes, tables.HIERARCHY_NODES.schema))
+    placed = hierarchy.with_ancestry(projects, known)
     assert rows(accepted(placed)) == bag(
         ("nested", (("FOLDER", "11"), ("ORGANIZATION", "1"))),
         ("direct", (("ORGANIZATION", "1"),)),
@@ -84,7 +85,7 @@ def test_the_six_searches_find_each_resource_exactly_once(spark):
     projects = frame(spark, [project_row(), project_row("p2")] * 2, tables.PROJECT_SNAPSHOTS.schema)
     searches = discovery.search_matrix(projects, TODAY)
     assert rows(searches, "scope") == bag(*["p1", "p2"] * 6)
-    hits = discovery.run_searches(searches, live)
+    hits = discovery.run_searches(searches, discovery.searchable(live))
     assert rows(hits, "resource_name") == bag(*(name for name, *_ in catalog))
     counts = rows(discovery.count_hits(searches, live), "hit_count")
     assert counts == bag(1, 2, 2, 4, 3, 6, *[0] * 6)
@@ -138,10 +139,9 @@ def test_private_templates_are_selected_by_scope(lake, within, expected):
     assert rows(found, "resource_name") == bag(*(template_name(t, owners[t]) for t in expected))
 
 
-@pytest.mark.parametrize("hot_rows", [1, skew.HOT_KEY_ROWS])
-def test_the_comparison_pairs_all_versions_and_keeps_unmatched_rows(lake, monkeypatch, hot_rows):
-    monkeypatch.setattr(skew, "SMALL_TABLE_BYTES", 0)
-    monkeypatch.setattr(skew, "HOT_KEY_ROWS", hot_rows)
+@pytest.mark.parametrize("slice_rows", [1, skew.SLICE_ROWS])
+def test_the_comparison_pairs_all_versions_and_keeps_unmatched_rows(lake, monkeypatch, slice_rows):
+    monkeypatch.setattr(skew, "SLICE_ROWS", slice_rows)
     lake.add(GROUPS, group_row("unmapped"))
     lake.add(TEMPLATES, template_row("t"))
     lake.add(GROUP_MAPPINGS)

@@ -20,8 +20,13 @@ QUERIES = {
 
 SLOW_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
 
+# The smallest sample gives these queries no rows, so they are compared on the next one.
+NEED_MORE_ROWS = {"sweep_orphaned_contents"}
+
 
 def compare(spark, name: str, folder: Path) -> None:
+    if name in NEED_MORE_ROWS and folder.name == "sf0.001":
+        folder = folder.with_name("sf0.01")
     result = QUERIES[name](spark, str(folder))
     plan = result._jdf.queryExecution().executedPlan().toString()
     assert not [operator for operator in SLOW_OPERATORS if operator in plan]
