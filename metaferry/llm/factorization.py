@@ -7,6 +7,9 @@ import numpy as np
 # Adam's decay rates for the mean and the square of the gradient.
 _MEAN_DECAY, _SQUARE_DECAY = 0.9, 0.99
 
+# The L2 penalty on the summed loss, its floor on the mean loss, and its multiple for factors.
+_PENALTY, _LEAST_PENALTY, _FACTOR_PENALTY = 0.3, 3e-4, 4
+
 
 class SparseRows(NamedTuple):
     """Row ``i`` has ``values[bounds[i]:bounds[i + 1]]`` at those ``features``; one at least."""
@@ -33,6 +36,11 @@ class Machine(NamedTuple):
     weights: np.ndarray
     factors: np.ndarray
 
+    @classmethod
+    def of(cls, parameters: np.ndarray) -> "Machine":
+        """A view of a matrix that has each feature's weight and then its factors."""
+        return cls(parameters[:, 0], parameters[:, 1:])
+
     def logits(self, rows: SparseRows) -> np.ndarray:
         """The linear terms plus all pairwise ones, in time linear in a row's entries.
 
@@ -73,17 +81,16 @@ def fit(
     batch_rows: int = 128,
     rate: float = 0.03,
 ) -> Machine:
-    """Minimise the logistic loss with Adam. Without rows, every probability is one half.
+    """Minimise the logistic loss with Adam. It takes one row at least.
 
     The fewer rows there are, the harder the parameters are pulled towards zero.
     """
     random = np.random.default_rng(0)
-    spread = 0.01 if len(labels) else 0.0
-    parameters = random.normal(0, spread, (n_features, 1 + rank)).astype(np.float32)
-    machine = Machine(parameters[:, 0], parameters[:, 1:])
+    parameters = random.normal(0, 0.01, (n_features, 1 + rank)).astype(np.float32)
+    machine = Machine.of(parameters)
     mean, square = np.zeros_like(parameters), np.zeros_like(parameters)
-    decay = np.float32([1, *[4] * rank]) * (3e-4 + 0.3 / max(1, len(labels)))
-    for step in range(1, steps + 1 if len(labels) else 0):
+    decay = np.float32([1, *[_FACTOR_PENALTY] * rank]) * (_LEAST_PENALTY + _PENALTY / len(labels))
+    for step in range(1, steps + 1):
         chosen = random.integers(len(labels), size=batch_rows)
         gradient = np.column_stack(machine.gradient(rows.take(chosen), labels[chosen]))
         gradient = gradient.astype(np.float32) + decay * parameters
@@ -91,7 +98,7 @@ def fit(
         square += (1 - _SQUARE_DECAY) * (gradient * gradient - square)
         unbias = (1 - _SQUARE_DECAY**step) ** 0.5 / (1 - _MEAN_DECAY**step)
         parameters -= rate * (1 - step / (steps + 1)) * unbias * mean / (np.sqrt(square) + 1e-5)
-    return Machine(machine.weights.copy(), machine.factors.copy())
+    return machine
 
 
 def _sigmoid(logits: np.ndarray) -> np.ndarray:

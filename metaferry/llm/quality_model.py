@@ -5,7 +5,8 @@ repetitions, and hashed metadata. The machine weighs every pair of them through
 so it can learn that much repetition is harmless in a very long text and a bad sign in a short one.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -40,6 +41,7 @@ _CLASS_OF_BYTE = bytes(
 
 # A constant, the shares of the character classes, and five statistics of the words.
 _STATISTICS = 1 + len(_CHARACTER_CLASSES) + 5
+_FEATURES = HASHED_FEATURES + _STATISTICS
 
 
 class QualityModel(NamedTuple):
@@ -65,35 +67,13 @@ def train_quality_model(
     label, every score is one half. Numeric ``metadata`` columns enter by their order of
     magnitude, others by their value.
     """
-    order = [F.xxhash64("doc_id"), F.col("doc_id")]
-    sample = (
-        labels.where("quality IS NOT NULL")
-        .groupBy("doc_id")
-        .agg(F.avg(F.col("quality").cast("double")).alias("label"))
-        .join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
-        .orderBy(*order)
-        .limit(max_rows)
-    )
-    given = F.struct(or_empty("text").alias("text"), _metadata_hashes(docs, metadata).alias("tags"))
-    inputs = docs.select("doc_id", given.alias("given"))
-    encode = F.arrow_udf(_encoded, "features array<int>, values array<float>")
-    so_far = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    table = (
-        attach(inputs, sample, {"doc_id": F.col("doc_id")}, "inner")
-        .groupBy("doc_id", "label")
-        .agg(F.max("given").alias("given"))
-        .select("doc_id", "label", encode("given.text", "given.tags").alias("row"))
-        .withColumn("entries", F.sum(F.size("row.features")).over(so_far))
-        .where(F.col("entries") <= max_entries)
-        .select("label", "row.*")
-        .toArrow()
-    )
-    features, values = (table[name].combine_chunks() for name in ("features", "values"))
-    rows = SparseRows(
-        features.values.to_numpy(), values.values.to_numpy(), features.offsets.to_numpy()
-    )
-    machine = fit(rows, table["label"].to_numpy(), HASHED_FEATURES + _STATISTICS, rank)
-    return QualityModel(machine, tuple(metadata))
+    sample = _sample(docs, labels, metadata, max_rows, max_entries)
+    in_order = sample.repartition(1).sortWithinPartitions("entries")
+    fitted = in_order.mapInArrow(partial(_fitted, rank=rank), "parameters binary").collect()
+    parameters = np.zeros((_FEATURES, 1 + rank), np.float32)
+    if fitted:
+        parameters = np.frombuffer(fitted[0].parameters, np.float32).reshape(parameters.shape)
+    return QualityModel(Machine.of(parameters), tuple(metadata))
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
@@ -114,6 +94,34 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     return docs.withColumn("score", scores).withColumn("predicted", F.expr("int(score >= 0.5)"))
 
 
+def _sample(
+    docs: DataFrame, labels: DataFrame, metadata: Sequence[str], max_rows: int, max_entries: int
+) -> DataFrame:
+    """The training rows: ``label``, ``features``, ``values``, and the ``entries`` up to each."""
+    order = [F.xxhash64("doc_id"), F.col("doc_id")]
+    chosen = (
+        labels.where("quality IS NOT NULL")
+        .groupBy("doc_id")
+        .agg(F.avg(F.col("quality").cast("double")).alias("label"))
+        .join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
+        .orderBy(*order)
+        .limit(max_rows)
+    )
+    given = F.struct(or_empty("text").alias("text"), _metadata_hashes(docs, metadata).alias("tags"))
+    inputs = docs.select("doc_id", given.alias("given"))
+    encode = F.arrow_udf(_encoded, "features array<int>, values array<float>")
+    so_far = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        attach(inputs, chosen, {"doc_id": F.col("doc_id")}, "inner")
+        .groupBy("doc_id", "label")
+        .agg(F.max("given").alias("given"))
+        .select("doc_id", "label", encode("given.text", "given.tags").alias("row"))
+        .withColumn("entries", F.sum(F.size("row.features")).over(so_far))
+        .where(F.col("entries") <= max_entries)
+        .select("entries", "label", "row.*")
+    )
+
+
 def _metadata_hashes(docs: DataFrame, columns: Sequence[str]) -> Column:
     def level(name):
         if isinstance(docs.schema[name].dataType, NumericType):
@@ -133,6 +141,15 @@ def _encoded(texts: pa.Array, metadata: pa.Array) -> pa.Array:
     return pa.concat_arrays(parts)
 
 
+def _fitted(sample: Iterator[pa.RecordBatch], rank: int) -> Iterator[pa.RecordBatch]:
+    """Fit the machine in the task that has the sample, so that only its parameters travel on."""
+    table = pa.concat_batches(list(sample))
+    features, values = table["features"], table["values"]
+    rows = SparseRows(*(a.to_numpy() for a in (features.values, values.values, features.offsets)))
+    machine = fit(rows, table["label"].to_numpy(), _FEATURES, rank)
+    yield pa.record_batch({"parameters": [np.column_stack(machine).tobytes()]})
+
+
 def _features(texts: pa.Array, metadata: pa.Array) -> SparseRows:
     """Per text: its statistics, its metadata, and its word counts scaled to unit length."""
     hashes = words.word_hashes(texts)

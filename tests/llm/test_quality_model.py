@@ -76,14 +76,12 @@ def test_held_out_junk_is_told_from_prose_on_any_partitioning(spark):
     assert rows(score_quality(shuffled, train_quality_model(shuffled, labels))) == rows(scored)
 
 
-def test_the_sample_keeps_to_both_bounds(spark, monkeypatch):
-    seen = []
-    monkeypatch.setattr(quality_model, "fit", lambda sample, *_: seen.append(sample))
+def test_the_sample_keeps_to_both_bounds(spark):
     texts, truth = zip(*labelled_texts(60))
     docs, labels = documents(spark, texts), frame(spark, enumerate(truth), LABELS)
-    train_quality_model(docs, labels, max_rows=20)
-    train_quality_model(docs, labels, max_entries=500)
-    assert len(seen[0].bounds) == 21 and 300 < len(seen[1].values) <= 500
+    assert quality_model._sample(docs, labels, (), max_rows=20, max_entries=10**6).count() == 20
+    sample = quality_model._sample(docs, labels, (), max_rows=100, max_entries=500).collect()
+    assert 300 < sum(len(row.features) for row in sample) <= 500
 
 
 def test_odd_rows_and_missing_labels(spark):
