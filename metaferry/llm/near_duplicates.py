@@ -108,7 +108,8 @@ def _indexed(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFr
     texts = texts.where("doc_id IS NOT NULL")
     profiles = materialize(_profiles(texts, similarity))
     sets = materialize(_linkable_sets(texts, profiles, similarity))
-    return profiles, sets, materialize(_index(sets, similarity))
+    signed = materialize(_signatures(sets, similarity))
+    return profiles, sets, materialize(_index(signed, similarity))
 
 
 def _shingled(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tuple]:
@@ -151,23 +152,23 @@ def _profiles(texts: DataFrame, similarity: Similarity) -> DataFrame:
     )
 
 
-def _own_shingles(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Per id, a lower bound ``own`` on its shingles that no other text holds.
+def _own_shingles(texts: DataFrame, copies: DataFrame, similarity: Similarity) -> DataFrame:
+    """Per id that isn't among the ``copies``, a lower bound ``own`` on its unshared shingles.
 
     Counting one range of hash values over all texts is enough for that. The range is twice as
     wide as the share of shingles that a linked set may have to itself.
     """
     ceiling = np.uint64((2**64 - 1) * min(100, max(10, 2 * (100 - similarity.percent))) // 100)
 
-    def postings(batches):
+    def in_range(batches):
         for ids, sets in _shingled(batches, similarity.shingle_words):
             low = sets.where(sets.values <= ceiling)
-            yield pa.record_batch(
-                {"doc_id": ids.take(low.owners()), "shingle": low.values.view(np.int64)}
-            )
+            yield pa.record_batch({"doc_id": ids, "shingles": low.to_arrow()})
 
+    parts = texts.mapInArrow(in_range, "doc_id long, shingles array<long>")
     return (
-        texts.mapInArrow(postings, "doc_id long, shingle long")
+        attach(parts, copies, {"doc_id": F.col("doc_id")}, "left_anti")
+        .select("doc_id", F.explode("shingles").alias("shingle"))
         .groupBy("shingle")
         .agg(F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("last"))
         .where("doc_id = last")
@@ -178,9 +179,8 @@ def _own_shingles(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _linkable_sets(texts: DataFrame, profiles: DataFrame, similarity: Similarity) -> DataFrame:
     """``doc_id``, ``shingles`` and ``sketch`` of each distinct set not proven to be alone."""
-    key = {"doc_id": F.col("doc_id")}
     copies = profiles.where("doc_id != copy_of").select("doc_id")
-    own = _own_shingles(attach(texts, copies, key, "left_anti"), similarity)
+    own = _own_shingles(texts, copies, similarity)
     shareable = F.col("size") - F.coalesce("own", F.lit(0))
     linkable = (
         profiles.where("doc_id = copy_of AND size > 0")
@@ -195,7 +195,7 @@ def _linkable_sets(texts: DataFrame, profiles: DataFrame, similarity: Similarity
             yield pa.record_batch(columns, ["doc_id", "print", "sketch", "shingles"])
 
     return (
-        attach(texts, linkable, key, "left_semi")
+        attach(texts, linkable, {"doc_id": F.col("doc_id")}, "left_semi")
         .mapInArrow(describe, "doc_id long, print binary, sketch array<long>, shingles array<long>")
         .groupBy("doc_id")
         .agg(F.min_by(F.struct("sketch", "shingles"), "print").alias("set"))
@@ -203,7 +203,7 @@ def _linkable_sets(texts: DataFrame, profiles: DataFrame, similarity: Similarity
     )
 
 
-def _index(sets: DataFrame, similarity: Similarity) -> DataFrame:
+def _signatures(sets: DataFrame, similarity: Similarity) -> DataFrame:
     """One row per set and signature: ``doc_id``, ``size``, ``signature`` and ``reach``."""
     postings = sets.select(
         "doc_id", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle")
@@ -230,22 +230,29 @@ def _index(sets: DataFrame, similarity: Similarity) -> DataFrame:
     return ranked.mapInArrow(sign, "doc_id long, size long, signature long, reach long")
 
 
-def _pivot_pairs(index: DataFrame, similarity: Similarity) -> DataFrame:
-    """Pair each set ``a`` with the best pivots ``b`` of its buckets.
+def _index(signed: DataFrame, similarity: Similarity) -> DataFrame:
+    """The signatures that reach far enough to link their set with the smallest in their bucket.
 
-    A bucket's pivot is the member with the smallest share of shingles rarer than the signature.
+    Each gets the bucket's number of ``members`` and its ``pivot``, which is the member with the
+    smallest share of shingles rarer than the signature.
     """
     standing = F.expr("struct(1 - reach / size AS rare, doc_id, size, reach)")
-    pivots = (
-        index.groupBy("signature")
-        .agg(F.min(standing).alias("pivot"), F.count("*").alias("members"))
-        .where("members > 1")
+    buckets = signed.groupBy("signature").agg(
+        F.count("*").alias("members"), F.min(standing).alias("pivot"), F.min("size").alias("least")
+    )
+    return (
+        lookup(signed, buckets.where("members > 1"), "signature", "inner")
+        .where(similarity.reached(F.col("reach"), F.col("size") + F.col("least")))
+        .drop("least")
     )
+
+
+def _pivot_pairs(index: DataFrame, similarity: Similarity) -> DataFrame:
+    """Pair each set ``a`` with the pivots ``b`` of its largest buckets."""
     possible = similarity.reached(F.least("reach", "pivot.reach"), F.expr("size + pivot.size"))
     best_first = Window.partitionBy("a").orderBy(F.desc("members"), "b")
     return (
-        lookup(index, pivots, "signature", "inner")
-        .where(possible & (F.col("doc_id") != F.col("pivot.doc_id")))
+        index.where(possible & (F.col("doc_id") != F.col("pivot.doc_id")))
         .groupBy(F.col("doc_id").alias("a"), F.col("pivot.doc_id").alias("b"))
         .agg(F.sum("members").alias("members"))
         .withColumn("place", F.row_number().over(best_first))
@@ -260,6 +267,7 @@ def _open_members(index: DataFrame, sets: DataFrame, groups: DataFrame) -> DataF
     Each has its set's ``group`` and ``sketch``, and its bucket's largest group ``lead``, the
     number of ``members`` and how many of these are ``strays`` outside that group.
     """
+    index = index.drop("members", "pivot")
     labels = lookup(sets, groups.withColumnRenamed("node", "doc_id"), "doc_id").select(
         "doc_id", F.coalesce("component", "doc_id").alias("group"), "sketch"
     )
