@@ -8,20 +8,21 @@ missed, and the documents are never shuffled.
 
 import unicodedata
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_type
 
 from metaferry.llm import words
 from metaferry.llm.edit_distance import best_match
-from metaferry.llm.frames import attach, document_key, named, or_empty
+from metaferry.llm.frames import or_empty
 from metaferry.runtime import materialize, union_all
 
 # The items are broadcast in blocks of about this much text, with one scan of the corpus each.
@@ -33,9 +34,8 @@ _UNSPACED_FIRST, _UNSPACED_LAST = 0x3040, 0x9FFF
 # The leading bits of a piece's hash that a quick test looks at, before the exact one.
 _FILTER_BITS = 24
 
-_MATCHES = pa.schema(
-    (name, pa.int64())
-    for name in ("doc_id", "text_hash", "item_id", "item_words", "distance", "start", "end")
+_MATCHES = pa.list_(
+    pa.struct(dict.fromkeys(["item_id", "item_words", "distance", "start", "end"], pa.int64()))
 )
 
 
@@ -67,40 +67,48 @@ def find_contamination(
     letters and digits, so case, punctuation and spacing don't matter. Null and empty texts match
     nothing, null ids are passed on, repeated items count once, and other columns are ignored.
     """
-    return _matches(docs, benchmark, tolerance).drop("text_hash")
+    return union_all(
+        finish(docs.select("doc_id", F.inline(matches)))
+        for matches, finish in _searches(benchmark, tolerance)
+    )
 
 
 def decontaminate(
     docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance = Tolerance()
 ) -> DataFrame:
     """The rows, with all their columns, in which ``find_contamination`` finds nothing."""
-    key = document_key()
-    quoting = _matches(docs, benchmark, tolerance).select(*key).distinct()
-    return attach(docs, quoting, key, "left_anti")
+    for matches, finish in _searches(benchmark, tolerance):
+        docs = finish(docs.where(F.size(matches) == 0))
+    return docs
+
 
+def _searches(
+    benchmark: DataFrame, tolerance: Tolerance
+) -> Iterator[tuple[Column, Callable[[DataFrame], DataFrame]]]:
+    """Per block of items: its matches in the column ``text``, and what to do with a use of them.
 
-def _matches(docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance) -> DataFrame:
-    texts = docs.select(*named(document_key()), or_empty("text").alias("text"))
+    Only one block is held at a time, so all results but the last must be stored.
+    """
     items = materialize(benchmark.select("item_id", or_empty("text").alias("text")).distinct())
     size = items.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 0
-    blocks = size // BLOCK_BYTES + 1
-    block = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
-    return union_all([_scan(texts, items.where(block == n), tolerance) for n in range(blocks)])
-
-
-def _scan(texts: DataFrame, items: DataFrame, tolerance: Tolerance) -> DataFrame:
-    """Store the matches of one block of items, and let go of the block."""
-    block = texts.sparkSession.sparkContext.broadcast(items.toArrow())
-
-    def search(batches):
+    last = size // BLOCK_BYTES
+    number = F.pmod(F.xxhash64("item_id", "text"), F.lit(last + 1))
+    for n in range(last + 1):
+        block = items.sparkSession.sparkContext.broadcast(items.where(number == n).toArrow())
+        yield _matches(block, tolerance), materialize if n < last else lambda result: result
+        if n < last:
+            block.destroy()
+
+
+def _matches(block: Broadcast, tolerance: Tolerance) -> Column:
+    @F.arrow_udf(from_arrow_type(_MATCHES))
+    def search(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         index = _PieceIndex(block.value, tolerance)
-        for batch in batches:
-            for part in words.slices(batch["text"]):
-                yield pa.RecordBatch.from_pylist(list(index.search(batch[part])), _MATCHES)
+        for texts in batches:
+            parts = (index.search(texts[part].to_pylist()) for part in words.slices(texts))
+            yield pa.array([matches for part in parts for matches in part], _MATCHES)
 
-    found = materialize(texts.mapInArrow(search, from_arrow_schema(_MATCHES)))
-    block.destroy()
-    return found
+    return search(or_empty("text"))
 
 
 class _Tokens(NamedTuple):
@@ -157,9 +165,10 @@ class _PieceIndex:
             for key, place in zip(keys.tolist(), places):
                 self._places[key].append(place)
 
-    def search(self, docs: pa.RecordBatch) -> Iterator[dict]:
-        """One row of ``_MATCHES`` per document and item that it holds."""
-        hashes, starts, ends = _tokenize(docs["text"].to_pylist(), self._folding)
+    def search(self, texts: list[str]) -> list[list[tuple]]:
+        """Per text, the best match of each item that it holds, as in ``_MATCHES``."""
+        hashes, starts, ends = _tokenize(texts, self._folding)
+        matches = [[] for _ in texts]
         for (doc, item), origins in self._hits(hashes).items():
             pattern = self._items[item].tolist()
             budget = self._tolerance.budget(len(pattern))
@@ -170,9 +179,9 @@ class _PieceIndex:
                     found.append((match.distance, low + match.start, low + match.stop - 1))
             if found:
                 distance, first, last = min(found)
-                key = [docs[name][doc].as_py() for name in ("doc_id", "text_hash")]
-                passage = [len(pattern), distance, starts[first], ends[last]]
-                yield dict(zip(_MATCHES.names, [*key, self._ids[item], *passage]))
+                passage = starts[first], ends[last]
+                matches[doc].append((self._ids[item], len(pattern), distance, *passage))
+        return matches
 
     def _pieces(self) -> dict[int, list[tuple[int, int]]]:
         """By length, the item and the offset of each piece."""
