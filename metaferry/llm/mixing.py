@@ -6,7 +6,7 @@ minimise the squared differences between these totals and the targets, within 0
 
 The solver is projected gradient descent with momentum. Every step is one aggregation, and the
 steps so far are all the state there is: replaying them on a posterior gives its rate. Only
-built-in functions run on the executors, and no step groups the documents by domain or source.
+built-in functions run on the executors, and the documents are never shuffled.
 """
 
 from collections.abc import Mapping
@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from metaferry.llm.domains import DomainModel, constant, uniform
-from metaferry.llm.frames import attach, document_key, let, named, words_of
+from metaferry.llm.frames import let, named, or_empty, unused_name, words_of
 from metaferry.runtime import materialize
 
 
@@ -53,40 +53,58 @@ class _Step(NamedTuple):
 
 
 def mixture_rates(docs: DataFrame, model: DomainModel, recipe: Recipe) -> DataFrame:
-    """One row per document: ``n_tokens``, ``posteriors`` by domain, ``rate`` and ``copies``.
+    """For each row: ``doc_id``, ``n_tokens``, ``posteriors`` by domain, ``rate`` and ``copies``.
 
-    A document is a distinct ``document_key``, so repeated rows count once and a null id is an
-    id like any other. Tokens are words. ``copies`` is the rate rounded up or down by a hash, so
-    that its expectation is the rate. Null and empty texts have no tokens and the rate 0.
-    Other columns are ignored.
+    Tokens are words. ``copies`` is the rate rounded up or down by a hash of id and text, so that
+    its expectation is the rate. Null and empty texts have no tokens and the rate 0. Repeated rows
+    all count, a null id is an id like any other, and other columns are ignored.
     """
-
-    def describe(words):
-        return F.struct(*named({"n_tokens": F.size(words), "shares": model.posteriors(words)}))
-
-    described = F.inline(F.array(let(words_of("text"), describe)))
-    members = materialize(docs.select(*named(document_key()), described).distinct())
-    steps = _fit(members, model.domains, recipe)
-    rate = F.when(F.col("n_tokens") > 0, _rate(steps, recipe)).otherwise(0.0)
+    members = materialize(docs.select("doc_id", _membership(model, recipe).alias("member")))
+    member = F.col("member")
+    rate = _document_rate(member, _fit(members.select("member.*"), model.domains, recipe), recipe)
     domains = constant(model.domains, "array<string>")
-    return members.select(
-        *document_key(),
-        F.col("n_tokens").cast("long"),
-        F.map_from_arrays(domains, "shares").alias("posteriors"),
-        rate.alias("rate"),
-    ).withColumn("copies", F.floor(F.col("rate") + uniform(F.lit(recipe.seed), *document_key())))
+    return members.withColumn("rate", rate).select(
+        "doc_id",
+        "member.n_tokens",
+        F.map_from_arrays(domains, member["shares"]).alias("posteriors"),
+        "rate",
+        F.floor(F.col("rate") + member["luck"]).alias("copies"),
+    )
 
 
 def mix(docs: DataFrame, model: DomainModel, recipe: Recipe) -> DataFrame:
-    """The mixture: each row as often as its ``copies`` say, with its ``rate`` and its ``copy``.
+    """The mixture: each row as often as ``mixture_rates`` says, with its ``rate`` and ``copy``.
 
-    Copies count from 0. All columns stay. Each of several repeated rows gets the copies of
-    their document, so remove repeats first if the totals are to hold.
+    Copies count from 0, and all columns stay. A rate follows from the row's own text and the
+    solver's steps, so the rows are classified a second time instead of being joined to rates.
     """
-    rates = mixture_rates(docs, model, recipe).where("copies > 0")
-    chosen = rates.select(*document_key(), "rate", F.col("copies").alias("copy"))
-    counted = attach(docs, chosen, document_key(), "inner")
-    return counted.withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("copy") - 1)))
+    name = unused_name(docs, "member")
+    member = F.col(name)
+    members = docs.withColumn(name, _membership(model, recipe))
+    steps = _fit(members.select(f"{name}.*"), model.domains, recipe)
+    copies = F.floor(F.col("rate") + member["luck"])
+    numbers = F.array_remove(F.sequence(F.lit(0), copies), copies)
+    rated = members.withColumn("rate", _document_rate(member, steps, recipe))
+    return rated.withColumn("copy", F.explode(numbers)).drop(name)
+
+
+def _membership(model: DomainModel, recipe: Recipe) -> Column:
+    """A row's ``n_tokens``, its ``shares`` of the domains, and its ``luck`` in rounding."""
+
+    def describe(words):
+        fields = {
+            "n_tokens": F.size(words).cast("long"),
+            "shares": model.posteriors(words),
+            "luck": uniform(F.lit(recipe.seed), "doc_id", or_empty("text")),
+        }
+        return F.struct(*named(fields))
+
+    # Exploding one element stops later steps from copying the expression for each field.
+    return F.explode(F.array(let(words_of("text"), describe)))
+
+
+def _document_rate(member: Column, steps: list[_Step], recipe: Recipe) -> Column:
+    return F.when(member["n_tokens"] > 0, _rate(member["shares"], steps, recipe)).otherwise(0.0)
 
 
 def _fit(members: DataFrame, domains: list[str], recipe: Recipe) -> list[_Step]:
@@ -109,7 +127,8 @@ def _fit(members: DataFrame, domains: list[str], recipe: Recipe) -> list[_Step]:
         shortfall = targets - totals - momentum * (totals - before)
         pull = np.divide(shortfall, supply, out=np.zeros(len(domains)), where=supply > 0)
         steps.append(_Step(momentum, pull.tolist()))
-        before, totals = totals, _domain_tokens(profiles, len(domains), _rate(steps, recipe))
+        rate = _rate(F.col("shares"), steps, recipe)
+        before, totals = totals, _domain_tokens(profiles, len(domains), rate)
         if np.abs(totals - before).max() <= recipe.tolerance * size:
             break
     return steps
@@ -124,14 +143,14 @@ def _domain_tokens(profiles: DataFrame, n_domains: int, rate: Column) -> np.ndar
     return np.array([float(value or 0) for value in sums])
 
 
-def _rate(steps: list[_Step], recipe: Recipe) -> Column:
-    """Replay the steps on the column ``shares``."""
+def _rate(shares: Column, steps: list[_Step], recipe: Recipe) -> Column:
+    """Replay the steps on a posterior."""
 
     def state(rate, before):
         return F.struct(rate.alias("rate"), before.alias("before"))
 
     def advance(now, step):
-        pulls = F.zip_with("shares", step["pull"], lambda share, pull: share * pull)
+        pulls = F.zip_with(shares, step["pull"], lambda share, pull: share * pull)
         ahead = now["rate"] + step["momentum"] * (now["rate"] - now["before"])
         moved = F.aggregate(pulls, ahead, lambda so_far, pull: so_far + pull)
         projected = F.least(F.greatest(moved, F.lit(0.0)), F.lit(float(recipe.max_rate)))

@@ -71,7 +71,7 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its language posteriors, and its rate and copies in the preset mixture."""
     docs = read_table(spark, data_dir, "documents")
-    return mixture_rates(docs, presets.language_classifier(docs), presets.MIXTURE).drop("text_hash")
+    return mixture_rates(docs, presets.language_classifier(docs), presets.MIXTURE)
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
