@@ -26,6 +26,11 @@ def made_up_words(random: Random, count: int, syllables=_SYLLABLES) -> list[str]
     return ["".join(random.choices(syllables, k=random.randint(1, 4))) for _ in range(count)]
 
 
+def jumble(random: Random, parts, most: int) -> str:
+    """Up to ``most`` of the parts, strung together in any order."""
+    return "".join(random.choices(parts, k=random.randint(0, most)))
+
+
 def prose(random: Random, sentences: int = 8, syllables=_SYLLABLES) -> str:
     """Lines of one capitalized sentence each."""
     lines = (made_up_words(random, random.randint(7, 14), syllables) for _ in range(sentences))

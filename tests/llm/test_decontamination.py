@@ -2,13 +2,10 @@
 
 from random import Random
 
-from hypothesis import given, settings
-from hypothesis import strategies as st
-
 from metaferry.llm import decontamination
 from metaferry.llm.decontamination import Tolerance, decontaminate, find_contamination
 from metaferry.llm.edit_distance import best_match
-from tests.llm.corpus import DOCS, documents, with_clashing_columns
+from tests.llm.corpus import DOCS, documents, jumble, with_clashing_columns
 from tests.support import bag, frame, rows
 
 ITEMS = "item_id long, text string"
@@ -26,12 +23,13 @@ def least_distance(pattern, text, anywhere=True):
     return min(row) if anywhere else row[-1]
 
 
-@settings(max_examples=300, deadline=None, database=None)
-@given(st.text("abc", min_size=1, max_size=90), st.text("abc", max_size=120), st.integers(0, 90))
-def test_the_bit_vectors_give_the_distance_of_the_table(pattern, text, budget):
-    match, distance = best_match(pattern, text, budget), least_distance(pattern, text)
-    assert (match is None) == (distance > budget)
-    if match:
+def test_the_bit_vectors_give_the_distance_of_the_table():
+    random = Random(1)
+    for _ in range(400):
+        pattern, text = "a" + jumble(random, "abc", 90), jumble(random, "abc", 120)
+        distance = least_distance(pattern, text)
+        assert best_match(pattern, text, distance - 1) is None
+        match = best_match(pattern, text, distance)
         passage = text[match.start : match.stop]
         assert match.distance == distance == least_distance(pattern, passage, anywhere=False)
 

@@ -1,12 +1,13 @@
 """Joining narrow tables to documents, and hashing their words."""
 
+from random import Random
+
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
-from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from metaferry.llm import frames, words
+from tests.llm.corpus import jumble
 from tests.support import bag, frame, rows
 
 
@@ -21,9 +22,10 @@ def test_a_table_is_broadcast_only_within_its_measured_limit(spark, monkeypatch,
     assert rows(joined) == bag((1, "x", "one"), (None, "y", "none"), (3, "z", None))
 
 
-@settings(deadline=None, database=None)
-@given(st.lists(st.none() | st.text("aAbé\0\xa0 \t\n\x0b\x1c", max_size=40), max_size=6))
-def test_words_have_equal_hashes_exactly_if_they_are_equal(texts):
+def test_words_have_equal_hashes_exactly_if_they_are_equal():
+    random = Random(1)
+    parts = [*"aAé\0\xa0 \t\n\x0b\x1c", "eight ch", "a" * 7]
+    texts = [None, *(jumble(random, parts, 20) for _ in range(3000)), None]
     expected = [(text or "").encode().lower().split() for text in texts]
     hashes = words.word_hashes(pa.array(texts, pa.string()))
     flat = [word for text in expected for word in text]

@@ -10,6 +10,7 @@ from tests.llm.corpus import (
     assert_matches_statement,
     by_id,
     documents,
+    jumble,
     prose,
     with_clashing_columns,
 )
@@ -43,7 +44,7 @@ def plain_counts(text):
 def test_counts_equal_those_of_plain_python(spark):
     random = Random(1)
     parts = ["a ", "b ", "A ", "é😀", "\n", "\n", "\r", "\t", "\x0b", "\xa0", "#", "<|>", " "]
-    texts = ["".join(random.choices(parts, k=random.randint(0, 250))) for _ in range(300)]
+    texts = [jumble(random, parts, 250) for _ in range(300)]
     texts += [None, "", "a a a", "a a a a", "spam " * 100_000, prose(random, 10_000)]
     expected = bag(*((n, *plain_counts(text)) for n, text in enumerate(texts)))
     assert rows(clean_lines(documents(spark, texts)), "doc_id", *COUNTS) == expected

@@ -2,14 +2,13 @@
 
 import hashlib
 import re
+from random import Random
 
 import pyarrow.parquet as pq
-from hypothesis import example, given, settings
-from hypothesis import strategies as st
 
 from metaferry.llm import identifiers, queries
 from metaferry.llm.personal_data import Bootstrap, find_personal_data, mask_personal_data
-from tests.llm.corpus import DOCS, by_id, documents, with_clashing_columns
+from tests.llm.corpus import DOCS, by_id, documents, jumble, with_clashing_columns
 from tests.support import bag, frame, rows
 
 CARD = "4111 1111 1111 1111"
@@ -54,17 +53,15 @@ def discovered(spark, texts, bootstrap=Bootstrap()):
     }
 
 
-PARTS = [*"a@.+-( )é😀_\n", "1", "0", "25", "256", "1.2", "0001.", "b.org", "555-0100", CARD]
-
-
-@settings(max_examples=1500, deadline=None, database=None)
-@given(st.lists(st.sampled_from(PARTS), max_size=25).map("".join))
-@example("a@b.org@c.org x@y@z.org @a.b_c@d.e a@b.c.@d.e 999.1.1.1.1 1.2.3.4.5.6.7.8")
-def test_the_rules_match_like_the_plain_expressions(text):
-    found = identifiers.mentions(text)
-    assert [mention for mention in found if mention.kind] == plain_spans(text)
-    for one in (mention for mention in found if not mention.kind):
-        assert all(one.end <= two.start or two.end <= one.start for two in found if two != one)
+def test_the_rules_match_like_the_plain_expressions():
+    random = Random(1)
+    parts = [*"a@@.+-( )é😀_\n", "1", "0", "25", "256", "1.2", "0001.", "b.org", "555-0100", CARD]
+    chained = "a@b.org@c.org x@y@z.org @a.b_c@d.e a@b.c.@d.e 999.1.1.1.1 1.2.3.4.5.6.7.8"
+    for text in [chained, *(jumble(random, parts, 30) for _ in range(20_000))]:
+        found = identifiers.mentions(text)
+        assert [mention for mention in found if mention.kind] == plain_spans(text), text
+        for one in (mention for mention in found if not mention.kind):
+            assert all(one.end <= two.start or two.end <= one.start for two in found if two != one)
 
 
 def test_long_runs_take_linear_time():

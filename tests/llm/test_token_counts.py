@@ -14,7 +14,7 @@ from metaferry.llm.edits import Edit, edited
 from metaferry.llm.personal_data import mask_personal_data
 from metaferry.llm.token_counts import Tokenizer, apply_edits, count_tokens
 from metaferry.llm.token_tree import TokenTree
-from tests.llm.corpus import DOCS, by_id, prose, with_clashing_columns
+from tests.llm.corpus import DOCS, by_id, jumble, prose, with_clashing_columns
 from tests.support import bag, frame, rows
 
 EDITS = f"{DOCS}, edits array<struct<start: long, end: long, text: string>>"
@@ -44,19 +44,14 @@ def test_edits_are_clipped_and_applied_in_order():
 @pytest.mark.parametrize("leaf_chars", [1, 4, 20])
 def test_the_tree_follows_any_series_of_edits(tokenizer, whole_count, leaf_chars):
     random, count = Random(leaf_chars), tokenizer.counter()
-
-    def noise(most):
-        return "".join(random.choices(PARTS, k=random.randint(0, most)))
-
     for _ in range(120):
-        text = noise(60)
+        text = jumble(random, PARTS, 60)
         tree = TokenTree.of(text, count, leaf_chars)
         for _ in range(8):
             starts = [random.randint(-1, len(text) + 1) for _ in range(random.randint(0, 3))]
-            changes = [
-                Edit(at, at + random.choice([0, 1, 3, 50]), noise(random.choice([2, 2, 40])))
-                for at in starts
-            ]
+            inserts = [jumble(random, PARTS, random.choice([2, 2, 40])) for _ in starts]
+            ends = [start + random.choice([0, 1, 3, 50]) for start in starts]
+            changes = list(map(Edit, starts, ends, inserts))
             expected = edited(text, changes)
             text, _ = tree.apply(text, changes)
             assert (text, tree.chars[1]) == (expected, len(expected))
