@@ -57,22 +57,22 @@ def format_chats(
     Returns ``conv_id``; ``first_turn``, the position of the window's first new turn, which orders
     the windows; ``n_repeated``, how many turns at its head an earlier window has taught already;
     ``n_tokens``; ``text``; and ``loss_spans``, the code points ``start`` to ``end`` of each new
-    assistant text. ``text_tokens`` may give exact token counts; the default is an estimate.
+    assistant text. ``text_tokens`` may give exact token counts; others are estimated.
 
     Every row is a turn, repeated rows too. They are ordered by ``turn``, nulls last, and ties by
     role and text. A null role or text is empty, and the rows without ``conv_id`` form one
     conversation. Other columns are ignored.
     """
-    estimate = F.regexp_count(or_empty("text"), F.lit(_TOKEN))
-    tokens = F.coalesce(estimate if text_tokens is None else text_tokens, F.lit(0))
     rows = turns.select(
         "conv_id",
         F.col("turn").isNull().alias("unnumbered"),
         "turn",
         *named({"role": or_empty("role"), "text": or_empty("text")}),
-        (tokens.cast("long") + _TEMPLATE_TOKENS).alias("tokens"),
+        F.lit(text_tokens).cast("long").alias("tokens"),
     )
-    spans = _gathered(_sectioned(rows, budget)).select("*", F.inline(_spans(budget)))
+    tokens = F.coalesce("tokens", F.regexp_count("text", F.lit(_TOKEN))) + _TEMPLATE_TOKENS
+    sections = _gathered(_sectioned(rows, budget).withColumn("tokens", tokens))
+    spans = sections.select("*", F.inline(_spans(budget)))
     return _rendered(spans, budget)
 
 
