@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from metaferry.errors import MissingTablesError
 from metaferry.jobs.summaries import DAILY_SKETCHES
-from metaferry.jobs.views import register_analytics_views, register_resource_view
+from metaferry.jobs.views import register_analytics_views, resource_view, resource_view_name
 from metaferry.model import KINDS
 from metaferry.sources import tables
 from metaferry.sources.inputs import Inputs
@@ -19,13 +19,13 @@ _SUMMARIES = (HOURLY_CALLS, PRINCIPAL_SUMMARY, RESOURCE_INVENTORY, DAILY_SKETCHE
 
 
 def register_all(workspace: Workspace) -> None:
-    """Offer each of the workspace's tables and views that exists under its name."""
+    """Offer this session each of the workspace's existing tables and views under its name."""
     present = [table for table in (*tables.ALL, *_SUMMARIES) if workspace.exists(table)]
     for table in present:
         workspace.read(table).createOrReplaceTempView(table.name)
     for kind in KINDS:
         if tables.SNAPSHOTS[kind] in present and tables.MAPPINGS[kind] in present:
-            register_resource_view(workspace, kind)
+            resource_view(workspace, kind).createOrReplaceTempView(resource_view_name(kind))
     with suppress(MissingTablesError):
         Inputs(workspace).exported_log.createOrReplaceTempView(tables.EXPORTED_LOG.name)
     register_analytics_views(workspace)

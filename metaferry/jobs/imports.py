@@ -5,6 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from metaferry.jobs.views import refresh_resource_views
 from metaferry.operators.skew import clustered, lookup
 from metaferry.runtime import in_parallel, union_all
 from metaferry.sources import tables
@@ -32,7 +33,9 @@ def import_stored_tables(workspace: Workspace) -> DataFrame:
         return stored.selectExpr(f"'{table.name}' AS table_name", "count(*) AS row_count")
 
     imports = [partial(import_table, table) for table in merges]
-    return union_all(in_parallel(workspace.spark, *imports))
+    sizes = in_parallel(workspace.spark, *imports)
+    refresh_resource_views(workspace)
+    return union_all(sizes)
 
 
 def reload_catalog(workspace: Workspace) -> DataFrame:

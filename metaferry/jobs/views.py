@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from metaferry.errors import MissingTablesError
+from metaferry.functions.audit import DEFAULT_FILTER, AuditFilter
 from metaferry.functions.policies import policy_text
 from metaferry.model import KINDS, Kind
 from metaferry.operators import access
 from metaferry.operators.policies import compare_policies
-from metaferry.operators.skew import REPEATS, match_counted_sql, restore_repeats_sql
+from metaferry.operators.skew import REPEATS, expand, match_counted_sql, restore_repeats_sql
 from metaferry.runtime import in_parallel, union_all
 from metaferry.sources import tables
 from metaferry.sources.catalog import is_published, publish_view
@@ -50,8 +51,16 @@ def resource_view_name(kind: Kind) -> str:
     return f"{kind.slug}s"
 
 
+def resource_view(workspace: Workspace, kind: Kind) -> DataFrame:
+    """A kind's snapshot rows as they are now, each beside its new names."""
+    snapshots = workspace.read(tables.SNAPSHOTS[kind])
+    name, *others = snapshots.columns
+    pairs = workspace.read(tables.MAPPINGS[kind]).toDF(name, "target_resource_name")
+    return expand(snapshots, pairs, [name]).select(*pairs.columns, *others)
+
+
 def register_resource_view(workspace: Workspace, kind: Kind) -> DataFrame:
-    """Offer a kind's snapshot rows, each beside its new names, as a view in Spark's catalog.
+    """Offer the rows of ``resource_view`` to all sessions, as a view in Spark's catalog.
 
     The view holds all dates; a filter on ``created_at`` reaches the snapshot table's scan. From
     then on, every job that writes this workspace's snapshots or mappings keeps it current.
@@ -107,7 +116,10 @@ def view_freshness(workspace: Workspace, now: datetime | None = None) -> DataFra
 
 
 def build_analytics_views(
-    workspace: Workspace, now: datetime | None = None, force: bool = False
+    workspace: Workspace,
+    now: datetime | None = None,
+    force: bool = False,
+    audit_filter: AuditFilter = DEFAULT_FILTER,
 ) -> DataFrame:
     """Refresh the analytics views that are due, or all with ``force``, and count their rows.
 
@@ -117,7 +129,7 @@ def build_analytics_views(
     _require_inputs(workspace)
     now = now or datetime.now(timezone.utc)
     refreshers = {
-        INTERACTIONS_VIEW: partial(refresh_interactions, workspace),
+        INTERACTIONS_VIEW: partial(refresh_interactions, workspace, audit_filter=audit_filter),
         COMPARISON_VIEW: partial(refresh_policy_comparison, workspace),
     }
     statuses = view_freshness(workspace, now).take(len(refreshers))

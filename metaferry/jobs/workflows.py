@@ -37,13 +37,15 @@ def daily_gather_run(
     dry_run: bool = False,
     append: str | None = None,
     legacy_keys: bool = False,
+    include_orphans: bool = False,
 ) -> DataFrame:
     """Discover projects and resources, map names, and collect a scope's policies.
 
     Returns the day's resources with their mapped names and the text of the policy collected for
     each, null if none was. A dry run reads the same tables but writes beside the output folder.
     ``append`` names a further run of the day, whose snapshot rows add to the day's earlier ones.
-    ``legacy_keys`` files the policies of aspect types under template names.
+    ``legacy_keys`` files the policies of aspect types under template names, and
+    ``include_orphans`` lets the scope name a project outside any organization.
     """
     within = Scope.parse(scope)
     run = gather_run_name(within, run_date, append)
@@ -51,7 +53,8 @@ def daily_gather_run(
         workspace = workspace.dry_run()
     workspace = workspace.pinned(tables.PROJECT_SNAPSHOTS, *tables.SNAPSHOTS.values())
     appended = append and run
-    collect = partial(gather.collect_policies, workspace, scope, run_date, legacy_keys=legacy_keys)
+    options = {"legacy_keys": legacy_keys, "include_orphans": include_orphans}
+    collect = partial(gather.collect_policies, workspace, scope, run_date, **options)
     stages = {
         "discover_projects": partial(gather.discover_projects, workspace, run_date, appended),
         "discover_resources": partial(gather.discover_resources, workspace, run_date, appended),
@@ -60,7 +63,8 @@ def daily_gather_run(
     }
     _run_stages(workspace, run, stages)
     collected = tables.IAM_POLICIES.conform(repair_keys(collect())) if legacy_keys else collect()
-    return _gathered(Inputs(workspace, run_date), within, collected)
+    inputs = Inputs(workspace, run_date, include_orphans=include_orphans)
+    return _gathered(inputs, within, collected)
 
 
 def gather_run_name(scope: Scope, run_date: date, append: str | None) -> str:
@@ -116,7 +120,8 @@ def _run_stages(workspace: Workspace, run: str, stages: Mapping[str, Callable[[]
 def _gathered(inputs: Inputs, scope: Scope, collected: DataFrame) -> DataFrame:
     """Trace the collected policies back to the resources that they were fetched for."""
     key = [*RESOURCE_KEY, "managing_system"]
-    covered = projects_in_scope(inputs.latest_projects, scope).withColumn("in_scope", F.lit(True))
+    covered = projects_in_scope(inputs.latest_projects, scope, inputs.include_orphans)
+    covered = covered.withColumn("in_scope", F.lit(True))
     resources = lookup(inputs.latest_rows, covered, "project_id").select(*key, "in_scope")
     mapped = with_target_names(resources.distinct(), inputs.mappings.distinct())
     named = parse_names(mapped, name_in_system())

@@ -112,7 +112,7 @@ def faults(nodes: DataFrame) -> DataFrame:
     )
     parents = nodes.selectExpr("parent_id AS node_id").distinct()
     walks = materialize(starts.join(parents, "node_id", "left_semi"))
-    # Once the open walks have taken more steps than there were open walks, all of them go round.
+    # Once the open walks have taken more steps than there were open walks, all of them loop.
     length, enough = 1, inf
     while length < enough and (still_open := walks.where("ending IS NULL").count()):
         enough = min(enough, length + still_open)

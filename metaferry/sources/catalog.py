@@ -23,20 +23,25 @@ def publish_view(
 
     ``query`` is given a function that spells the rows of any table of the workspace in SQL. The
     files behind these become external tables. Sessions remember a table's files, so a table
-    whose files have changed gets a new name, and no session needs to refresh anything.
+    whose files have changed gets a new name, and no session needs to refresh anything. A dry run
+    leaves the view alone and defines ``dry_run_<name>``.
     """
-    spark, parts = workspace.spark, _Parts(workspace, f"metaferry_part_of_{name}_")
+    spark, marker = workspace.spark, workspace.path("views", name)
+    if workspace.is_dry_run:
+        name = f"dry_run_{name}"
+    parts = _Parts(workspace, f"metaferry_part_of_{name}_")
     text = query(parts.select)
     with _DEFINING:
         listing = spark.sql(f"SHOW TABLES LIKE '{parts.prefix}*'").collect()
         present = {row.tableName for row in listing}
         for part in parts.definitions.keys() - present:
             spark.catalog.createTable(part, **parts.definitions[part])
+        spark.catalog.dropTempView(name)
         spark.sql(f"CREATE OR REPLACE VIEW {name} AS {text}")
         for outdated in present - parts.definitions.keys():
             # Dropping an external table leaves its files alone.
             spark.sql(f"DROP TABLE {outdated}")
-        files.touch(spark, workspace.path("views", name))
+        files.touch(spark, marker)
         return spark.table(name)
 
 

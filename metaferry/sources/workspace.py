@@ -57,6 +57,7 @@ class Workspace:
         self.input_dirs = (input_dir,) if isinstance(input_dir, str) else tuple(input_dir)
         self.output_dir = (output_dir or fresh_folder(spark, "output")).rstrip("/")
         self.pinned_tables: frozenset[Table] = frozenset()
+        self.is_dry_run = False
         if output_dir is not None:
             inputs = {files.qualified(spark, folder) for folder in self.input_dirs}
             if files.qualified(spark, output_dir) in inputs:
@@ -67,7 +68,9 @@ class Workspace:
         started = datetime.now(timezone.utc).strftime("%Y%m%d-%H%M%S-%f")
         elsewhere = files.join(f"{self.output_dir}_dry_run", started)
         logger.info("dry run: writing to %s", elsewhere)
-        return Workspace(self.spark, (self.output_dir, *self.input_dirs), elsewhere)
+        trial = Workspace(self.spark, (self.output_dir, *self.input_dirs), elsewhere)
+        trial.is_dry_run = True
+        return trial
 
     def pinned(self, *snapshot_tables: Table) -> "Workspace":
         """This workspace for a run that takes these snapshots itself, and must work from them.

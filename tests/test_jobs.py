@@ -192,6 +192,15 @@ def test_the_history_grows_and_another_session_sees_it_through_the_views(company
     assert seen_elsewhere() == (7, 5)
 
 
+def test_a_dry_run_leaves_the_shared_views_alone(company):
+    gather.discover_resources(company.workspace, TODAY)
+    company.add(GROUP_MAPPINGS)
+    views.register_resource_view(company.workspace, ENTRY_GROUP)
+    gather.map_resource_names(company.workspace.dry_run(), TODAY)
+    for view, mapped in (("entry_groups", 0), ("dry_run_entry_groups", 2)):
+        assert company.spark.table(view).where("target_resource_name IS NOT NULL").count() == mapped
+
+
 def test_a_further_run_of_the_day_appends_once_and_can_use_the_old_keys(company):
     company.add(tables.SOURCE_CATALOG, (template_name("t"), 2, True, True))
     company.add(tables.TARGET_CATALOG, (aspect_name("t"), "TRANSFERRED", bindings(owner=["cy"])))

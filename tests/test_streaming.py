@@ -7,8 +7,9 @@ from datetime import timedelta
 
 import pytest
 
-from metaferry import TARGET, Inputs, Workspace
+from metaferry import ENTRY_GROUP, TARGET, Inputs, Workspace
 from metaferry.functions.audit import AuditFilter
+from metaferry.jobs import views
 from metaferry.operators import hierarchy
 from metaferry.sources import snapshots, tables
 from metaferry.sources.versioned import VersionedTable
@@ -257,6 +258,19 @@ def test_a_name_is_mapped_once_its_copy_appears(lake):
     )
 
 
+def test_a_shared_view_follows_the_upserts_of_the_name_consumer(lake):
+    lake.add(GROUPS, group_row("g"), group_row("given"))
+    lake.add(tables.MAPPINGS[ENTRY_GROUP], (group_name("given"), "x"))
+    views.register_resource_view(lake.workspace, ENTRY_GROUP)
+    for number, copy in enumerate([group_name("g_us"), group_name("g")]):
+        lake.add(tables.TARGET_CATALOG, (copy, "MIGRATED"))
+        lake.add(QUEUE, task(number, "names", about("g")))
+        consumers.consume_name_tasks(lake.workspace)
+        shared = lake.spark.table("entry_groups")
+        assert rows(shared, "target_resource_name") == bag("x", copy)
+        assert rows(shared) == rows(views.resource_view(lake.workspace, ENTRY_GROUP))
+
+
 def test_one_policy_row_is_kept_per_resource_and_system(lake):
     def fetch(task_id, system, day):
         return task(task_id, "policies", about("g", system=system) | {"created_at": str(day)})
