@@ -106,7 +106,8 @@ def tiled(rows: DataFrame, key: str, member: str, bands: dict[str, Column], own:
 
     ``bands`` names the two axes of a bucket's grid and gives the number of bands on each. A row
     goes to one band of its ``own`` axis, by a hash of ``member``, and to every tile in that band.
-    Joined on ``key`` and both axes, two rows of a bucket meet in exactly one tile.
+    Joined on ``key`` and both axes, two rows of a bucket meet in exactly one tile. Spark's size
+    estimates don't count these copies, so that join is kept from broadcasting.
     """
     (other,) = bands.keys() - {own}
     # Tiles are small but slow, so adaptive execution must not merge their partitions by size.
@@ -115,6 +116,7 @@ def tiled(rows: DataFrame, key: str, member: str, bands: dict[str, Column], own:
         rows.withColumn(own, F.pmod(F.xxhash64(member), bands[own]))
         .withColumn(other, F.explode(F.sequence(F.lit(0), bands[other] - 1)))
         .repartition(tasks, key, *bands)
+        .hint("merge")
     )
 
 
