@@ -100,6 +100,9 @@ def read_records(spark: SparkSession, path: str, with_payloads: bool = True) ->
     measured on the bytes read, also if ``with_payloads`` is off and ``payload`` stays null.
     No record is dropped: ``damage`` is ``no_length``, ``truncated``, ``wrong_length``,
     ``wrong_digest`` or null. A record without an id gets one from its content.
+
+    Spark reads a large uncompressed file in splits. A record that lies across two of them is
+    reported as damaged if its own payload looks like further records.
     """
     pieces = spark.read.text(path, lineSep=warc_format.BOUNDARY.decode()).select(
         F.xxhash64("_metadata.file_path", "_metadata.file_block_start").alias("split"),
