@@ -17,6 +17,12 @@ BROADCAST_BYTES = 64 * 1024 * 1024
 # What a row takes in a broadcast hash table besides its values.
 _ROW_OVERHEAD_BYTES = 96
 
+# A sieve has one bit per slot of key hashes, so it takes 32 MB at most, whatever the table.
+SIEVE_SLOTS = 1 << 28
+
+# The bits of one of Spark's bitmaps.
+_BITMAP_SLOTS = 1 << 15
+
 
 def or_empty(column: str | Column) -> Column:
     """A text column with null read as the empty text."""
@@ -66,15 +72,54 @@ def attach(
     """Join a narrow ``table`` to wide ``rows``, which are shuffled only if they must be.
 
     ``on`` maps key columns of ``table`` to expressions over ``rows``; null matches null. The
-    other columns of ``table`` replace their namesakes. ``table`` is computed once and measured
-    row by row. Up to ``BROADCAST_BYTES`` it is broadcast. Beyond that both sides are shuffled,
-    and adaptive execution splits the hot keys of ``rows``.
+    other columns of ``table`` replace their namesakes. ``how`` is ``left``, ``left_anti``,
+    ``left_semi`` or ``inner``.
+
+    ``table`` is computed once and measured row by row. Up to ``BROADCAST_BYTES`` it is broadcast.
+    Beyond that, a sieve of its keys tells which rows may have a match. Only these are shuffled,
+    with hot keys split by adaptive execution; the rest come from a second scan if they are kept.
     """
     stored = materialize(table)
-    row_bytes = F.octet_length(F.to_json(F.struct("*"))) + _ROW_OVERHEAD_BYTES
-    fits = (stored.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_BYTES
     hidden = {key: unused_name(rows, f"_attached_{key}") for key in on}
-    side = stored.withColumnsRenamed(hidden).hint("broadcast" if fits else "merge")
     same_key = reduce(and_, [on[key].eqNullSafe(F.col(name)) for key, name in hidden.items()])
-    replaced = [name for name in stored.columns if name not in on]
-    return rows.drop(*replaced).join(side, same_key, how).drop(*hidden.values())
+    rows = rows.drop(*(name for name in stored.columns if name not in on))
+
+    def joined(some: DataFrame, strategy: str) -> DataFrame:
+        side = stored.withColumnsRenamed(hidden).hint(strategy)
+        return some.join(side, same_key, how).drop(*hidden.values())
+
+    if _broadcast_size(stored) <= BROADCAST_BYTES:
+        return joined(rows, "broadcast")
+    possible, unmatched = _sifted(rows, stored, on)
+    if how in ("inner", "left_semi"):
+        return joined(possible, "merge")
+    return joined(possible, "merge").unionByName(unmatched, allowMissingColumns=True)
+
+
+def _broadcast_size(table: DataFrame) -> int:
+    row_bytes = F.octet_length(F.to_json(F.struct("*"))) + _ROW_OVERHEAD_BYTES
+    return table.agg(F.sum(row_bytes)).first()[0] or 0
+
+
+def _sifted(
+    rows: DataFrame, table: DataFrame, on: Mapping[str, Column]
+) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key shares its hash slot with a key of ``table``, and all others.
+
+    A row without a match is among the former as often as a slot is taken: one in 27 for a table
+    of ten million keys, one in three for a hundred million.
+    """
+
+    def place(keys: list[Column]) -> tuple[Column, Column]:
+        slot = F.pmod(F.xxhash64(*keys), F.lit(SIEVE_SLOTS)).cast("int")
+        return F.floor(slot / _BITMAP_SLOTS), slot % _BITMAP_SLOTS
+
+    number, bitmap = (unused_name(rows, f"_sieve_{name}") for name in ("number", "bitmap"))
+    page, bit = place([F.col(key) for key in on])
+    sieve = table.groupBy(page.alias(number)).agg(F.bitmap_construct_agg(bit).alias(bitmap))
+    # Equal numbers of different types have different hashes.
+    page, bit = place([on[key].try_cast(table.schema[key].dataType) for key in on])
+    byte = F.substr(F.col(bitmap), F.shiftright(bit, 3) + 1, F.lit(1))
+    is_set = F.getbit(F.conv(F.hex(byte), 16, 10).cast("int"), bit % 8).eqNullSafe(1)
+    probed = rows.join(F.broadcast(sieve), page == F.col(number), "left")
+    return probed.where(is_set).drop(number, bitmap), probed.where(~is_set).drop(number, bitmap)

@@ -165,9 +165,9 @@ def _own_shingles(texts: DataFrame, copies: DataFrame, similarity: Similarity) -
             low = sets.where(sets.values <= ceiling)
             yield pa.record_batch({"doc_id": ids, "shingles": low.to_arrow()})
 
-    parts = texts.mapInArrow(in_range, "doc_id long, shingles array<long>")
     return (
-        attach(parts, copies, {"doc_id": F.col("doc_id")}, "left_anti")
+        attach(texts, copies, {"doc_id": F.col("doc_id")}, "left_anti")
+        .mapInArrow(in_range, "doc_id long, shingles array<long>")
         .select("doc_id", F.explode("shingles").alias("shingle"))
         .groupBy("shingle")
         .agg(F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("last"))

@@ -22,6 +22,30 @@ def test_a_table_is_broadcast_only_within_its_measured_limit(spark, monkeypatch,
     assert rows(joined) == bag((1, "x", "one"), (None, "y", "none"), (3, "z", None))
 
 
+@pytest.mark.parametrize("how", ["left", "left_anti", "left_semi", "inner"])
+@pytest.mark.parametrize("slots", [1, 64, frames.SIEVE_SLOTS])
+def test_a_sieve_changes_no_result_however_full_it_is(spark, monkeypatch, how, slots):
+    monkeypatch.setattr(frames, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(frames, "SIEVE_SLOTS", slots)
+    ids = [None, None, 0, 0, *range(-100, 100)]
+    wide = frame(spark, [(n, "theirs") for n in ids], "id int, _sieve_bitmap string")
+    notes = [(n, f"about {n}") for n in (None, 2**40, *range(-90, 150, 6))]
+    narrow = frame(spark, notes, "key long, note string")
+    expected = wide.join(narrow, wide.id.eqNullSafe(narrow.key), how).drop("key")
+    joined = frames.attach(wide, narrow, {"key": F.col("id")}, how)
+    assert joined.columns == expected.columns
+    assert rows(joined) == rows(expected)
+
+
+def test_rows_without_a_match_bypass_the_shuffle(spark, monkeypatch):
+    monkeypatch.setattr(frames, "BROADCAST_BYTES", 0)
+    wide = spark.range(5000, numPartitions=1)
+    narrow = spark.range(0, 5000, 10).selectExpr("id", "true AS matched")
+    joined = frames.attach(wide, narrow, {"id": F.col("id")})
+    tasks = joined.groupBy(F.spark_partition_id()).agg(F.count("*").alias("n"), F.max("matched"))
+    assert rows(tasks.where("`max(matched)` IS NULL"), "n") == bag(4500)
+
+
 def test_words_have_equal_hashes_exactly_if_they_are_equal():
     random = Random(1)
     parts = [*"aAé\0\xa0 \t\n\x0b\x1c", "eight ch", "a" * 7]
