@@ -5,7 +5,9 @@ other token that looks like an identifier is a candidate. The words around each
 patterns, which gives a graph of patterns and instances. A pattern is trusted if nearly all its
 instances are known, and the other instances of a trusted pattern become known in turn.
 
-Only the mentions are shuffled. An instance counts once per pattern, however often it is copied.
+The graph is built from the mentions alone, and an instance counts once per pattern, however often
+it is copied. The rules' spans follow from a text itself, so only the discovered ones, which are
+far fewer, are joined back to the documents.
 """
 
 from dataclasses import dataclass
@@ -15,7 +17,7 @@ import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
 from metaferry.llm import identifiers, words
 from metaferry.llm.edits import Edit, edited
@@ -28,13 +30,12 @@ DISCOVERED = "identifier"
 
 KINDS = (*identifiers.SEED_KINDS, DISCOVERED)
 
+_SPAN = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())])
 _MENTIONS = pa.schema(
     [
         ("doc_id", pa.int64()),
         ("text_hash", pa.int64()),
-        ("kind", pa.string()),
-        ("start", pa.int64()),
-        ("end", pa.int64()),
+        *_SPAN,
         ("instance", pa.int64()),
         ("patterns", pa.list_(pa.string())),
     ]
@@ -64,22 +65,25 @@ def find_personal_data(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> D
     one another; discovered ones overlap nothing. Null and empty texts have none. Rows with a
     null or repeated ``doc_id`` get the spans of their own text.
     """
-    marked = attach(docs, personal_data_spans(docs, bootstrap), document_key())
-    return marked.withColumn("spans", F.coalesce("spans", F.array()))
 
+    @F.arrow_udf(from_arrow_type(pa.list_(_SPAN)))
+    def proven(texts: pa.Array) -> pa.Array:
+        return pa.array([identifiers.seeds(text.as_py() or "") for text in texts], pa.list_(_SPAN))
 
-def personal_data_spans(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> DataFrame:
-    """The ``spans`` of ``find_personal_data`` by ``document_key``, for documents that have any."""
+    likely = F.when(F.col("text").rlike(identifiers.TELLTALE), F.col("text"))
+    marked = attach(docs, discovered_spans(docs, bootstrap), document_key())
+    return marked.withColumn("spans", F.concat(proven(likely), F.coalesce("spans", F.array())))
+
+
+def discovered_spans(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> DataFrame:
+    """By ``document_key``, the ``spans`` that no rule proves, for documents that have any."""
     mentions = materialize(_mentions(docs))
     known = _known_instances(mentions, bootstrap).select("instance")
-    kind = F.coalesce("kind", F.lit(DISCOVERED))
-    rank = F.array_position(F.lit(list(KINDS)), kind)
-    ranked = F.collect_set(F.struct(rank.alias("rank"), kind.alias("kind"), "start", "end"))
-    spans = F.transform(F.sort_array(ranked), lambda span: span.dropFields("rank"))
+    span = F.struct(F.lit(DISCOVERED).alias("kind"), "start", "end")
     return (
-        lookup(mentions, known, "instance", "left_semi")
+        lookup(mentions.where("kind IS NULL"), known, "instance", "left_semi")
         .groupBy(*document_key())
-        .agg(spans.alias("spans"))
+        .agg(F.sort_array(F.collect_set(span)).alias("spans"))
     )
 
 
@@ -97,7 +101,7 @@ def mask_personal_data(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> D
     """Replace each find in ``text`` by its mask, and add the ``spans`` that were masked.
 
     Where finds overlap, their masks follow one another. Texts without a find, null ones too,
-    stay as they are and are not sent to Python a second time.
+    stay as they are.
     """
 
     @F.arrow_udf("string")

@@ -7,7 +7,12 @@ from random import Random
 import pyarrow.parquet as pq
 
 from metaferry.llm import identifiers, queries
-from metaferry.llm.personal_data import Bootstrap, find_personal_data, mask_personal_data
+from metaferry.llm.personal_data import (
+    Bootstrap,
+    discovered_spans,
+    find_personal_data,
+    mask_personal_data,
+)
 from tests.llm.corpus import DOCS, by_id, documents, jumble, with_clashing_columns
 from tests.support import bag, frame, rows
 
@@ -87,6 +92,14 @@ def test_copies_of_one_seed_and_common_words_earn_no_trust(spark):
     assert discovered(spark, texts) == set()
 
 
+def test_only_discovered_spans_are_joined_to_the_documents(spark):
+    texts = [f"Please reach me at name{n}@mail.example" for n in range(30)]
+    docs = documents(spark, ["You reach me at user7x7id\nor else 10.0.0.1", *texts])
+    assert rows(discovered_spans(docs), "doc_id") == bag(0)
+    first = find_personal_data(docs).where("doc_id = 0").first()
+    assert first.spans == [("ip", 34, 42), ("identifier", 16, 25)]
+
+
 def test_masking_handles_odd_rows(spark):
     filler = "word " * 200_000
     table = [
