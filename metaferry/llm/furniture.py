@@ -2,40 +2,59 @@
 
 import re
 from collections import Counter
+from functools import lru_cache
 
 from metaferry.llm.html_blocks import Block, Element, subtree_totals
 
+_HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
+
 # Tags, and words in a class, id or role, that mark page furniture.
 _FURNITURE_TAGS = frozenset("aside footer form header menu nav".split())
-_FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies copyright dialog disclaimer discussion foot "
-    "footer gdpr header masthead menu modal nav navbar navigation newsletter notice pager "
-    "pagination popup promo recommended related replies reply respond share side sidebar social "
-    "sponsor sponsored subscribe teaser toolbar topbar widget".split()
+_FURNITURE_WORDS = (
+    "ad advert advertisement advertising alert banner breadcrumb comment complementary consent "
+    "contentinfo cookie copyright dialog disclaimer discussion foot footer gdpr header masthead "
+    "menu modal nav navigation newsletter notice pager pagination popup promo recommended related "
+    "replies reply respond share side social sponsor sponsored subscribe teaser toolbar topbar "
+    "widget"
+).split()
+
+# Such a word also counts in the plural, and glued to a place or a shape, as in commentlist.
+_PLACES = "left main page right site sub top user".split()
+_SHAPES = "area bar block box list panel section slot unit wrap wrapper".split()
+_FURNITURE_WORD = re.compile(
+    f"(?:{'|'.join(_PLACES)})?({'|'.join(_FURNITURE_WORDS)})s?(?:{'|'.join(_SHAPES)})?"
 )
 
 # Tags and words that mark the article itself.
-_ARTICLE_WORDS = frozenset("article entry main post story".split())
+_ARTICLE_WORDS = frozenset("article entry post story".split())
+
+# An article with this much text of its own is no mere frame around the articles inside it.
+_LEAST_ARTICLE_CHARS = 200
 
 # Classes such as has-sidebar or tag-cookies don't say what their own element is.
 _INCIDENTAL = re.compile(r"(?<![a-z])(?:has|no|with|without|category|tag)[-_]\S*")
+_CASE_CHANGE = re.compile("(?<=[a-z])(?=[A-Z])")
 _WORD = re.compile("[a-z]+")
 
 
 def without_furniture(elements: list[Element], blocks: list[Block]) -> list[Block]:
-    """The blocks that lie in no marked element.
+    """The blocks that lie in no marked element, and not wholly in marked inline elements.
 
     A mark doesn't count on a wrapper of the page. That is an element with most of the text and
     the headline or, if no text would be left otherwise, with most of the text and other marks.
+    Comments, and elements such as ``aside``, are no wrappers if an article stands outside them.
     """
-    chars = Counter()
+    blocks = [block for block in blocks if not all(map(_furniture_words, block.inline_classes))]
+    own_chars = Counter()
     for block in blocks:
-        chars[block.element] += len(block.text) - block.link_chars
-    chars = subtree_totals(elements, chars)
-    marked = {element for element in elements if _is_marked(element)}
-    large = [element for element in marked if 2 * chars[element] > chars[elements[0]]]
+        own_chars[block.element] += len(block.text) - block.link_chars
+    chars = subtree_totals(elements, own_chars.copy())
     landmarks = subtree_totals(elements, Counter(e for e in elements if e.tag in ("h1", "main")))
+    marked = {element for element in elements if _marks(element)}
+    marked.update(reply for reply in _replies(elements, own_chars) if not landmarks[reply])
+    large = [element for element in marked if 2 * chars[element] > chars[elements[0]]]
+    if large and any(own_chars[element] for element in _sorted_out(marked, elements)[1]):
+        large = [element for element in large if not _is_beyond_doubt(element)]
     left = _outside(marked - {e for e in large if landmarks[e]}, elements, blocks)
     if any(block.link_chars < len(block.text) for block in left):
         return left
@@ -43,26 +62,75 @@ def without_furniture(elements: list[Element], blocks: list[Block]) -> list[Bloc
     return _outside(marked - {e for e in large if marks[e] > 1}, elements, blocks)
 
 
-def _words(element: Element) -> list[str]:
-    names = [value for key, value in element.attributes.items() if key in ("class", "id", "role")]
-    return _WORD.findall(_INCIDENTAL.sub("", " ".join(names))) if names else []
+def is_article_heading(element: Element) -> bool:
+    """Whether this is a heading that stands directly in an article, or in the article's header."""
+    if element.tag not in _HEADINGS:
+        return False
+    box = element.parent
+    return _is_article(box.parent if _marks(box) == {"header"} else box)
+
 
+@lru_cache(maxsize=4096)
+def _words(names: str) -> tuple[str, ...]:
+    return tuple(_WORD.findall(_INCIDENTAL.sub("", _CASE_CHANGE.sub("-", names).lower())))
 
-def _is_marked(element: Element) -> bool:
+
+@lru_cache(maxsize=4096)
+def _furniture_words(names: str) -> frozenset[str]:
+    return frozenset(found[1] for found in map(_FURNITURE_WORD.fullmatch, _words(names)) if found)
+
+
+def _names(element: Element) -> str:
+    """A heading's id is an anchor made from its text, such as related-work, and says nothing."""
+    keys = ("class", "role") if element.tag in _HEADINGS else ("class", "id", "role")
+    return " ".join(value for key, value in element.attributes.items() if key in keys)
+
+
+def _marks(element: Element) -> frozenset[str]:
     if element.tag in ("html", "body", "main"):
-        return False
-    return element.tag in _FURNITURE_TAGS or not _FURNITURE_WORDS.isdisjoint(_words(element))
+        return frozenset()
+    marks = _furniture_words(_names(element)) | ({element.tag} & _FURNITURE_TAGS)
+    return marks - {"header"} if element.tag in _HEADINGS else marks
 
 
-def _outside(marked: set[Element], elements: list[Element], blocks: list[Block]) -> list[Block]:
-    """The headline in an article's own header belongs to the article."""
-    furniture, in_article = set(), set()
+def _is_beyond_doubt(element: Element) -> bool:
+    is_comment = "comment" in _marks(element) and not _is_article(element)
+    return is_comment or element.tag in _FURNITURE_TAGS - {"form"}
+
+
+def _is_article(element: Element, *more_words: str) -> bool:
+    return not _ARTICLE_WORDS.union(more_words).isdisjoint([element.tag, *_words(_names(element))])
+
+
+def _replies(elements: list[Element], own_chars: Counter) -> list[Element]:
+    """The articles within another one, which is how the HTML standard marks comments."""
+    article_of, chars = {elements[0]: None}, Counter()
+    for element in elements[1:]:
+        article_of[element] = element if element.tag == "article" else article_of[element.parent]
+        chars[article_of[element]] += own_chars[element]
+    outer = ((e, article_of[e.parent]) for e in elements if e.tag == "article")
+    return [inner for inner, around in outer if around and chars[around] >= _LEAST_ARTICLE_CHARS]
+
+
+def _sorted_out(marked: set[Element], elements: list[Element]) -> tuple[set[Element], set[Element]]:
+    """The furniture, and the other elements in an article or in the page's main part.
+
+    The headings in an article's own headers are no furniture.
+    """
+    furniture, in_article, own_headers = set(), set(), set()
     for element in elements[1:]:
         parent = element.parent
-        if element.tag == "h1" and parent.parent in in_article:
-            continue
         if parent in furniture or element in marked:
-            furniture.add(element)
-        elif parent in in_article or _ARTICLE_WORDS.intersection([element.tag, *_words(element)]):
+            is_header = element not in marked or _marks(element) == {"header"}
+            if is_header and (parent in in_article or parent in own_headers):
+                own_headers.add(element)
+            if element not in own_headers or element.tag not in _HEADINGS:
+                furniture.add(element)
+        elif parent in in_article or _is_article(element, "main"):
             in_article.add(element)
+    return furniture, in_article
+
+
+def _outside(marked: set[Element], elements: list[Element], blocks: list[Block]) -> list[Block]:
+    furniture, _ = _sorted_out(marked, elements)
     return [block for block in blocks if block.element not in furniture]

@@ -15,7 +15,7 @@ _INLINE = frozenset(
     "a abbr b bdi bdo big button cite code data del dfn em font i img input ins kbd label mark "
     "nobr q ruby s samp select small span strike strong sub sup svg time tt u var wbr".split()
 )
-_RAW_TEXT = ("iframe", "noscript", "script", "style", "textarea", "title")
+_RAW_TEXT = ("iframe", "noembed", "noframes", "noscript", "script", "style", "textarea", "title")
 _INVISIBLE = frozenset("audio button canvas dialog object select svg template video".split())
 
 # The open elements that a start tag ends by itself. Any block also ends an open paragraph.
@@ -36,7 +36,10 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 _RAW_END = {tag: re.compile(rf"</{tag}\b[^>]*+>?|\Z", re.IGNORECASE) for tag in _RAW_TEXT}
-_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
+_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+
+# A slash that ends an unquoted value belongs to that value.
+_SELF_CLOSING = re.compile(r"""(?<![^\s"'])/\Z""")
 
 # A number too long to be a code point, which the decoder would refuse to convert.
 _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
@@ -44,7 +47,7 @@ _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
 @dataclass(eq=False, slots=True)
 class Element:
-    """An element, with its attributes in lower case. ``order`` counts elements from the root."""
+    """An element, with all names in lower case. ``order`` counts elements from the root."""
 
     tag: str
     attributes: dict[str, str]
@@ -54,11 +57,15 @@ class Element:
 
 
 class Block(NamedTuple):
-    """A run of text between block-level tags, and how many of its code points are links."""
+    """A run of text between block-level tags, and how many of its code points are links.
+
+    ``inline_classes`` has the outermost inline class of each piece of it; empty for plain text.
+    """
 
     text: str
     link_chars: int
     element: Element
+    inline_classes: tuple[str, ...]
 
 
 def parse_blocks(page: str) -> tuple[list[Element], list[Block]]:
@@ -90,7 +97,7 @@ def _tokens(page: str) -> Iterator[tuple[str, bool, str, str]]:
         slash, tag, attributes = markup.groups(default="")
         tag = tag.lower()
         if tag in _RAW_END:
-            if not slash and not attributes.endswith("/"):
+            if not slash and not _SELF_CLOSING.search(attributes):
                 position = _RAW_END[tag].search(page, position).end()
             slash = tag = ""
         yield text, bool(slash), tag, attributes
@@ -103,7 +110,7 @@ def _hides(tag: str, attributes: dict[str, str]) -> bool:
 
 
 class _Builder:
-    """Follows the open elements. Inline ones matter only if they link or hide their text."""
+    """Follows the open elements. Inline ones matter if they link, hide or class their text."""
 
     def __init__(self):
         self.elements = [Element("", {}, None, 0)]
@@ -113,15 +120,20 @@ class _Builder:
         self._parts: list[str] = []
         self._link_chars = 0
         self._link_owner: Element | None = None
+        self._inline_tag = self._inline_class = ""
+        self._classes: set[str] = set()
 
     def add_text(self, text: str) -> None:
         if text and not self._current.is_hidden:
             self._parts.append(html.unescape(_OVERLONG_REFERENCE.sub("�", text)))
+            shown = self._parts[-1].strip()
             if self._link_owner:
-                self._link_chars += len(self._parts[-1].strip())
+                self._link_chars += len(shown)
+            if shown:
+                self._classes.add(self._inline_class)
 
     def open(self, tag: str, source: str) -> None:
-        attributes = {name: "".join(values) for name, *values in _ATTRIBUTE.findall(source.lower())}
+        attributes = {name.lower(): "".join(values) for name, *values in _ATTRIBUTE.findall(source)}
         if tag not in _INLINE and tag != "br":
             while self._current.tag == "p" or self._current.tag in _ENDED_BY.get(tag, ()):
                 self._pop()
@@ -129,6 +141,8 @@ class _Builder:
         if tag in _INLINE and not is_hidden:
             if tag == "a" and "href" in attributes:
                 self._link_owner = self._current
+            if "class" in attributes and tag not in _VOID and not self._inline_tag:
+                self._inline_tag, self._inline_class = tag, attributes["class"]
             return
         if not is_hidden:
             self.end_block()
@@ -140,14 +154,20 @@ class _Builder:
     def close(self, tag: str) -> None:
         if tag == "a":
             self._link_owner = None
+        if tag == self._inline_tag:
+            self._inline_tag = self._inline_class = ""
+        if tag in ("br", "p") and not self._current.is_hidden:
+            self.end_block()
         remaining = self._open_tags[tag] - 1
         while 0 <= remaining < self._open_tags[tag]:
             self._pop()
 
     def end_block(self) -> None:
         if text := " ".join("".join(self._parts).split()):
-            self.blocks.append(Block(text, min(self._link_chars, len(text)), self._shown()))
-        self._parts, self._link_chars = [], 0
+            link_chars = min(self._link_chars, len(text))
+            self.blocks.append(Block(text, link_chars, self._shown(), tuple(self._classes)))
+        self._parts, self._link_chars, self._classes = [], 0, set()
+        self._inline_tag = self._inline_class = ""
 
     def _shown(self) -> Element:
         element = self._current

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from metaferry.llm.frames import or_empty
-from metaferry.llm.furniture import without_furniture
+from metaferry.llm.furniture import is_article_heading, without_furniture
 from metaferry.llm.html_blocks import Block, Element, parse_blocks, subtree_totals
 
 _PUNCTUATION = ".,;:!?。，、！？"
@@ -91,7 +91,7 @@ class _Page:
         self._headline_box = self._container([self._headline])
 
     def fused_scores(self) -> dict[int, float]:
-        """The score of each path that isn't a menu."""
+        """The score of each path that isn't a menu. An article's linked headings are none."""
         box_of = {self.elements[0]: self.elements[0]}
         for element in self.elements[1:]:
             box_of[element] = element if self._sizes[element] > 1 else box_of[element.parent]
@@ -99,14 +99,16 @@ class _Page:
         for block in self.blocks:
             in_box[box_of[block.element]].append(block.element.tag)
         likeness = {box: (box.parent, box.tag, *tags) for box, tags in in_box.items()}
-        alike = Counter(likeness.values())
+        looks = Counter(likeness.values())
+        alike = {box: looks[look] for box, look in likeness.items()}
         weights, scores = self._box_weights(), {}
         for path, blocks in self._by_path.items():
             text = "".join(block.text for block in blocks)
-            if sum(block.link_chars for block in blocks) <= _MOST_LINKED_SHARE * len(text):
+            is_linked = sum(block.link_chars for block in blocks) > _MOST_LINKED_SHARE * len(text)
+            if not is_linked or is_article_heading(blocks[0].element):
                 boxes = [box_of[block.element] for block in blocks]
                 amounts = len(text), 1 + sum(map(text.count, _PUNCTUATION))
-                counts = len(blocks), max(len(set(boxes)), alike[likeness[boxes[0]]] ** 2)
+                counts = len(blocks), max(len(set(boxes)), alike[boxes[0]] ** 2)
                 ratios = [amount / count for amount in amounts for count in counts]
                 scores[path] = weights[boxes[0]] * math.prod(ratios) ** (1 / len(ratios))
         return scores

@@ -31,6 +31,19 @@ LAYOUTS = {
     "flat": """<div>{menu}</div><div>{short}</div><h1>{title}</h1>{paragraphs}<div>{short}</div>""",
     "own header": """<div class="header"><h1>The Site</h1></div><div class="post">
         <div class="post-header"><h1>{title}</h1>Today</div>{paragraphs}</div>""",
+    "inline adverts": """<article><h1>{title}</h1>{first}<span class="ad">{short}</span>{rest}
+        <ins class="advert"> <b class="x">{short}</b> </ins></article>""",
+    "compound names": """<article><h1>{title}</h1>{paragraphs}<div class="cookieNotice">{short}
+        </div><div class="adsbox">{short}</div><ol class="commentlist"><li><p>{long}</ol>
+        <div id="userComments"><p>{long}</p></div></article>""",
+    "lesser headline": """<header><h1>The Site</h1><p>{long}<p>{long}</header><article><header>
+        <div><h2>{title}</h2></div>Today</header>{paragraphs}</article>""",
+    "linked headline": """<div><h1><a href="/">Site</a></h1></div><article><h2><a href="/a">{title}
+        </a></h2>{paragraphs}<aside><h1>See also</h1>{menu}</aside></article>""",
+    "comments as articles": """<article><h1>{title}</h1>{paragraphs}<footer>{long}</footer>
+        <div><article><p>{long}</p></article><article><p>{short}</p></article></div></article>""",
+    "comments with a headline": """<article><h1>{title}</h1>{paragraphs}</article>
+        <section class="comments"><h1>What our readers say</h1><p>{long}<p>{long}</section>""",
     "split by an advert": """<div class="a"><h1>{title}</h1></div><div class="b">{first}</div>
         <div class="promo">{short}</div><div class="b">{rest}</div><footer>{short}</footer>""",
 }
@@ -70,6 +83,21 @@ def test_short_blocks_between_the_paragraphs_are_kept():
     assert main_text(page).split("\n") == expected
 
 
+@pytest.mark.parametrize(
+    "heading",
+    [
+        '<h2 id="related-work">Related work</h2>',
+        '<h2 class="section-header">Related work</h2>',
+        '<h2><a href="#related">Related work</a></h2>',
+        "<section><header><h2>Related work</h2></header></section>",
+    ],
+)
+def test_an_articles_headings_are_no_furniture(heading):
+    long = prose(Random(1), 5).replace("\n", " ")
+    page = f"<article><p>{long}</p>{heading}<p>{long}</p></article>"
+    assert main_text(page).split("\n") == [long, "Related work", long]
+
+
 @pytest.mark.parametrize(
     ("page", "text"),
     [
@@ -80,6 +108,11 @@ def test_short_blocks_between_the_paragraphs_are_kept():
         ('<div style="DISPLAY: none"><p>no</p></div><p><b>open<br><p>next</b></i>', "open\nnext"),
         ("<p>cut off <a href='x", "cut off"),
         ('<div class="left-sidebar"><div class="menu">no</div><p>Text.</p></div>', "Text."),
+        ("<article>one</p>two</br>three</article>", "one\ntwo\nthree"),
+        ('<script src=/a/>no</script><noframes>no</noframes><script src="b"/>yes', "yes"),
+        ('<pre><span class="comment"># set</span> x = 1</pre>', "# set x = 1"),
+        ('<pre><span class="comment"># set</span> <span class="name">x</span></pre>', "# set x"),
+        ('<p><img class="share">A picture first.</p>', "A picture first."),
         ("<![weird]>plain text", "plain text"),
         (f"<nav>{MENU}</nav><article></article><footer>Only furniture.</footer>", ""),
     ],
@@ -95,6 +128,11 @@ def test_broken_markup_takes_linear_time(junk):
     assert main_text("<p>Fine, so far.</p>&#" + junk * 30_000) is not None
 
 
+def test_a_page_with_very_many_paths_is_kept_whole():
+    page = "".join(f'<div class="c{n}"><p>Line {n}.</p></div>' for n in range(30_000))
+    assert main_text(f"<article>{page}</article>").count("\n") == 29_999
+
+
 def test_odd_rows_and_an_empty_table(spark):
     long = prose(Random(2), 20_000)
     table = [*[(1, "<p>é😀</p>")] * 2, (None, None), (2, ""), (3, "<p>" + long.replace("\n", "<p>"))]
