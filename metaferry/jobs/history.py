@@ -28,6 +28,7 @@ def extend_stored_history(
     run_date: date,
     append: str | None = None,
     legacy_keys: bool = False,
+    include_orphans: bool = False,
 ) -> DataFrame:
     """Run the daily gathering on top of the stored tables, under the two shared resource views.
 
@@ -37,7 +38,8 @@ def extend_stored_history(
     """
     run = gather_run_name(Scope.parse(scope), run_date, append)
     before = workspace.write_once(f"runs/{run}/row_counts", _row_counts(workspace))
-    daily_gather_run(workspace, scope, run_date, append=append, legacy_keys=legacy_keys)
+    options = {"append": append, "legacy_keys": legacy_keys, "include_orphans": include_orphans}
+    daily_gather_run(workspace, scope, run_date, **options)
     after = _row_counts(workspace)
     return (
         before.withColumn("is_after", F.lit(False))

@@ -72,19 +72,23 @@ def gather_run_name(scope: Scope, run_date: date, append: str | None) -> str:
     return files.checked_name("-".join(filter(None, ["gather", str(run_date), scope.slug, append])))
 
 
-def migrate_scope_end_to_end(workspace: Workspace, scope: str, run_date: date) -> DataFrame:
+def migrate_scope_end_to_end(
+    workspace: Workspace, scope: str, run_date: date, include_orphans: bool = False
+) -> DataFrame:
     """Publish, map, transfer and clean up a scope, with a fresh inventory before each change.
 
     The three inventories are dated ``run_date`` and the two days after it. Returns the scope's
     resources at the start, and whether this run published, transferred and removed each.
+    ``include_orphans`` lets the scope name a project outside any organization, in a run of its own.
     """
     within = Scope.parse(scope)
-    run = f"migration-{run_date}-{within.slug}"
+    run = f"migration-{run_date}-{within.slug}" + ("-orphans" if include_orphans else "")
     workspace = workspace.pinned(*tables.SNAPSHOTS.values())
     first, second, third = (run_date + timedelta(days=days) for days in range(3))
-    publish = partial(migrate.publish_private_templates, workspace, scope, first, run_id=run)
-    transfer = partial(migrate.transfer_resources, workspace, scope, second, run_id=run)
-    clean_up = partial(migrate.clean_up_resources, workspace, scope, third, run_id=run)
+    options = {"run_id": run, "include_orphans": include_orphans}
+    publish = partial(migrate.publish_private_templates, workspace, scope, first, **options)
+    transfer = partial(migrate.transfer_resources, workspace, scope, second, **options)
+    clean_up = partial(migrate.clean_up_resources, workspace, scope, third, **options)
     stages = {
         "inventory_before_publish": partial(gather.discover_resources, workspace, first),
         "publish": publish,
@@ -97,7 +101,7 @@ def migrate_scope_end_to_end(workspace: Workspace, scope: str, run_date: date) -
     _run_stages(workspace, run, stages)
 
     at_start = Inputs(workspace, first)
-    resources = in_scope(at_start.latest_rows, at_start.latest_projects, within)
+    resources = in_scope(at_start.latest_rows, at_start.latest_projects, within, include_orphans)
     result = resources.select(*RESOURCE_KEY).distinct()
     changes = {"published": publish, "transferred": transfer, "removed": clean_up}
     for column, stage in changes.items():

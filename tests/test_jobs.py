@@ -227,6 +227,15 @@ def test_a_job_can_be_asked_to_include_a_project_without_ancestry(lake):
         assert rows(done, "outcome") == outcomes
 
 
+def test_a_migration_can_be_run_again_to_include_a_project_without_ancestry(lake):
+    lake.add(tables.PROJECT_SNAPSHOTS, project_row(ancestry=[]))
+    lake.add(tables.SOURCE_CATALOG, (template_name("t"), 2, False, False))
+    lake.add(tables.TARGET_CATALOG)
+    for include, published in ((False, bag()), (True, bag(True))):
+        done = workflows.migrate_scope_end_to_end(lake.workspace, "projects/1", TODAY, include)
+        assert rows(done, "published") == published
+
+
 def test_a_dry_run_leaves_the_output_folder_alone(company):
     workflows.daily_gather_run(company.workspace, SCOPE, TODAY, dry_run=True)
     assert not company.output.exists()
