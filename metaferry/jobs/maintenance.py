@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from metaferry.model import KINDS, Kind
 from metaferry.operators import quality, resources
 from metaferry.operators.policies import repair_keys
-from metaferry.operators.skew import clustered
 from metaferry.runtime import in_parallel, materialize, union_all
 from metaferry.sources.inputs import Inputs
 from metaferry.sources.snapshots import to_resource_rows, to_snapshot_rows
@@ -45,11 +44,11 @@ def compact_snapshots(workspace: Workspace, since: date | None = None) -> DataFr
 
     def store(kind: Kind) -> DataFrame:
         name = f"compacted/{folder_name(SNAPSHOTS[kind])}"
-        compacted = resources.compact(Inputs(workspace, kinds=[kind], since=since).resource_rows)
+        compacted = resources.compact(
+            Inputs(workspace, kinds=[kind], since=since).resource_rows, arranged=True
+        )
         rows = to_snapshot_rows(compacted, kind)
-        # Rows of one project repeat much of each other, so side by side they compress far better.
-        arranged = clustered(rows, SNAPSHOT_DATE).sortWithinPartitions(SNAPSHOT_DATE, "project_id")
-        workspace.write_partitions(name, arranged, [SNAPSHOT_DATE])
+        workspace.write_partitions(name, rows, [SNAPSHOT_DATE])
         stored = workspace.read_output(name, rows.schema)
         return to_resource_rows(stored, kind, keep=["rows_merged"]).select(*compacted.columns)
 

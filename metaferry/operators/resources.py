@@ -5,9 +5,13 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from metaferry.functions import names
 from metaferry.functions.basics import is_true, recode
 from metaferry.model import KINDS, RESOURCE_KEY, SOURCE, TAG_TEMPLATE, TARGET
-from metaferry.operators.skew import KEY_HASH, hash_first
+from metaferry.operators.skew import KEY_HASH, clustered, hash_first
+
+# Whether a row's project, location and id sort before (-1), as (0) or after (1) those in its name.
+_AGAINST_NAME = "_against_name"
 
 
 def resource_states(resource_rows: DataFrame, per_date: bool = False) -> DataFrame:
@@ -63,28 +67,61 @@ def live_resources(source_catalog: DataFrame, *columns: str) -> DataFrame:
     return catalog_rows(source_catalog).select(*RESOURCE_KEY, *columns).distinct()
 
 
-def compact(resource_rows: DataFrame) -> DataFrame:
+def compact(resource_rows: DataFrame, arranged: bool = False) -> DataFrame:
     """Keep one whole row per resource and date, and count the rows it stands for.
 
     The row that is furthest along survives: transferred before source-managed before anything
     else, then public before private before unknown. The remaining columns break ties.
+
+    With ``arranged``, the rows come ready for a write that is partitioned by date.
     """
     survivor = f"""min(struct(
         CASE managing_system WHEN '{TARGET}' THEN 0 WHEN '{SOURCE}' THEN 1 ELSE 2 END AS by_system,
         CASE is_publicly_readable WHEN true THEN 0 WHEN false THEN 1 ELSE 2 END AS by_visibility,
-        managing_system, project_id, location, resource_id, is_publicly_readable
+        managing_system, {_AGAINST_NAME}, project_id, location, resource_id, is_publicly_readable
     )) AS survivor"""
-    return (
-        resource_rows.groupBy(*hash_first(*RESOURCE_KEY, "created_at"))
+    # Rows of one project repeat much of each other, so side by side they compress far better.
+    # Both sorts therefore keep them together: this one for the shuffles, the next for the files.
+    project_hash, _ = hash_first("project_path")
+    survivors = (
+        _without_named_segments(resource_rows)
+        .withColumn("project_path", F.substring_index("resource_name", "/", 2))
+        .groupBy(project_hash, *RESOURCE_KEY, "created_at")
         .agg(F.expr(survivor), F.count("*").alias("rows_merged"))
-        .selectExpr(
-            *RESOURCE_KEY,
-            "created_at",
-            "survivor.project_id",
-            "survivor.location",
-            "survivor.resource_id",
-            "survivor.managing_system",
-            "survivor.is_publicly_readable",
-            "rows_merged",
-        )
+        .select(*RESOURCE_KEY, "created_at", "survivor.*", "rows_merged")
+        .drop("by_system", "by_visibility")
+    )
+    if arranged:
+        by_date = clustered(survivors, "created_at")
+        survivors = by_date.sortWithinPartitions("created_at", "resource_name")
+    return _with_named_segments(survivors).select(
+        *RESOURCE_KEY,
+        "created_at",
+        *names.SEGMENTS,
+        "managing_system",
+        "is_publicly_readable",
+        "rows_merged",
     )
+
+
+def _without_named_segments(resource_rows: DataFrame) -> DataFrame:
+    """Blank the project, location and id of rows whose name says the same, as discovery's do.
+
+    Led by ``_AGAINST_NAME``, the three columns still sort the rows of a name as they did before.
+    """
+    stored = F.struct(*names.SEGMENTS)
+    named = F.struct(*names.segments("resource_name").values())
+    order = F.when(stored == named, 0).when(stored < named, -1).otherwise(1)
+    differs = F.col(_AGAINST_NAME) != 0
+    return resource_rows.withColumn(_AGAINST_NAME, order).withColumns(
+        {column: F.when(differs, F.col(column)) for column in names.SEGMENTS}
+    )
+
+
+def _with_named_segments(rows: DataFrame) -> DataFrame:
+    """Undo ``_without_named_segments``."""
+    named = names.segments("resource_name")
+    differs = F.col(_AGAINST_NAME) != 0
+    return rows.withColumns(
+        {column: F.when(differs, F.col(column)).otherwise(named[column]) for column in named}
+    ).drop(_AGAINST_NAME)

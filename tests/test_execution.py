@@ -1,6 +1,7 @@
 """How much Spark reads and shuffles, which small tables can't show in a timing."""
 
 import re
+from uuid import uuid4
 
 import pytest
 from pyspark.sql import DataFrame
@@ -45,9 +46,9 @@ def shuffle_count(plan: str) -> int:
     return len(re.findall(r"^\(\d+\) Exchange$", plan, re.MULTILINE))
 
 
-def rows_shuffled(spark, action) -> int:
-    """The rows that all stages of an action write to shuffles."""
-    tag, context = f"measured-{id(action)}", spark.sparkContext
+def stages_of(spark, action) -> list:
+    """Spark's counters for each stage of an action."""
+    tag, context = f"measured-{uuid4()}", spark.sparkContext
     context.addJobTag(tag)
     try:
         action()
@@ -57,7 +58,17 @@ def rows_shuffled(spark, action) -> int:
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
     jobs = map(tracker.getJobInfo, context._jsc.sc().statusTracker().getJobIdsForTag(tag))
     stages = {stage for job in jobs for stage in job.stageIds}
-    return sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+    return [store.lastStageAttempt(stage) for stage in stages]
+
+
+def rows_shuffled(spark, action) -> int:
+    """The rows that all stages of an action write to shuffles."""
+    return sum(stage.shuffleWriteRecords() for stage in stages_of(spark, action))
+
+
+def bytes_shuffled(spark, action) -> int:
+    """The bytes that all stages of an action write to shuffles."""
+    return sum(stage.shuffleWriteBytes() for stage in stages_of(spark, action))
 
 
 @pytest.mark.parametrize(
@@ -125,6 +136,14 @@ def test_a_resource_view_shuffles_its_snapshots_once(spark, sample):
     assert sum("managing_system" in scan for scan in scans) == 1
 
 
+def test_compaction_shuffles_far_less_than_two_copies_of_its_rows(spark, test_data):
+    folder = str(test_data / "sf0.01")
+    stored = open_inputs(spark, folder).resource_rows
+    one_copy = bytes_shuffled(spark, stored.repartition(8).collect)
+    compaction = bytes_shuffled(spark, lambda: migration.compact_snapshots(spark, folder))
+    assert compaction < 1.25 * one_copy
+
+
 def test_fetching_few_policies_shuffles_only_those(spark, sample):
     data = open_inputs(spark, sample)
     requests = data.latest_rows.withColumnRenamed("managing_system", "policy_system").limit(3)

@@ -30,6 +30,7 @@ from tests.support import (
     group_row,
     project_row,
     rows,
+    settings,
     template_name,
     template_row,
 )
@@ -403,6 +404,38 @@ def test_compacting_recent_dates_keeps_the_earlier_ones(lake):
     assert rows(compacted, "created_at", "rows_merged") == bag((YESTERDAY, 1), (TODAY, 2))
 
 
+def test_compaction_keeps_the_least_columns_whether_or_not_they_fit_the_name(lake):
+    # Made-up rows with missing values, broken names, and columns at odds with their name.
+    least_first = {
+        group_name("a"): [("p1", "us", "a"), ("p1", "us", "a"), ("p2", "eu", "a")],
+        group_name("b"): [("p0", "us", "z"), ("p1", "eu", "b"), ("p1", "us", "b")],
+        group_name("c"): [("p1", "us", "d"), ("p1", "za", "a")],
+        group_name("d"): [(None, None, None), ("p1", "us", "d")],
+        group_name("e"): [("p1", "us", "e"), ("p2", None, None)],
+        group_name("f/entries/e"): [("p1", "us", "f"), ("p1", "us", "f/entries/e")],
+        "nonsense": [("nonsense",) * 3, ("p1", "us", "x")],
+        "": [("", "", ""), ("", "", "x")],
+        None: [("p1", None, "x"), ("p1", "us", "x")],
+    }
+    for name, versions in least_first.items():
+        lake.add(GROUPS, *((name, *columns, None, TODAY) for columns in reversed(versions)))
+    lake.add(TEMPLATES, (None,) * 7)
+    compacted = maintenance.compact_snapshots(lake.workspace)
+    columns = ("resource_name", "project_id", "location", "resource_id", "rows_merged")
+    survivors = [(name, *versions[0], len(versions)) for name, versions in least_first.items()]
+    assert rows(compacted, *columns) == bag(*survivors, (None, None, None, None, 1))
+
+
+def test_compaction_writes_a_small_date_as_one_file_project_by_project(lake):
+    projects = [f"p{number}" for number in range(10)]
+    lake.add(GROUPS, *(group_row(name, project=project) for name in "gh" for project in projects))
+    lake.add(TEMPLATES)
+    with settings(lake.spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        compacted = maintenance.compact_snapshots(lake.workspace)
+    assert len(compacted.inputFiles()) == 1
+    assert [row.project_id for row in compacted.collect()] == sorted(projects * 2)
+
+
 def test_repair_undoes_legacy_policy_keys(company):
     schema = (
         "kind string, project_id string, location string, resource_id string, policy_system string"
