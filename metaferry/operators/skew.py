unused_grants: drop repeats and match the log in one shuffle

Symptom: unused_grants shuffled more than twice what it read.
Evidence: On 68 MB of input the grants were shuffled three times (27, 42 and 35 MB) and the log's callers twice (30 and 14 MB), because dropping repeats, summing up the log and joining the two each used a key of its own.
Fix: Do all three by resource and caller, and carry a member's own spelling only where it differs from the caller's. Copies of a catalog row that is repeated very often are merged beforehand, so they don't meet in one task. Those names go to a scratch table, so on a cluster the report now needs spark.checkpoint.dir.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 337 -> 334 s, shuffle 1.64 -> 1.03 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.46 GB, longest task 6 -> 9 s, peak JVM execution memory of a task 193 -> 268 MB; at 6 GB of input CPU 1098 -> 1080 s, shuffle 10.20 -> 6.59 GB, spill 0.00 -> 0.00 GB, read 2.60 -> 2.74 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 503 -> 304 MB; with hot keys, at 1 GB of input CPU 287 -> 345 s, shuffle 1.64 -> 1.03 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.46 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 193 -> 268 MB.

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from metaferry.runtime import materialize
+
 KEY_HASH = "_key_hash"
 
 # How many equal rows one row stands for, until ``restore_repeats``.
@@ -13,6 +15,9 @@ REPEATS = "_repeats"
 # One task makes at most this many copies of a row in one go.
 SLICE_ROWS = 10_000
 
+# A key with no more rows than this can't burden a task, so its copies needn't be merged early.
+HOT_ROWS = 100
+
 
 def hash_first(*keys: str) -> list[Column | str]:
     """Grouping keys led by their hash, as the column ``KEY_HASH``; the groups stay the same.
@@ -146,6 +151,17 @@ def having_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return lookup(rows, keys.distinct(), keys.columns, "left_semi")
 
 
+def merge_hot_copies(rows: DataFrame, key: str) -> DataFrame:
+    """The rows, with exact copies merged wherever their key is hot. Other repeats remain.
+
+    Unlike ``distinct`` this shuffles only keys and the rows of hot ones, as long as the hot keys
+    are few enough to broadcast. They are stored first, so that Spark knows their size.
+    """
+    hot = materialize(rows.groupBy(key).count().where(f"count > {HOT_ROWS}").select(key))
+    merged = lookup(rows, hot, key, "left_semi").distinct()
+    return lookup(rows, hot, key, "left_anti").union(merged)
+
+
 def clustered(rows: DataFrame, *columns: str) -> DataFrame:
     """Arrange rows for a write partitioned by ``columns``.
 

@@ -2,7 +2,7 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from metaferry.functions.audit import DEFAULT_FILTER, AuditFilter
@@ -14,7 +14,7 @@ from metaferry.operators.mapping import with_is_mapped
 from metaferry.operators.policies import explode_grants, paired_policies
 from metaferry.operators.resources import catalog_rows, resource_states, transfer_dates
 from metaferry.operators.scope import in_scope, managed_by
-from metaferry.operators.skew import lookup
+from metaferry.operators.skew import lookup, merge_hot_copies
 from metaferry.runtime import materialize
 
 # Members that are one identity, and so appear in the log under their own name.
@@ -55,22 +55,33 @@ def unused_grants(
 
     The log capitalizes some addresses, so members are matched regardless of ASCII case.
     """
+    policies = catalog_rows(source_catalog).select("resource_name", "bindings")
+    same_grant = Window.partitionBy("use_key", "role_name", "other_spelling").orderBy("use_key")
+    # One shuffle and one sort serve both to drop repeated grants and to hold them against the log.
     grants = (
-        explode_grants(catalog_rows(source_catalog), ["resource_name"])
+        explode_grants(merge_hot_copies(policies, "resource_name"), ["resource_name"])
         .where(_DIRECT_MEMBER)
-        .distinct()
-        .withColumn("caller", ascii_lower("member"))
+        .withColumn("use_key", _use_key("resource_name", "member"))
+        .selectExpr("use_key", "role_name", "nullif(member, use_key.caller) AS other_spelling")
+        .repartition("use_key")
+        .withColumn("copy", F.row_number().over(same_grant))
+        .where("copy = 1")
     )
     # Only presence and the latest time matter here, so redeliveries needn't be removed.
     use = (
         access.deliveries(log, audit_filter)
-        .groupBy(F.col("root").alias("resource_name"), "principal")
-        .agg(ascii_lower("principal").alias("caller"), F.max("event_time").alias("last_call"))
+        .groupBy(_use_key("root", "principal").alias("use_key"))
+        .agg(F.max("event_time").alias("last_call"))
+    )
+    last_calls = use.groupBy("use_key.caller").agg(F.max("last_call").alias("last_call_elsewhere"))
+    unused = (
+        grants.join(use, "use_key", "left")
+        .where("last_call IS NULL")
+        .select("use_key.*", "role_name", "other_spelling")
     )
-    last_calls = use.groupBy("caller").agg(F.max("last_call").alias("last_call_elsewhere"))
-    unused = lookup(grants, use, ["resource_name", "caller"]).where("last_call IS NULL")
+    member = F.coalesce("other_spelling", "caller").alias("member")
     return lookup(unused, last_calls, "caller").select(
-        "resource_name", "role_name", "member", "last_call_elsewhere"
+        "resource_name", "role_name", member, "last_call_elsewhere"
     )
 
 
@@ -152,6 +163,11 @@ def broken_callers(resource_rows: DataFrame, calls: DataFrame, run_date: date) -
     )
 
 
+def _use_key(resource: str, identity: str) -> Column:
+    """A resource and a caller as one key, in which a null equals a null."""
+    return F.struct(F.col(resource).alias("resource_name"), ascii_lower(identity).alias("caller"))
+
+
 def _use_by_project(resources: DataFrame, calls: DataFrame) -> DataFrame:
     """Per project: how many of the resources are called, how often, and by how many principals."""
     # A name stored under both kinds is two resources, but each call on it is still one call.

@@ -14,10 +14,20 @@ from metaferry.queries.presets import open_inputs
 from metaferry.reports import usage
 from metaferry.runtime import materialize
 from metaferry.sources.snapshots import write_snapshot
-from metaferry.sources.tables import AUDIT_LOG
+from metaferry.sources.tables import AUDIT_LOG, SOURCE_CATALOG
 from metaferry.streaming import audit
 from metaferry.streaming.journal import Journal
-from tests.support import GROUP_MAPPINGS, GROUPS, TODAY, call, frame, group_row, settings
+from tests.support import (
+    GROUP_MAPPINGS,
+    GROUPS,
+    TODAY,
+    bindings,
+    call,
+    frame,
+    group_name,
+    group_row,
+    settings,
+)
 
 NOTHING_FITS_A_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -144,6 +154,25 @@ def test_compaction_shuffles_far_less_than_two_copies_of_its_rows(spark, test_da
     assert compaction < 1.25 * one_copy
 
 
+@pytest.mark.parametrize("copies", [0, 1000])
+def test_unused_grants_shuffles_a_grant_twice_and_no_hot_copies(lake, copies):
+    policy = bindings(r=[f"user:{number}" for number in range(50)])
+    catalog = [(group_name(str(number)), 3, None, None, policy) for number in range(20)]
+    lake.add(SOURCE_CATALOG, *catalog, *catalog[:1] * copies)
+    lake.add(AUDIT_LOG, *(call(principal=f"user:{uuid4()}") for _ in range(100)))
+    with settings(lake.spark, {"spark.sql.autoBroadcastJoinThreshold": "1k"}):
+        unused = governance.unused_grants(lake.spark, str(lake.input))
+        assert rows_shuffled(lake.spark, unused.collect) < 2.5 * 20 * 50
+
+
+def test_unused_grants_scans_the_log_once(spark, sample):
+    with settings(spark, NOTHING_FITS_A_BROADCAST):
+        unused = governance.unused_grants(spark, sample)
+        unused.collect()
+    final_plan = unused._jdf.queryExecution().executedPlan().toString().split("== Initial Plan")[0]
+    assert len(re.findall("FileScan.*event_time", final_plan)) == 1
+
+
 def test_fetching_few_policies_shuffles_only_those(spark, sample):
     data = open_inputs(spark, sample)
     requests = data.latest_rows.withColumnRenamed("managing_system", "policy_system").limit(3)
