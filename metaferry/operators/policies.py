@@ -103,21 +103,28 @@ def compare_policies(
 
 
 def paired_policies(
-    mappings: DataFrame, source_catalog: DataFrame, target_catalog: DataFrame
+    mappings: DataFrame,
+    source_catalog: DataFrame,
+    target_catalog: DataFrame,
+    keep_bindings: bool = True,
 ) -> DataFrame:
     """The distinct name pairs that are live at both ends, with both policies.
 
     Besides ``source_bindings`` and ``target_bindings`` there are the sorted ``source_members``
-    and ``target_members``, and the old catalog's ``is_transferred``.
+    and ``target_members``, and the old catalog's ``is_transferred``. A caller that needs no roles
+    can turn off ``keep_bindings``; the members are then listed first, and only they are shuffled.
     """
-    source = live_resources(source_catalog, "is_transferred", "bindings").withColumnRenamed(
-        "bindings", "source_bindings"
-    )
-    target = target_catalog.selectExpr(
-        "resource_name AS target_resource_name", "bindings AS target_bindings"
+    part = "bindings" if keep_bindings else "members"
+    policy = F.col("bindings") if keep_bindings else policies.members()
+    source = live_resources(source_catalog, "is_transferred", policy.alias(f"source_{part}"))
+    target = target_catalog.select(
+        F.col("resource_name").alias("target_resource_name"), policy.alias(f"target_{part}")
     )
     pairs = lookup(mappings.distinct(), target, "target_resource_name", "inner")
-    return lookup(pairs, source, RESOURCE_KEY, "inner").withColumns(
+    paired = lookup(pairs, source, RESOURCE_KEY, "inner")
+    if not keep_bindings:
+        return paired
+    return paired.withColumns(
         {f"{side}_members": policies.members(f"{side}_bindings") for side in ("source", "target")}
     )
 

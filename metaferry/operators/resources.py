@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from metaferry.functions import names
-from metaferry.functions.basics import is_true, recode
+from metaferry.functions.basics import ColumnOrName, is_true, recode
 from metaferry.model import KINDS, RESOURCE_KEY, SOURCE, TAG_TEMPLATE, TARGET
 from metaferry.operators.skew import KEY_HASH, clustered, hash_first
 
@@ -62,8 +62,8 @@ def catalog_rows(source_catalog: DataFrame) -> DataFrame:
     )
 
 
-def live_resources(source_catalog: DataFrame, *columns: str) -> DataFrame:
-    """One row per resource of the old catalog, with the named columns of ``catalog_rows``."""
+def live_resources(source_catalog: DataFrame, *columns: ColumnOrName) -> DataFrame:
+    """One row per resource of the old catalog, with ``columns`` selected from ``catalog_rows``."""
     return catalog_rows(source_catalog).select(*RESOURCE_KEY, *columns).distinct()
 
 

@@ -120,10 +120,12 @@ def project_transfer_impact(
     calls: DataFrame,
 ) -> DataFrame:
     """Give each project one sheet: resources left to transfer, their use, and lost members."""
+    can_lose = source_catalog.where("size(bindings) > 0")
     losing = (
-        paired_policies(mappings, source_catalog, target_catalog)
+        paired_policies(mappings, can_lose, target_catalog, keep_bindings=False)
+        .where("size(array_except(source_members, target_members)) > 0")
         .groupBy(*RESOURCE_KEY)
-        .agg(F.expr("bool_or(size(array_except(source_members, target_members)) > 0) AS loses"))
+        .agg(F.expr("count(*) > 0 AS loses"))
     )
     pending = resource_states(latest_rows).where("NOT is_transferred")
     stock = (

@@ -173,6 +173,14 @@ def test_unused_grants_scans_the_log_once(spark, sample):
     assert len(re.findall("FileScan.*event_time", final_plan)) == 1
 
 
+def test_project_transfer_impact_shuffles_members_without_their_roles(spark, sample, plan_of):
+    with settings(spark, NOTHING_FITS_A_BROADCAST):
+        plan = plan_of(governance.project_transfer_impact(spark, sample))
+    shuffled = " ".join(re.findall(r"^\(\d+\) Exchange\nInput (.*)$", plan, re.MULTILINE))
+    assert "bindings" not in shuffled
+    assert "source_members" in shuffled
+
+
 def test_fetching_few_policies_shuffles_only_those(spark, sample):
     data = open_inputs(spark, sample)
     requests = data.latest_rows.withColumnRenamed("managing_system", "policy_system").limit(3)
